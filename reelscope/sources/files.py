@@ -1,0 +1,59 @@
+"""The few file operations that the DataFrame API lacks, through Hadoop's file system client."""
+
+import re
+
+from pyspark.sql import SparkSession
+
+
+def join(folder: str, *names: str) -> str:
+    """A path below `folder`, which may be a URI."""
+    return "/".join([str(folder).rstrip("/"), *names])
+
+
+def escape_glob(path: str) -> str:
+    """A glob pattern that matches only this path."""
+    return re.sub(r"([\\*?\[\]{}])", r"\\\1", str(path))
+
+
+def folders_holding(spark: SparkSession, folder: str, file_name: str) -> list[str]:
+    """The names of the subfolders of `folder` that contain a file called `file_name`."""
+    file_system, pattern = _resolve(spark, join(escape_glob(folder), "*", file_name))
+    return [status.getPath().getParent().getName() for status in file_system.globStatus(pattern) or []]
+
+
+def touch(spark: SparkSession, path: str) -> None:
+    """Create an empty file; fails if it exists."""
+    file_system, target = _resolve(spark, path)
+    file_system.create(target, False).close()
+
+
+class OwnFolders:
+    """Hands out new folders, and removes only folders that it handed out."""
+
+    def __init__(self) -> None:
+        self._paths: set[str] = set()
+
+    def create(self, spark: SparkSession, path: str) -> str:
+        """Make a folder that must not exist yet, and return its path."""
+        file_system, target = _resolve(spark, path)
+        if file_system.exists(target):
+            raise FileExistsError(path)
+        file_system.mkdirs(target)
+        self._paths.add(path)
+        return path
+
+    def discard(self, spark: SparkSession, path: str) -> None:
+        """Remove `path` if `create` made it; any other path is left alone."""
+        if path in self._paths:
+            file_system, target = _resolve(spark, path)
+            file_system.delete(target, True)
+            self._paths.remove(path)
+
+    def discard_all(self, spark: SparkSession) -> None:
+        for path in list(self._paths):
+            self.discard(spark, path)
+
+
+def _resolve(spark: SparkSession, path: str):
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark._jsc.hadoopConfiguration()), target

@@ -1,0 +1,58 @@
+"""Intermediate results, kept in the cluster's shared folder so that they outlive any executor."""
+
+import functools
+import tempfile
+import uuid
+from pathlib import Path
+
+from pyspark.sql import DataFrame, SparkSession
+
+from reelscope.sources import files
+from reelscope.sources.tables import write_table
+
+SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+
+_own_folders = files.OwnFolders()
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder named by `spark.checkpoint.dir`. Only a local session may leave it unset."""
+    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
+    if folder:
+        return folder
+    if spark.sparkContext.master.split("[")[0] != "local":
+        raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that every executor can reach.")
+    return Path(_local_folder().name).as_uri()
+
+
+def scratch_folder(spark: SparkSession, label: str) -> str:
+    """A new, empty folder inside the shared one."""
+    path = files.join(shared_folder(spark), f"reelscope-{label}-{uuid.uuid4().hex}")
+    return _own_folders.create(spark, path)
+
+
+def release_scratch(spark: SparkSession) -> None:
+    """Remove the scratch folders that this process made. DataFrames that read them stop working."""
+    _own_folders.discard_all(spark)
+
+
+def checkpoint(df: DataFrame) -> DataFrame:
+    """Compute `df` now and once, for several later uses. Partitions and row order are preserved."""
+    context = df.sparkSession.sparkContext
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(shared_folder(df.sparkSession))
+    return df.checkpoint()
+
+
+def scratch_table(df: DataFrame) -> DataFrame:
+    """Write `df` as Parquet and read it back.
+
+    Unlike a checkpoint, which inherits its plan's size estimate, a table has a measured size. Loops
+    need that: estimates multiply with every join until planning takes longer than the work.
+    """
+    return write_table(df, files.join(scratch_folder(df.sparkSession, "table"), "rows"))
+
+
+@functools.cache
+def _local_folder() -> tempfile.TemporaryDirectory:
+    return tempfile.TemporaryDirectory(prefix="reelscope-", ignore_cleanup_errors=True)

@@ -1,0 +1,115 @@
+"""Output folders that change all at once or not at all.
+
+Spark's overwrite mode deletes the old files before the new ones exist, so a job that stops half way
+leaves nothing to read. Here each write goes to a subfolder of its own, and counts only once a marker
+file has been put in it:
+
+    catalog/v000007-full-1f0c9a2e/_COMMITTED     replaces everything before it
+    catalog/v000008-part-77b03d41/_COMMITTED     adds to what came before it
+    catalog/v000009-part-c2e85b10/               unfinished, so ignored
+
+A folder has one writer at a time and any number of readers.
+"""
+
+import re
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from reelscope.sources import files
+from reelscope.sources.tables import local_table
+
+COMMIT_MARKER = "_COMMITTED"
+VERSION_NAME = re.compile(r"v(\d+)-(full|part)-[0-9a-f]+")
+
+
+class Version(NamedTuple):
+    number: int
+    full: bool
+    path: str
+
+
+class VersionedFolder:
+    """A folder of numbered outputs in any format."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self.spark = spark
+        self.path = str(path)
+        self._own_folders = files.OwnFolders()
+
+    def versions(self) -> list[Version]:
+        """Every committed version, oldest first."""
+        names = files.folders_holding(self.spark, self.path, COMMIT_MARKER)
+        matches = filter(None, map(VERSION_NAME.fullmatch, names))
+        return sorted(Version(int(m[1]), m[2] == "full", files.join(self.path, m[0])) for m in matches)
+
+    def latest_number(self) -> int:
+        """The newest committed number; 0 before the first commit."""
+        return max((version.number for version in self.versions()), default=0)
+
+    def live(self, as_of: int | None = None) -> list[Version]:
+        """The last full version up to `as_of` and the parts after it.
+
+        A number that was written twice, as by a replayed batch, is used once.
+        """
+        by_number = {v.number: v for v in self.versions() if as_of is None or v.number <= as_of}
+        start = max((v.number for v in by_number.values() if v.full), default=0)
+        return [v for v in by_number.values() if v.number >= start]
+
+    def current_path(self) -> str:
+        """Where the newest committed output lies."""
+        live = self.live()
+        if not live:
+            raise FileNotFoundError(f"Nothing has been published in {self.path}")
+        return live[-1].path
+
+    @contextmanager
+    def new_version(self, number: int | None = None, full: bool = True) -> Iterator[str]:
+        """Yield an empty folder to write to, and commit it if the block ends without an error."""
+        number = self.latest_number() + 1 if number is None else number
+        name = f"v{number:06d}-{'full' if full else 'part'}-{uuid.uuid4().hex[:8]}"
+        path = self._own_folders.create(self.spark, files.join(self.path, name))
+        yield path
+        files.touch(self.spark, files.join(path, COMMIT_MARKER))
+
+    def prune(self, keep: int) -> None:
+        """Remove what is no longer needed to read the last `keep` numbers.
+
+        Only versions that this object wrote are removed. Those of earlier runs are left for the
+        owner of the storage to expire.
+        """
+        needed = self.live(as_of=self.latest_number() - keep + 1)
+        for version in self.versions() if needed else []:
+            if version < needed[0]:
+                self._own_folders.discard(self.spark, version.path)
+
+
+class VersionedTable(VersionedFolder):
+    """A versioned folder that holds one Parquet table."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: StructType) -> None:
+        super().__init__(spark, path)
+        self.schema = schema
+
+    def read(self, as_of: int | None = None) -> DataFrame:
+        """The table as it is, or as it was at a number; empty before the first commit."""
+        return self.read_versions(self.live(as_of))
+
+    def read_versions(self, versions: list[Version]) -> DataFrame:
+        if not versions:
+            return local_table(self.spark, [], self.schema)
+        return self.spark.read.schema(self.schema).parquet(*[version.path for version in versions])
+
+    def replace(self, rows: DataFrame, number: int | None = None) -> None:
+        self._write(rows, number, full=True)
+
+    def append(self, rows: DataFrame, number: int | None = None) -> None:
+        self._write(rows, number, full=False)
+
+    def _write(self, rows: DataFrame, number: int | None, full: bool) -> None:
+        with self.new_version(number, full) as path:
+            rows.to(self.schema).write.mode("append").parquet(path)
