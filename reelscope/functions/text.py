@@ -8,7 +8,7 @@ from reelscope.functions.columns import ColumnOrName
 # Any Unicode white space: tabs, line breaks, U+00A0 and U+3000 as well as the plain space.
 UNICODE_SPACE = r"\p{IsWhite_Space}"
 # A run of letters and digits. Chinese has no spaces between words, so it is cut every two characters.
-WORD = r"[一-鿿]{1,2}|[\p{L}\p{M}\p{N}&&[^一-鿿]]+"
+WORD = r"[\x{4e00}-\x{9fff}]{1,2}|[\p{L}\p{M}\p{N}&&[^\x{4e00}-\x{9fff}]]+"
 
 
 def trim_token(text: ColumnOrName, unicode: bool = False) -> Column:

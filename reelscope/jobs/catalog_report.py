@@ -47,10 +47,9 @@ def read_movie_records(spark: SparkSession, csv_folder: str) -> DataFrame:
 
 
 def clean_records(records: DataFrame) -> DataFrame:
-    """Clean by dropping. If the files have no `row_no`, the order in which they are read stands in."""
-    if "row_no" not in records.columns:
-        records = records.withColumn("row_no", F.monotonically_increasing_id())
-    return clean_by_dropping(cast_columns(records, {"row_no": "bigint", "movie_id": "bigint"}))
+    """Clean by dropping. Only the keys are read as numbers first, so an unreadable year drops no movie."""
+    keys = {name: "bigint" for name in ("row_no", "movie_id") if name in records.columns}
+    return clean_by_dropping(cast_columns(records, keys))
 
 
 def quality_reports(records: DataFrame, movies: DataFrame) -> list[Report]:

@@ -38,7 +38,12 @@ def identified(rows: DataFrame) -> DataFrame:
 
 
 def first_records(raw: DataFrame) -> DataFrame:
-    """Each movie's first row in the export. All rows without an id count as one movie."""
+    """Each movie's first row: by `row_no` or, without that column, in the order in which rows are read.
+
+    All rows without an id count as one movie.
+    """
+    if "row_no" not in raw.columns:
+        raw = raw.withColumn("row_no", F.monotonically_increasing_id())
     return dedup_by_key(raw, ["movie_id"], ["row_no"])
 
 

@@ -182,7 +182,7 @@ imputed AS (
 def stream_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the archived CSV files from a landing folder into a table with one record for each movie."""
     job = CsvIngest(spark, scratch_folder(spark, "csv-ingest"))
-    return job.catch_up(job.watch(_restored_files(spark, data_dir)))
+    return job.run(job.watch(_restored_files(spark, data_dir)))
 
 
 STREAM_CSV_INGEST_SQL = f"WITH {_FILE_CTES} SELECT * EXCLUDE (complete) FROM first_rows WHERE movie_id IS NOT NULL"

@@ -14,7 +14,7 @@ _COUNTED = "route = '/api/counter' AND status_code = 200"
 def visit_counter_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The site's shared visit counter, kept over the request stream."""
     job = VisitCounter(spark, scratch_folder(spark, "visit-counter"))
-    return job.catch_up(stream_table(spark, data_dir, "visits"))
+    return job.run(stream_table(spark, data_dir, "visits"))
 
 
 VISIT_COUNTER_JOB_SQL = f"SELECT count(*) AS visit_count, max(ts) AS last_visit_at FROM {_VISITS} WHERE {_COUNTED}"
@@ -33,7 +33,7 @@ FROM {_VISITS} WHERE {_COUNTED}"""
 def running_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running counts of requests and server errors for each host and route."""
     job = RequestCounts(spark, scratch_folder(spark, "request-counts"))
-    return job.catch_up(stream_table(spark, data_dir, "visits"))
+    return job.run(stream_table(spark, data_dir, "visits"))
 
 
 RUNNING_COUNT_SQL = f"""
@@ -44,7 +44,7 @@ FROM {_VISITS} GROUP BY hostname, route"""
 def stream_hourly_visits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Requests, counter hits and clients of each hour, revised as late visits arrive."""
     job = HourlyVisits(spark, scratch_folder(spark, "hourly-visits"))
-    return job.catch_up(stream_table(spark, data_dir, "visits"))
+    return job.run(stream_table(spark, data_dir, "visits"))
 
 
 STREAM_HOURLY_VISITS_SQL = f"""

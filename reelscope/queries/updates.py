@@ -11,7 +11,6 @@ from reelscope.queries.inputs import (
     GENRES_SQL,
     TOTAL_VOTES_SQL,
     UPDATE_CTES,
-    cleaned_movies,
     complete_sql,
     raw_movies,
     union_sql,
@@ -80,7 +79,7 @@ def upsert_movie_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the export, merge the updates into it batch by batch, and return the current catalog."""
     catalog = UpsertedCatalog(spark, scratch_folder(spark, "upsert"))
     catalog.load_export(raw_movies(spark, data_dir))
-    return catalog.catch_up(stream_table(spark, data_dir, "movie_updates"))
+    return catalog.run(stream_table(spark, data_dir, "movie_updates"))
 
 
 UPSERT_MOVIE_UPDATES_SQL = f"WITH {_UPSERTED_CTES} SELECT * FROM upserted"
@@ -90,7 +89,7 @@ def refresh_year_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the export's yearly totals, and correct them by the movies that the updates add or change."""
     totals = YearTotals(spark, scratch_folder(spark, "year-totals"))
     totals.load_export(raw_movies(spark, data_dir))
-    return totals.catch_up(stream_table(spark, data_dir, "movie_updates"))
+    return totals.run(stream_table(spark, data_dir, "movie_updates"))
 
 
 REFRESH_YEAR_TOTALS_SQL = f"""
@@ -108,7 +107,7 @@ FROM old_years FULL JOIN new_years USING (year)"""
 def stream_clean_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaned current version of every re-fetched movie."""
     job = CleanCatalog(spark, scratch_folder(spark, "clean-catalog"))
-    return job.catch_up(stream_table(spark, data_dir, "movie_updates"))
+    return job.run(stream_table(spark, data_dir, "movie_updates"))
 
 
 STREAM_CLEAN_CATALOG_SQL = f"WITH {UPDATE_CTES} SELECT {_MOVIE}, update_id, fetched_at FROM current_movies"
@@ -117,7 +116,7 @@ STREAM_CLEAN_CATALOG_SQL = f"WITH {UPDATE_CTES} SELECT {_MOVIE}, update_id, fetc
 def stream_tag_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """The genre ranking of the re-fetched movies, kept current as their scores and genres change."""
     job = GenreLeaderboard(spark, scratch_folder(spark, "genre-leaderboard"))
-    return job.catch_up(stream_table(spark, data_dir, "movie_updates"))
+    return job.run(stream_table(spark, data_dir, "movie_updates"))
 
 
 STREAM_TAG_LEADERBOARD_SQL = f"""
@@ -135,7 +134,7 @@ SELECT *, NULL FROM genres WHERE movie_count < 100"""
 def stream_tag_pair_lift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts and lift of the re-fetched movies' countries and genres, kept current as tags change."""
     job = CountryGenreLift(spark, scratch_folder(spark, "country-genre-lift"))
-    return job.catch_up(stream_table(spark, data_dir, "movie_updates"))
+    return job.run(stream_table(spark, data_dir, "movie_updates"))
 
 
 STREAM_TAG_PAIR_LIFT_SQL = f"""
@@ -145,8 +144,8 @@ WITH {UPDATE_CTES}, {cells_ctes("current_movies")} SELECT country, genre, cnt, {
 def stream_weighted_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every arriving record's weighted score against the export's mean and vote threshold."""
     job = WeightedScores(spark, scratch_folder(spark, "weighted-scores"))
-    job.load_prior(cleaned_movies(spark, data_dir))
-    return job.catch_up(stream_table(spark, data_dir, "movie_updates"))
+    job.load_export(raw_movies(spark, data_dir))
+    return job.run(stream_table(spark, data_dir, "movie_updates"))
 
 
 STREAM_WEIGHTED_SCORES_SQL = f"""
@@ -161,7 +160,7 @@ FROM movie_updates WHERE rating_count > 0 AND NOT isnan(rating_score)"""
 def stream_missing_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of missing values in the arriving records, by day and column."""
     job = DailyMissingProfile(spark, scratch_folder(spark, "missing-profile"))
-    return job.catch_up(stream_table(spark, data_dir, "movie_updates"))
+    return job.run(stream_table(spark, data_dir, "movie_updates"))
 
 
 _MISSING_BY_DAY = f"""

@@ -25,7 +25,7 @@ DIALECT = {"quote": '"', "escape": '"', "mode": "PERMISSIVE", "columnNameOfCorru
 FILE_OPTIONS = {**DIALECT, "header": "true", "multiLine": "true", "lineSep": "\n"}
 # One record: quoted stretches and other text, up to a line break outside quotes.
 RECORD = r'(?:"[^"]*+"|[^"\r\n]++|\r(?!\n))++'
-BYTE_ORDER_MARK = "﻿"
+BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
 
 def text_schema(columns: Sequence[str]) -> StructType:

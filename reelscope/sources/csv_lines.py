@@ -4,6 +4,7 @@ Each line is parsed alone, so a file of any size is split among tasks and a brok
 its neighbours. In return, a record that was torn by a line break stays two rows.
 """
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -36,8 +37,8 @@ def read_line_records(spark: SparkSession, path: str, columns: Sequence[str]) ->
 
 def parse_csv_lines(lines: DataFrame, line: str, columns: Sequence[str]) -> DataFrame:
     """Replace the column `line` by its fields as text. Blank lines and headers are skipped."""
-    headers = [",".join(columns), ",".join(f'"{name}"' for name in columns)]
-    records = lines.where((F.trim(line) != "") & ~F.col(line).isin(headers))
+    header = ",".join(f'"?{re.escape(name)}"?' for name in columns)
+    records = lines.where(~F.col(line).rlike(rf"\A(?: *|{header})\z"))
     # Spark's parser garbles the end of a quote that is never closed, so close it first.
     closed = F.regexp_replace(line, ENDS_INSIDE_QUOTES, '$0$1"')
     others = [name for name in lines.columns if name != line]

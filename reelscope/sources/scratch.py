@@ -3,6 +3,9 @@
 import functools
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +15,7 @@ from reelscope.sources.tables import write_table
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
-_own_folders = files.OwnFolders()
+_scope: ContextVar[files.OwnFolders | None] = ContextVar("scratch_scope", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -28,12 +31,19 @@ def shared_folder(spark: SparkSession) -> str:
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A new, empty folder inside the shared one."""
     path = files.join(shared_folder(spark), f"reelscope-{label}-{uuid.uuid4().hex}")
-    return _own_folders.create(spark, path)
-
-
-def release_scratch(spark: SparkSession) -> None:
-    """Remove the scratch folders that this process made. DataFrames that read them stop working."""
-    _own_folders.discard_all(spark)
+    return (_scope.get() or files.OwnFolders()).create(spark, path)
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """On exit, remove the scratch folders that were made inside the block. Finish reading them first."""
+    folders = files.OwnFolders()
+    token = _scope.set(folders)
+    try:
+        yield
+    finally:
+        _scope.reset(token)
+        folders.discard_all(spark)
 
 
 def checkpoint(df: DataFrame) -> DataFrame:

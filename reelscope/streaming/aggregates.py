@@ -71,9 +71,12 @@ class YearTotals(MovieAggregate):
         "vote_sum bigint, movies_with_votes bigint"
     )
 
+    def needs_export(self) -> bool:
+        return not self.totals.files.versions()
+
     def load_export(self, raw: DataFrame) -> None:
         """Store the totals of a full export. This comes before any update, and only the first call counts."""
-        if self.totals.files.versions():
+        if not self.needs_export():
             return
         self.movies.load(export_as_updates(raw))
         years = self.increments(complete_records(self.movies.read().withColumn("sign", F.lit(1))))

@@ -75,6 +75,9 @@ class UpsertedCatalog(LatestMovies):
         super().__init__(spark, folder)
         self.export = VersionedTable(spark, self.path("export"), MOVIE_UPDATE)
 
+    def needs_export(self) -> bool:
+        return not self.export.versions()
+
     def load_export(self, raw: DataFrame) -> None:
         """Store the starting catalog. It is kept apart from the updates and never has to be rewritten."""
         self.export.replace(export_as_updates(raw))

@@ -9,7 +9,7 @@ from reelscope.functions.numbers import ratio
 from reelscope.functions.scores import shrink_score
 from reelscope.operators.joins import attach_global_stats
 from reelscope.operators.profiling import profile_columns
-from reelscope.plans.recipes import voted
+from reelscope.plans.recipes import clean_by_dropping, voted
 from reelscope.plans.vocabulary import MOVIE_COLUMNS
 from reelscope.plans.weighted import rating_prior
 from reelscope.sources.scratch import checkpoint
@@ -30,14 +30,16 @@ class WeightedScores(StreamJob):
         self.scores = VersionedTable(spark, self.path("scores"), schema)
         self.prior = VersionedTable(spark, self.path("prior"), StructType.fromDDL("c double, m bigint"))
 
-    def load_prior(self, movies: DataFrame) -> None:
-        """Take `c` and `m` from a cleaned catalog. Only the first call counts, so scores stay comparable."""
-        if not self.prior.versions():
-            self.prior.replace(rating_prior(checkpoint(movies.select("rating_score", "rating_count"))))
+    def needs_export(self) -> bool:
+        return not self.prior.versions()
+
+    def load_export(self, raw: DataFrame) -> None:
+        """Take `c` and `m` from a full export. Only the first call counts, so scores stay comparable."""
+        if self.needs_export():
+            movies = checkpoint(clean_by_dropping(raw).select("rating_score", "rating_count"))
+            self.prior.replace(rating_prior(movies))
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        if not self.prior.versions():
-            raise RuntimeError("Call load_prior before starting the stream")
         return first_arrivals(voted(stream).dropna(subset="rating_score").select(*SCORED_COLUMNS))
 
     def store(self, batch: DataFrame, batch_id: int) -> None:

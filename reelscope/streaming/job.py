@@ -19,6 +19,10 @@ class StreamJob(ABC):
         self.spark = spark
         self.folder = str(folder)
 
+    def needs_export(self) -> bool:
+        """Whether the job starts from a full export, and `load_export` has yet to be given one."""
+        return False
+
     def prepare(self, stream: DataFrame) -> DataFrame:
         """The part of the work that Spark runs incrementally."""
         return stream
@@ -33,13 +37,16 @@ class StreamJob(ABC):
 
     def start(self, stream: DataFrame, **trigger: str | bool) -> StreamingQuery:
         """Start in the background with the arguments of `DataStreamWriter.trigger`."""
+        if self.needs_export():
+            raise RuntimeError(f"{type(self).__name__} needs load_export before its first batch")
         writer = self.prepare(stream).writeStream.outputMode("update").foreachBatch(self.store)
         writer = writer.trigger(**trigger) if trigger else writer
         return writer.option("checkpointLocation", self.path("checkpoint")).start()
 
-    def catch_up(self, stream: DataFrame) -> DataFrame:
-        """Process everything that has arrived so far, stop, and return the result."""
-        self.start(stream, availableNow=True).awaitTermination()
+    def run(self, stream: DataFrame, every: str | None = None) -> DataFrame:
+        """Process all that has arrived and return the result, or keep going with a batch `every` so often."""
+        trigger = {"processingTime": every} if every else {"availableNow": True}
+        self.start(stream, **trigger).awaitTermination()
         return self.read()
 
     def path(self, name: str) -> str:
