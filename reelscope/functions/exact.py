@@ -26,7 +26,7 @@ def exact_product(left: ColumnOrName, right: ColumnOrName) -> Column:
 def round_ratio(numerator: ColumnOrName, denominator: ColumnOrName, places: int) -> Column:
     """A quotient of integers or decimals, rounded half up; null unless the denominator is positive.
 
-    Spark's decimal division rounds by itself, and rounding twice can cross a boundary. Counting the
+    Spark's decimal quotient is already rounded, and rounding twice can cross a boundary. Counting the
     whole half units in the quotient does not.
     """
     numerator, denominator = as_column(numerator), as_column(denominator)
@@ -36,10 +36,31 @@ def round_ratio(numerator: ColumnOrName, denominator: ColumnOrName, places: int)
     return F.signum(numerator).cast("bigint") * units / 10**places
 
 
+def decimal_sum(value: ColumnOrName) -> Column:
+    """Aggregate: `sum(as_decimal(value))`, several times faster.
+
+    A wide decimal sum allocates objects for every row, so the digits are summed as three integers: up to
+    the 4th place, the 11th and the 18th. Only a value with more than four places is ever converted.
+    """
+    value, coarse = as_column(value), _coarse_units(value)
+    remainder = (as_decimal(value) - _in_place(coarse, 4)).cast("decimal(18,18)") * Decimal(10**18)
+    fine = F.when(coarse / 10**4 == value, 0).otherwise(remainder.cast("bigint"))
+    return (
+        _in_place(F.sum(coarse), 4)
+        + _in_place(F.sum(_whole_quotient(fine, F.lit(10**7))), 11)
+        + _in_place(F.sum(fine % 10**7), 18)
+    )
+
+
 def decimal_mean(value: ColumnOrName, places: int = 2) -> Column:
-    """Aggregate: the exact mean, rounded half up. Null and NaN are skipped."""
-    exact = as_decimal(value)
-    return round_ratio(F.sum(exact), F.count(exact), places)
+    """Aggregate: the exact mean, rounded half up. Null, NaN and infinities are skipped."""
+    return round_ratio(decimal_sum(value), F.count(_coarse_units(value)), places)
+
+
+def round_estimate(estimate: Column, exact: Column, places: int) -> Column:
+    """Round a cheap `estimate`, and evaluate the rounded `exact` value only next to a rounding boundary."""
+    units = estimate * 10**places
+    return F.when(F.abs(units - F.rint(units)) < 0.4999, F.rint(units) / 10**places + 0.0).otherwise(exact)
 
 
 def format_percent(part: ColumnOrName, whole: ColumnOrName) -> Column:
@@ -60,5 +81,14 @@ def ratio_sort_key(numerator: Column, denominator: Column) -> Column:
     return F.array(*digits)
 
 
+def _coarse_units(value: ColumnOrName) -> Column:
+    units = F.rint(as_column(value) * 1e4)
+    return F.when(F.abs(units) < 2.0**63, units.cast("bigint"))
+
+
+def _in_place(units: Column, place: int) -> Column:
+    return (units.cast("decimal(19,0)") * Decimal(1).scaleb(-place)).cast("decimal(33,18)")
+
+
 def _whole_quotient(numerator: Column, denominator: Column) -> Column:
     return F.call_function("div", numerator, denominator)

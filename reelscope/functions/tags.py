@@ -40,10 +40,7 @@ def split_tokens(text: ColumnOrName, sep: str = "/") -> Column:
 
 def distinct_tags(field: TagField) -> Column:
     """A row's trimmed tags, each once and in order of first mention; null if the list is null."""
-    space = UNICODE_SPACE if field.unicode_trim else " "
-    padded_sep = f"{space}*{re.escape(field.sep)}{space}*"
-    tokens = F.split(trim_token(field.column, field.unicode_trim), padded_sep)
-    return F.array_except(tokens, F.lit(field.non_tags))
+    return F.array_except(split_tokens(_without_padding(field), field.sep), F.lit(field.non_tags))
 
 
 def first_tag(field: TagField) -> Column:
@@ -55,3 +52,16 @@ def prefixed_tags(field: TagField) -> Column:
     """A row's tags in the form `genre:Drama`, so that several fields can share an array. Never null."""
     prefixed = F.transform(distinct_tags(field), lambda tag: F.concat(F.lit(f"{field.name}:"), tag))
     return F.coalesce(prefixed, F.array())
+
+
+def _without_padding(field: TagField) -> Column:
+    """The list with every token trimmed. Unlike a lambda over the tokens, this runs as generated code."""
+    text, space = F.col(field.column), " "
+    # Most lists have no padding inside, and looking for some is much cheaper than replacing it.
+    is_padded = text.contains(f" {field.sep}") | text.contains(f"{field.sep} ")
+    if field.unicode_trim:
+        space = UNICODE_SPACE
+        is_padded |= text.rlike(f"[{space}&&[^ ]]")
+    padded_sep = f"{space}*({re.escape(field.sep)}){space}*"
+    stripped = F.regexp_replace(trim_token(text, field.unicode_trim), padded_sep, "$1")
+    return F.when(is_padded, stripped).otherwise(F.trim(text))

@@ -6,6 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelscope.functions.numbers import ratio
 from reelscope.jobs.sql import register_views
 from reelscope.operators import profiling
 from reelscope.operators.cleaning import require_columns
@@ -24,10 +25,11 @@ LIFT_TITLE = "Genres most over-represented in a country"
 
 def run_catalog_report(spark: SparkSession, csv_folder: str, output_folder: str) -> DataFrame:
     """Print and publish every report, register the SQL views, and return the `quality_figures`."""
-    # A dozen reports read these two, so the CSV is parsed once and the movies are cleaned once.
-    records = scratch_table(read_movie_records(spark, csv_folder))
-    movies = scratch_table(clean_records(records))
-    register_views(movies)
+    records = read_movie_records(spark, csv_folder)
+    cleaned = clean_records(records)
+    register_views(cleaned)
+    # The files are parsed twice, to profile and to clean them. Everything else reads this narrow copy.
+    movies = scratch_table(cleaned.select(*[name for name in MOVIE_COLUMNS if name != "summary"]))
     reports = publish_reports([*quality_reports(records, movies), *analyses(movies)], output_folder)
     return quality_figures(reports)
 
@@ -53,19 +55,21 @@ def clean_records(records: DataFrame) -> DataFrame:
 
 
 def quality_reports(records: DataFrame, movies: DataFrame) -> list[Report]:
-    raw, clean = records.count(), movies.count()
+    profile = checkpoint(infer_column_types(records))
+    raw = sum(profile.select("null_count", "whole_count", "decimal_count", "text_count").first())
+    clean = movies.count()
     counts = [("raw", raw), ("clean", clean), ("removed", raw - clean)]
     row_counts = local_table(records.sparkSession, counts, "stage string, row_count bigint")
-    missing = profiling.missing_profile(records).select("column_name", "missing_count", "missing_ratio")
+    missing = profile.select("column_name", (F.col("null_count") + F.col("blank_count")).alias("missing_count"))
+    missing = missing.withColumn("missing_ratio", ratio("missing_count", F.lit(raw)))
     every_column = len(records.columns)
     return [
-        Report("schema", "Schema", infer_column_types(records), every_column),
+        Report("schema", "Schema", profile, every_column),
         Report("preview", "First five records", profiling.preview(records, PREVIEW_COLUMNS)),
         Report("missing", "Missing values", missing, every_column),
         Report("row_counts", "Rows before and after cleaning", row_counts),
         Report("numeric_summary", "Numeric columns", profiling.numeric_summary(movies, NUMERIC_COLUMNS)),
-        Report("top_genres", "Ten commonest genre lists", profiling.top_values(movies, "genres")),
-        Report("top_countries", "Ten commonest country lists", profiling.top_values(movies, "countries")),
+        Report("top_values", "Ten commonest lists", profiling.top_values(movies, ["genres", "countries"])),
     ]
 
 
@@ -86,7 +90,6 @@ def quality_figures(reports: Mapping[str, DataFrame]) -> DataFrame:
         reports["row_counts"].select(F.lit("rows"), "stage", "row_count"),
         reports["missing"].select(F.lit("missing"), "column_name", "missing_count"),
         reports["numeric_summary"].unpivot("statistic", list(NUMERIC_COLUMNS), "item", "value"),
-        reports["top_genres"].select(F.lit("top_genres"), "genres", "count"),
-        reports["top_countries"].select(F.lit("top_countries"), "countries", "count"),
+        reports["top_values"].select(F.concat(F.lit("top_"), "column_name"), "value", "count"),
     ]
     return reduce(DataFrame.union, sections).toDF("section", "item", "value")

@@ -11,7 +11,7 @@ from reelscope.plans.quality import DEFAULT_LIMITS, Limits, validate_catalog, va
 from reelscope.plans.recipes import is_complete
 from reelscope.plans.vocabulary import NUMERIC_COLUMNS
 from reelscope.sources import files
-from reelscope.sources.csv_files import MALFORMED, SOURCE_FILE, read_csv_records
+from reelscope.sources.csv_files import MALFORMED, parse_csv_texts, read_csv_records
 from reelscope.sources.reports import show_report
 from reelscope.sources.scratch import checkpoint
 from reelscope.sources.tables import RAW_MOVIE, write_table
@@ -19,33 +19,46 @@ from reelscope.sources.versions import VersionedFolder
 
 
 class Ingested(NamedTuple):
-    """The two stored tables. Both name each record's `source_file`."""
+    """The two stored tables. Both have the typed movie columns and each record's `file_name`.
+
+    The quarantine adds the `reason`, the `original` text of every field and, where the number of fields
+    was wrong, the whole `malformed_record`.
+    """
 
     accepted: DataFrame
     quarantine: DataFrame
 
 
 def ingest_csv(spark: SparkSession, csv_folder: str, output_folder: str) -> Ingested:
-    """Publish the sound records as a typed table, and all others as text with a `reason`.
+    """Sort the records of a folder of CSV files into a typed table and a quarantine."""
+    return _ingest(read_csv_records(spark, csv_folder, RAW_MOVIE.names, provenance=True), output_folder)
 
-    Cleaning would turn an unreadable number into null, or drop an incomplete movie, without a word.
-    Here every record ends up in exactly one table, and a rerun replaces both together.
-    """
-    records = read_csv_records(spark, csv_folder, RAW_MOVIE.names, provenance=True)
-    judged = records.withColumn("reason", rejection_reason(records)).withColumnsRenamed(
-        {SOURCE_FILE: "source_file", MALFORMED: "malformed_record"}
+
+def ingest_deliveries(movie_files: DataFrame, output_folder: str) -> Ingested:
+    """The same for files that are held in a table. Their records also keep the `file_id`."""
+    return _ingest(parse_csv_texts(movie_files, "content", RAW_MOVIE.names), output_folder)
+
+
+def _ingest(records: DataFrame, output_folder: str) -> Ingested:
+    """Write both tables in one pass, so that a record lands in exactly one and a rerun replaces both."""
+    judged = records.withColumn("reason", rejection_reason(records))
+    is_rejected = F.col("reason").isNotNull()
+    routed = judged.withColumns(
+        {
+            "original": F.when(is_rejected, F.struct(*RAW_MOVIE.names)),
+            "table": F.when(is_rejected, "quarantine").otherwise("accepted"),
+        }
+    )
+    with VersionedFolder(records.sparkSession, output_folder).new_version() as path:
+        stored = write_table(apply_schema(routed, RAW_MOVIE), files.join(path, "records"), partition_by=["table"])
+    return Ingested(
+        stored.where(F.col("table") == "accepted").drop("table", "reason", "original", MALFORMED),
+        stored.where(F.col("table") == "quarantine").drop("table"),
     )
-    judged = checkpoint(judged)
-    accepted = apply_schema(judged.where(F.col("reason").isNull()), RAW_MOVIE)
-    with VersionedFolder(spark, output_folder).new_version() as path:
-        return Ingested(
-            write_table(accepted.drop("reason", "malformed_record"), files.join(path, "accepted")),
-            write_table(judged.where(F.col("reason").isNotNull()), files.join(path, "quarantine")),
-        )
 
 
 def rejection_reason(records: DataFrame) -> Column:
-    """The first thing that is wrong with a record, or null."""
+    """The first defect that would make cleaning damage a record or drop it without a word; else null."""
     unreadable = [~F.col(name).rlike(PLAIN_DECIMAL) for name in ("movie_id", *NUMERIC_COLUMNS)]
     return (
         F.when(F.col(MALFORMED).isNotNull(), "field_count")

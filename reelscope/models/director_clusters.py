@@ -19,7 +19,8 @@ from reelscope.plans.vocabulary import DIRECTORS, GENRES
 from reelscope.sources.scratch import checkpoint
 
 # k-means sees the genres that weigh most in the profiles. Means and distances cover all genres.
-MAX_DIMENSIONS = 128
+MAX_DIMENSIONS = 96
+MIN_RELATIVE_WEIGHT = 0.003
 
 
 class DirectorClusters(NamedTuple):
@@ -87,13 +88,17 @@ def describe_clusters(centres: DataFrame, min_share: float = 0.01) -> DataFrame:
 
 def _assign(shares: DataFrame, k: int, seed: int) -> DataFrame:
     weights = shares.groupBy("genre").agg(F.sum(F.col("share") ** 2).alias("weight"))
-    genres = sorted(row.genre for row in top_k(weights, [F.desc("weight"), "genre"], MAX_DIMENSIONS).collect())
+    heaviest = top_k(weights, [F.desc("weight"), "genre"], MAX_DIMENSIONS).collect()
+    genres = sorted(genre for genre, weight in heaviest if weight >= MIN_RELATIVE_WEIGHT * heaviest[0].weight)
     if not genres:
         return shares.select("director", F.lit(0).alias("cluster_id"))
 
-    entry = F.when(F.col("genre").isin(genres), F.struct("genre", "share"))
-    profiles = shares.groupBy("director").agg(F.map_from_entries(F.collect_list(entry)).alias("profile"))
-    dense = F.transform(F.lit(genres), lambda genre: F.coalesce(F.col("profile")[genre], F.lit(0.0)))
-    vectors = checkpoint(profiles.select("director", array_to_vector(dense).alias("features")))
+    axes = range(1, len(genres) + 1)
+    profiles = (
+        shares.withColumn("axis", F.array_position(F.lit(genres), F.col("genre")))
+        .groupBy("director")
+        .agg(F.array(*[F.max(F.when(F.col("axis") == i, F.col("share")).otherwise(0)) for i in axes]).alias("dense"))
+    )
+    vectors = checkpoint(profiles.select("director", array_to_vector("dense").alias("features")))
     model = KMeans(k=k, seed=seed, predictionCol="cluster_id", maxIter=30, tol=1e-3).fit(vectors)
     return model.transform(vectors).select("director", "cluster_id")

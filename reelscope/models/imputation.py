@@ -72,15 +72,14 @@ def predict_missing_genres(raw: DataFrame, model_folder: str) -> DataFrame:
     movies = first_records(identified(raw)).where(~F.trim("summary").isin("", NO_SUMMARY))
     genres = distinct_tags(GENRES)
     examples = _examples(movies, F.when(F.size(genres) > 0, genres), {"words": distinct_words("summary")})
-    mentions = _train(examples).select("words", F.explode("label").alias("genre"))
-    ranking = top_values(mentions, "genre", MAX_GENRES).collect()
-    choices = [genre for genre, count in ranking if count * MAX_GENRES >= ranking[0]["count"]]
+    ranking = top_values(_train(examples).select(F.explode("label").alias("genre")), ["genre"], MAX_GENRES).collect()
+    choices = [genre for _, genre, count in ranking if count * MAX_GENRES >= ranking[0]["count"]]
     if not choices:
         return examples.select("movie_id", "role", F.lit(None).cast("string").alias("predicted_genre"))
 
     models = VersionedFolder(raw.sparkSession, model_folder)
     with models.new_version() as path:
-        _fit_genre_classifier(mentions, choices).save(files.join(path, "classifier"))
+        _fit_genre_classifier(_train(examples), choices).save(files.join(path, "classifier"))
     classifier = PipelineModel.load(files.join(models.current_path(), "classifier"))
     predictions = checkpoint(classifier.transform(examples).select("movie_id", "role", "label", "prediction"))
 
@@ -112,19 +111,24 @@ def _regress(
 ) -> DataFrame:
     models = VersionedFolder(examples.sparkSession, model_folder)
     with models.new_version() as path:
-        TagRegression.fit(_train(examples), smoothing, numbers).save(path)
+        TagRegression.fit(_train(examples), "movie_id", smoothing, numbers, path)
     predictions = TagRegression.load(examples.sparkSession, models.current_path()).predict(examples)
     rounded = F.round("prediction", places).alias("prediction")
     return checkpoint(predictions.select("movie_id", "role", "label", rounded))
 
 
-def _fit_genre_classifier(mentions: DataFrame, genres: list[str]) -> PipelineModel:
-    genre_no = F.array_position(F.lit(genres), F.col("genre")) - 1
-    numbered = mentions.withColumn("genre_no", genre_no).where(F.col("genre_no") >= 0)
+def _fit_genre_classifier(train: DataFrame, genres: list[str]) -> PipelineModel:
+    """A movie is one example for each of its genres."""
     hashing = HashingTF(inputCol="words", outputCol="features", numFeatures=WORD_BUCKETS)
+    mentions = (
+        hashing.transform(train)
+        .select("features", F.explode("label").alias("genre"))
+        .withColumn("genre_no", F.array_position(F.lit(genres), F.col("genre")) - 1)
+        .where(F.col("genre_no") >= 0)
+    )
     bayes = NaiveBayes(labelCol="genre_no", predictionCol="best_no", probabilityCol="", rawPredictionCol="")
     naming = IndexToString(inputCol="best_no", outputCol="prediction", labels=genres)
-    return PipelineModel([hashing, bayes.setSmoothing(0.1).fit(hashing.transform(numbered)), naming])
+    return PipelineModel([hashing, bayes.setSmoothing(0.1).fit(mentions), naming])
 
 
 def _report(predictions: DataFrame, name: str, baseline: object, metric: Callable[[Column], Column]) -> None:

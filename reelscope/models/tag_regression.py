@@ -2,11 +2,12 @@
 
 Giving every director a coefficient would make a model too large for one machine. Instead each token is
 replaced by how far the labels of its training rows lie from the mean (target encoding). These figures
-are a table, which is joined rather than broadcast, and the regression has one weight for each field.
+are stored as tables and joined, and the regression has just one weight for each field.
 """
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
+from functools import reduce
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
@@ -16,11 +17,11 @@ from pyspark.sql import functions as F
 from reelscope.operators.distribution import exact_quantile
 from reelscope.operators.joins import attach
 from reelscope.sources import files
-from reelscope.sources.scratch import checkpoint, scratch_table
+from reelscope.sources.scratch import checkpoint
 from reelscope.sources.tables import local_table
 
-TOKEN_SCHEMA = "field string, token string, n bigint, surplus double"
-PARAMETER_SCHEMA = "smoothing map<string,double>, weights map<string,double>, intercept double"
+TOKEN_SCHEMA = "token string, n bigint, surplus double"
+PARAMETER_SCHEMA = "key string, smoothing map<string,double>, weights map<string,double>, intercept double"
 # Labels are clipped to this quantile and its opposite, so that a year 9999 does not outweigh a career.
 CLIPPED_SHARE = 0.005
 RIDGE = 1e-4
@@ -31,76 +32,72 @@ class TagRegression:
     """A fitted model. Examples are rows with a unique key, arrays of tokens, and non-null numbers.
 
     Attributes:
-        tokens: For each field and token, its number of training rows and their summed surplus.
+        folder: Holds the parameters and, for each array column, a table of its tokens with their number
+            of training rows and those rows' summed surplus over the mean label.
+        key: The column that identifies an example.
         smoothing: For each array column, how many average rows are added to each of its tokens.
         weights: The coefficient of each array column's mean token effect, and of each numeric column.
         intercept: The prediction when all of these are zero.
     """
 
-    tokens: DataFrame
+    folder: str
+    key: str
     smoothing: Mapping[str, float]
     weights: Mapping[str, float]
     intercept: float
 
     @classmethod
-    def fit(cls, train: DataFrame, smoothing: Mapping[str, float], numbers: Sequence[str]) -> "TagRegression":
-        """Learn the non-null column `label`. With no rows, the model always predicts 0."""
+    def fit(
+        cls, train: DataFrame, key: str, smoothing: Mapping[str, float], numbers: Sequence[str], folder: str
+    ) -> "TagRegression":
+        """Learn the non-null column `label` and save the model in `folder`. Without rows it predicts 0."""
         low, high = (exact_quantile(train, "label", p) for p in (CLIPPED_SHARE, 1 - CLIPPED_SHARE))
-        train = train.withColumn("label", F.least(F.greatest("label", F.lit(low)), F.lit(high)).cast("double"))
-        mean = train.agg(F.avg("label")).first()[0] or 0.0
-        train = train.withColumn("label", F.col("label") - mean)
-        tokens = scratch_table(
-            _mentions(train, smoothing)
-            .where(F.col("token").isNotNull())
-            .groupBy("field", "token")
-            .agg(F.count("*").alias("n"), F.sum("label").alias("surplus"))
-        )
+        label = F.least(F.greatest("label", F.lit(low)), F.lit(high)).cast("double")
+        mean = train.agg(F.avg(label)).first()[0] or 0.0
+        train = train.withColumn("label", label - mean)
+        for field in smoothing:
+            tokens = train.withColumn("token", F.explode(field)).groupBy("token")
+            figures = tokens.agg(F.count("*").alias("n"), F.sum("label").alias("surplus"))
+            figures.write.parquet(files.join(folder, "tokens", field))
+
         inputs = [*smoothing, *numbers]
-        model = cls(tokens, smoothing, dict.fromkeys(inputs, 0.0), mean)
-        if low == high:
-            return model
+        model = cls(folder, key, dict(smoothing), dict.fromkeys(inputs, 0.0), mean)
+        if low != high:
+            encoded = model._encode(train, leave_own_out=True)
+            features = checkpoint(encoded.select("label", array_to_vector(F.array(*inputs)).alias("features")))
+            fitted = LinearRegression(solver="normal", regParam=RIDGE).fit(features)
+            weights = dict(zip(inputs, fitted.coefficients.toArray().tolist(), strict=True))
+            model = replace(model, weights=weights, intercept=mean + fitted.intercept)
+        parameters = [(model.key, model.smoothing, model.weights, model.intercept)]
+        local_table(train.sparkSession, parameters, PARAMETER_SCHEMA).write.parquet(files.join(folder, "parameters"))
+        return model
 
-        encoded = model._encode(train, leave_own_out=True)
-        features = checkpoint(encoded.select("label", array_to_vector(F.array(*inputs)).alias("features")))
-        fitted = LinearRegression(solver="normal", regParam=RIDGE).fit(features)
-        weights = dict(zip(inputs, fitted.coefficients.toArray().tolist(), strict=True))
-        return replace(model, weights=weights, intercept=mean + fitted.intercept)
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "TagRegression":
+        return cls(folder, *spark.read.schema(PARAMETER_SCHEMA).parquet(files.join(folder, "parameters")).first())
 
     def predict(self, examples: DataFrame) -> DataFrame:
         """The examples' other columns and a `prediction`. Unseen tokens count as average."""
         prediction = sum((F.col(name) * weight for name, weight in sorted(self.weights.items())), self.intercept)
         return self._encode(examples).withColumn("prediction", prediction).drop(*self.weights)
 
-    def save(self, folder: str) -> None:
-        self.tokens.write.parquet(files.join(folder, "tokens"))
-        parameters = [(dict(self.smoothing), dict(self.weights), self.intercept)]
-        table = local_table(self.tokens.sparkSession, parameters, PARAMETER_SCHEMA)
-        table.write.parquet(files.join(folder, "parameters"))
-
-    @classmethod
-    def load(cls, spark: SparkSession, folder: str) -> "TagRegression":
-        tokens = spark.read.schema(TOKEN_SCHEMA).parquet(files.join(folder, "tokens"))
-        return cls(tokens, *spark.read.schema(PARAMETER_SCHEMA).parquet(files.join(folder, "parameters")).first())
-
     def _encode(self, examples: DataFrame, leave_own_out: bool = False) -> DataFrame:
         """Replace each array by the mean effect of its tokens.
 
-        In training a row's own label is left out. Otherwise a director's only movie would predict
-        itself, and the regression would learn to trust such names.
+        Each field is joined by itself, so a small vocabulary is broadcast even if another is huge. In
+        training a row's own label is left out. Otherwise a director's only movie would predict itself,
+        and the regression would learn to trust such names.
         """
         n, surplus = F.col("n"), F.col("surplus")
         if leave_own_out:
             n, surplus = n - 1, surplus - F.col("label")
-        effects = [
-            F.avg(F.when(F.col("field") == field, F.coalesce(surplus / (n + extra), F.lit(0.0)))).alias(field)
-            for field, extra in self.smoothing.items()
-        ]
-        mentions = attach(_mentions(examples, self.smoothing), self.tokens, ["field", "token"])
-        return mentions.groupBy(*examples.drop(*self.smoothing).columns).agg(*effects)
-
-
-def _mentions(examples: DataFrame, fields: Sequence[str]) -> DataFrame:
-    """One row for each token of each array column, and one with a null token for an empty array."""
-    lists = [F.struct(F.lit(field).alias("field"), F.col(field).alias("token")) for field in fields]
-    by_field = examples.select("*", F.inline(F.array(*lists))).drop(*fields)
-    return by_field.withColumn("token", F.explode_outer("token"))
+
+        effects, means = [], []
+        for number, (field, extra) in enumerate(self.smoothing.items()):
+            tokens = examples.sparkSession.read.schema(TOKEN_SCHEMA).parquet(files.join(self.folder, "tokens", field))
+            mentions = attach(examples.withColumn("token", F.explode(field)), tokens, ["token"])
+            effect = F.coalesce(surplus / (n + extra), F.lit(0.0))
+            effects.append(mentions.select(self.key, F.lit(number).alias("field"), effect.alias("effect")))
+            means.append(F.avg(F.when(F.col("field") == number, F.col("effect"))).alias(field))
+        encoded = reduce(DataFrame.union, effects).groupBy(self.key).agg(*means)
+        return examples.drop(*self.smoothing).join(encoded, self.key, "left").fillna(0.0, list(self.smoothing))

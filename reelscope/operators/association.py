@@ -1,14 +1,11 @@
-"""How strongly tags go together: contingency tables, lift, chi-square and association rules.
+"""How strongly tags go together: contingency tables, lift and chi-square.
 
 Input tables hold one row for each item, so counting rows counts distinct items.
 """
 
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass
-from fractions import Fraction
 
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,8 +14,6 @@ from reelscope.functions.numbers import ratio
 from reelscope.functions.tags import TagField
 from reelscope.operators.joins import attach, attach_global_stats
 from reelscope.operators.tags import explode_pairs
-from reelscope.sources.scratch import checkpoint
-from reelscope.sources.tables import local_table
 
 
 def marginal_totals(cells: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
@@ -132,39 +127,3 @@ class Crosstab:
 
     def _lift_fraction(self) -> tuple[Column, Column]:
         return exact_product("cnt", "total_cnt"), exact_product(self.left_total, self.right_total)
-
-
-def association_rules(
-    items: DataFrame, tags: Column, min_count: int, min_share: float, min_confidence: float
-) -> DataFrame:
-    """Rules that say an item with all tags of `antecedent` (a sorted array) also has `consequent`.
-
-    `tags` is a non-null array without repeats. Parallel FP-growth finds the frequent sets of any size
-    without listing the subsets of an item. `cnt` is the number of items with all of a rule's tags.
-    """
-    baskets = checkpoint(items.select(tags.alias("items")))
-    total = baskets.count()
-    needed = max(1, min_count, math.ceil(Fraction(str(min_share)) * total))
-    if needed > total:
-        frequent = local_table(items.sparkSession, [], "tags array<string>, cnt bigint")
-    else:
-        # FP-growth rounds support × total up, so aiming half an item low gives exactly `needed`.
-        found = FPGrowth(minSupport=(needed - 0.5) / total).fit(baskets).freqItemsets
-        frequent = checkpoint(found.select(F.sort_array("items").alias("tags"), F.col("freq").alias("cnt")))
-
-    single = frequent.where(F.size("tags") == 1).select(F.get("tags", 0), "cnt")
-    rules = (
-        frequent.where(F.size("tags") > 1)
-        .withColumn("consequent", F.explode("tags"))
-        .select(F.array_remove("tags", F.col("consequent")).alias("antecedent"), "consequent", "cnt")
-    )
-    rules = attach(rules, frequent.toDF("antecedent", "antecedent_cnt"), ["antecedent"])
-    rules = attach(rules, single.toDF("consequent", "consequent_cnt"), ["consequent"])
-    confidence = ratio("cnt", "antecedent_cnt")
-    return rules.where(confidence >= min_confidence).select(
-        "antecedent",
-        "consequent",
-        "cnt",
-        confidence.alias("confidence"),
-        ratio(confidence * total, "consequent_cnt").alias("lift"),
-    )

@@ -12,7 +12,7 @@ from reelscope.operators.profiling import profile_columns
 
 NUMBER_TYPES = (*WHOLE_TYPES, "float", "double")
 # The kinds of value that text can hold. Each needs a type at least as wide as the one before it.
-INT, BIGINT, HUGE_WHOLE, DECIMAL, TEXT = range(5)
+INT, BIGINT, HUGE_WHOLE, DECIMAL, TEXT, BLANK = range(6)
 
 
 def cast_columns(df: DataFrame, types: Mapping[str, str]) -> DataFrame:
@@ -42,7 +42,7 @@ def infer_column_types(records: DataFrame) -> DataFrame:
     """For each text column: its position, the narrowest type that holds all its values, and why.
 
     The counts of null, whole, decimal and other values show how few bad fields it takes to keep a
-    column from being numeric.
+    column from being numeric. `blank_count` is the part of `text_count` that is only spaces.
     """
 
     def measures(field: StructField) -> dict[str, Column]:
@@ -55,7 +55,8 @@ def infer_column_types(records: DataFrame) -> DataFrame:
             "null_count": F.count_if(kind.isNull()),
             "whole_count": F.count_if(kind <= HUGE_WHOLE),
             "decimal_count": F.count_if(kind == DECIMAL),
-            "text_count": F.count_if(kind == TEXT),
+            "text_count": F.count_if(kind >= TEXT),
+            "blank_count": F.count_if(kind == BLANK),
         }
 
     kinds = records.withColumns({name: _kind(as_column(name)) for name in records.columns})
@@ -65,7 +66,7 @@ def infer_column_types(records: DataFrame) -> DataFrame:
 def _kind(text: Column) -> Column:
     return (
         F.when(text.isNull(), None)
-        .when(~text.rlike(PLAIN_DECIMAL), TEXT)
+        .when(~text.rlike(PLAIN_DECIMAL), F.when(F.trim(text) == "", BLANK).otherwise(TEXT))
         .when(text.contains("."), DECIMAL)
         .when(text.try_cast("bigint").between(-(2**31), 2**31 - 1), INT)
         .when(text.try_cast("bigint").isNotNull(), BIGINT)

@@ -1,9 +1,9 @@
 """Connected components by randomised contraction.
 
-The method is that of Bögeholz, Brand and Todor, "In-database connected component analysis" (ICDE
-2020). Each pass merges every node into the neighbour that comes first in a fresh random order, which
-shrinks the graph by a constant factor. Passes therefore grow with the logarithm of the number of
-nodes, not with the length of the longest chain, and each works on less data than the one before.
+The method follows Bögeholz, Brand and Todor, "In-database connected component analysis" (ICDE 2020).
+Each pass merges every node into a neighbour, chosen by a fresh random order, which shrinks the graph by
+a constant factor. Passes therefore grow with the logarithm of the number of nodes, not with the length
+of the longest chain, and each works on less data than the one before.
 """
 
 from pyspark.sql import DataFrame
@@ -37,7 +37,7 @@ def _component_labels(edges: DataFrame) -> DataFrame | None:
     merges = []
     while not edges.isEmpty():
         merges.append(scratch_table(_choose_labels(edges, seed=len(merges))))
-        edges = scratch_table(_contract(edges, merges[-1]))
+        edges = scratch_table(_merge_ends(edges, merges[-1]))
 
     # The last pass has the fewest nodes, so composing backwards joins each table only once.
     labels = None
@@ -47,16 +47,20 @@ def _component_labels(edges: DataFrame) -> DataFrame | None:
 
 
 def _choose_labels(edges: DataFrame, seed: int) -> DataFrame:
-    low_first = random_bits(seed, "low") <= random_bits(seed, "high")
-    offers = edges.select(
-        F.explode(F.array("low", "high")).alias("node"),
-        F.when(low_first, F.col("low")).otherwise(F.col("high")).alias("label"),
-    )
-    first = F.min(F.struct(random_bits(seed, "label"), "label"))
-    return offers.groupBy("node").agg(first["label"].alias("label"))
+    """Point each node at the best-connected of itself and its neighbours, and follow three such steps.
+
+    Degrees count only by their order of magnitude, and chance decides the rest. Preferring hubs makes a
+    social network collapse in about three passes instead of twelve.
+    """
+    ends = edges.withColumn("label", F.explode(F.array("low", "high")))
+    magnitudes = ends.groupBy("label").agg(F.floor(F.log2(F.count("*"))).alias("magnitude"))
+    offers = attach(ends, magnitudes, ["label"]).withColumn("node", F.explode(F.array("low", "high")))
+    best = F.max(F.struct("magnitude", random_bits(seed, "label"), "label"))
+    pointers = scratch_table(offers.groupBy("node").agg(best["label"].alias("label")))
+    return _relabel(_relabel(pointers, "label", pointers), "label", pointers)
 
 
-def _contract(edges: DataFrame, labels: DataFrame) -> DataFrame:
+def _merge_ends(edges: DataFrame, labels: DataFrame) -> DataFrame:
     merged = _relabel(_relabel(edges, "low", labels), "high", labels).where(F.col("low") != F.col("high"))
     return merged.select(F.least("low", "high").alias("low"), F.greatest("low", "high").alias("high")).distinct()
 

@@ -10,6 +10,7 @@ from reelscope.functions.numbers import ratio
 from reelscope.operators.distribution import with_cumulative_counts
 from reelscope.operators.joins import attach
 from reelscope.sources.scratch import checkpoint, scratch_table
+from reelscope.sources.tables import local_table
 
 
 def correlations(df: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -25,17 +26,31 @@ def correlations(df: DataFrame, columns: Sequence[str]) -> DataFrame:
         lookup = ranks.where(F.col("_column") == name).select(F.col("_value").alias(name), *own)
         rows = attach(rows, lookup, [name])
 
-    def pair(a: str, b: str) -> Column:
-        return F.struct(
-            F.lit(a).alias("column_a"),
-            F.lit(b).alias("column_b"),
-            F.regr_count(a, b).alias("row_count"),
-            _pearson(a, b).alias("pearson"),
-            _pearson(_rank_name(a, b), _rank_name(b, a)).alias("spearman"),
+    pairs = [(number, a, b) for number, (a, b) in enumerate(combinations(columns, 2))]
+    points = [
+        F.struct(
+            F.lit(number).alias("pair"),
+            F.col(a).alias("x"),
+            F.col(b).alias("y"),
+            F.col(_rank_name(a, b)).alias("x_rank"),
+            F.col(_rank_name(b, a)).alias("y_rank"),
         )
-
-    pairs = F.array(*[pair(a, b) for a, b in combinations(columns, 2)])
-    return rows.agg(pairs.alias("pairs")).select(F.inline("pairs"))
+        for number, a, b in pairs
+    ]
+    # Floating-point error can leave a constant column with a tiny variance, so compare its extremes.
+    varies = (F.min("x") < F.max("x")) & (F.min("y") < F.max("y"))
+    figures = (
+        rows.select(F.inline(F.array(*points)))
+        .dropna(subset=["x", "y"])
+        .groupBy("pair")
+        .agg(
+            F.count("*").alias("row_count"),
+            F.when(varies, _pearson("x", "y")).alias("pearson"),
+            F.when(varies, _pearson("x_rank", "y_rank")).alias("spearman"),
+        )
+    )
+    names = local_table(df.sparkSession, pairs, "pair int, column_a string, column_b string")
+    return names.join(figures, "pair", "left").drop("pair").fillna({"row_count": 0})
 
 
 def _average_ranks(rows: DataFrame) -> DataFrame:
@@ -44,10 +59,9 @@ def _average_ranks(rows: DataFrame) -> DataFrame:
     filled = {f"_has_{name}": F.col(name).isNotNull() for name in columns}
     values = rows.withColumns(filled).unpivot(list(filled), columns, "_column", "_value")
     per_partner = F.map_from_arrays(F.lit(columns), F.array(*map(F.count_if, filled)))
+    by_value = values.dropna(subset="_value").groupBy("_column", "_value").agg(per_partner.alias("counts"))
     counts = (
-        values.where(F.col("_value").isNotNull())
-        .groupBy("_column", "_value")
-        .agg(per_partner.alias("counts"))
+        checkpoint(by_value)
         .select("_column", "_value", F.explode("counts").alias("_partner", "n"))
         .where(F.col("_partner") != F.col("_column"))
     )
@@ -58,12 +72,9 @@ def _average_ranks(rows: DataFrame) -> DataFrame:
     )
 
 
-def _pearson(a: str, b: str) -> Column:
-    both = F.col(a).isNotNull() & F.col(b).isNotNull()
-    x, y = F.when(both, F.col(a)), F.when(both, F.col(b))
-    # Floating-point error can leave a constant column with a tiny variance, so compare its extremes.
-    varies = (F.min(x) < F.max(x)) & (F.min(y) < F.max(y))
-    return F.when(varies, ratio(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y)))
+def _pearson(x: str, y: str) -> Column:
+    # In ANSI mode `corr` fails on a constant column, even under a condition that rules it out.
+    return ratio(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y))
 
 
 def _rank_name(column: str, partner: str) -> str:

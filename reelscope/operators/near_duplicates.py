@@ -2,15 +2,12 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelscope.operators.joins import attach
 from reelscope.sources.scratch import checkpoint
 
-# The length of a SHA-256 digest in hexadecimal; longer patterns are shuffled as their digest.
-DIGEST_LENGTH = 64
-
 
 def earliest_match(
     df: DataFrame, key: str, text: str, block: Sequence[str], min_length: int = 6
@@ -23,13 +20,10 @@ def earliest_match(
     """
     rows = checkpoint(df.select(key, *block, text))
     texts = rows.groupBy(*block, text).agg(F.min(key).alias("_first"))
-    candidates = _with_similar_end(texts.where(F.length(text) >= min_length), text, block, min_length // 2)
-
+    patterns = _gap_patterns(texts.where(F.length(text) >= min_length), text, block, min_length // 2)
     # Texts that fit one pattern differ in a single place, so the alphabet bounds this window.
-    same_pattern = Window.partitionBy(*block, "_gap", "_rest")
     nearest = (
-        _gap_patterns(candidates, text)
-        .select("_first", F.min("_first").over(same_pattern).alias("_nearest"))
+        patterns.select("_first", F.min("_first").over(Window.partitionBy("_high", "_low")).alias("_nearest"))
         .where(F.col("_nearest") < F.col("_first"))
         .groupBy("_first")
         .agg(F.min("_nearest").alias("_nearest"))
@@ -42,37 +36,29 @@ def earliest_match(
     ).where(F.col("original") < F.col(key))
 
 
-def _with_similar_end(texts: DataFrame, text: str, block: Sequence[str], width: int) -> DataFrame:
-    """The texts that begin or end like another one of their block.
-
-    One edit cannot touch both ends of a text that is twice `width` long, so no match is lost. A hash
-    collision merely lets a text through to the exact test.
-    """
-    ends = F.array(
-        F.xxhash64(*block, F.lit("start"), F.left(text, F.lit(width))),
-        F.xxhash64(*block, F.lit("end"), F.right(text, F.lit(width))),
-    )
-    by_end = texts.select("_first", F.explode(ends).alias("_end"))
-    shared = by_end.groupBy("_end").agg(F.count("_first").alias("texts")).where(F.col("texts") > 1)
-    sharing = attach(by_end, shared, ["_end"], "left_semi")
-    return attach(texts, sharing.select("_first"), ["_first"], "left_semi")
-
-
-def _gap_patterns(texts: DataFrame, text: str) -> DataFrame:
-    """Each way to write a text with one gap: the gap's place (`_gap`) and the text around it (`_rest`).
+def _gap_patterns(texts: DataFrame, text: str, block: Sequence[str], width: int) -> DataFrame:
+    """A 128-bit hash (`_high`, `_low`) of each way to write a text with one gap that another might fill.
 
     The gap either replaces a character or is put between two. Different texts share a pattern exactly
     when they are one edit apart, so the lowest key of a pattern matches all its other members.
+
+    One edit cannot touch both ends of a text that is twice `width` long. Gaps are therefore made only
+    away from an end that some other text of the block has too, which leaves most texts without any.
     """
-    whole, gap = F.col(text), F.col("_gap")
+    whole, gap, keeps_start = F.col(text), F.col("_gap"), F.col("_keeps_start")
+    end = F.when(keeps_start, F.left(whole, F.lit(width))).otherwise(F.right(whole, F.lit(width)))
+    ends = texts.withColumn("_keeps_start", F.explode(F.lit([True, False]))).withColumn(
+        "_end", F.xxhash64(*block, keeps_start, end)
+    )
+    shared = ends.groupBy("_end").agg(F.count("_first").alias("texts")).where(F.col("texts") > 1)
+
+    first_gap = F.when(keeps_start, width + 1).otherwise(1)
+    last_gap = F.when(keeps_start, F.length(whole) + 1).otherwise(max(width, 1))
     replaced = F.when(gap <= F.length(whole), F.overlay(whole, F.lit(""), gap, F.lit(1)))
     return (
-        texts.withColumn("_gap", F.explode(F.sequence(F.lit(1), F.length(whole) + 1)))
+        attach(ends, shared, ["_end"], "left_semi")
+        .withColumn("_gap", F.explode(F.sequence(first_gap, last_gap)))
         .withColumn("_rest", F.explode(F.array(whole, replaced)))
         .where(F.col("_rest").isNotNull())
-        .withColumn("_rest", _shortened(F.col("_rest")))
+        .select("_first", *[F.xxhash64(F.lit(half), *block, gap, "_rest").alias(half) for half in ("_high", "_low")])
     )
-
-
-def _shortened(pattern: Column) -> Column:
-    return F.when(F.length(pattern) >= DIGEST_LENGTH, F.sha2(pattern, 256)).otherwise(pattern)

@@ -12,7 +12,7 @@ from reelscope.functions.missing import is_missing, nan_to_null
 from reelscope.functions.numbers import ratio
 from reelscope.operators.distribution import approx_quantile
 from reelscope.operators.joins import attach_global_stats
-from reelscope.operators.ordering import top_k
+from reelscope.operators.ordering import top_k, top_n_per_group
 from reelscope.sources.tables import local_table
 
 STATISTICS = {"mean": F.avg, "stddev": F.stddev_samp, "min": F.min, "max": F.max}
@@ -116,9 +116,11 @@ def numeric_summary_wide(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
 
 
-def top_values(df: DataFrame, column: str, k: int = 10) -> DataFrame:
-    """The `k` commonest values of a column with their `count`; ties go to the smaller value."""
-    return top_k(df.groupBy(column).count(), [F.desc("count"), column], k)
+def top_values(df: DataFrame, columns: Sequence[str], k: int = 10) -> DataFrame:
+    """The `k` commonest values of each of several columns of one type; ties go to the smaller value."""
+    counts = df.unpivot([], list(columns), "column_name", "value").groupBy("column_name", "value").count()
+    top = top_n_per_group(counts, ["column_name"], [F.desc("count"), "value"], k)
+    return top_k(top, ["column_name", "rank"], k * len(columns)).drop("rank")
 
 
 def approx_quantiles(

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from reelscope.functions.random import random_bits, random_uniform
 from reelscope.operators.joins import attach
-from reelscope.sources.scratch import checkpoint
+from reelscope.sources.scratch import checkpoint, scratch_table
 
 # Each stratum is cut into 2^12 slices by the leading bits of its rows' random numbers.
 SLICE_BITS = 12
@@ -33,7 +33,7 @@ def stratified_sample(df: DataFrame, stratum: str, key: str, one_in: int = 10, s
             (F.sum("count").over(whole.orderBy("_slice")) - F.col("count")).alias("_before"),
         )
     )
-    needed = slices.where(F.col("_before") * one_in < F.col(size))
+    needed = scratch_table(slices.where(F.col("_before") * one_in < F.col(size)))
     place_in_slice = F.row_number().over(Window.partitionBy(stratum, "_slice").orderBy(draw, key))
     return (
         attach(drawn, needed, [stratum, "_slice"], "inner")

@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from reelscope.functions.numbers import ratio
 from reelscope.functions.tags import distinct_tags, prefixed_tags
-from reelscope.operators.association import Crosstab, association_rules
+from reelscope.operators.association import Crosstab
 from reelscope.operators.duplicates import dedup_by_key
+from reelscope.operators.itemsets import association_rules
 from reelscope.operators.joins import attach
 from reelscope.operators.ordering import top_k
 from reelscope.plans.recipes import dated, identified
@@ -114,8 +115,9 @@ def tag_association_rules(
     movies: DataFrame, min_count: int = 5, min_share: float = 0.001, min_confidence: float = 0.25
 ) -> DataFrame:
     """Sets of countries and genres, such as `country:A/genre:War`, that make a further genre likely."""
-    tags = F.concat(*[prefixed_tags(field) for field in (COUNTRIES, GENRES)])
-    rules = association_rules(identified(movies), tags, min_count, min_share, min_confidence)
+    lists = identified(movies).groupBy("countries", "genres").agg(F.count("*").alias("cnt"))
+    tags = F.sort_array(F.concat(prefixed_tags(COUNTRIES), prefixed_tags(GENRES)))
+    rules = association_rules(lists.select(tags.alias("tags"), "cnt"), min_count, min_share, min_confidence)
     return rules.where(F.col("consequent").startswith(f"{GENRES.name}:")).select(
         F.array_join("antecedent", "/").alias("antecedent"),
         "consequent",

@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from reelscope.functions.exact import as_decimal, decimal_mean, round_ratio
+from reelscope.functions.exact import decimal_mean, decimal_sum, round_ratio
 from reelscope.functions.tags import TagField
 from reelscope.sources.tables import MOVIE
 
@@ -41,7 +41,7 @@ def total_rating_count() -> Column:
 
 def score_sum() -> Column:
     """The exact sum of the scores, for means that are put together from several partial results."""
-    return F.sum(as_decimal("rating_score")).alias("score_sum")
+    return decimal_sum("rating_score").alias("score_sum")
 
 
 def avg_rating_from_sum() -> Column:

@@ -4,10 +4,11 @@ Throughout, `c` is the mean score of the movies with votes and `m` a quantile of
 movie with `m` votes is placed half way between its own score and `c`.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelscope.functions.exact import as_decimal, exact_product, round_ratio
+from reelscope.functions.exact import as_decimal, exact_product, round_estimate, round_ratio
+from reelscope.functions.numbers import ratio
 from reelscope.functions.scores import shrink_score
 from reelscope.operators.distribution import approx_quantile, exact_quantile, value_at, with_cumulative_counts
 from reelscope.operators.joins import attach, attach_global_stats
@@ -15,7 +16,7 @@ from reelscope.operators.ordering import rank_rows, top_k, top_n_per_group
 from reelscope.operators.tags import explode_distinct_tags
 from reelscope.plans.recipes import dated, voted
 from reelscope.plans.vocabulary import DIRECTORS, GENRES, movie_count, score_sum
-from reelscope.sources.scratch import checkpoint
+from reelscope.sources.scratch import checkpoint, scratch_table
 
 VOTE_QUANTILE = 0.75
 
@@ -61,15 +62,17 @@ def weighted_top_per_genre(
         .where(F.col("total") >= min_count)
         .groupBy("genre", "total")
         .agg(value_at("rating_count", p).alias("m"), F.sum("score_sum").alias("score_sum"))
+        .withColumn("c", ratio("score_sum", "total"))
     )
     # With c = score_sum / total, multiplying through by total leaves a single, exact division.
     own_weight = exact_product("rating_count", "total")
-    weighted_score = round_ratio(
+    exact = round_ratio(
         own_weight * as_decimal("rating_score") + F.col("m") * F.col("score_sum"),
         own_weight + exact_product("m", "total"),
         3,
     )
-    scored = attach(entries, priors, ["genre"], "inner").withColumn("weighted_score", weighted_score)
+    weighted_score = round_estimate(shrink_score("rating_score", "rating_count", "m", "c"), exact, 3)
+    scored = attach(entries, scratch_table(priors), ["genre"], "inner").withColumn("weighted_score", weighted_score)
     top = top_n_per_group(scored, ["genre"], [F.desc("weighted_score"), "movie_id"], n)
     return top.select("genre", "rank", *columns, "weighted_score")
 

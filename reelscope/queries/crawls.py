@@ -6,8 +6,8 @@ from pyspark.sql.types import StructType
 
 from reelscope.jobs.catalog_report import run_catalog_report, run_lift_report
 from reelscope.jobs.imputed_report import run_imputed_report
-from reelscope.jobs.ingest import ingest_csv
-from reelscope.operators.column_types import apply_schema, cast_columns, infer_column_types
+from reelscope.jobs.ingest import ingest_deliveries
+from reelscope.operators.column_types import apply_schema, infer_column_types
 from reelscope.plans.vocabulary import NUMERIC_COLUMNS
 from reelscope.queries.associations import ROUNDED_TOP_CELLS_SQL, cells_ctes
 from reelscope.queries.inputs import union_sql
@@ -83,8 +83,8 @@ READ_CSV_LINES_SQL = f"WITH {_LINE_CTES} SELECT * FROM typed"
 
 def infer_csv_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """The type of each column of the CSV files, and how many of its values are not numbers."""
-    deliveries = read_table(spark, data_dir, "movie_files")
-    return infer_column_types(csv_files.parse_csv_texts(deliveries, "content", RAW_MOVIE.names))
+    records = csv_files.parse_csv_texts(read_table(spark, data_dir, "movie_files"), "content", RAW_MOVIE.names)
+    return infer_column_types(records.select(RAW_MOVIE.names)).drop("blank_count")
 
 
 _COLUMN_TYPE = rf"""
@@ -106,14 +106,10 @@ FROM ({union_sql(_COLUMN_TYPE, RAW_MOVIE.names)})"""
 
 def ingest_csv_with_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the deliveries into a typed table and a quarantine, and list what became of each record."""
-    folder = scratch_folder(spark, "ingest")
-    landing = archive.restore_deliveries(read_table(spark, data_dir, "movie_files"), join(folder, "landing"))
-    accepted, quarantine = ingest_csv(spark, landing, join(folder, "tables"))
-    rejected = cast_columns(quarantine, {"row_no": "bigint"})
-    file_id = archive.delivery_id("source_file").alias("file_id")
-    return accepted.select(file_id, "row_no", F.lit("accepted").alias("outcome")).union(
-        rejected.select(file_id, "row_no", "reason")
-    )
+    deliveries = read_table(spark, data_dir, "movie_files")
+    accepted, quarantine = ingest_deliveries(deliveries, scratch_folder(spark, "ingest"))
+    outcomes = accepted.select("file_id", "row_no", F.lit("accepted").alias("outcome"))
+    return outcomes.union(quarantine.select("file_id", "row_no", "reason"))
 
 
 _UNREADABLE = " OR ".join(f"NOT regexp_full_match({name}, {_NUMBER})" for name in ("movie_id", *NUMERIC_COLUMNS))

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from reelscope.jobs.ingest import run_validation
 from reelscope.plans import quality
 from reelscope.plans.vocabulary import CONTENT_COLUMNS, NUMERIC_COLUMNS
-from reelscope.queries.inputs import CATALOG_CTES, raw_movies, union_sql
+from reelscope.queries.inputs import raw_movies, union_sql
 
 
 def validate_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -22,7 +22,8 @@ SELECT * FROM (
                    if(rating_count < 0 OR collect_count < 0, 'count_negative', NULL),
                    if(rating_score > 0 AND rating_count = 0, 'score_without_votes', NULL)]) AS rule,
            movie_id
-    FROM (SELECT * REPLACE (if(isnan(year), NULL, year) AS year, if(isnan(rating_score), NULL, rating_score) AS rating_score)
+    FROM (SELECT * REPLACE (if(isnan(year), NULL, year) AS year,
+                           if(isnan(rating_score), NULL, rating_score) AS rating_score)
           FROM raw_movies)
 ) WHERE rule IS NOT NULL"""
 

@@ -1,7 +1,6 @@
 """Profiles of the export's columns."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from reelscope.operators import profiling
 from reelscope.plans.recipes import clean_by_imputing
@@ -72,16 +71,12 @@ FROM (SELECT if(isnan(rating_score), NULL, rating_score) AS s, CAST(year AS DOUB
 
 def top_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten commonest genre lists and country lists of the cleaned movies, taken unsplit."""
-    movies = cleaned_movies(spark, data_dir)
-    genres, countries = (
-        profiling.top_values(movies, name).select(F.lit(name), "*") for name in ("genres", "countries")
-    )
-    return genres.union(countries).toDF("column_name", "value", "movie_count")
+    return profiling.top_values(cleaned_movies(spark, data_dir), ["genres", "countries"])
 
 
 _COMMONEST = """
-SELECT '{c}' AS column_name, {c} AS value, count(*) AS movie_count
-FROM cleaned GROUP BY {c} ORDER BY movie_count DESC, value LIMIT 10"""
+SELECT '{c}' AS column_name, {c} AS value, count(*) AS count
+FROM cleaned GROUP BY {c} ORDER BY count DESC, value LIMIT 10"""
 TOP_VALUES_SQL = f"WITH {CATALOG_CTES} {union_sql(_COMMONEST, ['genres', 'countries'])}"
 
 

@@ -81,7 +81,8 @@ def top_items_per_tag(spark: SparkSession, data_dir: str) -> DataFrame:
 TOP_ITEMS_PER_TAG_SQL = f"""
 WITH {IMPUTED_CTE},
 entries AS (
-    SELECT unnest(string_split(genres, '/')) AS genre, title, if(isnan(rating_score), NULL, rating_score) AS rating_score, year
+    SELECT unnest(string_split(genres, '/')) AS genre, title,
+           if(isnan(rating_score), NULL, rating_score) AS rating_score, year
     FROM imputed
 )
 SELECT *, CAST(row_number() OVER (PARTITION BY genre ORDER BY {_BEST_FIRST}) AS INTEGER) AS rank

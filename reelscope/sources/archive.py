@@ -1,33 +1,13 @@
-"""Turning archived crawls back into CSV folders, so that the file-based jobs can be run on them again.
+"""Turning an archived crawl back into a CSV folder, so that the file-based jobs can be run on it again."""
 
-The archive keeps a crawl as a table: either one row for each delivered file or one for each line.
-Executors write the text out unchanged.
-"""
-
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
-
-from reelscope.functions.columns import ColumnOrName
+from pyspark.sql import DataFrame
 
 
 def restore_text(archive: DataFrame, column: str, folder: str) -> str:
-    """Write the texts one after another into as many files as there are tasks, and return `folder`."""
-    archive.select(column).write.text(folder)
-    return folder
-
+    """Write a column of whole files, or of lines, to a new `folder` unchanged, and return the folder.
 
-def restore_deliveries(movie_files: DataFrame, folder: str) -> str:
-    """Write each delivery to `<folder>/delivery=<file_id>-<file_name>/`, and return `folder`.
-
-    This makes many small files. Use it where a record must be traced back to its delivery.
+    Each task puts its texts one after another into a single file, which avoids millions of small ones.
+    The CSV readers skip the headers that this leaves in the middle.
     """
-    delivery = F.concat_ws("-", "file_id", F.url_encode("file_name")).alias("delivery")
-    partitions = movie_files.sparkSession.sparkContext.defaultParallelism
-    deliveries = movie_files.select(delivery, "content").repartition(partitions, "delivery")
-    deliveries.write.partitionBy("delivery").text(folder)
+    archive.select(column).write.text(folder)
     return folder
-
-
-def delivery_id(path: ColumnOrName) -> Column:
-    """The `file_id` of a file that `restore_deliveries` wrote."""
-    return F.regexp_extract(path, r"/delivery=(-?[0-9]+)-[^/]*/[^/]*\z", 1).try_cast("bigint")

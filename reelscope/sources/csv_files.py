@@ -13,11 +13,13 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from reelscope.functions.columns import as_column
 from reelscope.operators.column_types import apply_schema
+from reelscope.sources.csv_splits import read_record_texts
 from reelscope.sources.tables import BYTES_PER_BATCH, NO_FILE_IS_TOO_OLD
 
 # Holds the text of a record that has too few or too many fields, and is null for the others.
-MALFORMED = "_malformed"
-SOURCE_FILE = "_source_file"
+MALFORMED = "malformed_record"
+FILE_NAME = "file_name"
+SPLIT_ABOVE_BYTES = 2**30
 
 DIALECT = {"quote": '"', "escape": '"', "mode": "PERMISSIVE", "columnNameOfCorruptRecord": MALFORMED}
 # Left to guess the line ending, Spark merges the records of a file that mixes LF and CRLF, and rewrites
@@ -52,13 +54,26 @@ def read_csv_multiline(spark: SparkSession, path: str, schema: StructType | None
 
 
 def read_csv_records(
-    spark: SparkSession, path: str, columns: Sequence[str], provenance: bool = False
+    spark: SparkSession,
+    path: str,
+    columns: Sequence[str],
+    provenance: bool = False,
+    split_above_bytes: int = SPLIT_ABOVE_BYTES,
 ) -> DataFrame:
-    """Records of the files under `path`; `provenance` adds the MALFORMED and SOURCE_FILE columns."""
+    """Records of the files under `path`; `provenance` adds the MALFORMED and FILE_NAME columns.
+
+    A file is read by one task, unless it is larger than `split_above_bytes`.
+    """
     reader = spark.read.schema(text_schema([*columns, MALFORMED])).options(**FILE_OPTIONS)
-    parsed = reader.option("recursiveFileLookup", "true").csv(str(path))
-    records = _tidy(parsed.withColumn(SOURCE_FILE, F.col("_metadata.file_path")), columns)
-    return records if provenance else records.drop(MALFORMED, SOURCE_FILE)
+    scan = reader.option("recursiveFileLookup", "true").csv(str(path))
+    is_large = F.col("_metadata.file_size") > split_above_bytes
+    parsed = scan.where(~is_large).withColumn(FILE_NAME, F.col("_metadata.file_path"))
+    if not scan.where(is_large).isEmpty():
+        texts = read_record_texts(spark, str(path), is_large)
+        fields = split_fields(F.col("text"), [*columns, MALFORMED], DIALECT)
+        parsed = parsed.union(texts.select(fields, "file"))
+    records = _tidy(parsed, columns)
+    return records if provenance else records.drop(MALFORMED, FILE_NAME)
 
 
 def stream_csv(
@@ -72,10 +87,10 @@ def stream_csv(
 
 
 def parse_csv_texts(texts: DataFrame, content: str, columns: Sequence[str]) -> DataFrame:
-    """Records of a table whose column `content` holds one whole CSV file in each row."""
-    records = texts.select(F.posexplode(F.regexp_extract_all(content, F.lit(RECORD), 0)).alias("n", "text"))
-    fields = split_fields(F.col("text"), columns, DIALECT)
-    return records.where(F.col("n") > 0).select(fields)
+    """Records of a table whose column `content` holds a whole CSV file, with its other columns and MALFORMED."""
+    others = [name for name in texts.columns if name != content]
+    records = texts.select(*others, F.posexplode(F.regexp_extract_all(content, F.lit(RECORD), 0)).alias("_n", "_text"))
+    return records.where(F.col("_n") > 0).select(*others, split_fields(F.col("_text"), [*columns, MALFORMED], DIALECT))
 
 
 def split_fields(record: Column, columns: Sequence[str], dialect: dict[str, str]) -> Column:
@@ -91,14 +106,15 @@ def _tidy(parsed: DataFrame, columns: Sequence[str]) -> DataFrame:
     fields = [as_column(name) for name in columns]
     ends_record = [F.coalesce(*fields[i + 1 :], F.lit(None)).isNull() for i in range(len(fields))]
     tidied = {
-        name: F.when(is_last & field.endswith("\r"), _without_line_ending(field)).otherwise(field)
+        name: F.when(field.endswith("\r") & is_last, _without_line_ending(field)).otherwise(field)
         for name, field, is_last in zip(columns, fields, ends_record, strict=True)
     }
-    is_empty_line = ends_record[0] & fields[0].eqNullSafe("\r")
-    is_header = fields[0].eqNullSafe(columns[0]) & (F.array(*tidied.values()) == F.lit(list(columns)))
-    return parsed.where(~F.coalesce(is_empty_line | is_header, F.lit(False))).withColumns(tidied)
+    is_empty_line = fields[0].eqNullSafe("\r") & ends_record[0]
+    header = ",".join(columns)
+    is_header = fields[0].eqNullSafe(columns[0]) & F.concat_ws(",", *fields).isin(header, f"{header}\r")
+    return parsed.where(~(is_empty_line | is_header)).withColumns(tidied)
 
 
 def _without_line_ending(field: Column) -> Column:
     # Only an unquoted field picks up the CR, and a field with one of these characters was quoted.
-    return F.nullif(F.regexp_replace(field, r'\A([^",\r\n]*)\r\z', "$1"), F.lit(""))
+    return F.when(field != "\r", F.regexp_replace(field, r'\A([^",\r\n]*)\r\z', "$1"))

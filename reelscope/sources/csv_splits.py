@@ -1,0 +1,54 @@
+"""Cutting one very large CSV file into records on many executors.
+
+Spark gives a whole multi-line file to a single task, because a task that starts in the middle cannot
+tell whether a line break lies inside quotes. Two passes settle that. A line with an odd number of quotes
+either opens or closes a record that spans lines, and the two alternate. The first pass counts such lines
+in each split, after which every split knows the state it starts in.
+"""
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from reelscope.operators.joins import attach
+from reelscope.sources.scratch import scratch_table
+
+# Complete fields, and then one that starts with a quote and is still open at the end of the line.
+OPENS_QUOTED_FIELD = r'\A(?:(?:(?:"[^"]*+")++|[^",]*+),)*+(?:"[^"]*+")*+"[^"]*+\z'
+
+
+def read_record_texts(spark: SparkSession, path: str, chosen_files: Column) -> DataFrame:
+    """The `text` and the `file` of each record, in no order, of the files that meet a condition.
+
+    The files must be quoted strictly. A quote inside an unquoted field would turn everything after it
+    inside out, so it stops the job with an error that names the line.
+    """
+    text = F.col("text")
+    lines = (
+        spark.read.text(path, lineSep="\n", recursiveFileLookup=True)
+        .where(chosen_files)
+        .select(
+            F.col("_metadata.file_path").alias("file"),
+            F.col("_metadata.file_block_start").alias("split"),
+            F.col("value").alias("text"),
+        )
+        .withColumn("flips", F.regexp_count(text, F.lit('"')) % 2)
+    )
+    earlier_splits = F.sum("flips").over(Window.partitionBy("file").orderBy("split")) - F.col("flips")
+    splits = lines.groupBy("file", "split").agg(F.sum("flips").alias("flips"))
+    starts = scratch_table(splits.select("file", "split", earlier_splits.alias("flips_before")))
+
+    in_split = Window.partitionBy("file", "split").orderBy("place")
+    counted = attach(lines.withColumn("place", F.monotonically_increasing_id()), starts, ["file", "split"])
+    counted = counted.withColumn("flips_so_far", F.col("flips_before") + F.sum("flips").over(in_split))
+    flips, ends_inside = F.col("flips") == 1, F.col("flips_so_far") % 2 == 1
+
+    stray_quote = F.raise_error(F.concat(F.lit("Quote in an unquoted field of "), "file", F.lit(": "), text))
+    piece = F.when(flips & ends_inside & ~text.rlike(OPENS_QUOTED_FIELD), stray_quote).otherwise(text)
+    pieces = F.sort_array(F.collect_list(F.struct("split", "place", piece.alias("text"))))
+    spanning = (
+        counted.where(flips | ends_inside)
+        .groupBy("file", F.shiftright(F.col("flips_so_far") + 1, 1))
+        .agg(F.array_join(pieces["text"], "\n").alias("text"))
+    )
+    records = counted.where(~(flips | ends_inside)).select("file", "text").union(spanning.select("file", "text"))
+    return records.withColumn("text", F.rtrim(text, F.lit("\r"))).where(text != "")

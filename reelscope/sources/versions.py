@@ -76,16 +76,15 @@ class VersionedFolder:
         yield path
         files.touch(self.spark, files.join(path, COMMIT_MARKER))
 
-    def prune(self, keep: int) -> None:
-        """Remove what is no longer needed to read the last `keep` numbers.
-
-        Only versions that this object wrote are removed. Those of earlier runs are left for the
-        owner of the storage to expire.
-        """
+    def obsolete(self, keep: int = 1) -> list[Version]:
+        """The versions that are no longer needed to read the last `keep` numbers."""
         needed = self.live(as_of=self.latest_number() - keep + 1)
-        for version in self.versions() if needed else []:
-            if version < needed[0]:
-                self._own_folders.discard(self.spark, version.path)
+        return [version for version in self.versions() if version < needed[0]] if needed else []
+
+    def prune(self, keep: int) -> None:
+        """Remove the obsolete versions that this object wrote. Those of earlier runs are left alone."""
+        for version in self.obsolete(keep):
+            self._own_folders.discard(self.spark, version.path)
 
 
 class VersionedTable(VersionedFolder):

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from reelscope.functions.exact import as_decimal
+from reelscope.functions.exact import decimal_sum
 from reelscope.operators.ordering import number_rows
 from reelscope.operators.tags import explode_pairs, explode_tags
 from reelscope.plans.changes import newest_first
@@ -86,9 +86,9 @@ class YearTotals(MovieAggregate):
         return dated(changes).groupBy("year").agg(
             F.lit(0).alias("old_count"),
             F.sum("sign").alias("movie_count"),
-            _signed_sum(as_decimal("rating_score")).alias("score_sum"),
-            _signed_sum(F.col("rating_count")).alias("vote_sum"),
-            _signed_sum(F.col("rating_count").isNotNull().cast("int")).alias("movies_with_votes"),
+            decimal_sum(_signed("rating_score")).alias("score_sum"),
+            F.sum(_signed("rating_count")).alias("vote_sum"),
+            F.sum(F.when(F.col("rating_count").isNotNull(), F.col("sign"))).alias("movies_with_votes"),
         )
 
     def read(self) -> DataFrame:
@@ -133,7 +133,7 @@ class GenreLeaderboard(PublishedAggregate):
 
     def increments(self, changes: DataFrame) -> DataFrame:
         return explode_tags(changes, GENRES).groupBy("genre").agg(
-            F.sum("sign").alias("movie_count"), _signed_sum(as_decimal("rating_score")).alias("score_sum")
+            F.sum("sign").alias("movie_count"), decimal_sum(_signed("rating_score")).alias("score_sum")
         )
 
     def report(self, totals: DataFrame) -> DataFrame:
@@ -160,6 +160,5 @@ class CountryGenreLift(PublishedAggregate):
         return cells.withColumns(COUNTRY_BY_GENRE.lift_columns())
 
 
-def _signed_sum(value: Column) -> Column:
-    # Multiplying a decimal by the sign would cost it some of its places.
-    return F.sum(F.when(F.col("sign") > 0, value).otherwise(-value))
+def _signed(column: str) -> Column:
+    return F.col("sign") * F.col(column)

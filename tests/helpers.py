@@ -89,9 +89,18 @@ def assert_same_rows(actual, expected):
 
 
 def final_plan(df):
-    """The physical plan that adaptive execution ended up running."""
+    """The operators that adaptive execution ended up running, subqueries included, one on each line."""
+
+    def lines(node):
+        if node.nodeName() == "AdaptiveSparkPlan":
+            return lines(node.executedPlan())
+        if node.nodeName().endswith("QueryStage"):
+            return lines(node.plan())
+        below = [nodes.apply(i) for nodes in (node.children(), node.subqueries()) for i in range(nodes.size())]
+        return [node.simpleString(100), *(line for child in below for line in lines(child))]
+
     df.collect()
-    return df._jdf.queryExecution().executedPlan().executedPlan().toString()
+    return "\n".join(lines(df._jdf.queryExecution().executedPlan()))
 
 
 def is_known(number):

@@ -14,7 +14,8 @@ NAN, INFINITY = float("nan"), float("inf")
 STUDIO = "Studio Collective"
 # U+FF21 sorts before U+1F3AC by code point, but after it in UTF-16.
 GENRES = ["Drama", "Comedy", "武侠", "Mélo", "Ａrt", "\U0001f3ac"]
-ODD_GENRES = ["drama", "Me\N{COMBINING ACUTE ACCENT}lo", "????", "未知类型", "\tDrama", "Drama\N{IDEOGRAPHIC SPACE}", "\N{NO-BREAK SPACE}"]
+ODD_GENRES = ["drama", "Me\N{COMBINING ACUTE ACCENT}lo", "????", "未知类型"]
+ODD_GENRES += ["\tDrama", "Drama\N{IDEOGRAPHIC SPACE}", "\N{NO-BREAK SPACE}"]
 COUNTRIES = ["Alia", "Borea, Republic of", "东国"]
 ODD_COUNTRIES = ["ALIA", "未知国家", "Alia\N{NO-BREAK SPACE}", "Tiny"]
 DIRECTORS = [f"Director {i}" for i in range(140)]

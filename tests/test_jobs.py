@@ -80,7 +80,8 @@ def test_catalog_report_prints_and_stores_every_report(spark, csv_folder, tmp_pa
         (8, "Alpha", 2010, 7.0, 40, 7.714, 8.0, 100),
     ]
     assert len(stored(spark, out, "preview")) == 5
-    assert capsys.readouterr().out.count("\n== ") == 13
+    assert stored(spark, out, "top_values")[0] == ("countries", "未知国家", 2)
+    assert capsys.readouterr().out.count("\n== ") == 12
     assert [spark.table(view).count() for view in ("movies", "movie_genres", "movie_directors")] == [6, 7, 6]
 
 
@@ -152,13 +153,13 @@ def test_quarantine_keeps_the_text_and_a_rerun_adds_nothing(spark, tmp_path):
     accepted, quarantine = ingest_csv(spark, tmp_path / "in", tmp_path / "out")
 
     assert tuples(accepted.select("movie_id", "year", "rating_count")) == [(7, 1994.0, 12)]
-    assert sorted(tuples(quarantine.select("row_no", "reason", "year", "malformed_record"))) == [
+    assert sorted(tuples(quarantine.select("original.row_no", "reason", "original.year", "malformed_record"))) == [
         ("2", "bad_number", "1994年", None),
         ("3", "missing_id", "1994", None),
         ("4", "missing_required", None, None),
         ("5", "field_count", None, "5,x"),
     ]
-    assert quarantine.first().source_file.endswith("/monday.csv")
+    assert quarantine.first().file_name.endswith("/monday.csv")
 
 
 def test_republishing_replaces_the_tables_and_a_decade_can_be_read_alone(spark, movies, tmp_path):

@@ -6,14 +6,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from reelscope.operators.joins import attach
+from reelscope.plans.traffic import data_request_points
 from reelscope.queries import all_queries
+from reelscope.sources.tables import read_table
 from tests.helpers import final_plan
 
 QUERIES = all_queries()
 
 
 def scanned_columns(plan):
-    return [set(columns) for columns in re.findall(r"FileScan parquet \[(.*?)\]", plan)]
+    return [set(re.findall(r"(\w+)#", scan)) for scan in re.findall(r"FileScan parquet \[(.*?)\]", plan)]
 
 
 def test_a_hot_key_is_split_when_the_lookup_is_too_large_to_broadcast(spark, configure):
@@ -27,3 +29,45 @@ def test_a_hot_key_is_split_when_the_lookup_is_too_large_to_broadcast(spark, con
     )
     rows = spark.range(60_000).withColumn("key", F.when(F.col("id") % 3 > 0, F.col("id")))
     assert "skew=true" in final_plan(attach(rows, rows.groupBy("key").count(), ["key"]))
+
+
+@pytest.mark.parametrize(
+    ("name", "columns"),
+    [
+        ("tag_pair_lift", {"genres", "countries"}),
+        ("lift_by_decade", {"genres", "countries"}),
+        ("country_genre_independence", {"genres", "countries"}),
+        ("director_signature_genres", {"genres", "directors"}),
+        ("tag_leaderboard", {"genres", "rating_count"}),
+        ("catalog_cube", {"genres", "countries", "rating_count"}),
+        ("rating_prior", {"rating_count"}),
+        ("cleaning_audit", {"genres"}),
+    ],
+)
+def test_analysis_scans_the_export_once_and_only_the_columns_it_needs(spark, sample_dir, name, columns):
+    plan = final_plan(QUERIES[name](spark, sample_dir))
+    assert scanned_columns(plan) == [{"row_no", "movie_id", "year", "rating_score"} | columns]
+
+
+@pytest.mark.parametrize("name", ["missing_profile", "missing_patterns", "approx_quantiles", "rating_history"])
+def test_query_takes_one_scan(spark, sample_dir, name):
+    assert len(scanned_columns(final_plan(QUERIES[name](spark, sample_dir)))) == 1
+
+
+@pytest.mark.parametrize("name", ["clean_by_dropping", "top_items_per_tag", "catalog_changes"])
+def test_group_limits_apply_before_the_shuffle(spark, sample_dir, name):
+    plan = final_plan(QUERIES[name](spark, sample_dir))
+    assert len(re.findall("WindowGroupLimit .* Partial", plan)) == plan.count("Window [row_number()") > 0
+
+
+@pytest.mark.parametrize("name", ["top_rated", "weighted_rating_top", "tag_pair_lift_unrounded"])
+def test_top_lists_need_no_global_sort_and_no_cross_join(spark, sample_dir, name):
+    plan = final_plan(QUERIES[name](spark, sample_dir))
+    assert "TakeOrderedAndProject" in plan
+    assert not re.search("rangepartitioning|CartesianProduct|NestedLoopJoin", plan)
+
+
+def test_filters_reach_the_scan(spark, configure, sample_dir):
+    configure({"spark.sql.maxMetadataStringLength": "1000"})
+    plan = final_plan(data_request_points(read_table(spark, sample_dir, "visits")))
+    assert re.search(r"PushedFilters: \[.*route,/api/data.*status_code,200", plan)

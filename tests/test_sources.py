@@ -59,20 +59,38 @@ def split_line(line):
         rest.pop(0)
 
 
-def test_quoted_text_survives_any_mix_of_line_endings(spark, tmp_path):
+@pytest.mark.parametrize("split_above_bytes", [2**30, 0], ids=["whole files", "split files"])
+def test_quoted_text_survives_any_mix_of_line_endings(spark, configure, tmp_path, split_above_bytes):
+    configure({"spark.sql.files.maxPartitionBytes": "300"})
     expected = []
     for seed in range(3):
         text, rows = random_csv(seed)
         (tmp_path / f"{seed}.csv").write_bytes(text.encode())
         expected += [(*padded(row), len(row) != len(COLUMNS)) for row in rows]
-    records = read_csv_records(spark, tmp_path, COLUMNS, provenance=True)
+    records = read_csv_records(spark, tmp_path, COLUMNS, provenance=True, split_above_bytes=split_above_bytes)
     assert_same_rows(tuples(records.select(*COLUMNS, records[MALFORMED].isNotNull())), expected)
 
 
 def test_csv_held_in_a_column_is_read_like_a_file(spark):
     text, rows = random_csv(seed=9)
     records = parse_csv_texts(local_table(spark, [(text,), ("id,a,b",)], "content string"), "content", COLUMNS)
-    assert tuples(records) == [padded(row) for row in rows]
+    assert tuples(records.select(COLUMNS)) == [padded(row) for row in rows]
+    assert [row[MALFORMED] is None for row in records.collect()] == [len(row) == len(COLUMNS) for row in rows]
+
+
+def test_a_large_file_is_split_even_inside_a_record(spark, configure, tmp_path):
+    configure({"spark.sql.files.maxPartitionBytes": "500"})
+    poem = "9,looks like,a record\n\n" * 100
+    (tmp_path / "large.csv").write_text(f'id,a,b\n1,"{poem}","{poem}"\n2,x,y\n')
+    (tmp_path / "small.csv").write_text("id,a,b\n3,x,y\n")
+    records = read_csv_records(spark, tmp_path, COLUMNS, split_above_bytes=1000)
+    assert sorted(tuples(records)) == [("1", poem, poem), ("2", "x", "y"), ("3", "x", "y")]
+
+
+def test_a_stray_quote_in_a_split_file_is_an_error(spark, tmp_path):
+    (tmp_path / "inches.csv").write_text('id,a,b\n1,7" single,x\n2,12" single,y\n')
+    with pytest.raises(Exception, match='unquoted field of .*inches.csv: 1,7" single'):
+        read_csv_records(spark, tmp_path, COLUMNS, split_above_bytes=0).collect()
 
 
 def test_a_very_long_field_is_read_whole(spark, tmp_path):
@@ -81,7 +99,7 @@ def test_a_very_long_field_is_read_whole(spark, tmp_path):
     (tmp_path / "long.csv").write_text(text)
     texts = local_table(spark, [(text,)], "content string")
     assert tuples(read_csv_records(spark, tmp_path, COLUMNS)) == [("1", summary, "end")]
-    assert tuples(parse_csv_texts(texts, "content", COLUMNS)) == [("1", summary, "end")]
+    assert tuples(parse_csv_texts(texts, "content", COLUMNS)) == [("1", summary, "end", None)]
 
 
 def test_broken_lines_are_parsed_by_the_rules(spark):
