@@ -13,3 +13,8 @@ def start_of_hour(time: ColumnOrName) -> Column:
     """
     midnight = as_column(time).cast("date").cast("timestamp_ntz")
     return midnight + F.make_dt_interval(hours=F.hour(time))
+
+
+def start_of_minute(time: ColumnOrName) -> Column:
+    """The full minute at or before a `timestamp_ntz`."""
+    return start_of_hour(time) + F.make_dt_interval(mins=F.minute(time))

@@ -88,6 +88,12 @@ class Crosstab:
         """Orders cells by unrounded lift, without floating-point noise breaking ties."""
         return ratio_sort_key(*self._lift_fraction())
 
+    def adjusted_residual(self) -> Column:
+        """By how many standard errors a cell exceeds its count under independence (Haberman, 1973)."""
+        left_share, right_share = ratio(self.left_total, "total_cnt"), ratio(self.right_total, "total_cnt")
+        expected = left_share * F.col(self.right_total)
+        return ratio(F.col("cnt") - expected, F.sqrt(expected * (1 - left_share) * (1 - right_share)))
+
     def independence(self, cells: DataFrame) -> DataFrame:
         """Pearson's chi-square and Cramér's V for each table; null if it has one row or one column.
 

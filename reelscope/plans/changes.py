@@ -4,11 +4,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelscope.functions.columns import names_where
+from reelscope.functions.numbers import ratio
 from reelscope.operators.duplicates import dedup_by_key
 from reelscope.operators.history import value_periods
 from reelscope.plans.recipes import first_records, identified
 from reelscope.plans.vocabulary import CONTENT_COLUMNS
 
+SECONDS_PER_DAY = 86_400
+
 
 def newest_first() -> list[Column]:
     """The order in which a movie's updates beat each other. A row that is no update comes last."""
@@ -43,3 +46,20 @@ def rating_history(updates: DataFrame) -> DataFrame:
     )
     periods = value_periods(scores, "movie_id", "fetched_at", "rating_score")
     return periods.withColumnRenamed("count", "fetch_count")
+
+
+def vote_growth(updates: DataFrame) -> DataFrame:
+    """How many votes a day each movie gained between the first and the last fetch that showed its votes."""
+    fetch = F.struct("fetched_at", "update_id")
+    spans = (
+        updates.dropna(subset=["movie_id", "rating_count"])
+        .groupBy("movie_id")
+        .agg(
+            F.min("fetched_at").alias("first_fetched_at"),
+            F.max("fetched_at").alias("last_fetched_at"),
+            F.try_subtract(F.max_by("rating_count", fetch), F.min_by("rating_count", fetch)).alias("vote_gain"),
+        )
+        .where(F.col("first_fetched_at") < F.col("last_fetched_at"))
+    )
+    days = F.timestamp_diff("SECOND", "first_fetched_at", "last_fetched_at") / SECONDS_PER_DAY
+    return spans.withColumn("votes_per_day", ratio("vote_gain", days))

@@ -9,6 +9,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelscope.functions.exact import exact_product
 from reelscope.functions.numbers import ratio
 from reelscope.functions.tags import distinct_tags, prefixed_tags
 from reelscope.operators.association import Crosstab
@@ -65,6 +66,23 @@ def tag_pair_lift_unrounded(
     return top_k(lift, [F.desc("_exact_lift"), *table.keys], k).drop("total_cnt", "_exact_lift")
 
 
+def significant_lift(movies: DataFrame, min_z: float = 3, min_expected: float = 5) -> DataFrame:
+    """The pairs whose lift, high or low, is too far from 1 to be chance: `min_z` standard errors or more.
+
+    This replaces fixed minimum counts, which hide a small country's speciality and pass a large one's
+    noise. Below an expected count of `min_expected` the normal approximation is not to be trusted.
+    """
+    table = COUNTRY_BY_GENRE
+    cells = cooccurrence_with_totals(movies).select(
+        *table.keys,
+        "cnt",
+        ratio(exact_product("country_cnt", "genre_cnt"), "total_cnt").alias("expected"),
+        table.lift_columns()["lift"].alias("lift"),
+        table.adjusted_residual().alias("z_score"),
+    )
+    return cells.where((F.col("expected") >= min_expected) & (F.abs("z_score") >= min_z))
+
+
 def lift_by_decade(movies: DataFrame, min_left: int = 50, min_right: int = 30, min_pair: int = 5) -> DataFrame:
     """The lift of every supported country and genre, with each decade taken as a catalog of its own."""
     table = COUNTRY_BY_GENRE_PER_DECADE

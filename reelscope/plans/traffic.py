@@ -1,8 +1,9 @@
 """The request log of the catalog's web service. A visit may be logged more than once."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from reelscope.functions.times import start_of_hour, start_of_minute
 from reelscope.operators.ordering import number_rows
 from reelscope.operators.sampling import uniform_points
 
@@ -30,3 +31,47 @@ def data_request_points(visits: DataFrame, n: int = 5, seed: int = 0) -> DataFra
     """`n` uniform random points for each answered data request; the same ones for the same seed."""
     requests = visits.where(is_answered(DATA_ROUTE)).select("visit_id").distinct()
     return uniform_points(requests, "visit_id", n, seed=seed)
+
+
+def request_bursts(visits: DataFrame, min_per_minute: int = 5) -> DataFrame:
+    """Runs of minutes in each of which one client sent `min_per_minute` requests: load tests and robots.
+
+    Requests are counted by minute first, so the busiest client has only one row for each minute.
+    """
+    minutes = (
+        visits.dropna(subset="client_id")
+        .select("visit_id", "client_id", "ts", is_server_error().alias("failed"))
+        .distinct()
+        .groupBy("client_id", start_of_minute("ts").alias("minute"))
+        .agg(F.count("*").alias("requests"), F.count_if("failed").alias("errors"))
+        .where(F.col("requests") >= min_per_minute)
+    )
+    # Within a run, a minute and its number go up in step, so their difference names the run.
+    number = F.row_number().over(Window.partitionBy("client_id").orderBy("minute"))
+    return (
+        minutes.withColumn("run", F.col("minute") - F.make_dt_interval(mins=number))
+        .groupBy("client_id", "run")
+        .agg(
+            F.min("minute").alias("started_at"),
+            F.count("*").alias("minutes"),
+            F.sum("requests").alias("request_count"),
+            F.max("requests").alias("peak_per_minute"),
+            F.sum("errors").alias("error_count"),
+        )
+        .drop("run")
+    )
+
+
+def host_load_balance(visits: DataFrame) -> DataFrame:
+    """For each hour: how many hosts answered, and the busiest one's load as a multiple of an even share."""
+    hosts = (
+        visits.dropna(subset="hostname")
+        .groupBy(start_of_hour("ts").alias("hour_start"), "hostname")
+        .agg(F.count_distinct("visit_id").alias("requests"))
+    )
+    return hosts.groupBy("hour_start").agg(
+        F.count("*").alias("host_count"),
+        F.sum("requests").alias("request_count"),
+        F.min(F.struct(-F.col("requests"), "hostname"))["hostname"].alias("busiest_host"),
+        (F.max("requests") / F.avg("requests")).alias("imbalance"),
+    )

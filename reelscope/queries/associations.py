@@ -84,6 +84,19 @@ WITH {CATALOG_CTES}, {cells_ctes("identified", "", *_STRIPPED_TAGS)}
 SELECT country, genre, cnt, country_cnt, genre_cnt, {_SHARES} {_TOP_CELLS}"""
 
 
+def significant_lift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The countries and genres that occur together significantly more or less often than by chance."""
+    return lift.significant_lift(identified_movies(spark, data_dir))
+
+
+SIGNIFICANT_LIFT_SQL = f"""
+WITH {CATALOG_CTES}, {cells_ctes("identified")}
+SELECT country, genre, cnt, country_cnt * genre_cnt / total_cnt AS expected, {LIFT_SQL} AS lift,
+       (cnt - expected) / nullif(sqrt(expected * (1 - country_cnt / total_cnt) * (1 - genre_cnt / total_cnt)), 0)
+           AS z_score
+FROM cells WHERE expected >= 5 AND abs(z_score) >= 3"""
+
+
 def lift_by_decade(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each country's genre specialities, decade by decade."""
     return lift.lift_by_decade(identified_movies(spark, data_dir))

@@ -19,6 +19,14 @@ from reelscope.queries.inputs import (
 from reelscope.sources.scratch import scratch_folder
 
 
+def dedup_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each movie's first row, otherwise uncleaned, for users who want to keep incomplete movies."""
+    return recipes.first_records(raw_movies(spark, data_dir))
+
+
+DEDUP_BY_KEY_SQL = f"WITH {CATALOG_CTES} SELECT * FROM first_rows"
+
+
 def clean_by_dropping(spark: SparkSession, data_dir: str) -> DataFrame:
     """One complete, typed row for each movie, with placeholders for missing text."""
     return recipes.clean_by_dropping(raw_movies(spark, data_dir))

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from reelscope.jobs.ingest import run_validation
-from reelscope.plans import quality
+from reelscope.plans import quality, spelling
 from reelscope.plans.vocabulary import CONTENT_COLUMNS, NUMERIC_COLUMNS
-from reelscope.queries.inputs import raw_movies, union_sql
+from reelscope.queries.inputs import raw_movies, tags_sql, union_sql
 
 
 def validate_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,7 +62,7 @@ def relisted_movies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tag_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Genres, countries and directors that are spelt in several ways, with the usual one."""
-    return quality.tag_spelling_variants(raw_movies(spark, data_dir))
+    return spelling.tag_spelling_variants(raw_movies(spark, data_dir))
 
 
 _SPELLINGS = "SELECT '{c}' AS column_name, trim(unnest(string_split({c}, '/')), ' ') AS spelling FROM raw_movies"
@@ -77,3 +77,22 @@ SELECT column_name, spelling, occurrences,
        first(spelling) OVER (PARTITION BY column_name, name ORDER BY occurrences DESC, spelling) AS usual_spelling
 FROM spellings WHERE name <> ''
 QUALIFY count(*) OVER (PARTITION BY column_name, name) > 1"""
+
+
+def standardize_tags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw export with every genre, country and director in its usual spelling and listed once."""
+    return spelling.standardize_tags(raw_movies(spark, data_dir))
+
+
+_LISTS = [field.column for field in spelling.LISTS]
+_RESPELT = ", ".join(f"[coalesce(usual['{c}:' || s], s) FOR s IN {tags_sql(c)}] AS {c}" for c in _LISTS)
+_REJOINED = ", ".join(
+    f"array_to_string(list_filter({c}, lambda s, i: list_position({c}, s) = i), '/') AS {c}" for c in _LISTS
+)
+STANDARDIZE_TAGS_SQL = f"""
+WITH variants AS ({TAG_SPELLING_VARIANTS_SQL}),
+with_lookup AS (
+    SELECT *, (SELECT map(list(column_name || ':' || spelling), list(usual_spelling)) FROM variants) AS usual
+    FROM raw_movies
+)
+SELECT * REPLACE ({_REJOINED}) FROM (SELECT * EXCLUDE (usual) REPLACE ({_RESPELT}) FROM with_lookup)"""

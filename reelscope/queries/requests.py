@@ -51,3 +51,33 @@ STREAM_HOURLY_VISITS_SQL = f"""
 SELECT date_trunc('hour', ts) AS hour_start, count(*) AS request_count,
        count(*) FILTER ({_COUNTED}) AS counter_hits, count(DISTINCT client_id) AS client_count
 FROM {_VISITS} GROUP BY hour_start"""
+
+
+def request_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When single clients flooded the service, at what rate, and how many of their requests failed."""
+    return traffic.request_bursts(read_table(spark, data_dir, "visits"))
+
+
+REQUEST_BURSTS_SQL = f"""
+WITH busy AS (
+    SELECT client_id, date_trunc('minute', ts) AS m, count(*) AS n, count(*) FILTER (status_code >= 500) AS errors,
+           m - INTERVAL 1 MINUTE IS DISTINCT FROM lag(m) OVER (PARTITION BY client_id ORDER BY m) AS starts
+    FROM {_VISITS} WHERE client_id IS NOT NULL GROUP BY client_id, m HAVING n >= 5
+)
+SELECT client_id, started_at, count(*) AS minutes, CAST(sum(n) AS BIGINT) AS request_count,
+       max(n) AS peak_per_minute, CAST(sum(errors) AS BIGINT) AS error_count
+FROM (SELECT *, max(m) FILTER (starts) OVER (PARTITION BY client_id ORDER BY m) AS started_at FROM busy)
+GROUP BY client_id, started_at"""
+
+
+def host_load_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hour by hour, how many hosts were serving and how evenly the requests were spread over them."""
+    return traffic.host_load_balance(read_table(spark, data_dir, "visits"))
+
+
+HOST_LOAD_BALANCE_SQL = f"""
+SELECT hour_start, count(*) AS host_count, CAST(sum(n) AS BIGINT) AS request_count,
+       first(hostname ORDER BY n DESC, hostname) AS busiest_host, max(n) / avg(n) AS imbalance
+FROM (SELECT date_trunc('hour', ts) AS hour_start, hostname, count(*) AS n
+      FROM {_VISITS} WHERE hostname IS NOT NULL GROUP BY ALL)
+GROUP BY hour_start"""

@@ -75,6 +75,20 @@ SELECT movie_id, version, rating_score, min(fetched_at) AS valid_from,
 FROM numbered GROUP BY movie_id, version, rating_score"""
 
 
+def vote_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How fast each re-fetched movie gains votes, which tells how soon its weighted score goes stale."""
+    return changes.vote_growth(read_table(spark, data_dir, "movie_updates"))
+
+
+VOTE_GROWTH_SQL = """
+SELECT movie_id, min(fetched_at) AS first_fetched_at, max(fetched_at) AS last_fetched_at,
+       last(rating_count ORDER BY fetched_at, update_id) - first(rating_count ORDER BY fetched_at, update_id)
+           AS vote_gain,
+       vote_gain / (date_diff('second', first_fetched_at, last_fetched_at) / 86400) AS votes_per_day
+FROM movie_updates WHERE movie_id IS NOT NULL AND rating_count IS NOT NULL
+GROUP BY movie_id HAVING first_fetched_at < last_fetched_at"""
+
+
 def upsert_movie_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the export, merge the updates into it batch by batch, and return the current catalog."""
     catalog = UpsertedCatalog(spark, scratch_folder(spark, "upsert"))

@@ -102,6 +102,9 @@ def _visits(rng, count):
         }
         for i in range(count)
     ]
+    for visit in visits[::2]:
+        if visit["client_id"] == 99:
+            visit["ts"] = START + timedelta(minutes=rng.choice([358, 359, 360, 361, 363]), seconds=rng.randrange(60))
     return _redelivered(rng, visits)
 
 
