@@ -1,20 +1,26 @@
-"""Clock times without a zone."""
+"""Clock times without a zone (`timestamp_ntz`).
+
+Spark's `date_trunc` and `timestamp_diff` go through the session's time zone, and are an hour off around
+a change of daylight saving there. These functions do not depend on the session.
+"""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from reelscope.functions.columns import ColumnOrName, as_column
 
+SECONDS_PER_DAY = 86_400
 
-def start_of_hour(time: ColumnOrName) -> Column:
-    """The full hour at or before a `timestamp_ntz`.
 
-    `date_trunc` goes through the session's time zone, and shifts an hour that daylight saving skips there.
-    """
+def start_of_hour(time: ColumnOrName) -> Column:
     midnight = as_column(time).cast("date").cast("timestamp_ntz")
     return midnight + F.make_dt_interval(hours=F.hour(time))
 
 
 def start_of_minute(time: ColumnOrName) -> Column:
-    """The full minute at or before a `timestamp_ntz`."""
     return start_of_hour(time) + F.make_dt_interval(mins=F.minute(time))
+
+
+def days_between(start: ColumnOrName, end: ColumnOrName) -> Column:
+    """The whole seconds from `start` to `end`, in days."""
+    return (as_column(end) - as_column(start)).cast("bigint") / SECONDS_PER_DAY

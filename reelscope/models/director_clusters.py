@@ -3,6 +3,7 @@
 A director's profile gives, for each genre, the share of their movies that list it.
 """
 
+import math
 from typing import NamedTuple
 
 from pyspark.ml.clustering import KMeans
@@ -16,11 +17,13 @@ from reelscope.operators.joins import attach
 from reelscope.operators.ordering import top_k
 from reelscope.operators.tags import explode_distinct_tags
 from reelscope.plans.vocabulary import DIRECTORS, GENRES
-from reelscope.sources.scratch import checkpoint
+from reelscope.sources.scratch import checkpoint, scratch_table
 
-# k-means sees the genres that weigh most in the profiles. Means and distances cover all genres.
-MAX_DIMENSIONS = 96
+# MLlib's k-means needs vectors of a fixed length, so it starts from the genres that weigh most.
+START_DIMENSIONS = 96
 MIN_RELATIVE_WEIGHT = 0.003
+# Steps over all genres follow until no more than this share of directors is nearer to another cluster.
+MISPLACED_SHARE = 0.02
 
 
 class DirectorClusters(NamedTuple):
@@ -33,30 +36,15 @@ class DirectorClusters(NamedTuple):
 def cluster_directors(movies: DataFrame, k: int = 8, min_movies: int = 5, seed: int = 0) -> DirectorClusters:
     """Sort the directors of `min_movies` movies with a genre into at most `k` clusters by k-means."""
     shares = checkpoint(genre_profiles(movies, min_movies))
-    clusters = checkpoint(_assign(shares, k, seed))
-    shares = attach(shares, clusters, ["director"])
-
-    sizes = clusters.groupBy("cluster_id").agg(F.count("*").alias("size"))
-    sums = shares.groupBy("cluster_id", "genre").agg(F.sum("share").alias("share"))
-    centres = checkpoint(
-        attach(sums, sizes, ["cluster_id"]).select(
-            "cluster_id", "size", "genre", ratio("share", "size").alias("mean_share")
-        )
-    )
-
-    # Start from the distance of an empty profile, and correct it for the genres a director does have.
-    empty = centres.groupBy("cluster_id").agg(F.sum(F.col("mean_share") ** 2).alias("from_empty"))
-    correction = F.sum(F.col("share") * (F.col("share") - 2 * F.col("mean_share")))
-    directors = (
-        attach(shares, centres, ["cluster_id", "genre"])
-        .groupBy("director", "movie_count", "cluster_id")
-        .agg(correction.alias("correction"))
-    )
-    distance = F.sqrt(F.greatest(F.col("from_empty") + F.col("correction"), F.lit(0.0)))
-    members = attach(directors, empty, ["cluster_id"]).select(
-        "director", "movie_count", "cluster_id", distance.alias("distance")
-    )
-    return DirectorClusters(members, centres)
+    clusters = checkpoint(_starting_clusters(shares, k, seed))
+    while True:
+        assigned = attach(shares, clusters, ["director"])
+        centres = scratch_table(_centres(assigned, clusters))
+        members = scratch_table(_measure(assigned, centres, k))
+        misplaced = members.agg(F.avg((F.col("nearest") != F.col("cluster_id")).cast("int"))).first()[0]
+        if (misplaced or 0) <= MISPLACED_SHARE:
+            return DirectorClusters(members.drop("nearest"), centres)
+        clusters = members.select("director", F.col("nearest").alias("cluster_id"))
 
 
 def genre_profiles(movies: DataFrame, min_movies: int) -> DataFrame:
@@ -86,9 +74,37 @@ def describe_clusters(centres: DataFrame, min_share: float = 0.01) -> DataFrame:
     return lines.orderBy("cluster_id")
 
 
-def _assign(shares: DataFrame, k: int, seed: int) -> DataFrame:
+def _centres(assigned: DataFrame, clusters: DataFrame) -> DataFrame:
+    sizes = clusters.groupBy("cluster_id").agg(F.count("*").alias("size"))
+    sums = assigned.groupBy("cluster_id", "genre").agg(F.sum("share").alias("share"))
+    return attach(sums, sizes, ["cluster_id"]).select(
+        "cluster_id", "size", "genre", ratio("share", "size").alias("mean_share")
+    )
+
+
+def _measure(assigned: DataFrame, centres: DataFrame, k: int) -> DataFrame:
+    """Each director's `distance` to their own cluster's mean, and the cluster whose mean is `nearest`.
+
+    A squared distance is that of an empty profile, corrected for the genres that the director does have.
+    """
+    from_empty = dict(centres.groupBy("cluster_id").agg(F.sum(F.col("mean_share") ** 2)).collect())
+    means = centres.groupBy("genre").pivot("cluster_id", list(range(k))).sum("mean_share").fillna(0.0)
+    share = F.col("share")
+    squares = [from_empty.get(i, math.inf) + F.sum(share * (share - 2 * F.col(str(i)))) for i in range(k)]
+    directors = attach(assigned, means, ["genre"]).groupBy("director", "movie_count", "cluster_id")
+
+    own, least = F.get("squares", "cluster_id"), F.array_min("squares")
+    better = F.when(least < own - 1e-12, F.array_position("squares", least).cast("int") - 1)
+    return (
+        directors.agg(F.array(*squares).alias("squares"))
+        .withColumns({"distance": F.sqrt(F.greatest(own, F.lit(0.0))), "nearest": F.coalesce(better, "cluster_id")})
+        .drop("squares")
+    )
+
+
+def _starting_clusters(shares: DataFrame, k: int, seed: int) -> DataFrame:
     weights = shares.groupBy("genre").agg(F.sum(F.col("share") ** 2).alias("weight"))
-    heaviest = top_k(weights, [F.desc("weight"), "genre"], MAX_DIMENSIONS).collect()
+    heaviest = top_k(weights, [F.desc("weight"), "genre"], START_DIMENSIONS).collect()
     genres = sorted(genre for genre, weight in heaviest if weight >= MIN_RELATIVE_WEIGHT * heaviest[0].weight)
     if not genres:
         return shares.select("director", F.lit(0).alias("cluster_id"))
@@ -100,5 +116,5 @@ def _assign(shares: DataFrame, k: int, seed: int) -> DataFrame:
         .agg(F.array(*[F.max(F.when(F.col("axis") == i, F.col("share")).otherwise(0)) for i in axes]).alias("dense"))
     )
     vectors = checkpoint(profiles.select("director", array_to_vector("dense").alias("features")))
-    model = KMeans(k=k, seed=seed, predictionCol="cluster_id", maxIter=30, tol=1e-3).fit(vectors)
+    model = KMeans(k=k, seed=seed, predictionCol="cluster_id", maxIter=15, tol=0.005).fit(vectors)
     return model.transform(vectors).select("director", "cluster_id")

@@ -88,10 +88,14 @@ class Crosstab:
         """Orders cells by unrounded lift, without floating-point noise breaking ties."""
         return ratio_sort_key(*self._lift_fraction())
 
+    def expected_count(self) -> Column:
+        """The count that a cell would have if the two fields were independent."""
+        return F.col(self.left_total).cast("double") * F.col(self.right_total) / F.col("total_cnt")
+
     def adjusted_residual(self) -> Column:
-        """By how many standard errors a cell exceeds its count under independence (Haberman, 1973)."""
+        """By how many standard errors a cell exceeds its expected count (Haberman, 1973)."""
         left_share, right_share = ratio(self.left_total, "total_cnt"), ratio(self.right_total, "total_cnt")
-        expected = left_share * F.col(self.right_total)
+        expected = self.expected_count()
         return ratio(F.col("cnt") - expected, F.sqrt(expected * (1 - left_share) * (1 - right_share)))
 
     def independence(self, cells: DataFrame) -> DataFrame:
@@ -101,10 +105,9 @@ class Crosstab:
         row can be summed from the column totals that the row does not touch.
         """
         left_count, right_count = f"{self.left.name}_count", f"{self.right.name}_count"
-        left_share = ratio(self.left_total, "total_cnt")
-        expected = left_share * F.col(self.right_total)
+        expected = self.expected_count()
         filled_cells = F.sum((F.col("cnt") - expected) ** 2 / expected)
-        empty_cells = left_share * (F.col("total_cnt") - F.sum(self.right_total))
+        empty_cells = ratio(self.left_total, "total_cnt") * (F.col("total_cnt") - F.sum(self.right_total))
         rows = (
             self.with_totals(cells)
             .groupBy(*self.by, self.left.name, self.left_total, "total_cnt")

@@ -5,13 +5,12 @@ from pyspark.sql import functions as F
 
 from reelscope.functions.columns import names_where
 from reelscope.functions.numbers import ratio
+from reelscope.functions.times import days_between
 from reelscope.operators.duplicates import dedup_by_key
 from reelscope.operators.history import value_periods
 from reelscope.plans.recipes import first_records, identified
 from reelscope.plans.vocabulary import CONTENT_COLUMNS
 
-SECONDS_PER_DAY = 86_400
-
 
 def newest_first() -> list[Column]:
     """The order in which a movie's updates beat each other. A row that is no update comes last."""
@@ -61,5 +60,4 @@ def vote_growth(updates: DataFrame) -> DataFrame:
         )
         .where(F.col("first_fetched_at") < F.col("last_fetched_at"))
     )
-    days = F.timestamp_diff("SECOND", "first_fetched_at", "last_fetched_at") / SECONDS_PER_DAY
-    return spans.withColumn("votes_per_day", ratio("vote_gain", days))
+    return spans.withColumn("votes_per_day", ratio("vote_gain", days_between("first_fetched_at", "last_fetched_at")))

@@ -9,7 +9,6 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelscope.functions.exact import exact_product
 from reelscope.functions.numbers import ratio
 from reelscope.functions.tags import distinct_tags, prefixed_tags
 from reelscope.operators.association import Crosstab
@@ -76,7 +75,7 @@ def significant_lift(movies: DataFrame, min_z: float = 3, min_expected: float =
     cells = cooccurrence_with_totals(movies).select(
         *table.keys,
         "cnt",
-        ratio(exact_product("country_cnt", "genre_cnt"), "total_cnt").alias("expected"),
+        table.expected_count().alias("expected"),
         table.lift_columns()["lift"].alias("lift"),
         table.adjusted_residual().alias("z_score"),
     )

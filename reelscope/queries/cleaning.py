@@ -136,12 +136,12 @@ SELECT table_name, CAST(floor(year / 10) * 10 AS BIGINT) AS decade, count(*) AS
 FROM stored GROUP BY table_name, decade"""
 
 
-def run_sql(spark: SparkSession, data_dir: str) -> DataFrame:
+def who_directs_each_genre(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ask the SQL views who directs each genre. `reelscope.jobs.sql.run_sql` takes any other query."""
     return sql.run_sql(cleaned_movies(spark, data_dir))
 
 
-RUN_SQL_SQL = f"""
+WHO_DIRECTS_EACH_GENRE_SQL = f"""
 WITH {CATALOG_CTES},
 credits AS (
     SELECT DISTINCT movie_id, genre, director

@@ -6,11 +6,12 @@ from reelscope.jobs.ingest import run_validation
 from reelscope.plans import quality, spelling
 from reelscope.plans.vocabulary import CONTENT_COLUMNS, NUMERIC_COLUMNS
 from reelscope.queries.inputs import raw_movies, tags_sql, union_sql
+from reelscope.sources.tables import read_table
 
 
 def validate_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every breach of a plausibility rule, after printing how often each rule is broken."""
-    return run_validation(raw_movies(spark, data_dir))
+    return run_validation(read_table(spark, data_dir, "raw_movies", as_stored=True))
 
 
 VALIDATE_CATALOG_SQL = """

@@ -32,7 +32,9 @@ def read_csv_lines(spark: SparkSession, path: str, schema: StructType | None = N
 
 def read_line_records(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
     """The lines of the files under `path`, with every field as text."""
-    return parse_csv_lines(spark.read.text(str(path), recursiveFileLookup=True), "value", columns)
+    # Lines end in LF or CRLF. By default Spark would also end one at a CR in the middle of its text.
+    lines = spark.read.text(str(path), lineSep="\n", recursiveFileLookup=True)
+    return parse_csv_lines(lines.select(F.rtrim("value", F.lit("\r")).alias("line")), "line", columns)
 
 
 def parse_csv_lines(lines: DataFrame, line: str, columns: Sequence[str]) -> DataFrame:

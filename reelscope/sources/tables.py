@@ -63,9 +63,13 @@ TABLES = {
 }
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The file or folder `<data_dir>/<name>.parquet`."""
-    return spark.read.schema(TABLES[name]).parquet(files.join(data_dir, f"{name}.parquet"))
+def read_table(spark: SparkSession, data_dir: str, name: str, as_stored: bool = False) -> DataFrame:
+    """The file or folder `<data_dir>/<name>.parquet`, with its declared schema or `as_stored`.
+
+    Under the declared schema, a column that the files lack is read as nulls.
+    """
+    reader = spark.read if as_stored else spark.read.schema(TABLES[name])
+    return reader.parquet(files.join(data_dir, f"{name}.parquet"))
 
 
 def stream_table(

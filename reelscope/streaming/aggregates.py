@@ -21,11 +21,11 @@ from reelscope.plans.vocabulary import COUNTRIES, GENRES, avg_rating_from_sum
 from reelscope.sources.tables import MOVIE_UPDATE
 from reelscope.sources.versions import VersionedTable
 from reelscope.streaming.catalog import export_as_updates
-from reelscope.streaming.job import StreamJob
+from reelscope.streaming.job import MergeJob
 from reelscope.streaming.tables import KEPT_VERSIONS, KeyedTable, RunningTotals
 
 
-class MovieAggregate(StreamJob):
+class MovieAggregate(MergeJob):
     """Totals over the complete, latest records of movies.
 
     The totals carry the version number of the movie table that they reflect. If a run stops between
@@ -47,12 +47,8 @@ class MovieAggregate(StreamJob):
     def increments(self, changes: DataFrame) -> DataFrame:
         """What cleaned records add to the totals, each multiplied by its `sign`."""
 
-    def store(self, batch: DataFrame, batch_id: int) -> None:
-        self.merge(batch)
-
-    def merge(self, updates: DataFrame) -> None:
-        """Apply a batch of updates. A scheduled job can call this directly, without a stream."""
-        self.movies.merge(identified(updates))
+    def merge(self, rows: DataFrame) -> None:
+        self.movies.merge(identified(rows))
         self.refresh()
         self.movies.compact_if_due()
 

@@ -2,14 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from reelscope.plans.changes import newest_first
+from reelscope.plans.changes import latest_updates, newest_first
 from reelscope.plans.recipes import complete_records, first_records, identified
 from reelscope.plans.vocabulary import MOVIE_COLUMNS
 from reelscope.sources.csv_files import stream_csv
 from reelscope.sources.tables import BYTES_PER_BATCH, MOVIE_UPDATE, RAW_MOVIE
-from reelscope.sources.versions import VersionedTable
-from reelscope.streaming.job import StreamJob
+from reelscope.streaming.job import MergeJob
 from reelscope.streaming.tables import KeyedTable
 
 
@@ -19,7 +19,7 @@ def export_as_updates(raw: DataFrame) -> DataFrame:
     return first_records(identified(raw)).withColumns(never_fetched)
 
 
-class CsvIngest(StreamJob):
+class CsvIngest(MergeJob):
     """One record for each movie out of the CSV files in a landing folder: that with the lowest `row_no`."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
@@ -30,64 +30,55 @@ class CsvIngest(StreamJob):
         """The stream to start this job on."""
         return stream_csv(self.spark, landing_folder, RAW_MOVIE, bytes_per_batch)
 
-    def store(self, batch: DataFrame, batch_id: int) -> None:
-        self.movies.merge(identified(batch))
+    def merge(self, rows: DataFrame) -> None:
+        self.movies.merge(identified(rows))
         self.movies.compact_if_due()
 
     def read(self) -> DataFrame:
         return self.movies.read()
 
 
-class LatestMovies(StreamJob):
-    """The most recent record of every movie in a stream of updates, uncleaned."""
+class CleanCatalog(MergeJob):
+    """The cleaned current version of every re-fetched movie.
+
+    An incomplete record withdraws its movie. It stays stored, but hidden, so that an older complete
+    record that arrives afterwards cannot bring the movie back.
+    """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
         self.movies = KeyedTable(spark, self.path("movies"), MOVIE_UPDATE, "movie_id", newest_first())
 
-    def store(self, batch: DataFrame, batch_id: int) -> None:
-        self.merge(batch)
-
-    def merge(self, updates: DataFrame) -> None:
-        """Apply a batch of updates. A scheduled job can call this directly, without a stream."""
-        self.movies.merge(identified(updates))
+    def merge(self, rows: DataFrame) -> None:
+        self.movies.merge(identified(rows))
         self.movies.compact_if_due()
 
     def read(self) -> DataFrame:
-        return self.movies.read()
+        return complete_records(self.movies.read()).select(*MOVIE_COLUMNS, "update_id", "fetched_at")
 
 
-class CleanCatalog(LatestMovies):
-    """The cleaned current version of every re-fetched movie.
-
-    An incomplete record withdraws its movie. It stays stored, but hidden, so that an older complete
-    record that arrives afterwards cannot bring the movie back.
-    """
-
-    def read(self) -> DataFrame:
-        return complete_records(super().read()).select(*MOVIE_COLUMNS, "update_id", "fetched_at")
-
-
-class UpsertedCatalog(LatestMovies):
-    """A full export with updates merged in. `action` tells what became of each movie."""
+class UpsertedCatalog(MergeJob):
+    """A full export with updates merged in. A movie's `action` is `kept`, `updated` or `inserted`."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        self.export = VersionedTable(spark, self.path("export"), MOVIE_UPDATE)
+        schema = StructType(list(MOVIE_UPDATE)).add("action", "string")
+        self.movies = KeyedTable(spark, self.path("movies"), schema, "movie_id", newest_first())
 
     def needs_export(self) -> bool:
-        return not self.export.versions()
+        return not self.movies.files.versions()
 
     def load_export(self, raw: DataFrame) -> None:
-        """Store the starting catalog. It is kept apart from the updates and never has to be rewritten."""
-        self.export.replace(export_as_updates(raw))
+        """Store the starting catalog. Only the first call counts, so a rerun does not undo any update."""
+        if self.needs_export():
+            self.movies.load(export_as_updates(raw).withColumn("action", F.lit("kept")))
+
+    def merge(self, rows: DataFrame) -> None:
+        # Any stored version of a movie tells whether it came from the export, so two columns are read.
+        exported = self.movies.files.read().where(F.col("action") != "inserted")
+        actions = exported.select("movie_id", F.lit("updated").alias("action"))
+        self.movies.merge(latest_updates(rows).join(actions, "movie_id", "left").fillna({"action": "inserted"}))
+        self.movies.compact_if_due()
 
     def read(self) -> DataFrame:
-        both = self.export.read().alias("old").join(super().read().alias("new"), "movie_id", "full")
-        is_updated = F.col("new.update_id").isNotNull()
-        action = F.when(~is_updated, "kept").when(F.col("old.movie_id").isNull(), "inserted").otherwise("updated")
-        values = [
-            F.when(is_updated, F.col(f"new.{name}")).otherwise(F.col(f"old.{name}")).alias(name)
-            for name in (*MOVIE_COLUMNS, "update_id")
-        ]
-        return both.select(*values, action.alias("action"))
+        return self.movies.read().select(*MOVIE_COLUMNS, "update_id", "action")

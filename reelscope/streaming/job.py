@@ -53,6 +53,17 @@ class StreamJob(ABC):
         return files.join(self.folder, name)
 
 
+class MergeJob(StreamJob):
+    """A job for which merging the same rows again changes nothing, so that it needs no batch numbers."""
+
+    @abstractmethod
+    def merge(self, rows: DataFrame) -> None:
+        """Apply one batch. A scheduled job can call this directly, without a stream."""
+
+    def store(self, batch: DataFrame, batch_id: int) -> None:
+        self.merge(batch)
+
+
 def first_arrivals(stream: DataFrame) -> DataFrame:
     """Each distinct row once, in the batch in which it first arrives. Needs the update output mode.
 

@@ -93,8 +93,9 @@ class RunningTotals:
         self.combine = {**(combine or {}), "changed_in": F.max}
 
     def add(self, increments: DataFrame, version: int) -> None:
-        stamped = increments.withColumn("changed_in", F.lit(version))
-        rows = stamped.unionByName(self.files.read(as_of=version - 1))
+        # The stored side comes first so that the write runs in its session. That of a stateful stream has
+        # adaptive execution turned off, and would leave a small file for every shuffle partition.
+        rows = self.files.read(as_of=version - 1).unionByName(increments.withColumn("changed_in", F.lit(version)))
         figures = [name for name in self.files.schema.names if name not in self.keys]
         totals = rows.groupBy(*self.keys).agg(*[self.combine.get(n, F.sum)(n).alias(n) for n in figures])
         self.files.replace(totals, version)

@@ -13,6 +13,7 @@ from reelscope.jobs.sql import run_sql
 from reelscope.plans import leaderboards, lift
 from reelscope.plans.quality import Limits
 from reelscope.plans.recipes import clean_by_dropping
+from reelscope.queries.defects import validate_catalog
 from reelscope.queries.inputs import identified_movies
 from reelscope.sources.csv_files import read_csv_multiline
 from reelscope.sources.tables import RAW_MOVIE
@@ -182,5 +183,9 @@ def test_validation_takes_limits_and_reports_every_rule(spark, capsys):
     assert tuples(breaches) == [(2, "year_invalid", 2), (2, "score_without_votes", 2)]
     printed = capsys.readouterr().out.replace(" ", "")
     assert "|year_invalid|1|" in printed and "|id_missing|0|" in printed
-    with pytest.raises(ValueError, match="collect_count"):
-        run_validation(raw.drop("collect_count"))
+
+
+def test_validation_stops_if_the_stored_table_lacks_a_checked_column(spark, tmp_path):
+    raw_movies(spark, {}).drop("collect_count").write.parquet(str(tmp_path / "raw_movies.parquet"))
+    with pytest.raises(ValueError, match="lacks the column.* collect_count;"):
+        validate_catalog(spark, tmp_path)

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from reelscope.models import imputation
+from reelscope.models import director_clusters, imputation
 from reelscope.models.rating_prior import fit_rating_prior
 from reelscope.queries import inputs, learned
 from tests.helpers import NOT_DIRECTORS, NOT_GENRES, Catalog, cleaned, first_rows, raw_movies, tags, tuples
@@ -144,7 +144,9 @@ def test_a_handful_of_movies_is_enough_to_predict(spark, tmp_path):
     assert imputation.predict_missing_genres(movies, folder).where("movie_id = 3").first()[-1] == "Drama"
 
 
-def test_clusters_are_tight_and_distances_are_to_their_means(spark, catalog, capsys):
+@pytest.mark.parametrize("start_dimensions", [director_clusters.START_DIMENSIONS, 5])
+def test_clusters_are_tight_and_distances_are_to_their_means(spark, catalog, capsys, monkeypatch, start_dimensions):
+    monkeypatch.setattr(director_clusters, "START_DIMENSIONS", start_dimensions)
     careers = defaultdict(list)
     for movie in cleaned(catalog.raw):
         genres = tags(movie["genres"], NOT_GENRES)

@@ -7,6 +7,7 @@ from tests.helpers import assert_matches_sql, run_duckdb, sql_of, tuples
 
 QUERIES = all_queries()
 WITH_SQL = [name for name in QUERIES if sql_of(name)]
+TIME_BASED = ["rating_history", "vote_growth", "request_bursts", "stream_hourly_visits", "stream_missing_profile"]
 ORDERED = [
     "tag_leaderboard",
     "creator_leaderboard",
@@ -38,9 +39,7 @@ def test_query_without_sql_copes_with_empty_tables(spark, empty_dir, name):
     assert len(QUERIES[name](spark, empty_dir).collect()) == fixed_rows.get(name, 0)
 
 
-@pytest.mark.parametrize(
-    "name", ["read_csv_lines", "clean_by_imputing", "tag_pair_lift", "rating_history", "stream_hourly_visits"]
-)
+@pytest.mark.parametrize("name", ["read_csv_lines", "clean_by_imputing", "tag_pair_lift", *TIME_BASED])
 def test_session_settings_do_not_change_results(spark, configure, odd_dir, name):
     configure(
         {
