@@ -16,11 +16,11 @@ from reelscope.plans.traffic import data_request_points
 from reelscope.queries import all_queries
 from reelscope.queries.inputs import cleaned_movies, identified_movies, raw_movies
 from reelscope.session import build_session
-from reelscope.sources import files
 from reelscope.sources.json_records import export_json_records
 from reelscope.sources.reports import Report, publish_reports, show_report
-from reelscope.sources.scratch import scratch_scope
 from reelscope.sources.tables import read_table, stream_table
+from reelscope.storage import files
+from reelscope.storage.scratch import scratch_scope
 from reelscope.streaming import aggregates, catalog, fetches, traffic
 
 # Each streaming job, and the table that it follows.

@@ -16,8 +16,9 @@ from reelscope.plans.recipes import clean_by_dropping
 from reelscope.plans.vocabulary import MOVIE_COLUMNS, NUMERIC_COLUMNS
 from reelscope.sources.csv_files import read_csv_records, read_header
 from reelscope.sources.reports import Report, publish_reports, show_report
-from reelscope.sources.scratch import checkpoint, scratch_table
-from reelscope.sources.tables import RAW_MOVIE, local_table
+from reelscope.sources.tables import RAW_MOVIE
+from reelscope.storage.frames import local_table
+from reelscope.storage.scratch import checkpoint, scratch_table
 
 PREVIEW_COLUMNS = ("movie_id", "title", "year", "rating_score", "genres", "countries")
 LIFT_TITLE = "Genres most over-represented in a country"

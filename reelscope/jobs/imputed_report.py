@@ -15,8 +15,8 @@ from reelscope.plans.vocabulary import MOVIE_COLUMNS
 from reelscope.sources.csv_files import read_header
 from reelscope.sources.csv_lines import read_line_records
 from reelscope.sources.reports import Report, publish_reports
-from reelscope.sources.scratch import scratch_table
 from reelscope.sources.tables import MOVIE
+from reelscope.storage.scratch import scratch_table
 
 SUMMARISED = ("rating_score", "year")
 

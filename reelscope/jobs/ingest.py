@@ -10,12 +10,13 @@ from reelscope.operators.column_types import apply_schema
 from reelscope.plans.quality import DEFAULT_LIMITS, Limits, validate_catalog, validation_rules
 from reelscope.plans.recipes import is_complete
 from reelscope.plans.vocabulary import NUMERIC_COLUMNS
-from reelscope.sources import files
 from reelscope.sources.csv_files import MALFORMED, parse_csv_texts, read_csv_records
 from reelscope.sources.reports import show_report
-from reelscope.sources.scratch import checkpoint
-from reelscope.sources.tables import RAW_MOVIE, write_table
-from reelscope.sources.versions import VersionedFolder
+from reelscope.sources.tables import RAW_MOVIE
+from reelscope.storage import files
+from reelscope.storage.frames import write_table
+from reelscope.storage.scratch import checkpoint
+from reelscope.storage.versions import VersionedFolder
 
 
 class Ingested(NamedTuple):

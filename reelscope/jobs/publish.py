@@ -9,9 +9,9 @@ from reelscope.functions.numbers import bucket
 from reelscope.plans.leaderboards import ranked_catalog
 from reelscope.plans.recipes import movie_directors, movie_genres
 from reelscope.plans.vocabulary import total_rating_count
-from reelscope.sources import files
-from reelscope.sources.tables import write_table
-from reelscope.sources.versions import VersionedFolder
+from reelscope.storage import files
+from reelscope.storage.frames import write_table
+from reelscope.storage.versions import VersionedFolder
 
 
 def publish_catalog(movies: DataFrame, folder: str) -> dict[str, DataFrame]:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from reelscope.plans.recipes import catalog_tables
 from reelscope.sources.reports import show_report
-from reelscope.sources.scratch import checkpoint
+from reelscope.storage.scratch import checkpoint
 
 DEFAULT_TITLE = "Who directs each genre"
 WHO_DIRECTS_EACH_GENRE = """

@@ -17,7 +17,7 @@ from reelscope.operators.joins import attach
 from reelscope.operators.ordering import top_k
 from reelscope.operators.tags import explode_distinct_tags
 from reelscope.plans.vocabulary import DIRECTORS, GENRES
-from reelscope.sources.scratch import checkpoint, scratch_table
+from reelscope.storage.scratch import checkpoint, scratch_table
 
 # MLlib's k-means needs vectors of a fixed length, so it starts from the genres that weigh most.
 START_DIMENSIONS = 96

@@ -22,10 +22,10 @@ from reelscope.operators.distribution import exact_quantile
 from reelscope.operators.profiling import top_values
 from reelscope.plans.recipes import first_records, identified
 from reelscope.plans.vocabulary import DIRECTORS, GENRES, KNOWN_COUNTRIES, NO_SUMMARY
-from reelscope.sources import files
 from reelscope.sources.reports import show_report
-from reelscope.sources.scratch import checkpoint
-from reelscope.sources.versions import VersionedFolder
+from reelscope.storage import files
+from reelscope.storage.scratch import checkpoint
+from reelscope.storage.versions import VersionedFolder
 
 HOLDOUT_ONE_IN = 5
 WORD_BUCKETS = 2**14

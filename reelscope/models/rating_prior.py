@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 
 from reelscope.functions.numbers import number_array
 from reelscope.plans.recipes import voted
-from reelscope.sources.scratch import checkpoint
-from reelscope.sources.tables import local_table
+from reelscope.storage.frames import local_table
+from reelscope.storage.scratch import checkpoint
 
 RESULT = "movie_count bigint, c double, m double, quality_variance double"
 CANDIDATES_PER_PASS = 96

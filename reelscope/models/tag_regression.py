@@ -16,9 +16,9 @@ from pyspark.sql import functions as F
 
 from reelscope.operators.distribution import exact_quantile
 from reelscope.operators.joins import attach
-from reelscope.sources import files
-from reelscope.sources.scratch import checkpoint
-from reelscope.sources.tables import local_table
+from reelscope.storage import files
+from reelscope.storage.frames import local_table
+from reelscope.storage.scratch import checkpoint
 
 TOKEN_SCHEMA = "token string, n bigint, surplus double"
 PARAMETER_SCHEMA = "key string, smoothing map<string,double>, weights map<string,double>, intercept double"

@@ -16,7 +16,7 @@ from reelscope.functions.numbers import number_array
 from reelscope.functions.tags import first_tag
 from reelscope.plans.recipes import dated
 from reelscope.plans.vocabulary import DIRECTORS
-from reelscope.sources.scratch import checkpoint
+from reelscope.storage.scratch import checkpoint
 
 MAX_YEARS = 100_000
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelscope.operators.joins import attach
-from reelscope.sources.scratch import scratch_table
+from reelscope.storage.scratch import scratch_table
 
 STEPS_BETWEEN_CHECKS = 6
 MAX_CHECKS = 50

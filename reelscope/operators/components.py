@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from reelscope.functions.random import random_bits
 from reelscope.operators.joins import attach
-from reelscope.sources.scratch import checkpoint, scratch_table
+from reelscope.storage.scratch import checkpoint, scratch_table
 
 
 def connected_groups(teams: DataFrame, members: str) -> DataFrame:

@@ -6,20 +6,21 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelscope.functions.missing import nan_to_null
 from reelscope.functions.numbers import ratio
 from reelscope.operators.distribution import with_cumulative_counts
 from reelscope.operators.joins import attach
-from reelscope.sources.scratch import checkpoint, scratch_table
-from reelscope.sources.tables import local_table
+from reelscope.storage.frames import local_table
+from reelscope.storage.scratch import checkpoint, scratch_table
 
 
 def correlations(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Both coefficients for every two columns, over the `row_count` rows in which neither is null.
+    """Both coefficients for every two columns, over the `row_count` rows in which neither is null or NaN.
 
     Ranks are worked out from value counts and looked up, so the rows themselves are never sorted. A
     coefficient is null if either column is constant in those rows.
     """
-    rows = checkpoint(df.select(*[F.col(name).cast("double") for name in columns]))
+    rows = checkpoint(df.select(*[nan_to_null(df.schema[name]).cast("double").alias(name) for name in columns]))
     ranks = scratch_table(_average_ranks(rows))
     for name in columns:
         own = [F.col(other).alias(_rank_name(name, other)) for other in columns if other != name]

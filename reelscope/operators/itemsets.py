@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from reelscope.functions.numbers import ratio
 from reelscope.operators.joins import attach
-from reelscope.sources.scratch import checkpoint
+from reelscope.storage.scratch import checkpoint
 
 
 def frequent_sets(baskets: DataFrame, min_count: int) -> DataFrame:

@@ -6,21 +6,22 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelscope.operators.joins import attach
-from reelscope.sources.scratch import checkpoint
+from reelscope.storage.scratch import checkpoint
 
 
-def earliest_match(
-    df: DataFrame, key: str, text: str, block: Sequence[str], min_length: int = 6
-) -> DataFrame:
+def earliest_match(df: DataFrame, key: str, text: str, block: Sequence[str], min_length: int = 6) -> DataFrame:
     """For each row that matches one with a lower key: the lowest such key, and the edit distance to it.
 
     Two rows match if they agree on the `block` columns and their texts are equal, or are both at least
-    `min_length` code points long and one insertion, deletion or substitution apart. The result has the
-    columns `key`, `original` and `distance`. Work is linear in the rows, whatever the size of a block.
+    `min_length` (2 or more) code points long and one insertion, deletion or substitution apart. The result
+    has the columns `key`, `original` and `distance`. Work is linear in the rows, whatever a block's size.
     """
-    rows = checkpoint(df.select(key, *block, text))
-    texts = rows.groupBy(*block, text).agg(F.min(key).alias("_first"))
-    patterns = _gap_patterns(texts.where(F.length(text) >= min_length), text, block, min_length // 2)
+    width = min_length // 2
+    candidates = checkpoint(_with_shared_end(checkpoint(df.select(key, *block, text)), text, block, width))
+    same_text = [*block, text, "_shares_start"]
+    texts = checkpoint(candidates.groupBy(*same_text).agg(F.min(key).alias("_first")))
+
+    patterns = _gap_patterns(texts.where(F.length(text) >= min_length), text, block, width)
     # Texts that fit one pattern differ in a single place, so the alphabet bounds this window.
     nearest = (
         patterns.select("_first", F.min("_first").over(Window.partitionBy("_high", "_low")).alias("_nearest"))
@@ -28,36 +29,40 @@ def earliest_match(
         .groupBy("_first")
         .agg(F.min("_nearest").alias("_nearest"))
     )
-    matched = attach(attach(rows, texts, [*block, text]), nearest, ["_first"])
-    return matched.select(
+    matches = attach(attach(candidates, texts, same_text), nearest, ["_first"]).select(
         key,
         F.coalesce("_nearest", "_first").alias("original"),
         F.col("_nearest").isNotNull().cast("int").alias("distance"),
-    ).where(F.col("original") < F.col(key))
+    )
+    return matches.where(F.col("original") < F.col(key)).distinct()
+
+
+def _with_shared_end(rows: DataFrame, text: str, block: Sequence[str], width: int) -> DataFrame:
+    """Each row once if it starts like another of its block (`_shares_start`), and once if it ends like one.
+
+    One edit cannot touch both ends of a text that is twice `width` long. This drops most rows and loses no
+    match; whether two whole texts do match is decided afterwards.
+    """
+    at_start = F.col("_shares_start")
+    end = F.when(at_start, F.left(text, F.lit(width))).otherwise(F.right(text, F.lit(width)))
+    ends = rows.withColumn("_shares_start", F.explode(F.lit([True, False])))
+    ends = ends.withColumn("_end", F.xxhash64(*block, at_start, end))
+    shared = ends.groupBy("_end").count().where(F.col("count") > 1)
+    return attach(ends, shared, ["_end"], "left_semi").drop("_end")
 
 
 def _gap_patterns(texts: DataFrame, text: str, block: Sequence[str], width: int) -> DataFrame:
-    """A 128-bit hash (`_high`, `_low`) of each way to write a text with one gap that another might fill.
+    """A 128-bit hash (`_high`, `_low`) of each way to write a text with one gap outside its shared end.
 
     The gap either replaces a character or is put between two. Different texts share a pattern exactly
     when they are one edit apart, so the lowest key of a pattern matches all its other members.
-
-    One edit cannot touch both ends of a text that is twice `width` long. Gaps are therefore made only
-    away from an end that some other text of the block has too, which leaves most texts without any.
     """
-    whole, gap, keeps_start = F.col(text), F.col("_gap"), F.col("_keeps_start")
-    end = F.when(keeps_start, F.left(whole, F.lit(width))).otherwise(F.right(whole, F.lit(width)))
-    ends = texts.withColumn("_keeps_start", F.explode(F.lit([True, False]))).withColumn(
-        "_end", F.xxhash64(*block, keeps_start, end)
-    )
-    shared = ends.groupBy("_end").agg(F.count("_first").alias("texts")).where(F.col("texts") > 1)
-
-    first_gap = F.when(keeps_start, width + 1).otherwise(1)
-    last_gap = F.when(keeps_start, F.length(whole) + 1).otherwise(max(width, 1))
+    whole, gap, shares_start = F.col(text), F.col("_gap"), F.col("_shares_start")
+    first_gap = F.when(shares_start, width + 1).otherwise(1)
+    last_gap = F.when(shares_start, F.length(whole) + 1).otherwise(width)
     replaced = F.when(gap <= F.length(whole), F.overlay(whole, F.lit(""), gap, F.lit(1)))
     return (
-        attach(ends, shared, ["_end"], "left_semi")
-        .withColumn("_gap", F.explode(F.sequence(first_gap, last_gap)))
+        texts.withColumn("_gap", F.explode(F.sequence(first_gap, last_gap)))
         .withColumn("_rest", F.explode(F.array(whole, replaced)))
         .where(F.col("_rest").isNotNull())
         .select("_first", *[F.xxhash64(F.lit(half), *block, gap, "_rest").alias(half) for half in ("_high", "_low")])

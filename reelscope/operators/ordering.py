@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from reelscope.functions.columns import ColumnOrName
 from reelscope.functions.numbers import number_array
 from reelscope.operators.joins import attach
-from reelscope.sources.scratch import checkpoint
+from reelscope.storage.scratch import checkpoint
 
 # monotonically_increasing_id keeps a row's place within its partition in this many low bits.
 ROW_BITS = 33

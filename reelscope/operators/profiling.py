@@ -13,7 +13,7 @@ from reelscope.functions.numbers import ratio
 from reelscope.operators.distribution import approx_quantile
 from reelscope.operators.joins import attach_global_stats
 from reelscope.operators.ordering import top_k, top_n_per_group
-from reelscope.sources.tables import local_table
+from reelscope.storage.frames import local_table
 
 STATISTICS = {"mean": F.avg, "stddev": F.stddev_samp, "min": F.min, "max": F.max}
 # 2^14 HyperLogLog registers give a standard error of 0.8%.

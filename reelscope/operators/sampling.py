@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from reelscope.functions.random import random_bits, random_uniform
 from reelscope.operators.joins import attach
-from reelscope.sources.scratch import checkpoint, scratch_table
+from reelscope.storage.scratch import checkpoint, scratch_table
 
 # Each stratum is cut into 2^12 slices by the leading bits of its rows' random numbers.
 SLICE_BITS = 12

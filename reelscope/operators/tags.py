@@ -33,17 +33,12 @@ def explode_distinct_tags(df: DataFrame, field: TagField, with_all: bool = False
     `with_all` adds one more whose tag is null, also for a row without tags. Grouping by the tag then
     gives the overall total too, in which no row is counted twice.
     """
-    tags = distinct_tags(field)
-    if with_all:
-        everything = F.array(F.lit(None).cast("string"))
-        tags = F.coalesce(F.concat(everything, tags), everything)
-    return df.withColumn(field.name, F.explode(tags))
+    return df.withColumn(field.name, F.explode(_tag_list(field, with_all)))
 
 
-def explode_pairs(df: DataFrame, left: TagField, right: TagField) -> DataFrame:
-    """Each tag of one field with each tag of another, within a single row."""
-    right_tags = df.withColumn("_right_tags", distinct_tags(right))
-    lefts = explode_distinct_tags(right_tags, left)
+def explode_pairs(df: DataFrame, left: TagField, right: TagField, with_all: bool = False) -> DataFrame:
+    """Each different tag of one field with each of another, within a single row."""
+    lefts = explode_distinct_tags(df.withColumn("_right_tags", _tag_list(right, with_all)), left, with_all)
     # Exploding a bare column makes Spark add a filter that would split the text a second time.
     return lefts.withColumn(right.name, F.explode(F.concat("_right_tags"))).drop("_right_tags")
 
@@ -63,3 +58,8 @@ def explode_fields(df: DataFrame, fields: Sequence[TagField]) -> DataFrame:
         .withColumn("tag", for_own_field(lambda field: trim_token("tag", field.unicode_trim)))
         .where(for_own_field(lambda field: ~F.col("tag").isin(field.non_tags)))
     )
+
+
+def _tag_list(field: TagField, with_all: bool) -> Column:
+    tags = distinct_tags(field)
+    return F.concat(F.array(F.lit(None)), F.coalesce(tags, F.array())) if with_all else tags

@@ -14,7 +14,7 @@ from reelscope.operators.sampling import stratified_sample
 from reelscope.operators.tags import explode_distinct_tags
 from reelscope.plans.recipes import dated
 from reelscope.plans.vocabulary import GENRES, NUMERIC_COLUMNS, movie_count
-from reelscope.sources.scratch import checkpoint, scratch_table
+from reelscope.storage.scratch import checkpoint, scratch_table
 
 # Tukey's rule: an outlier lies more than this many interquartile ranges beyond a quartile.
 WHISKER = Decimal("1.5")

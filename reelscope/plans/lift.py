@@ -26,7 +26,7 @@ from reelscope.plans.vocabulary import (
     movie_count,
     score_sum,
 )
-from reelscope.sources.scratch import checkpoint
+from reelscope.storage.scratch import checkpoint
 
 COUNTRY_BY_GENRE = Crosstab(COUNTRIES, GENRES)
 COUNTRY_BY_GENRE_PER_DECADE = Crosstab(COUNTRIES, GENRES, by=("decade",))

@@ -15,7 +15,7 @@ from reelscope.operators.joins import attach, attach_global_stats
 from reelscope.operators.near_duplicates import earliest_match
 from reelscope.plans.recipes import clean_by_dropping, clean_by_imputing, first_records, identified, is_complete
 from reelscope.plans.vocabulary import CONTENT_COLUMNS, DIRECTORS, NUMERIC_COLUMNS
-from reelscope.sources.scratch import checkpoint
+from reelscope.storage.scratch import checkpoint
 
 
 @dataclass(frozen=True)

@@ -12,14 +12,7 @@ from reelscope.functions.numbers import bucket
 from reelscope.operators.cleaning import drop_and_fill, impute, whole_median
 from reelscope.operators.duplicates import dedup_by_key
 from reelscope.operators.tags import explode_tags
-from reelscope.plans.vocabulary import (
-    DIRECTORS,
-    GENRES,
-    NO_SUMMARY,
-    UNKNOWN_COUNTRY,
-    UNKNOWN_DIRECTOR,
-    UNKNOWN_GENRE,
-)
+from reelscope.plans.vocabulary import DIRECTORS, GENRES, NO_SUMMARY, UNKNOWN_COUNTRY, UNKNOWN_DIRECTOR, UNKNOWN_GENRE
 
 REQUIRED = ("year", "rating_score")
 PLACEHOLDERS = {

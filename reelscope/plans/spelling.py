@@ -7,7 +7,7 @@ from reelscope.functions.tags import TagField, distinct_tags
 from reelscope.functions.text import normal_form
 from reelscope.operators.joins import attach
 from reelscope.operators.tags import explode_fields
-from reelscope.sources.scratch import checkpoint, scratch_table
+from reelscope.storage.scratch import checkpoint, scratch_table
 
 # Placeholders and junk can be misspelt too, so nothing is excluded here.
 LISTS = [TagField(column, column) for column in ("genres", "countries", "directors")]

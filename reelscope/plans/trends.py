@@ -7,7 +7,7 @@ from reelscope.functions.numbers import bucket, ratio
 from reelscope.functions.tags import TagField
 from reelscope.operators.joins import attach
 from reelscope.operators.ordering import top_k, top_n_per_group
-from reelscope.operators.tags import explode_distinct_tags, explode_tags
+from reelscope.operators.tags import explode_distinct_tags, explode_pairs, explode_tags
 from reelscope.plans.recipes import dated
 from reelscope.plans.vocabulary import (
     COUNTRIES,
@@ -18,7 +18,7 @@ from reelscope.plans.vocabulary import (
     score_sum,
     total_rating_count,
 )
-from reelscope.sources.scratch import checkpoint
+from reelscope.storage.scratch import checkpoint
 
 
 def year_trend(movies: DataFrame) -> DataFrame:
@@ -77,9 +77,8 @@ def catalog_cube(movies: DataFrame) -> DataFrame:
     movie gets a null tag of its own in both fields. It has just one decade, so decades are summed
     afterwards from the aggregated cells.
     """
-    by_country = explode_distinct_tags(dated(movies), COUNTRIES, with_all=True)
     cells = (
-        explode_distinct_tags(by_country, GENRES, with_all=True)
+        explode_pairs(dated(movies), COUNTRIES, GENRES, with_all=True)
         .groupBy("decade", "country", "genre")
         .agg(movie_count(), score_sum(), total_rating_count())
     )

@@ -16,7 +16,7 @@ from reelscope.operators.ordering import rank_rows, top_k, top_n_per_group
 from reelscope.operators.tags import explode_distinct_tags
 from reelscope.plans.recipes import dated, voted
 from reelscope.plans.vocabulary import DIRECTORS, GENRES, movie_count, score_sum
-from reelscope.sources.scratch import checkpoint, scratch_table
+from reelscope.storage.scratch import checkpoint, scratch_table
 
 VOTE_QUANTILE = 0.75
 

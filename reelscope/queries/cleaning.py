@@ -16,7 +16,7 @@ from reelscope.queries.inputs import (
     cleaned_movies,
     raw_movies,
 )
-from reelscope.sources.scratch import scratch_folder
+from reelscope.storage.scratch import scratch_folder
 
 
 def dedup_by_key(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,9 +12,9 @@ from reelscope.plans.vocabulary import NUMERIC_COLUMNS
 from reelscope.queries.associations import ROUNDED_TOP_CELLS_SQL, cells_ctes
 from reelscope.queries.inputs import union_sql
 from reelscope.sources import archive, csv_files, csv_lines
-from reelscope.sources.files import join
-from reelscope.sources.scratch import scratch_folder
 from reelscope.sources.tables import MOVIE, RAW_MOVIE, read_table
+from reelscope.storage.files import join
+from reelscope.storage.scratch import scratch_folder
 from reelscope.streaming.catalog import CsvIngest
 
 _NUMBER = r"' *[+-]?[0-9]+(\.[0-9]+)? *'"

@@ -5,8 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from reelscope.plans.traffic import data_request_points
 from reelscope.queries.inputs import raw_movies
 from reelscope.sources import json_records
-from reelscope.sources.scratch import scratch_folder
 from reelscope.sources.tables import read_table
+from reelscope.storage.scratch import scratch_folder
 
 
 def export_json_records(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from reelscope.models import director_clusters, imputation, rating_prior, year_effects
 from reelscope.queries.inputs import cleaned_movies, identified_movies, raw_movies
 from reelscope.sources.reports import show_report
-from reelscope.sources.scratch import scratch_folder
+from reelscope.storage.scratch import scratch_folder
 
 
 def fit_rating_prior(spark: SparkSession, data_dir: str) -> DataFrame:

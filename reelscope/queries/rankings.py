@@ -19,7 +19,7 @@ from reelscope.queries.inputs import (
     raw_movies,
     rounded_sql,
 )
-from reelscope.sources.scratch import scratch_folder
+from reelscope.storage.scratch import scratch_folder
 
 
 def tag_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from reelscope.plans import traffic
-from reelscope.sources.scratch import scratch_folder
 from reelscope.sources.tables import read_table, stream_table
+from reelscope.storage.scratch import scratch_folder
 from reelscope.streaming.traffic import HourlyVisits, RequestCounts, VisitCounter
 
 _VISITS = "(SELECT DISTINCT * FROM visits)"

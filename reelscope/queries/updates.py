@@ -16,8 +16,8 @@ from reelscope.queries.inputs import (
     union_sql,
 )
 from reelscope.queries.profiles import BLANK_SQL
-from reelscope.sources.scratch import scratch_folder
 from reelscope.sources.tables import read_table, stream_table
+from reelscope.storage.scratch import scratch_folder
 from reelscope.streaming.aggregates import CountryGenreLift, GenreLeaderboard, YearTotals
 from reelscope.streaming.catalog import CleanCatalog, UpsertedCatalog
 from reelscope.streaming.fetches import DailyMissingProfile, WeightedScores

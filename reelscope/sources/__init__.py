@@ -1 +1 @@
-"""Sources and sinks. Paths are arguments and may be on any file system that Hadoop supports."""
+"""Sources and sinks: the input tables, CSV, JSON and printed reports."""

@@ -27,21 +27,16 @@ DIALECT = {"quote": '"', "escape": '"', "mode": "PERMISSIVE", "columnNameOfCorru
 FILE_OPTIONS = {**DIALECT, "header": "true", "multiLine": "true", "lineSep": "\n"}
 # One record: quoted stretches and other text, up to a line break outside quotes.
 RECORD = r'(?:"[^"]*+"|[^"\r\n]++|\r(?!\n))++'
-BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
 
 def text_schema(columns: Sequence[str]) -> StructType:
     return StructType([StructField(name, StringType()) for name in columns])
 
 
-def parse_header(line: str) -> list[str]:
-    return next(csv.reader([line.removeprefix(BYTE_ORDER_MARK)]))
-
-
 def read_header(spark: SparkSession, path: str) -> list[str]:
-    """The column names that the files under `path` share; none if the files are empty."""
-    first = spark.read.text(str(path)).where(F.trim("value") != "").head()
-    return parse_header(first.value) if first else []
+    """The column names of one file under `path`, which all must share; none if the files are empty."""
+    first = spark.read.text(str(path), recursiveFileLookup=True).where(F.trim("value") != "").head()
+    return next(csv.reader([first.value])) if first else []
 
 
 def read_csv_multiline(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelscope.operators.joins import attach
-from reelscope.sources.scratch import scratch_table
+from reelscope.storage.scratch import scratch_table
 
 # Complete fields, and then one that starts with a quote and is still open at the end of the line.
 OPENS_QUOTED_FIELD = r'\A(?:(?:(?:"[^"]*+")++|[^",]*+),)*+(?:"[^"]*+")*+"[^"]*+\z'

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, StructType
 
 from reelscope.functions.columns import as_column
-from reelscope.sources.versions import VersionedFolder
+from reelscope.storage.versions import VersionedFolder
 
 
 def export_json_records(df: DataFrame, folder: str) -> str:

@@ -7,9 +7,9 @@ from typing import NamedTuple
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
 
-from reelscope.sources import files
-from reelscope.sources.tables import write_table
-from reelscope.sources.versions import VersionedFolder
+from reelscope.storage import files
+from reelscope.storage.frames import write_table
+from reelscope.storage.versions import VersionedFolder
 
 CONCURRENT_WRITES = 8
 

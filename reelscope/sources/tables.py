@@ -1,10 +1,6 @@
 """The catalog's input tables: their schemas, and reading them in a batch or as a stream."""
 
-from collections.abc import Iterable, Sequence
-
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import (
     DataType,
     DoubleType,
@@ -16,7 +12,7 @@ from pyspark.sql.types import (
     TimestampNTZType,
 )
 
-from reelscope.sources import files
+from reelscope.storage import files
 
 BYTES_PER_BATCH = 16 * 2**30
 # By default a file stream silently skips files that are a week older than the newest one it has seen.
@@ -80,16 +76,3 @@ def stream_table(
     pattern = files.join(files.escape_glob(data_dir), f"{{{name}.parquet}}")
     reader = spark.readStream.schema(TABLES[name]).option("maxBytesPerTrigger", bytes_per_batch)
     return reader.option("maxFileAge", NO_FILE_IS_TOO_OLD).parquet(pattern)
-
-
-def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Write Parquet to a path that does not exist yet, and return the stored rows."""
-    df.write.parquet(path, partitionBy=list(partition_by))
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
-def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:
-    """A few Python rows as a DataFrame of known size that needs no Python worker to be read."""
-    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    records = [dict(zip(schema.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)

@@ -10,8 +10,8 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelscope.sources import files
-from reelscope.sources.tables import write_table
+from reelscope.storage import files
+from reelscope.storage.frames import write_table
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 

@@ -20,8 +20,8 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from reelscope.sources import files
-from reelscope.sources.tables import local_table
+from reelscope.storage import files
+from reelscope.storage.frames import local_table
 
 COMMIT_MARKER = "_COMMITTED"
 VERSION_NAME = re.compile(r"v(\d+)-(full|part)-[0-9a-f]+")

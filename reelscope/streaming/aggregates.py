@@ -19,7 +19,7 @@ from reelscope.plans.lift import COUNTRY_BY_GENRE
 from reelscope.plans.recipes import REQUIRED, complete_records, dated, identified
 from reelscope.plans.vocabulary import COUNTRIES, GENRES, avg_rating_from_sum
 from reelscope.sources.tables import MOVIE_UPDATE
-from reelscope.sources.versions import VersionedTable
+from reelscope.storage.versions import VersionedTable
 from reelscope.streaming.catalog import export_as_updates
 from reelscope.streaming.job import MergeJob
 from reelscope.streaming.tables import KEPT_VERSIONS, KeyedTable, RunningTotals

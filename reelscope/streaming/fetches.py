@@ -12,9 +12,9 @@ from reelscope.operators.profiling import profile_columns
 from reelscope.plans.recipes import clean_by_dropping, voted
 from reelscope.plans.vocabulary import MOVIE_COLUMNS
 from reelscope.plans.weighted import rating_prior
-from reelscope.sources.scratch import checkpoint
 from reelscope.sources.tables import MOVIE_UPDATE
-from reelscope.sources.versions import VersionedTable
+from reelscope.storage.scratch import checkpoint
+from reelscope.storage.versions import VersionedTable
 from reelscope.streaming.job import StreamJob, first_arrivals
 from reelscope.streaming.tables import RunningTotals
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from reelscope.sources import files
+from reelscope.storage import files
 
 
 class StreamJob(ABC):

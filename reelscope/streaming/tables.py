@@ -8,7 +8,7 @@ from pyspark.sql.types import StructType
 
 from reelscope.functions.columns import ColumnOrName
 from reelscope.operators.duplicates import dedup_by_key
-from reelscope.sources.versions import VersionedTable
+from reelscope.storage.versions import VersionedTable
 
 # How many versions stay readable for queries that started before the newest was committed.
 KEPT_VERSIONS = 10

@@ -12,7 +12,8 @@ import pytest
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from reelscope.queries import all_queries
-from reelscope.sources.tables import RAW_MOVIE, TABLES, local_table
+from reelscope.sources.tables import RAW_MOVIE, TABLES
+from reelscope.storage.frames import local_table
 
 NAN = float("nan")
 NOT_GENRES = ("????", "未知类型")

@@ -10,7 +10,7 @@ from reelscope.functions.numbers import bucket, parse_number, ratio, truncate
 from reelscope.functions.scores import shrink_score
 from reelscope.functions.tags import TagField, distinct_tags, first_tag, split_tokens
 from reelscope.functions.text import distinct_words, normal_form
-from reelscope.sources.tables import local_table
+from reelscope.storage.frames import local_table
 
 
 @pytest.fixture(params=["true", "false"], ids=["ansi", "lenient"])

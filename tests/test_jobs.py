@@ -17,7 +17,7 @@ from reelscope.queries.defects import validate_catalog
 from reelscope.queries.inputs import identified_movies
 from reelscope.sources.csv_files import read_csv_multiline
 from reelscope.sources.tables import RAW_MOVIE
-from reelscope.sources.versions import VersionedFolder
+from reelscope.storage.versions import VersionedFolder
 from tests.helpers import raw_movies, tuples
 
 MOVIES_CSV = '''\

@@ -10,7 +10,7 @@ from reelscope.operators.centrality import team_influence
 from reelscope.operators.components import connected_groups
 from reelscope.plans.quality import relisted_movies
 from reelscope.queries import defects, people
-from reelscope.sources.tables import local_table
+from reelscope.storage.frames import local_table
 from tests.helpers import NOT_DIRECTORS, assert_same_rows, cleaned, first_rows, is_known, raw_movies, tags, tuples
 
 

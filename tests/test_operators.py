@@ -18,7 +18,7 @@ from reelscope.operators.history import value_periods
 from reelscope.operators.joins import attach, attach_global_stats
 from reelscope.operators.ordering import number_rows, rank_rows
 from reelscope.operators.profiling import describe_schema, frequent_values, missing_profile
-from reelscope.sources.tables import local_table
+from reelscope.storage.frames import local_table
 from tests.helpers import NAN, assert_same_rows, tuples
 
 

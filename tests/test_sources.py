@@ -9,12 +9,12 @@ from urllib.parse import urlparse
 
 import pytest
 
-from reelscope.sources import scratch
 from reelscope.sources.csv_files import MALFORMED, parse_csv_texts, read_csv_multiline, read_csv_records
 from reelscope.sources.csv_lines import parse_csv_lines, read_csv_lines
 from reelscope.sources.json_records import export_json_records, read_json_records
-from reelscope.sources.tables import local_table
-from reelscope.sources.versions import VersionedFolder, VersionedTable
+from reelscope.storage import scratch
+from reelscope.storage.frames import local_table
+from reelscope.storage.versions import VersionedFolder, VersionedTable
 from tests.helpers import NAN, assert_same_rows, tuples
 
 COLUMNS = ["id", "a", "b"]

@@ -7,7 +7,8 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from reelscope.queries.inputs import raw_movies
-from reelscope.sources.tables import MOVIE_UPDATE, local_table, stream_table
+from reelscope.sources.tables import MOVIE_UPDATE, stream_table
+from reelscope.storage.frames import local_table
 from reelscope.streaming.aggregates import CountryGenreLift, GenreLeaderboard, YearTotals
 from reelscope.streaming.catalog import CleanCatalog, CsvIngest, UpsertedCatalog
 from reelscope.streaming.fetches import DailyMissingProfile, WeightedScores
