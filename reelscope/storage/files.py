@@ -21,6 +21,11 @@ def folders_holding(spark: SparkSession, folder: str, file_name: str) -> list[st
     return [status.getPath().getParent().getName() for status in file_system.globStatus(pattern) or []]
 
 
+def size_in_bytes(spark: SparkSession, path: str) -> int:
+    file_system, target = _resolve(spark, path)
+    return file_system.getContentSummary(target).getLength()
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty file; fails if it exists."""
     file_system, target = _resolve(spark, path)

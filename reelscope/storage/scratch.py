@@ -36,12 +36,14 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
 
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
-    """On exit, remove the scratch folders that were made inside the block. Finish reading them first."""
-    folders = files.OwnFolders()
+    """Wrap a whole job: on exit, the scratch folders and checkpoints made inside the block are removed."""
+    shared, folders = shared_folder(spark), files.OwnFolders()
     token = _scope.set(folders)
+    spark.sparkContext.setCheckpointDir(scratch_folder(spark, "checkpoints"))
     try:
         yield
     finally:
+        spark.sparkContext.setCheckpointDir(shared)
         _scope.reset(token)
         folders.discard_all(spark)
 

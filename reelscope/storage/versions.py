@@ -4,13 +4,14 @@ Spark's overwrite mode deletes the old files before the new ones exist, so a job
 leaves nothing to read. Here each write goes to a subfolder of its own, and counts only once a marker
 file has been put in it:
 
-    catalog/v000007-full-1f0c9a2e/_COMMITTED     replaces everything before it
-    catalog/v000008-part-77b03d41/_COMMITTED     adds to what came before it
-    catalog/v000009-part-c2e85b10/               unfinished, so ignored
+    catalog/v000007-from0-1f0c9a2e/_COMMITTED     replaces versions 0 to 7, so all before it
+    catalog/v000008-from8-77b03d41/_COMMITTED     replaces none, so it adds to them
+    catalog/v000009-from9-c2e85b10/               unfinished, and ignored
 
 A folder has one writer at a time and any number of readers.
 """
 
+import math
 import re
 import uuid
 from collections.abc import Iterator
@@ -24,12 +25,14 @@ from reelscope.storage import files
 from reelscope.storage.frames import local_table
 
 COMMIT_MARKER = "_COMMITTED"
-VERSION_NAME = re.compile(r"v(\d+)-(full|part)-[0-9a-f]+")
+VERSION_NAME = re.compile(r"v(\d+)-from(\d+)-[0-9a-f]+")
 
 
 class Version(NamedTuple):
+    """A committed subfolder that stands for all the numbers from `first` to `number`."""
+
     number: int
-    full: bool
+    first: int
     path: str
 
 
@@ -45,20 +48,16 @@ class VersionedFolder:
         """Every committed version, oldest first."""
         names = files.folders_holding(self.spark, self.path, COMMIT_MARKER)
         matches = filter(None, map(VERSION_NAME.fullmatch, names))
-        return sorted(Version(int(m[1]), m[2] == "full", files.join(self.path, m[0])) for m in matches)
+        versions = [Version(int(m[1]), int(m[2]), files.join(self.path, m[0])) for m in matches]
+        return sorted(versions, key=lambda version: (version.number, -version.first, version.path))
 
     def latest_number(self) -> int:
         """The newest committed number; 0 before the first commit."""
         return max((version.number for version in self.versions()), default=0)
 
     def live(self, as_of: int | None = None) -> list[Version]:
-        """The last full version up to `as_of` and the parts after it.
-
-        A number that was written twice, as by a replayed batch, is used once.
-        """
-        by_number = {v.number: v for v in self.versions() if as_of is None or v.number <= as_of}
-        start = max((v.number for v in by_number.values() if v.full), default=0)
-        return [v for v in by_number.values() if v.number >= start]
+        """The versions that make up the output now, or at the number `as_of`, oldest first."""
+        return _live(self.versions(), math.inf if as_of is None else as_of)
 
     def current_path(self) -> str:
         """Where the newest committed output lies."""
@@ -68,18 +67,20 @@ class VersionedFolder:
         return live[-1].path
 
     @contextmanager
-    def new_version(self, number: int | None = None, full: bool = True) -> Iterator[str]:
+    def new_version(self, number: int | None = None, first: int = 0) -> Iterator[str]:
         """Yield an empty folder to write to, and commit it if the block ends without an error."""
         number = self.latest_number() + 1 if number is None else number
-        name = f"v{number:06d}-{'full' if full else 'part'}-{uuid.uuid4().hex[:8]}"
+        name = f"v{number:06d}-from{first}-{uuid.uuid4().hex[:8]}"
         path = self._own_folders.create(self.spark, files.join(self.path, name))
         yield path
         files.touch(self.spark, files.join(path, COMMIT_MARKER))
 
     def obsolete(self, keep: int = 1) -> list[Version]:
         """The versions that are no longer needed to read the last `keep` numbers."""
-        needed = self.live(as_of=self.latest_number() - keep + 1)
-        return [version for version in self.versions() if version < needed[0]] if needed else []
+        versions = self.versions()
+        recent = sorted({version.number for version in versions})[-keep:]
+        needed = {version for number in recent for version in _live(versions, number)}
+        return [version for version in versions if version not in needed and version.number < recent[0]]
 
     def prune(self, keep: int) -> None:
         """Remove the obsolete versions that this object wrote. Those of earlier runs are left alone."""
@@ -92,7 +93,7 @@ class VersionedTable(VersionedFolder):
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType) -> None:
         super().__init__(spark, path)
-        self.schema = schema
+        self.schema = schema.toNullable()
 
     def read(self, as_of: int | None = None) -> DataFrame:
         """The table as it is, or as it was at a number; empty before the first commit."""
@@ -103,12 +104,21 @@ class VersionedTable(VersionedFolder):
             return local_table(self.spark, [], self.schema)
         return self.spark.read.schema(self.schema).parquet(*[version.path for version in versions])
 
-    def replace(self, rows: DataFrame, number: int | None = None) -> None:
-        self._write(rows, number, full=True)
+    def replace(self, rows: DataFrame, number: int | None = None, first: int = 0) -> None:
+        """Commit `rows` in place of the versions from `first` on, which by default is all of them."""
+        with self.new_version(number, first) as path:
+            rows.to(self.schema).write.mode("append").parquet(path)
 
     def append(self, rows: DataFrame, number: int | None = None) -> None:
-        self._write(rows, number, full=False)
+        """Add `rows`. If a number is appended twice, as by a replayed batch, only one of the two is read."""
+        number = self.latest_number() + 1 if number is None else number
+        self.replace(rows, number, first=number)
 
-    def _write(self, rows: DataFrame, number: int | None, full: bool) -> None:
-        with self.new_version(number, full) as path:
-            rows.to(self.schema).write.mode("append").parquet(path)
+
+def _live(versions: list[Version], as_of: float) -> list[Version]:
+    chosen = []
+    for version in reversed(versions):
+        if version.number <= as_of:
+            chosen.append(version)
+            as_of = version.first - 1
+    return chosen[::-1]

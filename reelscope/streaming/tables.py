@@ -8,6 +8,7 @@ from pyspark.sql.types import StructType
 
 from reelscope.functions.columns import ColumnOrName
 from reelscope.operators.duplicates import dedup_by_key
+from reelscope.storage.files import size_in_bytes
 from reelscope.storage.versions import VersionedTable
 
 # How many versions stay readable for queries that started before the newest was committed.
@@ -50,24 +51,27 @@ class KeyedTable:
     def changes(self, since: int) -> DataFrame:
         """What the merges after version `since` did: the rows that left (`sign` -1) and came (+1).
 
-        The stored rows are scanned, but only those with a merged key are shuffled. A row that kept its
-        place appears with both signs.
+        The earlier rows are scanned for the merged keys, and only those are compared. A row that kept
+        its place appears with both signs.
         """
-        parts = self.files.live()
-        if parts[0].number > since:
-            before, after = self.read(as_of=since), self.read()
-        else:
-            merged = self.files.read_versions([part for part in parts if part.number > since])
-            before = self._winners(self.files.read(as_of=since).join(merged, self.key, "left_semi"))
-            after = self._winners(before.unionByName(merged))
+        merged = self.files.read_versions([part for part in self.files.live() if part.number > since])
+        before = self._winners(self.files.read(as_of=since).join(merged, self.key, "left_semi"))
+        after = self._winners(before.unionByName(merged))
         return after.withColumn("sign", F.lit(1)).unionByName(before.withColumn("sign", F.lit(-1)))
 
     def compact_if_due(self) -> None:
-        """Rewrite the parts as one, under the same version number, once there are too many."""
+        """Once there are too many parts, rewrite them as one.
+
+        The oldest part is usually by far the largest, so it is left alone until the others weigh half as
+        much. Small batches thus never cause a large table to be rewritten.
+        """
         parts = self.files.live()
-        if len(parts) > self.max_parts:
-            self.files.replace(self.read(), parts[-1].number)
-            self.files.prune(KEPT_VERSIONS)
+        if len(parts) <= self.max_parts:
+            return
+        oldest, *later = (size_in_bytes(self.files.spark, part.path) for part in parts)
+        parts = parts if 2 * sum(later) >= oldest else parts[1:]
+        self.files.replace(self._winners(self.files.read_versions(parts)), parts[-1].number, parts[0].first)
+        self.files.prune(KEPT_VERSIONS)
 
     def _winners(self, rows: DataFrame) -> DataFrame:
         return dedup_by_key(rows, [self.key], self.order_by)

@@ -13,8 +13,8 @@ COMMANDS = {
     "stream-csv {csv} {out}": "movie_id",
     "publish-catalog {data} {out}": "movie_directors",
     "export-ranking {data} {out}": "position",
-    "export-json {data} {out}": "v000001-full",
-    "export-points {data} {out} --seed 3": "v000001-full",
+    "export-json {data} {out}": "v000001-from0",
+    "export-points {data} {out} --seed 3": "v000001-from0",
     "run-sql {data} TABLE`movies` --title Everything": "== Everything ==",
     "predict years {data} {out}": "predicted_year",
     "stream year-totals {data} {out}": "old_count",

@@ -174,7 +174,11 @@ def test_scratch_lies_in_the_shared_folder_and_goes_with_its_scope(spark):
     with scratch.scratch_scope(spark):
         temporary = Path(urlparse(scratch.scratch_folder(spark, "temporary")).path)
         assert temporary.parent == Path(spark.conf.get("spark.checkpoint.dir"))
-    assert kept.exists() and not temporary.exists()
+        scratch.checkpoint(spark.range(3))
+        checkpoints = Path(urlparse(spark.sparkContext.getCheckpointDir()).path)
+        assert checkpoints.is_relative_to(temporary.parent) and any(checkpoints.iterdir())
+    assert kept.exists() and not temporary.exists() and not checkpoints.exists()
+    assert scratch.checkpoint(spark.range(3)).count() == 3
 
 
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])

@@ -12,7 +12,7 @@ from reelscope.storage.frames import local_table
 from reelscope.streaming.aggregates import CountryGenreLift, GenreLeaderboard, YearTotals
 from reelscope.streaming.catalog import CleanCatalog, CsvIngest, UpsertedCatalog
 from reelscope.streaming.fetches import DailyMissingProfile, WeightedScores
-from reelscope.streaming.tables import KeyedTable
+from reelscope.streaming.tables import KEPT_VERSIONS, KeyedTable
 from reelscope.streaming.traffic import HourlyVisits, RequestCounts, VisitCounter
 from tests import helpers
 from tests.helpers import assert_matches_sql, tuples, write_parquet
@@ -143,6 +143,22 @@ def test_compaction_keeps_the_rows_and_bounds_the_parts(spark, tmp_path):
     assert sorted(tuples(table.read())) == [(1, 4), (2, 5), (3, 1)]
 
 
+def test_small_batches_do_not_rewrite_a_large_table(spark, tmp_path):
+    def rows(count, age):
+        return spark.range(count, numPartitions=1).selectExpr("id AS key", f"{age} AS age")
+
+    table = KeyedTable(spark, tmp_path, rows(0, 0).schema, "key", ["age"], max_parts=2)
+    table.load(rows(50_000, age=99))
+    loaded = table.files.live()[0]
+    for age in range(14, 0, -1):
+        table.merge(rows(3, age))
+        table.compact_if_due()
+
+    assert table.files.live()[0] == loaded and len(table.files.live()) == 2
+    assert table.files.obsolete(KEPT_VERSIONS) == []
+    assert dict(table.read().groupBy("age").count().collect()) == {1: 3, 99: 49_997}
+
+
 def test_a_job_that_needs_an_export_refuses_to_start_without_one(spark, odd_dir, tmp_path):
     with pytest.raises(RuntimeError, match="load_export"):
         WeightedScores(spark, tmp_path).run(stream_table(spark, odd_dir, "movie_updates"))
