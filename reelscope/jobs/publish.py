@@ -5,9 +5,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelscope.functions.numbers import bucket
 from reelscope.plans.leaderboards import ranked_catalog
-from reelscope.plans.recipes import movie_directors, movie_genres
+from reelscope.plans.recipes import movie_directors, movie_genres, with_decade
 from reelscope.plans.vocabulary import total_rating_count
 from reelscope.storage import files
 from reelscope.storage.frames import write_table
@@ -22,14 +21,14 @@ def publish_catalog(movies: DataFrame, folder: str) -> dict[str, DataFrame]:
     with VersionedFolder(movies.sparkSession, folder).new_version() as path:
 
         def store(name: str, table: DataFrame) -> DataFrame:
-            return write_table(_with_decade(table), files.join(path, name), partition_by=["decade"])
+            return write_table(table, files.join(path, name), partition_by=["decade"])
 
         # Rebalancing merges the sparse early decades into few files and splits the crowded recent ones.
-        stored = store("movies", _with_decade(movies).hint("rebalance", "decade"))
+        stored = store("movies", with_decade(movies).hint("rebalance", "decade"))
         return {
             "movies": stored,
-            "movie_genres": store("movie_genres", movie_genres(stored)),
-            "movie_directors": store("movie_directors", movie_directors(stored)),
+            "movie_genres": store("movie_genres", with_decade(movie_genres(stored))),
+            "movie_directors": store("movie_directors", with_decade(movie_directors(stored))),
         }
 
 
@@ -50,7 +49,3 @@ def export_ranking(movies: DataFrame, folder: str) -> DataFrame:
     """Publish the whole catalog from best to worst, in Parquet files whose names sort in that order."""
     with VersionedFolder(movies.sparkSession, folder).new_version() as path:
         return write_table(ranked_catalog(movies), files.join(path, "ranking"))
-
-
-def _with_decade(table: DataFrame) -> DataFrame:
-    return table.withColumn("decade", bucket("year", 10))

@@ -68,9 +68,13 @@ def clean_with_year(raw: DataFrame, fill_year: float | None) -> DataFrame:
     return drop_and_fill(impute(raw, "year", fill_year), ["genres"], {}, {"year": "int"})
 
 
+def with_decade(movies: DataFrame) -> DataFrame:
+    return movies.withColumn("decade", bucket("year", 10))
+
+
 def dated(movies: DataFrame) -> DataFrame:
     """The movies whose year survived the conversion to an integer, with their `decade`."""
-    return movies.where(F.col("year").isNotNull()).withColumn("decade", bucket("year", 10))
+    return with_decade(movies.where(F.col("year").isNotNull()))
 
 
 def voted(movies: DataFrame) -> DataFrame:

@@ -90,4 +90,5 @@ def weighted_director_ranking(movies: DataFrame, prior_movies: int = 5) -> DataF
     scored = attach_global_stats(directors, catalog).select(
         "director", "movie_count", weighted_score.alias("weighted_score")
     )
-    return rank_rows(scored, "weighted_score", "director")
+    # Ranking reads its input twice, to sample the bounds of its ranges and to sort.
+    return rank_rows(checkpoint(scored), "weighted_score", "director")
