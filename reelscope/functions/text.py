@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from reelscope.functions.columns import ColumnOrName
+from reelscope.functions.columns import ColumnOrName, as_column
 
 # Any Unicode white space: tabs, line breaks, U+00A0 and U+3000 as well as the plain space.
 UNICODE_SPACE = r"\p{IsWhite_Space}"
@@ -18,6 +18,12 @@ def trim_token(text: ColumnOrName, unicode: bool = False) -> Column:
     return F.trim(text)
 
 
+def without_carriage_return(line: ColumnOrName) -> Column:
+    """A line that was cut at LF, without the CR that a CRLF ending leaves on it."""
+    line = as_column(line)
+    return F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
+
+
 def normal_form(text: ColumnOrName) -> Column:
     """The text in Unicode NFC and lower case, without outer white space.
 

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from reelscope.functions.text import without_carriage_return
 from reelscope.operators.column_types import apply_schema
 from reelscope.sources.csv_files import read_header, split_fields
 
@@ -34,7 +35,7 @@ def read_line_records(spark: SparkSession, path: str, columns: Sequence[str]) ->
     """The lines of the files under `path`, with every field as text."""
     # Lines end in LF or CRLF. By default Spark would also end one at a CR in the middle of its text.
     lines = spark.read.text(str(path), lineSep="\n", recursiveFileLookup=True)
-    return parse_csv_lines(lines.select(F.rtrim("value", F.lit("\r")).alias("line")), "line", columns)
+    return parse_csv_lines(lines.select(without_carriage_return("value").alias("line")), "line", columns)
 
 
 def parse_csv_lines(lines: DataFrame, line: str, columns: Sequence[str]) -> DataFrame:

@@ -9,6 +9,7 @@ in each split, after which every split knows the state it starts in.
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from reelscope.functions.text import without_carriage_return
 from reelscope.operators.joins import attach
 from reelscope.storage.scratch import scratch_table
 
@@ -22,33 +23,46 @@ def read_record_texts(spark: SparkSession, path: str, chosen_files: Column) -> D
     The files must be quoted strictly. A quote inside an unquoted field would turn everything after it
     inside out, so it stops the job with an error that names the line.
     """
-    text = F.col("text")
-    lines = (
-        spark.read.text(path, lineSep="\n", recursiveFileLookup=True)
-        .where(chosen_files)
-        .select(
-            F.col("_metadata.file_path").alias("file"),
-            F.col("_metadata.file_block_start").alias("split"),
-            F.col("value").alias("text"),
-        )
-        .withColumn("flips", F.regexp_count(text, F.lit('"')) % 2)
+    # Split boundaries depend on how many executors there are, so the files are scanned only once.
+    lines = scratch_table(_counted_lines(spark.read.text(path, lineSep="\n", recursiveFileLookup=True), chosen_files))
+    splits = lines.groupBy("file", "split").agg(
+        F.sum("flips").alias("flips"), F.max("flips_in_task").alias("last_in_task")
     )
-    earlier_splits = F.sum("flips").over(Window.partitionBy("file").orderBy("split")) - F.col("flips")
-    splits = lines.groupBy("file", "split").agg(F.sum("flips").alias("flips"))
-    starts = scratch_table(splits.select("file", "split", earlier_splits.alias("flips_before")))
-
-    in_split = Window.partitionBy("file", "split").orderBy("place")
-    counted = attach(lines.withColumn("place", F.monotonically_increasing_id()), starts, ["file", "split"])
-    counted = counted.withColumn("flips_so_far", F.col("flips_before") + F.sum("flips").over(in_split))
-    flips, ends_inside = F.col("flips") == 1, F.col("flips_so_far") % 2 == 1
+    flips_in_file = F.sum("flips").over(Window.partitionBy("file").orderBy("split"))
+    offsets = scratch_table(splits.select("file", "split", (flips_in_file - F.col("last_in_task")).alias("offset")))
+    lines = attach(lines, offsets, ["file", "split"])
 
+    text, flips_so_far = F.col("text"), F.col("offset") + F.col("flips_in_task")
+    flips, ends_inside = F.col("flips") == 1, flips_so_far % 2 == 1
     stray_quote = F.raise_error(F.concat(F.lit("Quote in an unquoted field of "), "file", F.lit(": "), text))
     piece = F.when(flips & ends_inside & ~text.rlike(OPENS_QUOTED_FIELD), stray_quote).otherwise(text)
     pieces = F.sort_array(F.collect_list(F.struct("split", "place", piece.alias("text"))))
     spanning = (
-        counted.where(flips | ends_inside)
-        .groupBy("file", F.shiftright(F.col("flips_so_far") + 1, 1))
+        lines.where(flips | ends_inside)
+        .groupBy(F.shiftright(flips_so_far + 1, 1), "file")
         .agg(F.array_join(pieces["text"], "\n").alias("text"))
     )
-    records = counted.where(~(flips | ends_inside)).select("file", "text").union(spanning.select("file", "text"))
-    return records.withColumn("text", F.rtrim(text, F.lit("\r"))).where(text != "")
+    records = lines.where(~(flips | ends_inside)).select("file", "text").union(spanning.select("file", "text"))
+    return records.withColumn("text", without_carriage_return(text)).where(text != "")
+
+
+def _counted_lines(scan: DataFrame, chosen_files: Column) -> DataFrame:
+    """Each line with its `place` in its task, whether it `flips` the state, and the task's flips up to it.
+
+    A window would shuffle and sort all lines for that running count. Here a flipping line is doubled and
+    the rows are numbered again, so that the two numbers drift apart by one at each flip.
+    """
+    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
+    lines = scan.where(chosen_files).select(
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("split"),
+        F.col("value").alias("text"),
+        (quotes % 2).alias("flips"),
+    )
+    return (
+        lines.withColumn("place", F.monotonically_increasing_id())
+        .withColumn("copy", F.explode(F.sequence(F.lit(0), "flips")))
+        .withColumn("flips_in_task", F.monotonically_increasing_id() - F.col("place"))
+        .where(F.col("copy") == F.col("flips"))
+        .drop("copy")
+    )

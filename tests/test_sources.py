@@ -61,7 +61,7 @@ def split_line(line):
 
 @pytest.mark.parametrize("split_above_bytes", [2**30, 0], ids=["whole files", "split files"])
 def test_quoted_text_survives_any_mix_of_line_endings(spark, configure, tmp_path, split_above_bytes):
-    configure({"spark.sql.files.maxPartitionBytes": "300"})
+    configure({"spark.sql.files.maxPartitionBytes": "300", "spark.sql.files.openCostInBytes": "0"})
     expected = []
     for seed in range(3):
         text, rows = random_csv(seed)
