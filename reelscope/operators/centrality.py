@@ -35,7 +35,7 @@ def team_influence(
     seats = lineups.select("team", "times", F.size("members").alias("size"), F.explode("members").alias("node"))
     nodes = seats.groupBy("node").agg(
         F.sum(F.col("times") * (F.col("size") - 1)).alias("strength"),
-        F.max_by("team", "size").alias("largest_team"),
+        F.max_by("team", F.struct("size", "team")).alias("largest_team"),
     )
     seats = scratch_table(attach(seats, nodes, ["node"]))
 

@@ -19,7 +19,8 @@ from reelscope.sources.tables import BYTES_PER_BATCH, NO_FILE_IS_TOO_OLD
 # Holds the text of a record that has too few or too many fields, and is null for the others.
 MALFORMED = "malformed_record"
 FILE_NAME = "file_name"
-SPLIT_ABOVE_BYTES = 2**30
+# Splitting takes about twice the CPU time, so it is kept for files that would hold up a task for minutes.
+SPLIT_ABOVE_BYTES = 4 * 2**30
 
 DIALECT = {"quote": '"', "escape": '"', "mode": "PERMISSIVE", "columnNameOfCorruptRecord": MALFORMED}
 # Left to guess the line ending, Spark merges the records of a file that mixes LF and CRLF, and rewrites

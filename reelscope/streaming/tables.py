@@ -43,10 +43,14 @@ class KeyedTable:
     def merge(self, rows: DataFrame) -> None:
         self.files.append(self._winners(rows))
 
-    def read(self, as_of: int | None = None) -> DataFrame:
-        parts = self.files.live(as_of)
-        rows = self.files.read_versions(parts)
-        return self._winners(rows) if len(parts) > 1 else rows
+    def read(self) -> DataFrame:
+        """The current rows. Those of the oldest, largest part are compared only if their key came again."""
+        parts = self.files.live()
+        if len(parts) <= 1:
+            return self.files.read_versions(parts)
+        oldest, later = self.files.read_versions(parts[:1]), self.files.read_versions(parts[1:])
+        contested = self._winners(oldest.join(later, self.key, "left_semi").unionByName(later))
+        return oldest.join(later, self.key, "left_anti").unionByName(contested).select(oldest.columns)
 
     def changes(self, since: int) -> DataFrame:
         """What the merges after version `since` did: the rows that left (`sign` -1) and came (+1).
@@ -60,16 +64,17 @@ class KeyedTable:
         return after.withColumn("sign", F.lit(1)).unionByName(before.withColumn("sign", F.lit(-1)))
 
     def compact_if_due(self) -> None:
-        """Once there are too many parts, rewrite them as one.
+        """Once there are too many parts, rewrite the newer ones as one.
 
-        The oldest part is usually by far the largest, so it is left alone until the others weigh half as
-        much. Small batches thus never cause a large table to be rewritten.
+        An old part is left alone until those after it weigh half as much, so that small batches do not
+        cause a large table to be rewritten.
         """
         parts = self.files.live()
         if len(parts) <= self.max_parts:
             return
-        oldest, *later = (size_in_bytes(self.files.spark, part.path) for part in parts)
-        parts = parts if 2 * sum(later) >= oldest else parts[1:]
+        sizes = [size_in_bytes(self.files.spark, part.path) for part in parts]
+        while len(parts) > 2 and sizes[0] > 2 * sum(sizes[1:]):
+            parts, sizes = parts[1:], sizes[1:]
         self.files.replace(self._winners(self.files.read_versions(parts)), parts[-1].number, parts[0].first)
         self.files.prune(KEPT_VERSIONS)
 
@@ -97,6 +102,8 @@ class RunningTotals:
         self.combine = {**(combine or {}), "changed_in": F.max}
 
     def add(self, increments: DataFrame, version: int) -> None:
+        if version < self.files.latest_number():
+            raise ValueError(f"{self.files.path} is already past version {version}. Was its checkpoint lost?")
         # The stored side comes first so that the write runs in its session. That of a stateful stream has
         # adaptive execution turned off, and would leave a small file for every shuffle partition.
         rows = self.files.read(as_of=version - 1).unionByName(increments.withColumn("changed_in", F.lit(version)))

@@ -12,7 +12,7 @@ from reelscope.storage.frames import local_table
 from reelscope.streaming.aggregates import CountryGenreLift, GenreLeaderboard, YearTotals
 from reelscope.streaming.catalog import CleanCatalog, CsvIngest, UpsertedCatalog
 from reelscope.streaming.fetches import DailyMissingProfile, WeightedScores
-from reelscope.streaming.tables import KEPT_VERSIONS, KeyedTable
+from reelscope.streaming.tables import KEPT_VERSIONS, KeyedTable, RunningTotals
 from reelscope.streaming.traffic import HourlyVisits, RequestCounts, VisitCounter
 from tests import helpers
 from tests.helpers import assert_matches_sql, tuples, write_parquet
@@ -159,6 +159,13 @@ def test_small_batches_do_not_rewrite_a_large_table(spark, tmp_path):
     assert dict(table.read().groupBy("age").count().collect()) == {1: 3, 99: 49_997}
 
 
+def test_totals_refuse_a_batch_from_before_their_latest(spark, tmp_path):
+    totals = RunningTotals(spark, tmp_path, "id bigint", keys=[])
+    totals.add(spark.range(3), version=5)
+    with pytest.raises(ValueError, match="already past version 0"):
+        totals.add(spark.range(3), version=0)
+
+
 def test_a_job_that_needs_an_export_refuses_to_start_without_one(spark, odd_dir, tmp_path):
     with pytest.raises(RuntimeError, match="load_export"):
         WeightedScores(spark, tmp_path).run(stream_table(spark, odd_dir, "movie_updates"))
