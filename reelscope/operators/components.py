@@ -26,23 +26,23 @@ def connected_groups(teams: DataFrame, members: str) -> DataFrame:
         .distinct()
     )
     nodes = links.select(F.col("high").alias("node")).distinct().withColumn("label", F.col("node"))
-    labels = _component_labels(links.where(F.col("low") != F.col("high")))
-    labelled = checkpoint(nodes if labels is None else _relabel(nodes, "label", labels))
+    labels = component_labels(links.where(F.col("low") != F.col("high")))
+    labelled = checkpoint(_relabel(nodes, "label", labels))
     groups = labelled.groupBy("label").agg(F.min("node").alias("group_name"), F.count("*").alias("group_size"))
     return attach(labelled, groups, ["label"]).drop("label")
 
 
-def _component_labels(edges: DataFrame) -> DataFrame | None:
-    """Each linked `node` with a `label` that only its component has; None if there are no edges."""
+def component_labels(edges: DataFrame) -> DataFrame:
+    """Each `node` at the `low` or `high` end of an edge, with a `label`: one node of its component."""
     merges = []
     while not edges.isEmpty():
         merges.append(scratch_table(_choose_labels(edges, seed=len(merges))))
         edges = scratch_table(_merge_ends(edges, merges[-1]))
 
     # The last pass has the fewest nodes, so composing backwards joins each table only once.
-    labels = None
+    labels = merges.pop() if merges else edges.toDF("node", "label")
     for merge in reversed(merges):
-        labels = merge if labels is None else _relabel(merge, "label", labels)
+        labels = _relabel(merge, "label", labels)
     return labels
 
 

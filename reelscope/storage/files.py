@@ -15,6 +15,12 @@ def escape_glob(path: str) -> str:
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", str(path))
 
 
+def qualified_uri(spark: SparkSession, path: str) -> str:
+    """The path with its scheme and host, so that it means the same on every machine and to any client."""
+    file_system, target = _resolve(spark, path)
+    return file_system.makeQualified(target).toUri().toASCIIString()
+
+
 def folders_holding(spark: SparkSession, folder: str, file_name: str) -> list[str]:
     """The names of the subfolders of `folder` that contain a file called `file_name`."""
     file_system, pattern = _resolve(spark, join(escape_glob(folder), "*", file_name))
