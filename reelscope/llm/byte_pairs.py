@@ -13,13 +13,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelscope.functions.columns import as_column
-from reelscope.llm.batches import apply_kernel, arrow_text, bounds_of, cut_bytes, flat_bytes, runs, struct_of
+from reelscope.llm.batches import Kernel, apply_kernel, arrow_text, bounds_of, cut_bytes, flat_bytes, runs, struct_of
 from reelscope.llm.rows import unwrap, wrap
-from reelscope.llm.tokens import ID_TYPE, concatenated, memoized, word_by_word
+from reelscope.llm.tokens import ID_TYPE, concatenated, sizes_by_id, word_by_word
 
 # The split pattern of byte-level BPE: English endings, letters, numbers, other signs, white space.
 WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-ROWS_PER_QUERY = 2**17
+ROWS_PER_QUERY = 2**18
+# A word of more bytes than this is contracted in chunks, which overlap by a few tokens.
+LONG_WORD, CHUNK, OVERLAP = 512, 32, 4
 
 # Every way in which two tokens add up to a third. A token's id is also its rank.
 MERGE_TABLE_SQL = """
@@ -60,7 +62,7 @@ SELECT word, token FROM state WHERE done ORDER BY start
 """
 
 JOIN_TOKENS_SQL = """
-SELECT sequence, unhex(string_agg(coalesce(hex, error('Unknown token id ' || token)), '' ORDER BY position)) AS bytes
+SELECT sequence, unhex(array_to_string(list(coalesce(hex, error('Unknown token id ' || token)) ORDER BY position), ''))
 FROM tokens LEFT JOIN vocabulary USING (token)
 GROUP BY sequence
 """
@@ -78,22 +80,22 @@ def read_ranks(path: str) -> dict[bytes, int]:
 def encode_texts(docs: DataFrame, ranks_path: str, text_col: str = "text", verify: bool = False) -> DataFrame:
     """Add `ids`, the tokens of the whole text. With `verify`, also add `decoded`, the bytes that they decode to.
 
-    The ids are those of the tiktoken library without special tokens. A null or empty text has none. A
-    long text is encoded whole, in time that grows with the square of its longest word. Each row is encoded
-    alone, without a shuffle, and an empty table stays empty. All columns are kept, except that existing
-    ones of the new names are replaced.
+    The ids are those of the tiktoken library without special tokens. A null or empty text has none, and
+    a long text or word is encoded whole. Each row is encoded alone, without a shuffle, and an empty table
+    stays empty. All columns are kept, except that existing ones of the new names are replaced.
     """
     ranks = docs.sparkSession.sparkContext.broadcast(read_ranks(ranks_path))
     names = ["ids", "decoded"] if verify else ["ids"]
 
-    def make_kernel():
+    def make_kernel() -> Kernel:
         codec = BytePairCodec(ranks.value)
+        encode = codec.encoder()
 
-        def encode(texts: pa.Array) -> pa.Array:
-            ids = codec.encode(texts)
+        def kernel(texts: pa.Array) -> pa.Array:
+            ids = encode(texts)
             return struct_of(ids=ids, decoded=codec.decode(ids)) if verify else struct_of(ids=ids)
 
-        return encode
+        return kernel
 
     result_type = f"struct<{', '.join(f'{name}: binary' for name in names)}>"
     coded = wrap(docs, coded=apply_kernel(make_kernel, arrow_text(text_col), result_type))
@@ -111,47 +113,101 @@ class BytePairCodec:
     """One task's in-memory database, with the vocabulary and the merge table."""
 
     def __init__(self, ranks: Mapping[bytes, int]) -> None:
-        self._ranks = ranks
+        self._ranks, self._sizes = ranks, sizes_by_id(ranks)
         self._byte_tokens = np.array([ranks[bytes([byte])] for byte in range(256)], np.int32)
+
         self._database = duckdb.connect(config={"threads": 1, "temp_directory": ""})
         tokens = {"token": pa.array(ranks.values(), pa.int32()), "hex": [token.hex() for token in ranks]}
         self._database.from_arrow(pa.table(tokens)).create("vocabulary")
         self._database.execute(MERGE_TABLE_SQL)
 
-        sizes = np.zeros(max(ranks.values()) + 1, np.int64)
-        sizes[list(ranks.values())] = [len(token) for token in ranks]
-        self._word_ids = memoized(lambda words: _in_portions(self._contract, words, ROWS_PER_QUERY))
-        self.encode = word_by_word(self._encode_passages, sizes)
+    def encoder(self) -> Kernel:
+        """A kernel from texts to ids, which queries the database only for words that it has not seen."""
+        return word_by_word(self._encode_passages, self._sizes)
 
     def decode(self, sequences: pa.Array) -> pa.Array:
-        return _in_portions(self._join_tokens, sequences, ROWS_PER_QUERY * ID_TYPE.itemsize)
+        """The bytes of each sequence of ids. A long one is decoded in parts."""
+        data, bounds = flat_bytes(sequences)
+        max_bytes = ROWS_PER_QUERY * ID_TYPE.itemsize
+        cuts = np.union1d(bounds, np.arange(0, len(data), max_bytes))
+        parts = _in_portions(self._join_tokens, cut_bytes(data, cuts), max_bytes)
+        return concatenated(parts, np.searchsorted(cuts, bounds))
 
     def _encode_passages(self, passages: pa.Array) -> pa.Array:
+        """A word that is a token as a whole stays one, as in tiktoken. The others are contracted from their bytes."""
         words = list(map(regex.compile(WORD_PATTERN).findall, passages.to_pylist()))
-        ids = self._word_ids(pa.array(list(chain.from_iterable(words)), pa.large_binary()))
-        return concatenated(ids, bounds_of([len(own) for own in words]))
+        coded = pa.array(list(chain.from_iterable(words)), pa.large_binary()).dictionary_encode()
+        distinct = coded.dictionary.to_numpy(zero_copy_only=False)
+        ids = {word: _as_bytes([self._ranks[word]]) for word in distinct if word in self._ranks}
+        ids |= {word: self._contract_long(word) for word in distinct if len(word) > LONG_WORD and word not in ids}
+        ids |= self._contract_all([word for word in distinct if word not in ids])
+        in_order = pa.array([ids[word] for word in distinct], pa.large_binary()).take(coded.indices)
+        return concatenated(in_order, bounds_of([len(own) for own in words]))
+
+    def _contract_all(self, words: list[bytes]) -> dict[bytes, bytes]:
+        ids = _in_portions(self._contract, pa.array(words, pa.large_binary()), ROWS_PER_QUERY)
+        return dict(zip(words, ids.to_numpy(zero_copy_only=False), strict=True))
 
     def _contract(self, words: pa.Array) -> pa.Array:
-        """A word starts as one row for each byte, or as a single row if it is a token as a whole."""
         data, bounds = flat_bytes(words)
-        owners = np.repeat(np.arange(len(words), dtype=np.int32), np.diff(bounds))
-        whole = np.array([self._ranks.get(word, -1) for word in words.to_pylist()], np.int32)[owners]
-        starts = np.flatnonzero((whole < 0) | (np.diff(owners, prepend=-1) > 0)).astype(np.int32)
-        owners, tokens = owners[starts], np.where(whole < 0, self._byte_tokens[data], whole)[starts]
-        followers = np.where(np.diff(owners, append=-1) == 0, np.roll(tokens, -1), -1)
-
-        positions = pa.table({"word": owners, "start": starts, "token": tokens, "follower": followers})
+        owners, tokens = _owners(bounds), self._byte_tokens[data]
+        followers = np.roll(tokens, -1)
+        followers[bounds[1:] - 1] = -1
+        positions = pa.table({"word": owners, "start": _numbers(len(data)), "token": tokens, "follower": followers})
         result = self._database.register("positions", positions).execute(CONTRACT_PAIRS_SQL).fetchnumpy()
         return cut_bytes(result["token"].astype(ID_TYPE), bounds_of(np.bincount(result["word"])))
 
+    def _contract_long(self, word: bytes) -> bytes:
+        """The same ids as `_contract` gives, in linear instead of quadratic time.
+
+        Tokens are the encoding of their bytes exactly if every two neighbours are the encoding of theirs. So
+        a chunk is added by contracting it together with the last few tokens, and the splice is right if the
+        first of those comes out unchanged. The likely splices are contracted beforehand, all at once.
+        """
+
+        def with_overlap(start: int, earlier: list[int]) -> bytes:
+            return word[start - int(self._sizes[earlier].sum()) : start + CHUNK]
+
+        def contracted(part: bytes) -> list[int]:
+            if part not in known:
+                known.update(self._contract_all([part]))
+            return np.frombuffer(known[part], ID_TYPE).tolist()
+
+        starts = range(0, len(word), CHUNK)
+        known = self._contract_all(list({word[start : start + CHUNK] for start in starts}))
+        likely = {with_overlap(start, contracted(word[start - CHUNK : start])[-OVERLAP:]) for start in starts[1:]}
+        known |= self._contract_all(list(likely))
+
+        tokens = []
+        for start in starts:
+            overlap = OVERLAP
+            redone = contracted(with_overlap(start, tokens[-overlap:]))
+            while overlap < len(tokens) and redone[0] != tokens[-overlap]:
+                overlap *= 2
+                redone = contracted(with_overlap(start, tokens[-overlap:]))
+            tokens[-overlap:] = redone
+        return _as_bytes(tokens)
+
     def _join_tokens(self, sequences: pa.Array) -> pa.Array:
         data, bounds = flat_bytes(sequences)
-        ids = data.view("<i4")
-        owners = np.repeat(np.arange(len(sequences), dtype=np.int32), np.diff(bounds) // ID_TYPE.itemsize)
-        tokens = pa.table({"sequence": owners, "position": np.arange(len(ids), dtype=np.int32), "token": ids})
+        ids, owners = data.view("<i4"), _owners(bounds // ID_TYPE.itemsize)
+        tokens = pa.table({"sequence": owners, "position": _numbers(len(ids)), "token": ids})
         decoded = dict(self._database.register("tokens", tokens).execute(JOIN_TOKENS_SQL).fetchall())
-        return pa.array([decoded.get(i, b"") for i in range(len(sequences))], pa.large_binary())
+        return pa.array([decoded[i] for i in range(len(sequences))], pa.large_binary())
+
+
+def _in_portions(query: Kernel, values: pa.Array, max_bytes: int) -> pa.Array:
+    results = [query(values[rows]) for rows in runs(np.diff(flat_bytes(values)[1]), max_bytes)]
+    return pa.concat_arrays(results or [values])
+
+
+def _owners(bounds: np.ndarray) -> np.ndarray:
+    return np.repeat(_numbers(len(bounds) - 1), np.diff(bounds))
+
+
+def _numbers(count: int) -> np.ndarray:
+    return np.arange(count, dtype=np.int32)
 
 
-def _in_portions(kernel, values: pa.Array, max_bytes: int) -> pa.Array:
-    return pa.concat_arrays([kernel(values[rows]) for rows in runs(np.diff(flat_bytes(values)[1]), max_bytes)])
+def _as_bytes(tokens: list[int]) -> bytes:
+    return np.array(tokens, ID_TYPE).tobytes()

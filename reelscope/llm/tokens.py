@@ -6,8 +6,8 @@ Spark can slice and hash that without touching each id, and `numpy.frombuffer(id
 
 import json
 import os
-from collections.abc import Callable
-from itertools import chain
+from collections.abc import Callable, Mapping
+from itertools import chain, repeat
 from pathlib import Path
 
 import numpy as np
@@ -19,11 +19,9 @@ from reelscope.llm.batches import Kernel, bounds_of, cut_bytes, flat_bytes
 
 ID_TYPE = np.dtype("<u4")
 MEMO_BYTES = 2**25
+BYTES_PER_ENTRY = 112
 WORDS_PER_PASSAGE = 256
 
-# The first bytes of characters that are certainly not white space. 0xC2 and 0xE1 to 0xE3 can begin some.
-_BEGINS_WORD = np.array([byte > 0x20 and byte not in (0xC2, 0xE1, 0xE2, 0xE3) for byte in range(256)])
-
 
 def vocabulary_path(name: str, folder: str | None = None) -> str:
     """A file in `folder`, which defaults to the environment variable TOKENIZER_DIR."""
@@ -36,12 +34,13 @@ def load_tokenizer(spark: SparkSession, path: str) -> Callable[[], Kernel]:
     No special token is added, and the string of one within a text is ordinary text.
     """
     text = Path(path).read_text(encoding="utf-8")
-    by_word, definition = _splits_before_words(json.loads(text)), spark.sparkContext.broadcast(text)
+    shared = spark.sparkContext.broadcast((text, _byte_level_sizes(json.loads(text))))
 
     def make_kernel() -> Kernel:
         # Spark runs a task on every core already.
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        tokenizer = Tokenizer.from_str(definition.value)
+        definition, sizes = shared.value
+        tokenizer = Tokenizer.from_str(definition)
         tokenizer.encode_special_tokens = True
         tokenizer.no_truncation()
         tokenizer.no_padding()
@@ -50,26 +49,29 @@ def load_tokenizer(spark: SparkSession, path: str) -> Callable[[], Kernel]:
             ids = [tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids for text in texts.to_pylist()]
             return cut_bytes(np.fromiter(chain.from_iterable(ids), ID_TYPE), bounds_of([len(own) for own in ids]))
 
-        if not by_word:
-            return encode
-        vocabulary = tokenizer.get_vocab()
-        sizes = np.zeros(max(vocabulary.values()) + 1, np.int64)
-        sizes[list(vocabulary.values())] = [len(token) for token in vocabulary]
-        return word_by_word(encode, sizes)
+        return encode if sizes is None else word_by_word(encode, sizes)
 
     return make_kernel
 
 
+def sizes_by_id(vocabulary: Mapping[str | bytes, int]) -> np.ndarray:
+    sizes = np.zeros(max(vocabulary.values()) + 1, np.int32)
+    sizes[list(vocabulary.values())] = [len(token) for token in vocabulary]
+    return sizes
+
+
 def word_by_word(encode: Kernel, token_sizes: np.ndarray) -> Kernel:
-    """Speed up a byte-level encoder whose tokens, of `token_sizes` bytes, never reach back over a word's leading space.
+    """Speed up a byte-level encoder that splits its texts the usual way, into tokens of `token_sizes` bytes.
 
-    Texts are cut before each such space. Only the pieces not seen before are encoded, strung together
-    into passages, whose ids are divided again by the number of bytes they stand for.
+    Texts are cut where that split is certain to cut too. Only the pieces not seen before are encoded, strung
+    together into passages, whose ids are divided again by the number of bytes that they stand for.
     """
 
     def encode_pieces(pieces: pa.Array) -> pa.Array:
         data, bounds = flat_bytes(pieces)
-        can_follow = np.isin(bounds[:-1], _word_starts(data)) & (np.diff(bounds) > 1)
+        first, second = data[bounds[:-1]], data.take(bounds[:-1] + 1, mode="clip")
+        # A space and what follows it begin a word, whatever comes before them.
+        can_follow = (first == ord(" ")) & (np.diff(bounds) > 1) & _is_visible(second)
         can_follow[::WORDS_PER_PASSAGE] = False
         passages = cut_bytes(data, bounds[np.append(~can_follow, True)]).cast(pa.large_string())
         ids = flat_bytes(encode(passages))[0].view(ID_TYPE)
@@ -82,29 +84,30 @@ def word_by_word(encode: Kernel, token_sizes: np.ndarray) -> Kernel:
 
     def encode_texts(texts: pa.Array) -> pa.Array:
         data, bounds = flat_bytes(texts)
-        is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[bounds] = is_cut[_word_starts(data)] = True
-        is_cut[np.setdiff1d(bounds[bounds > 0] - 1, bounds)] = False
-        cuts = np.flatnonzero(is_cut)
+        cuts = _certain_cuts(data, bounds)
         return concatenated(remembered(cut_bytes(data, cuts)), np.searchsorted(cuts, bounds))
 
     return encode_texts
 
 
 def memoized(compute: Kernel) -> Kernel:
-    """Remember the results of a kernel on binaries, starting afresh once they exceed `MEMO_BYTES`."""
-    nothing = pa.array([], pa.large_binary())
-    keys, results = nothing, nothing
+    """Remember the results of a kernel on binaries, up to `MEMO_BYTES`. Common values arrive early, and so stay."""
+    places, known, room = {}, pa.array([], pa.large_binary()), MEMO_BYTES
 
     def look_up(values: pa.Array) -> pa.Array:
-        nonlocal keys, results
-        if keys.nbytes + results.nbytes > MEMO_BYTES:
-            keys, results = nothing, nothing
-        known = len(keys)
-        coded = pa.concat_arrays([keys, values]).dictionary_encode()
-        if len(coded.dictionary) > known:
-            keys, results = coded.dictionary, pa.concat_arrays([results, compute(coded.dictionary[known:])])
-        return results.take(coded.indices[known:])
+        nonlocal known, room
+        coded = values.dictionary_encode()
+        keys = coded.dictionary.to_numpy(zero_copy_only=False)
+        found = np.fromiter(map(places.get, keys, repeat(-1)), np.int64, len(keys))
+        new, results = np.flatnonzero(found < 0), known
+        if len(new):
+            unknown = coded.dictionary.take(new)
+            results, found[new] = pa.concat_arrays([known, compute(unknown)]), len(known) + np.arange(len(new))
+            if room > 0:
+                places.update(zip(keys[new], found[new].tolist(), strict=True))
+                room -= unknown.nbytes + results.nbytes - known.nbytes + BYTES_PER_ENTRY * len(new)
+                known = results
+        return results.take(found[coded.indices.to_numpy()])
 
     return look_up
 
@@ -115,16 +118,26 @@ def concatenated(pieces: pa.Array, groups: np.ndarray) -> pa.Array:
     return cut_bytes(data, bounds[groups])
 
 
-def _word_starts(data: np.ndarray) -> np.ndarray:
-    """The positions of the spaces that come right before a word."""
-    spaces = np.flatnonzero(data[:-1] == 0x20)
-    return spaces[_BEGINS_WORD[data[spaces + 1]]]
+def _certain_cuts(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """Before the last space or line break ahead of a word, after that line break, and after an ASCII word's letters."""
+    is_cut = np.zeros(len(data) + 1, bool)
+    is_cut[bounds] = True
+    precedes_word = _is_visible(data[1:]) & ~is_cut[1:-1]
+    ends_line, is_letter = precedes_word & (data[:-1] == ord("\n")), (data | 0x20) - ord("a") < 26
+    is_cut[:-2] |= ends_line | (precedes_word & (data[:-1] == ord(" ")))
+    is_cut[1:-1] |= ends_line | (is_letter[:-1] & ~is_letter[1:] & (data[1:] < 0x80))
+    return np.flatnonzero(is_cut)
+
+
+def _is_visible(first_bytes: np.ndarray) -> np.ndarray:
+    """Whether characters are certainly not white space. Beyond ASCII, that begins with 0xC2 or 0xE1 to 0xE3."""
+    return (first_bytes > 0x20) & (first_bytes != 0xC2) & ((first_bytes < 0xE1) | (first_bytes > 0xE3))
 
 
-def _splits_before_words(definition: dict) -> bool:
-    """Whether this is plain byte-level BPE, for which `word_by_word` changes no id."""
+def _byte_level_sizes(definition: dict) -> np.ndarray | None:
+    """The sizes of the tokens if this is plain byte-level BPE, for which `word_by_word` changes no id."""
     splitter, model = definition.get("pre_tokenizer") or {}, definition["model"]
-    return (
+    is_plain = (
         splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
         and not splitter.get("add_prefix_space")
@@ -133,3 +146,4 @@ def _splits_before_words(definition: dict) -> bool:
         and "merges" in model
         and not any(model.get(option) for option in ("dropout", "continuing_subword_prefix", "end_of_word_suffix"))
     )
+    return sizes_by_id(model["vocab"]) if is_plain else None
