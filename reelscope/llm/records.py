@@ -20,7 +20,7 @@ import struct
 import uuid
 import zlib
 from collections.abc import Callable, Iterator
-from itertools import accumulate, chain
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -130,10 +130,11 @@ def _publish(rows: DataFrame, path: str, make_encoder: Callable[[], Kernel], end
         entries = ordered.mapInArrow(lambda batches: _write_file(batches, data_uri, make_encoder, ending), INDEX_SCHEMA)
         index = write_table(entries, files.join(folder, "index"))
 
-        sizes = sorted(index.groupBy("file").agg(F.count("*"), F.sum("n_tokens")).collect())
-        before = [accumulate((size[column] for size in sizes), initial=0) for column in (1, 2)]
-        totals = local_table(spark, zip((size[0] for size in sizes), *before, strict=False), FILES_SCHEMA)
-        totals.coalesce(1).write.parquet(files.join(folder, "files"))
+        totals, records_before, tokens_before = [], 0, 0
+        for file, n_records, n_tokens in sorted(index.groupBy("file").agg(F.count("*"), F.sum("n_tokens")).collect()):
+            totals.append((file, records_before, tokens_before))
+            records_before, tokens_before = records_before + n_records, tokens_before + n_tokens
+        local_table(spark, totals, FILES_SCHEMA).coalesce(1).write.parquet(files.join(folder, "files"))
     return folder
 
 
