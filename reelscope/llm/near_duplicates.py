@@ -6,9 +6,9 @@
    its neighbourhood. Every candidate pair lies within a neighbourhood, and none is ever listed.
 3. The texts of a neighbourhood meet in a task, which compares their full sets and returns only enough
    links to connect them. A large neighbourhood is divided into blocks, each with the pivot.
-4. Blocks of one neighbourhood are then compared with each other, leaving out the members of its largest
-   component, between which nothing is left to find. A huge group of near copies thus takes linear work, and
-   no candidate is dropped.
+4. Blocks of one neighbourhood are then compared with each other, with two exact short cuts. A member is left out
+   if too few of its shingles occur in other components, which disposes of texts that merely share a footer.
+   And the members of the largest component skip each other, which disposes of a huge group of near copies.
 """
 
 from fractions import Fraction
@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelscope.functions.columns import as_column
-from reelscope.llm.batches import apply_kernel, arrow_text, struct_of
+from reelscope.llm.batches import apply_kernel, arrow_text, bounds_of, struct_of
 from reelscope.llm.rows import broadcast_if_few, text_of, unwrap, with_serial, wrap
 from reelscope.llm.shingles import ShingleSets, band_keys, merge_similar, similarity_sketches
 from reelscope.operators.components import component_labels
@@ -151,9 +151,29 @@ class _Verifier:
 
         labels = scratch_table(labels)
         divided = divided.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
-        bridges = self._links(self._cross_tiles(scratch_table(divided)))
+        hopeful = scratch_table(self._hopeful(scratch_table(divided)))
+        if hopeful.isEmpty():
+            return labels
+        bridges = self._links(self._cross_tiles(hopeful))
         return labels if bridges.isEmpty() else component_labels(bridges.union(labels.where("node != label")))
 
+    def _hopeful(self, members: DataFrame) -> DataFrame:
+        """The members that share enough of their shingles with other components to have a link to one."""
+        shingle_words, is_mixed = self.shingle_words, (F.min("label") < F.max("label")).alias("mixed")
+
+        def hash_shingles(texts: pa.Array) -> pa.Array:
+            sets = ShingleSets.hashed(texts, shingle_words)
+            return pa.ListArray.from_arrays(bounds_of(sets.sizes), sets.members.view(np.int64))
+
+        members = attach(members, members.groupBy("pivot").agg(is_mixed).where("mixed"), ["pivot"], "left_semi")
+        nodes = members.select("node", "label").distinct().join(self.texts, "node")
+        shingles = apply_kernel(lambda: hash_shingles, F.col("text"), "array<long>").alias("shingles")
+        sets = scratch_table(nodes.select("node", "label", shingles))
+        uses = sets.select("node", "label", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle"))
+        shared = attach(uses, uses.groupBy("shingle").agg(is_mixed).where("mixed"), ["shingle"], "left_semi")
+        suffices = F.col("count") * self.threshold.denominator >= F.col("size").cast("long") * self.threshold.numerator
+        return members.join(shared.groupBy("node", "size").count().where(suffices), "node", "left_semi")
+
     def _cross_tiles(self, members: DataFrame) -> DataFrame:
         """Tiles in which each block of outsiders meets itself, the other such blocks, and those of the core."""
         loads = members.groupBy("pivot", "label").agg(F.sum("load").alias("load"))

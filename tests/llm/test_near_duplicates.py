@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from reelscope.llm import queries, rows
+from reelscope.llm import near_duplicates, queries, rows
 from reelscope.llm.batches import mix
 from reelscope.llm.near_duplicates import band_width, drop_near_duplicates, find_near_duplicates
 from reelscope.llm.shingles import EMPTY_BIN, ShingleSets, similarity_sketches
@@ -79,6 +79,15 @@ def test_components_equal_brute_force(spark, block_bytes):
     assert sorted(tuples(result)) == brute_force(dict(enumerate(texts)), 3, 85)
 
 
+def test_blocks_of_a_shared_footer_or_of_two_large_groups_need_not_meet(spark, monkeypatch):
+    monkeypatch.delattr(near_duplicates._Verifier, "_cross_tiles")
+    footer = numbered("footer", 0, 80)
+    unrelated = [f"{numbered(f'own{i}-', 0, 18)} {footer}" for i in range(300)]
+    near_copies = [f"copy{i} {numbered(f'group{i % 2}-', 0, 18)} {footer}" for i in range(600)]
+    result = find_near_duplicates(table(spark, unrelated + near_copies), 3, 0.85, block_bytes=100_000)
+    assert [row.component_id for row in sorted(result.collect())] == [*range(300), *[300, 301] * 300]
+
+
 def test_one_row_of_each_group_stays_also_when_nothing_is_broadcast(spark, configure, monkeypatch):
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     monkeypatch.setattr(rows, "MAX_BROADCAST_ROWS", 0)
