@@ -64,7 +64,7 @@ class _Grower:
     def __init__(self, features: np.ndarray, directions: np.ndarray, learning_rate: float) -> None:
         self.directions, self.learning_rate = directions[:, None], learning_rate
         self.cuts = [_cut_points(column) for column in features.T]
-        self.bins = np.array([np.searchsorted(cuts, column) for cuts, column in zip(self.cuts, features.T, strict=True)])
+        self.bins = np.array(list(map(np.searchsorted, self.cuts, features.T)))
         self.nodes: list[tuple | None] = []
 
     def add_tree(self, labels: np.ndarray, margins: np.ndarray, depth: int) -> int:

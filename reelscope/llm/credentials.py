@@ -67,7 +67,8 @@ def find_secrets(docs: DataFrame, text_col: str = "text", reach: int = 200) -> D
     weak = find_spans(text, WEAK_RULES)
     has_weak = F.when(text.rlike(WEAK_SIGN), F.size(weak) > 0).otherwise(False)
 
-    suspects = with_serial(rows.where(has_weak).withColumns({"weak": weak, "breaks": SCOPE_BREAK.spans(text)}).drop(text))
+    parts = {"weak": weak, "breaks": SCOPE_BREAK.spans(text)}
+    suspects = with_serial(rows.where(has_weak).withColumns(parts).drop(text))
     linked = _linked_candidates(_parts(suspects), reach).groupBy("serial").agg(F.collect_list("part").alias("linked"))
     spans = sort_spans(F.concat("strong", F.coalesce("linked", no_spans())), kinds_of(STRONG_RULES + WEAK_RULES))
     judged = unwrap(suspects.join(linked, "serial", "left"), spans=spans)
@@ -76,7 +77,8 @@ def find_secrets(docs: DataFrame, text_col: str = "text", reach: int = 200) -> D
 
 def _parts(suspects: DataFrame) -> DataFrame:
     """One row for each part, with the number of its `scope` within the document."""
-    parts = suspects.select("serial", F.explode(F.concat("strong", "weak", "breaks")).alias("part")).select("*", "part.*")
+    part = F.explode(F.concat("strong", "weak", "breaks")).alias("part")
+    parts = suspects.select("serial", part).select("*", "part.*")
     kind, is_weak = F.col("kind"), F.col("kind").isin(kinds_of(WEAK_RULES))
     earlier = Window.partitionBy("serial").orderBy("start", F.desc("end"), is_weak, kind)
     earlier = earlier.rowsBetween(Window.unboundedPreceding, -1)

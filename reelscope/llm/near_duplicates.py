@@ -78,7 +78,7 @@ def drop_near_duplicates(
 
 def band_width(threshold: float) -> int:
     """The most bins that a band can have before a pair at the threshold is missed too often."""
-    widths = [width for width in range(1, MAX_BAND_WIDTH + 1) if (1 - threshold**width) ** N_BANDS <= MAX_MISS_PROBABILITY]
+    widths = [w for w in range(1, MAX_BAND_WIDTH + 1) if (1 - threshold**w) ** N_BANDS <= MAX_MISS_PROBABILITY]
     if not widths or threshold > 1:
         raise ValueError("threshold must lie above 0.25 and be at most 1")
     return widths[-1]
@@ -103,7 +103,8 @@ def _verdicts(rows: DataFrame, shingle_words: int, threshold: float, block_bytes
 
     placed = attach(sketches.drop("bands"), nodes.drop("bands"), ["fingerprint"])
     placed = attach(placed.withColumn("node", F.coalesce("node", "serial")), labels, ["node"])
-    placed = scratch_table(placed.select("id", *ROW_KEY, "serial", "n_shingles", F.coalesce("label", "node").alias("label")))
+    label = F.coalesce("label", "node").alias("label")
+    placed = scratch_table(placed.select("id", *ROW_KEY, "serial", "n_shingles", label))
     precedence = F.struct(F.col("id").isNull(), "id", "text_hash", "serial")
     firsts = placed.groupBy("label").agg(F.min(precedence).alias("first"))
     verdict = {"component_id": F.col("first.id"), "kept": F.col("first.serial") == F.col("serial")}
@@ -142,8 +143,9 @@ class _Verifier:
         sizes = members.groupBy("pivot").agg(self._blocks(F.col("node") != F.col("pivot")).alias("n_blocks"))
         members = scratch_table(attach(members, sizes, ["pivot"]))
 
-        blocks = F.when(F.col("node") == F.col("pivot"), _below(F.col("n_blocks"))).otherwise(F.array(_deal("n_blocks")))
-        tiles = members.withColumns({"label": F.col("node"), "side": F.col("node")}).withColumn("tile", F.explode(blocks))
+        node = F.col("node")
+        blocks = F.when(node == F.col("pivot"), _below(F.col("n_blocks"))).otherwise(F.array(_deal("n_blocks")))
+        tiles = members.withColumns({"label": node, "side": node}).withColumn("tile", F.explode(blocks))
         labels = component_labels(self._links(tiles))
         divided = members.where(F.col("n_blocks") > 1)
         if divided.isEmpty():
@@ -180,12 +182,14 @@ class _Verifier:
         cores = loads.groupBy("pivot").agg(F.max(F.struct("load", "label"))["label"].alias("core"))
         members = attach(members, cores, ["pivot"])
         in_core = F.col("label") == F.col("core")
-        sizes = members.groupBy("pivot").agg(self._blocks(~in_core).alias("n_outer"), self._blocks(in_core).alias("n_core"))
+        counts = [self._blocks(~in_core).alias("n_outer"), self._blocks(in_core).alias("n_core")]
+        sizes = members.groupBy("pivot").agg(*counts)
 
         n_outer, side = F.col("n_outer"), F.col("side")
         dealt = attach(members, sizes, ["pivot"]).where(n_outer > 0)
         dealt = dealt.withColumn("side", F.when(in_core, n_outer + _deal("n_core")).otherwise(_deal("n_outer")))
-        met = dealt.withColumn("other", F.explode(_below(F.when(in_core, n_outer).otherwise(n_outer + F.col("n_core")))))
+        n_met = F.when(in_core, n_outer).otherwise(n_outer + F.col("n_core"))
+        met = dealt.withColumn("other", F.explode(_below(n_met)))
         tile = F.shiftleft(F.least(side, "other"), 32) + F.greatest(side, "other")
         return met.withColumns({"tile": tile, "side": F.when(side == F.col("other"), F.col("node")).otherwise(side)})
 

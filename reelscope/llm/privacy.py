@@ -104,11 +104,17 @@ def find_personal_data(
     return unwrap(rows.where(~has_entity), spans=no_spans()).union(judged)
 
 
-def sanitise(docs: DataFrame, text_col: str = "text", **options) -> DataFrame:
-    """The same rows and columns, with the spans of `find_personal_data` replaced in the text. Null stays null."""
+def sanitise(docs: DataFrame, text_col: str = "text", length_col: str | None = None, **options) -> DataFrame:
+    """The same rows and columns, with the spans of `find_personal_data` replaced in the text. Null stays null.
+
+    If `length_col` names a column that holds the text's length, it is corrected where the text changed.
+    """
     found = find_personal_data(wrap(docs, text=as_column(text_col)), **options)
-    row = F.col("row").withField(f"`{text_col}`", redact(F.col("row")[text_col], F.col("spans")))
-    return unwrap(found.select(row.alias("row")))
+    found = found.withColumn("text", redact(F.col("text"), F.col("spans")))
+    changed = F.col("row").withField(f"`{text_col}`", F.col("text"))
+    if length_col:
+        changed = changed.withField(f"`{length_col}`", F.length("text").cast(docs.schema[length_col].dataType))
+    return unwrap(found.select(F.when(F.size("spans") > 0, changed).otherwise(F.col("row")).alias("row")))
 
 
 def _entity_name(pages: Column, mention: Column) -> Column:
@@ -173,7 +179,8 @@ def _disclosures(rows: DataFrame, holders: DataFrame, neighbours: DataFrame, min
 
 
 def _document_counts(rows: DataFrame, values: Column, name: str) -> DataFrame:
-    return rows.select(F.explode(F.array_distinct(values)).alias(name)).groupBy(name).agg(F.count("*").alias(f"n_{name}"))
+    held = rows.select(F.explode(F.array_distinct(values)).alias(name))
+    return held.groupBy(name).agg(F.count("*").alias(f"n_{name}"))
 
 
 def _mark_terms(neighbours: DataFrame, unsafe: DataFrame) -> DataFrame:

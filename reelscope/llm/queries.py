@@ -48,11 +48,23 @@ def byte_pair_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's place in sixteen shards of consecutive ids. They balance `bytes`, so none is `grown`."""
     size, checksum = sharding.line_size("text").alias("size"), F.crc32(text_of("text")).alias("text_crc32")
-    assigned = sharding.assign_shards(scratch_table(_texts(spark, data_dir).select("doc_id", size, checksum)), 16, "size")
+    sizes = scratch_table(_texts(spark, data_dir).select("doc_id", size, checksum))
+    assigned = sharding.assign_shards(sizes, 16, "size")
     law, grown = F.lit("bytes").alias("law"), F.lit(None).cast("int").alias("grown_shard")
     return assigned.select("doc_id", "size", "text_crc32", law, "shard", "slot", grown)
 
 
+BALANCED_SHARDS_SQL = """
+WITH sized AS (
+    SELECT doc_id, strlen(coalesce(text, '')) + 1 AS size FROM documents
+), cut AS (
+    SELECT *, (2 * sum(size) OVER (ORDER BY doc_id) - size) * 16 // (2 * sum(size) OVER ()) AS shard FROM sized
+)
+SELECT doc_id, size, shard::INTEGER AS shard, row_number() OVER (PARTITION BY shard ORDER BY doc_id) - 1 AS slot
+FROM cut
+"""
+
+
 def token_record_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all documents as binary records that end in id 2, and describe each one as it is read back."""
     path = scratch_folder(spark, "records")
@@ -68,7 +80,8 @@ def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 1,024 tokens, with a checksum of the ids there."""
-    sequences = packing.pack_documents(_texts(spark, data_dir), vocabulary_path(TOKENIZER_FILE), capacity=1024, end_id=0)
+    tokenizer = vocabulary_path(TOKENIZER_FILE)
+    sequences = packing.pack_documents(_texts(spark, data_dir), tokenizer, capacity=1024, end_id=0)
     pieces = packing.unpack_pieces(sequences).withColumn("ids_crc32", F.crc32("ids"))
     return pieces.select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
 
@@ -107,14 +120,3 @@ def _span_report(found: DataFrame, base_rules: Sequence[Rule]) -> DataFrame:
     counts = [F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in base]
     digest = F.sha2(format_spans(of_kinds(*base)), 256).alias("base_sha256")
     return found.select("doc_id", *counts, digest, format_spans(F.col("spans")).alias("spans"))
-
-
-BALANCED_SHARDS_SQL = """
-WITH sized AS (
-    SELECT doc_id, strlen(coalesce(text, '')) + 1 AS size FROM documents
-), cut AS (
-    SELECT *, (2 * sum(size) OVER (ORDER BY doc_id) - size) * 16 // (2 * sum(size) OVER ()) AS shard FROM sized
-)
-SELECT doc_id, size, shard::INTEGER AS shard, row_number() OVER (PARTITION BY shard ORDER BY doc_id) - 1 AS slot
-FROM cut
-"""

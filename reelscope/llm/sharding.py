@@ -65,7 +65,8 @@ def _stretches(placed: DataFrame, n_shards: int) -> DataFrame:
     cut = placed.select("part", "serial", "size").join(F.broadcast(offsets), "part").withColumn("shard", shard)
 
     stretches, filled = [], Counter()
-    for part, number, first, last in sorted(cut.groupBy("part", "shard").agg(F.min("serial"), F.max("serial")).collect()):
+    extents = cut.groupBy("part", "shard").agg(F.min("serial"), F.max("serial")).collect()
+    for part, number, first, last in sorted(extents):
         stretches.append((part, number, first, last, filled[number]))
         filled[number] += last - first + 1
     return local_table(spark, stretches, "part int, shard int, first long, last long, first_slot long")

@@ -71,7 +71,8 @@ def similarity_sketches(sets: ShingleSets, n_bins: int) -> np.ndarray:
     members, unfilled, played = sets.members, np.flatnonzero(sets.sizes), 0
     while len(unfilled):
         # Playing on after a set is full changes nothing, so few members can play many rounds at once.
-        rounds = np.arange(played, min(played + 1 + DRAWS_PER_STEP // len(members), 2 * n_bins), dtype=np.uint64)[:, None]
+        last = min(played + DRAWS_PER_STEP // len(members), 2 * n_bins - 1)
+        rounds = np.arange(played, last + 1, dtype=np.uint64)[:, None]
         draws = mix(members ^ mix(rounds + 1))
         bins = ((draws >> 32) * n_bins) >> 32
         aimed = rounds[:, 0] >= n_bins
@@ -109,7 +110,8 @@ def merge_similar(sets: ShingleSets, labels: np.ndarray, sides: np.ndarray, thre
     hopeful = np.flatnonzero(reaches(shared.sizes, sets.sizes + shared.sizes) & (shared.sizes > 0))
     for position, probe in enumerate(hopeful, 1):
         others = hopeful[position:]
-        possible = reaches(np.minimum(shared.sizes[others], shared.sizes[probe]), sets.sizes[others] + sets.sizes[probe])
+        at_most = np.minimum(shared.sizes[others], shared.sizes[probe])
+        possible = reaches(at_most, sets.sizes[others] + sets.sizes[probe])
         others = others[possible & (labels[others] != labels[probe]) & (sides[others] != sides[probe])]
         if not len(others):
             continue

@@ -87,7 +87,8 @@ def _rewrite(text: Column, spans: Column, filler: Callable[[Column, Column], Col
     """Put `filler(span, how far earlier spans reach)` in place of each span."""
 
     def rebuild(pages: Column, reached: Column) -> Column:
-        pieces = F.transform(spans, lambda s, i: F.concat(excerpt(pages, reached[i], s["start"]), filler(s, reached[i])))
+        gaps = F.transform(spans, lambda s, i: excerpt(pages, reached[i], s["start"]))
+        pieces = F.zip_with(gaps, F.transform(spans, lambda s, i: filler(s, reached[i])), lambda a, b: F.concat(a, b))
         return F.concat(F.array_join(pieces, ""), F.substr(text, F.element_at(reached, -1) + 1))
 
     ends = running(F.array_prepend(spans["end"], 0), F.greatest)
@@ -119,4 +120,7 @@ def running(numbers: Column, combine: Callable[[Column, Column], Column]) -> Col
         stride = F.call_function("shiftleft", F.lit(1), step)
         return F.transform(totals, lambda total, i: combine(total, F.coalesce(F.get(totals, i - stride), F.lit(0))))
 
-    return let(numbers, lambda values: F.aggregate(F.sequence(F.lit(0), F.log2(F.size(values)).cast("int")), values, double))
+    def scan(values: Column) -> Column:
+        return F.aggregate(F.sequence(F.lit(0), F.log2(F.size(values)).cast("int")), values, double)
+
+    return let(numbers, scan)

@@ -11,7 +11,15 @@ from reelscope.llm import byte_pairs, queries, tokens
 from reelscope.llm.byte_pairs import WORD_PATTERN, BytePairCodec, decode_ids, encode_texts, read_ranks
 from reelscope.llm.tokens import load_tokenizer, vocabulary_path
 from reelscope.storage.frames import local_table
-from tests.llm.corpus import AWKWARD_TEXTS, SCHEMA, awkward_rows, own_columns_survived, prose, table, with_clashing_columns
+from tests.llm.corpus import (
+    AWKWARD_TEXTS,
+    SCHEMA,
+    awkward_rows,
+    own_columns_survived,
+    prose,
+    table,
+    with_clashing_columns,
+)
 
 PIECES = [*"aZé漢😀19.!'\n\t\r\x00\x1c\x7f\x85\xa0   　﻿€ぁ²", " ", " ", " ", "'s", "'ll", "the", "́"]
 
@@ -41,7 +49,8 @@ def random_texts(seed, count=3000):
 
 def test_ids_equal_those_of_tiktoken_and_decode_to_the_text(ranks_path, library):
     rng = random.Random(1)
-    long_words = ["a" * 200_001, "".join(rng.choices("etaoinsh", k=20_000)), "abc" * 5000, " " * 3000 + "x", "漢字の" * 900]
+    long_words = ["a" * 200_001, "abc" * 5000, " " * 3000 + "x", "漢字の" * 900]
+    long_words.append("".join(rng.choices("etaoinsh", k=20_000)))
     texts, codec = random_texts(1) + long_words, BytePairCodec(read_ranks(ranks_path))
     ids = codec.encoder()(pa.array(texts))
     assert list(map(as_list, ids.to_pylist())) == list(map(library, texts))
@@ -73,7 +82,8 @@ def test_encoding_word_by_word_changes_no_id_even_with_a_full_memo(spark, monkey
 
 def test_odd_rows_make_the_round_trip(spark, ranks_path, library):
     rows = awkward_rows(prose(random.Random(4), 300) * 1300)
-    coded = encode_texts(with_clashing_columns(local_table(spark, rows, SCHEMA).coalesce(2), "ids", "decoded"), ranks_path)
+    docs = with_clashing_columns(local_table(spark, rows, SCHEMA).coalesce(2), "ids", "decoded")
+    coded = encode_texts(docs, ranks_path)
     result = decode_ids(coded, ranks_path).collect()
     assert [(row.doc_id, as_list(row.ids)) for row in result] == [(i, library(text or "")) for i, text in rows]
     assert all(row.decoded == (row.text or "").encode() for row in result) and own_columns_survived(result)

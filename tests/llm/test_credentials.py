@@ -38,7 +38,7 @@ def scan(spark, texts, **options):
 
 def test_strong_findings_equal_plain_regular_expressions(spark):
     rng = random.Random(1)
-    pieces = ["token", "PassWord", "api_key", "ſecret", "=", ": ", '"', " ", "\n", "😀", "AKIA", "X7" * 4, "0af" * 4, "z"]
+    pieces = ["token", "PassWord", "api_key", "ſecret", ": ", "AKIA", "X7" * 4, "0af" * 4, *'=" \n😀z']
     texts = ["".join(rng.choices(pieces, k=rng.randint(0, 60))) for _ in range(1500)]
     expected = [strong_findings(text) for text in texts]
     assert {kind for spans in expected for kind, *_ in spans} == set(STRONG)
@@ -75,7 +75,8 @@ def test_binned_interval_join_equals_comparing_all_pairs(spark):
             text += writings[kind]
 
         def complements(a, b):
-            return (a[0] == "passphrase") != (b[0] == "passphrase") and a[3] == b[3] and max(a[1] - b[2], b[1] - a[2]) <= reach
+            is_near = a[3] == b[3] and max(a[1] - b[2], b[1] - a[2]) <= reach
+            return is_near and (a[0] == "passphrase") != (b[0] == "passphrase")
 
         texts.append(text)
         expected.append([a[:3] for a in parts if any(complements(a, b) for b in parts)])

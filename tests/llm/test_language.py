@@ -54,7 +54,8 @@ def test_posteriors_equal_naive_bayes_worked_out_directly(spark, examples, model
     for row in identify_language(table(spark, ["ef", "gh e", "h", "ж"]), model).collect():
         joint = {}
         for lang, own in counts.items():
-            shares = [((own[b] + 0.1) / (own.total() + 0.1 * len(seen))) ** n for b, n in buckets_of(row.text).items() if b in seen]
+            total = own.total() + 0.1 * len(seen)
+            shares = [((own[b] + 0.1) / total) ** n for b, n in buckets_of(row.text).items() if b in seen]
             joint[lang] = priors[lang] * np.prod(shares)
         assert row.lang_pred == max(joint, key=joint.get)
         assert row.score == pytest.approx(max(joint.values()) / sum(joint.values()), rel=1e-4)

@@ -13,7 +13,15 @@ from reelscope.llm.near_duplicates import band_width, drop_near_duplicates, find
 from reelscope.llm.shingles import EMPTY_BIN, ShingleSets, similarity_sketches
 from reelscope.storage.frames import local_table
 from tests.helpers import assert_same_rows, tuples
-from tests.llm.corpus import AWKWARD_TEXTS, SCHEMA, awkward_rows, own_columns_survived, prose, table, with_clashing_columns
+from tests.llm.corpus import (
+    AWKWARD_TEXTS,
+    SCHEMA,
+    awkward_rows,
+    own_columns_survived,
+    prose,
+    table,
+    with_clashing_columns,
+)
 
 
 def shingles(text, width):
@@ -93,7 +101,8 @@ def test_one_row_of_each_group_stays_also_when_nothing_is_broadcast(spark, confi
     monkeypatch.setattr(rows, "MAX_BROADCAST_ROWS", 0)
     long = numbered("w", 0, 100_000)
     same_beginning = numbered("w", 0, 60_000) + " " + numbered("v", 0, 40_000)
-    *distinct, near_copy, last, repeated, same_id, no_id = awkward_rows(long, same_beginning, long + " more", "a b c d e f")
+    texts = [long, same_beginning, long + " more", "a b c d e f"]
+    *distinct, near_copy, last, repeated, same_id, no_id = awkward_rows(*texts)
     docs = local_table(spark, [*distinct, near_copy, last, repeated, same_id, no_id], SCHEMA)
     result = drop_near_duplicates(with_clashing_columns(docs, "kept", "id_hash")).collect()
     assert_same_rows([row[:2] for row in result], [*distinct, last, same_id])

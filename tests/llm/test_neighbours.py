@@ -27,7 +27,8 @@ def brute_force(vectors, query_ids, k):
 def test_relaxation_trades_comparisons_for_a_bounded_error():
     points = np.random.default_rng(1).normal(size=(20_000, 6))
     order, radii = build_tree(points)
-    exact, relaxed = (TreeSearch(points[order], order, radii, 5, factor).run(points[:100], np.arange(100)) for factor in (1, 3))
+    searches = [TreeSearch(points[order], order, radii, 5, factor) for factor in (1, 3)]
+    exact, relaxed = (search.run(points[:100], np.arange(100)) for search in searches)
     assert exact.ids.ravel().tolist() == [row[2] for row in brute_force(dict(enumerate(points)), range(100), 5)]
     assert relaxed.comparisons < 0.5 * exact.comparisons < 0.1 * 100 * len(points)
     assert (np.sqrt(1 - relaxed.scores) <= 3 * np.sqrt(1 - exact.scores[:, -1:])).all()
@@ -46,7 +47,7 @@ def test_factor_one_is_exact_over_shards_and_blocks_with_a_hot_vector(spark):
 
 
 def test_unusable_vectors_take_no_part(spark):
-    usable = [(1, [1.0, 0.0]), (2, [3e200, 4e200]), (3, [-1e-200, 0.0]), (3, [-1e-200, 0.0]), (3, [5.0, 5.0]), (4, [1.0] * 3)]
+    usable = [(1, [1.0, 0.0]), (2, [3e200, 4e200]), *[(3, [-1e-200, 0.0])] * 2, (3, [5.0, 5.0]), (4, [1.0] * 3)]
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [-math.inf, 1.0]]
     table = local_table(spark, [*usable, (None, [1.0, 0.0]), *enumerate(unusable, 10)], SCHEMA)
     table = with_clashing_columns(table, "shard", "vector", "score", "rank")

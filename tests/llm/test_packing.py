@@ -48,7 +48,8 @@ def test_remainders_are_cut_again_only_if_allowed_and_worth_a_sequence():
 
 def test_every_token_lies_in_one_piece_however_the_input_is_divided(spark, tokenizer_path, tokenize):
     rng = random.Random(2)
-    texts = [*AWKWARD_TEXTS, prose(rng, 30_000), *[prose(rng, rng.randint(1, 60)) for _ in range(300)], *["a copy " * 20] * 150]
+    texts = [*AWKWARD_TEXTS, prose(rng, 30_000), *[prose(rng, rng.randint(1, 60)) for _ in range(300)]]
+    texts += ["a copy " * 20] * 150
     docs = with_clashing_columns(table(spark, texts), "pool", "lot", "ids", "pieces")
     packed = [pack_documents(df, tokenizer_path, 64, end_id=9, pool_bytes=50_000) for df in (docs, docs.repartition(3))]
     pieces, again = (sorted(unpack_pieces(sequences).collect()) for sequences in packed)

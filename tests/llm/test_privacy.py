@@ -108,8 +108,8 @@ def test_marked_terms_equal_a_direct_calculation(spark):
         return len(contexts[entity, form]) >= 2 and mutual / information >= limit
 
     expected = [
-        (doc_id, "removed" if len(term[0]) <= 3 or discloses(entity, term[0][:3] + "*") else "generalised", *term.span())
-        for doc_id, entity, term in neighbours
+        (i, "removed" if len(term[0]) <= 3 or discloses(entity, term[0][:3] + "*") else "generalised", *term.span())
+        for i, entity, term in neighbours
         if discloses(entity, term[0])
     ]
     found = find_personal_data(table(spark, texts), rules=[Rule("person", r"<\d>")], max_disclosure=limit, reach=reach)

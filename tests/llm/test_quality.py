@@ -61,12 +61,14 @@ def test_vectorised_scoring_equals_walking_each_tree(noisy_examples):
         return walk(forest.left[node] + (row[forest.feature[node]] > forest.threshold[node]), row)
 
     rows = noisy_examples[0][:200]
-    assert forest.margins(rows) == pytest.approx([forest.bias + sum(walk(root, row) for root in forest.roots) for row in rows])
+    walked = [forest.bias + sum(walk(root, row) for root in forest.roots) for row in rows]
+    assert forest.margins(rows) == pytest.approx(walked)
 
 
 def test_odd_rows_get_exact_figures_and_without_labels_only_the_base_rules_apply(spark):
     rng = random.Random(2)
-    jumbles = ["".join(rng.choices(["a", "b ", "A", " ", "\n", "\r\n", "#", "é|", "\xa0"], k=rng.randint(0, 150))) for _ in range(400)]
+    pieces = ["a", "b ", "A", " ", "\n", "\r\n", "#", "é|", "\xa0"]
+    jumbles = ["".join(rng.choices(pieces, k=rng.randint(0, 150))) for _ in range(400)]
     unique = [f"w{i}" for i in range(50)]
     edges = [" ".join(words) for words in (unique, unique[1:], unique[:25] + ["x"] * 25, unique[:24] + ["x"] * 26)]
     rows = awkward_rows(prose(rng, 60_000) * 7, *jumbles, *edges)
@@ -100,5 +102,6 @@ def test_held_out_labels_of_the_sample_are_predicted(spark, sample_dir):
 
 def test_sample_documents_have_the_expected_figures(spark, sample_dir, sample_documents):
     result = queries.quality_verdicts(spark, sample_dir).collect()
-    assert {row.doc_id: reported(row) for row in result} == {i: base_figures(d["text"]) for i, d in sample_documents.items()}
+    expected = {doc_id: base_figures(document["text"]) for doc_id, document in sample_documents.items()}
+    assert {row.doc_id: reported(row) for row in result} == expected
     assert {(row.base_failed, row.kept) for row in result} == {(True, False), (False, False), (False, True)}

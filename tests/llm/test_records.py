@@ -41,7 +41,8 @@ def scan_without_index(folder):
 
 
 def test_odd_rows_are_written_in_order_and_read_back(spark, configure, tmp_path, tokenizer_path, tokenize):
-    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.execution.arrow.maxRecordsPerBatch": "7"})
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "7"})
     rng = random.Random(1)
     rows = awkward_rows(prose(rng, 200) * 300, *[prose(rng, 30) for _ in range(60)]) + [(20, "hot")] * 40
     docs = with_clashing_columns(local_table(spark, rng.sample(rows, len(rows)), SCHEMA), "value", "origin")
