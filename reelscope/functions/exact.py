@@ -5,6 +5,7 @@ as 8.075, could come out as 8.07 on one run and 8.08 on the next. These expressi
 digits however the rows are partitioned.
 """
 
+import math
 from decimal import Decimal
 
 from pyspark.sql import Column
@@ -12,6 +13,12 @@ from pyspark.sql import functions as F
 
 from reelscope.functions.columns import ColumnOrName, as_column
 
+# An exact sum is a struct of integer sums, each of the digits from one power of ten up to the next.
+DIGIT_GROUPS = {"finest": (-18, -11), "fine": (-11, -4), "usual": (-4, 3), "large": (3, 11), "largest": (11, 19)}
+# Greater values fit no decimal. They are summed as doubles in this unit, so that no sum overflows.
+HUGE_UNIT = 2.0**64
+SUM_TYPE = f"struct<{', '.join(f'{name}: bigint' for name in DIGIT_GROUPS)}, huge: double, n: bigint>"
+
 
 def as_decimal(value: ColumnOrName) -> Column:
     """A double as the decimal it prints as; null for NaN and for magnitudes from 10^15 up."""
@@ -27,40 +34,79 @@ def round_ratio(numerator: ColumnOrName, denominator: ColumnOrName, places: int)
     """A quotient of integers or decimals, rounded half up; null unless the denominator is positive.
 
     Spark's decimal quotient is already rounded, and rounding twice can cross a boundary. Counting the
-    whole half units in the quotient does not.
+    whole half units in the quotient does not. A quotient too large to count them has no places as a double.
     """
     numerator, denominator = as_column(numerator), as_column(denominator)
     half_unit = F.lit(Decimal(5).scaleb(-places - 1))
     halves = _whole_quotient(F.abs(numerator), F.when(denominator > 0, denominator * half_unit))
-    units = F.shiftright(halves + 1, 1)
-    return F.signum(numerator).cast("bigint") * units / 10**places
+    units = F.signum(numerator).cast("bigint") * F.shiftright(halves + 1, 1)
+    estimate = numerator.cast("double") / F.when(denominator > 0, denominator)
+    rounded = (units.cast("decimal(19,0)") * Decimal(1).scaleb(-places)).cast("double")
+    return F.when(F.abs(estimate) * 10**places < 4e18, rounded).otherwise(estimate)
 
 
-def decimal_sum(value: ColumnOrName) -> Column:
-    """Aggregate: `sum(as_decimal(value))`, several times faster.
+def decimal_sum(value: ColumnOrName, sign: ColumnOrName | None = None) -> Column:
+    """Aggregate: the exact sum and the count `n` of all finite values, as the decimals that they print as.
 
-    A wide decimal sum allocates objects for every row, so the digits are summed as three integers: up to
-    the 4th place, the 11th and the 18th. Only a value with more than four places is ever converted.
+    The result is a struct for `add_sums`, `sum_as_decimal` and `mean_of`. Rows whose `sign` is -1 are
+    taken back. A wide decimal sum would allocate objects for every row. Here only a value with over four
+    places, or from 1000 up, is ever converted.
     """
-    value, coarse = as_column(value), _coarse_units(value)
-    remainder = (as_decimal(value) - _in_place(coarse, 4)).cast("decimal(18,18)") * Decimal(10**18)
-    fine = F.when(coarse / 10**4 == value, 0).otherwise(remainder.cast("bigint"))
-    return (
-        _in_place(F.sum(coarse), 4)
-        + _in_place(F.sum(_whole_quotient(fine, F.lit(10**7))), 11)
-        + _in_place(F.sum(fine % 10**7), 18)
-    )
+    value, sign = as_column(value), F.lit(1) if sign is None else as_column(sign)
+    units, size = F.rint(value * 1e4), F.abs(value)
+    is_usual = (size < 1e3) & (units / 1e4 == value)
+    unusual = F.when(~is_usual & (size < 1e19), value.cast("decimal(37,18)"))
+    parts = {
+        name: _whole_quotient(unusual % _power_of_ten(high), _power_of_ten(low))
+        for name, (low, high) in DIGIT_GROUPS.items()
+    }
+    parts["usual"] = F.when(is_usual, units.cast("bigint")).otherwise(parts["usual"])
+    parts["huge"] = F.when((size >= 1e19) & (size < math.inf), value / HUGE_UNIT)
+    parts["n"] = (size < math.inf).cast("bigint")
+    return F.struct(*[F.coalesce(F.sum(sign * part), F.lit(0)).alias(name) for name, part in parts.items()])
+
+
+def add_sums(sums: ColumnOrName) -> Column:
+    """Aggregate: the total of several results of `decimal_sum`."""
+    return F.struct(*[F.sum(as_column(sums)[name]).alias(name) for name in (*DIGIT_GROUPS, "huge", "n")])
+
+
+def sum_as_decimal(total: ColumnOrName) -> Column:
+    """A result of `decimal_sum` as one decimal; null from 10^18 up."""
+    total = as_column(total)
+    terms = [total[name].cast("decimal(19,0)") * _power_of_ten(low) for name, (low, _) in DIGIT_GROUPS.items()]
+    whole = (terms[2] + terms[3] + terms[4]).try_cast("decimal(22,4)")
+    return F.when(total["huge"] == 0, whole + (terms[0] + terms[1]))
+
+
+def share_of_sum(total: ColumnOrName, divisor: ColumnOrName) -> Column:
+    """A result of `decimal_sum` of any size, divided in double precision; null unless the divisor is positive."""
+    total, divisor = as_column(total), F.when(as_column(divisor) > 0, as_column(divisor))
+    ordinary = sum(total[name] * 10.0**low for name, (low, _) in DIGIT_GROUPS.items())
+    return ordinary / divisor + total["huge"] / divisor * HUGE_UNIT
+
+
+def mean_of(total: ColumnOrName, places: int = 2) -> Column:
+    """The mean of the values in a result of `decimal_sum`, rounded half up: exactly, unless their sum reaches 10^18."""
+
+    def mean(own: Column) -> Column:
+        estimate = F.round(share_of_sum(own, own["n"]), places)
+        return F.coalesce(round_ratio(sum_as_decimal(own), own["n"], places), estimate)
+
+    # As a lambda's argument, an aggregate is planned once instead of once for each use.
+    return F.transform(F.array(as_column(total)), mean)[0]
 
 
 def decimal_mean(value: ColumnOrName, places: int = 2) -> Column:
     """Aggregate: the exact mean, rounded half up. Null, NaN and infinities are skipped."""
-    return round_ratio(decimal_sum(value), F.count(_coarse_units(value)), places)
+    return mean_of(decimal_sum(value), places)
 
 
 def round_estimate(estimate: Column, exact: Column, places: int) -> Column:
-    """Round a cheap `estimate`, and evaluate the rounded `exact` value only next to a rounding boundary."""
+    """Round a cheap `estimate`. The rounded `exact` value, if there is one, decides where the estimate might err."""
     units = estimate * 10**places
-    return F.when(F.abs(units - F.rint(units)) < 0.4999, F.rint(units) / 10**places + 0.0).otherwise(exact)
+    is_safe = (F.abs(units - F.rint(units)) < 0.4999) & (F.abs(units) < 1e10)
+    return F.when(is_safe, F.rint(units) / 10**places + 0.0).otherwise(F.coalesce(exact, F.round(estimate, places)))
 
 
 def format_percent(part: ColumnOrName, whole: ColumnOrName) -> Column:
@@ -81,13 +127,8 @@ def ratio_sort_key(numerator: Column, denominator: Column) -> Column:
     return F.array(*digits)
 
 
-def _coarse_units(value: ColumnOrName) -> Column:
-    units = F.rint(as_column(value) * 1e4)
-    return F.when(F.abs(units) < 2.0**63, units.cast("bigint"))
-
-
-def _in_place(units: Column, place: int) -> Column:
-    return (units.cast("decimal(19,0)") * Decimal(1).scaleb(-place)).cast("decimal(33,18)")
+def _power_of_ten(exponent: int) -> Column:
+    return F.expr(f"{Decimal(10) ** exponent:f}BD")
 
 
 def _whole_quotient(numerator: Column, denominator: Column) -> Column:

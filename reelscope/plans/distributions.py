@@ -2,7 +2,7 @@
 
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelscope.functions.exact import as_decimal
@@ -68,12 +68,16 @@ def genre_score_boxplots(movies: DataFrame) -> DataFrame:
             F.max("rating_score").alias("max_score"),
         )
     )
-    q1, q3 = as_decimal("q1"), as_decimal("q3")
-    inside = as_decimal("rating_score").between(q1 - (q3 - q1) * WHISKER, q3 + (q3 - q1) * WHISKER)
+    # Doubles decide only where a score is too large for a decimal.
+    inside = F.coalesce(*[_within_fences(*map(read, ("rating_score", "q1", "q3"))) for read in (as_decimal, F.col)])
     outliers = F.sum(F.when(inside, 0).otherwise(F.col("n"))).alias("outlier_count")
     return attach(counts, boxes, ["genre"]).groupBy(*boxes.columns).agg(outliers)
 
 
+def _within_fences(score: Column, q1: Column, q3: Column) -> Column:
+    return score.between(q1 - (q3 - q1) * WHISKER, q3 + (q3 - q1) * WHISKER)
+
+
 def numeric_correlations(movies: DataFrame) -> DataFrame:
     """Pearson and Spearman correlation between year, score, votes and collections."""
     return correlations(dated(movies), NUMERIC_COLUMNS).withColumnRenamed("row_count", "movie_count")

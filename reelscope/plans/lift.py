@@ -9,6 +9,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelscope.functions.exact import add_sums
 from reelscope.functions.numbers import ratio
 from reelscope.functions.tags import distinct_tags, prefixed_tags
 from reelscope.operators.association import Crosstab
@@ -16,6 +17,7 @@ from reelscope.operators.duplicates import dedup_by_key
 from reelscope.operators.itemsets import association_rules
 from reelscope.operators.joins import attach
 from reelscope.operators.ordering import top_k
+from reelscope.operators.similar_sets import most_similar
 from reelscope.plans.recipes import dated, identified
 from reelscope.plans.vocabulary import (
     COUNTRIES,
@@ -118,7 +120,7 @@ def coproduction_pairs(movies: DataFrame) -> DataFrame:
         sets.select("*", F.posexplode("countries").alias("index", "country_a"))
         .withColumn("country_b", F.explode(F.slice("countries", F.col("index") + 2, F.size("countries"))))
         .groupBy("country_a", "country_b")
-        .agg(F.sum("movie_count").alias("movie_count"), F.sum("score_sum").alias("score_sum"))
+        .agg(F.sum("movie_count").alias("movie_count"), add_sums("score_sum").alias("score_sum"))
     )
     pairs = attach(pairs, output.toDF("country_a", "count_a"), ["country_a"])
     pairs = attach(pairs, output.toDF("country_b", "count_b"), ["country_b"])
@@ -142,3 +144,9 @@ def tag_association_rules(
         "confidence",
         "lift",
     )
+
+
+def similar_movies(movies: DataFrame, k: int = 5) -> DataFrame:
+    """For each movie, the `k` others whose genres, countries and directors overlap most with its own."""
+    tags = F.concat(*map(prefixed_tags, (GENRES, KNOWN_COUNTRIES, DIRECTORS)))
+    return most_similar(identified(movies), "movie_id", tags, k)

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from reelscope.functions.exact import add_sums
 from reelscope.functions.numbers import bucket, ratio
 from reelscope.functions.tags import TagField
 from reelscope.operators.joins import attach
@@ -85,6 +86,10 @@ def catalog_cube(movies: DataFrame) -> DataFrame:
     return (
         cells.withColumn("decade", F.explode(F.array("decade", F.lit(None))))
         .groupBy("decade", "country", "genre")
-        .agg(*[F.sum(name).alias(name) for name in ("movie_count", "score_sum", "total_rating_count")])
+        .agg(
+            F.sum("movie_count").alias("movie_count"),
+            add_sums("score_sum").alias("score_sum"),
+            F.sum("total_rating_count").alias("total_rating_count"),
+        )
         .select("decade", "country", "genre", "movie_count", avg_rating_from_sum(), "total_rating_count")
     )

@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from reelscope.functions.exact import decimal_mean, decimal_sum, round_ratio
+from reelscope.functions.exact import decimal_mean, decimal_sum, mean_of
 from reelscope.functions.tags import TagField
 from reelscope.sources.tables import MOVIE
 
@@ -40,10 +40,10 @@ def total_rating_count() -> Column:
 
 
 def score_sum() -> Column:
-    """The exact sum of the scores, for means that are put together from several partial results."""
+    """The exact sum and count of the scores, for means that are put together from several partial results."""
     return decimal_sum("rating_score").alias("score_sum")
 
 
 def avg_rating_from_sum() -> Column:
-    """`avg_rating` from the columns `score_sum` and `movie_count`."""
-    return round_ratio("score_sum", "movie_count", 2).alias("avg_rating")
+    """`avg_rating` from the column `score_sum`."""
+    return mean_of("score_sum").alias("avg_rating")

@@ -7,8 +7,15 @@ movie with `m` votes is placed half way between its own score and `c`.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelscope.functions.exact import as_decimal, exact_product, round_estimate, round_ratio
-from reelscope.functions.numbers import ratio
+from reelscope.functions.exact import (
+    add_sums,
+    as_decimal,
+    exact_product,
+    round_estimate,
+    round_ratio,
+    share_of_sum,
+    sum_as_decimal,
+)
 from reelscope.functions.scores import shrink_score
 from reelscope.operators.distribution import approx_quantile, exact_quantile, value_at, with_cumulative_counts
 from reelscope.operators.joins import attach, attach_global_stats
@@ -61,8 +68,9 @@ def weighted_top_per_genre(
         with_cumulative_counts(vote_counts, ["genre"], "rating_count")
         .where(F.col("total") >= min_count)
         .groupBy("genre", "total")
-        .agg(value_at("rating_count", p).alias("m"), F.sum("score_sum").alias("score_sum"))
-        .withColumn("c", ratio("score_sum", "total"))
+        .agg(value_at("rating_count", p).alias("m"), add_sums("score_sum").alias("scores"))
+        .withColumns({"total": F.col("scores.n"), "score_sum": sum_as_decimal("scores")})
+        .withColumn("c", share_of_sum("scores", "total"))
     )
     # With c = score_sum / total, multiplying through by total leaves a single, exact division.
     own_weight = exact_product("rating_count", "total")
@@ -80,15 +88,23 @@ def weighted_top_per_genre(
 def weighted_director_ranking(movies: DataFrame, prior_movies: int = 5) -> DataFrame:
     """Rank all directors as if each had also made `prior_movies` average movies. Ties share a rank."""
     credits = checkpoint(movies.select("rating_score", "directors"))
-    catalog = credits.agg(movie_count(), score_sum()).toDF("catalog_count", "catalog_sum")
-    directors = explode_distinct_tags(credits, DIRECTORS).groupBy("director").agg(movie_count(), score_sum())
-    weighted_score = round_ratio(
-        F.col("score_sum") * F.col("catalog_count") + F.col("catalog_sum") * prior_movies,
-        exact_product(F.col("movie_count") + prior_movies, "catalog_count"),
+    catalog = credits.agg(score_sum()).select(
+        F.col("score_sum.n").alias("catalog_count"),
+        sum_as_decimal("score_sum").alias("catalog_sum"),
+        share_of_sum("score_sum", F.col("score_sum.n")).alias("c"),
+    )
+    careers = explode_distinct_tags(credits, DIRECTORS).groupBy("director")
+    # Ranking reads its input twice, to sample the bounds of its ranges and to sort.
+    directors = checkpoint(careers.agg(movie_count(), score_sum()))
+    weight = F.col("score_sum.n") + prior_movies
+    exact = round_ratio(
+        sum_as_decimal("score_sum") * F.col("catalog_count") + F.col("catalog_sum") * prior_movies,
+        exact_product(weight, "catalog_count"),
         3,
     )
+    estimate = share_of_sum("score_sum", weight) + F.try_divide("c", weight) * prior_movies
+    weighted_score = F.coalesce(exact, F.round(estimate, 3))
     scored = attach_global_stats(directors, catalog).select(
         "director", "movie_count", weighted_score.alias("weighted_score")
     )
-    # Ranking reads its input twice, to sample the bounds of its ranges and to sort.
-    return rank_rows(checkpoint(scored), "weighted_score", "director")
+    return rank_rows(scored, "weighted_score", "director")

@@ -27,6 +27,17 @@ def folders_holding(spark: SparkSession, folder: str, file_name: str) -> list[st
     return [status.getPath().getParent().getName() for status in file_system.globStatus(pattern) or []]
 
 
+def names_matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The names in `folder` that match a glob pattern."""
+    file_system, glob = _resolve(spark, join(escape_glob(folder), pattern))
+    return [status.getPath().getName() for status in file_system.globStatus(glob) or []]
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    file_system, target = _resolve(spark, path)
+    return file_system.exists(target)
+
+
 def size_in_bytes(spark: SparkSession, path: str) -> int:
     file_system, target = _resolve(spark, path)
     return file_system.getContentSummary(target).getLength()

@@ -8,13 +8,16 @@ file has been put in it:
     catalog/v000008-from8-77b03d41/_COMMITTED     replaces none, so it adds to them
     catalog/v000009-from9-c2e85b10/               unfinished, and ignored
 
-A folder has one writer at a time and any number of readers.
+Later versions lie on shelves of a hundred, `since000100/` and so on. Finding the current ones therefore
+takes a look at a few shelves, however long the history is. A folder has one writer at a time and any
+number of readers.
 """
 
+import functools
 import math
 import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from typing import NamedTuple
 
@@ -26,6 +29,7 @@ from reelscope.storage.frames import local_table
 
 COMMIT_MARKER = "_COMMITTED"
 VERSION_NAME = re.compile(r"v(\d+)-from(\d+)-[0-9a-f]+")
+SHELF_SIZE = 100
 
 
 class Version(NamedTuple):
@@ -36,6 +40,9 @@ class Version(NamedTuple):
     path: str
 
 
+Finder = Callable[[float], Version | None]
+
+
 class VersionedFolder:
     """A folder of numbered outputs in any format."""
 
@@ -43,21 +50,23 @@ class VersionedFolder:
         self.spark = spark
         self.path = str(path)
         self._own_folders = files.OwnFolders()
+        self._own_versions: list[Version] = []
 
     def versions(self) -> list[Version]:
-        """Every committed version, oldest first."""
-        names = files.folders_holding(self.spark, self.path, COMMIT_MARKER)
-        matches = filter(None, map(VERSION_NAME.fullmatch, names))
-        versions = [Version(int(m[1]), int(m[2]), files.join(self.path, m[0])) for m in matches]
-        return sorted(versions, key=lambda version: (version.number, -version.first, version.path))
+        """Every committed version, oldest first. Unlike the other methods, this lists the whole history."""
+        return [version for shelf in self._shelves() for version in self._on_shelf(shelf)]
+
+    def latest(self) -> Version | None:
+        return self._finder()(math.inf)
 
     def latest_number(self) -> int:
         """The newest committed number; 0 before the first commit."""
-        return max((version.number for version in self.versions()), default=0)
+        latest = self.latest()
+        return latest.number if latest else 0
 
     def live(self, as_of: int | None = None) -> list[Version]:
         """The versions that make up the output now, or at the number `as_of`, oldest first."""
-        return _live(self.versions(), math.inf if as_of is None else as_of)
+        return _live(self._finder(), math.inf if as_of is None else as_of)
 
     def current_path(self) -> str:
         """Where the newest committed output lies."""
@@ -71,21 +80,50 @@ class VersionedFolder:
         """Yield an empty folder to write to, and commit it if the block ends without an error."""
         number = self.latest_number() + 1 if number is None else number
         name = f"v{number:06d}-from{first}-{uuid.uuid4().hex[:8]}"
-        path = self._own_folders.create(self.spark, files.join(self.path, name))
+        path = self._own_folders.create(self.spark, files.join(self._shelf_path(number - number % SHELF_SIZE), name))
         yield path
         files.touch(self.spark, files.join(path, COMMIT_MARKER))
+        self._own_versions.append(Version(number, first, path))
 
     def obsolete(self, keep: int = 1) -> list[Version]:
         """The versions that are no longer needed to read the last `keep` numbers."""
-        versions = self.versions()
-        recent = sorted({version.number for version in versions})[-keep:]
-        needed = {version for number in recent for version in _live(versions, number)}
-        return [version for version in versions if version not in needed and version.number < recent[0]]
+        return self._obsolete_among(self.versions(), keep)
 
     def prune(self, keep: int) -> None:
         """Remove the obsolete versions that this object wrote. Those of earlier runs are left alone."""
-        for version in self.obsolete(keep):
+        for version in self._obsolete_among(self._own_versions, keep):
             self._own_folders.discard(self.spark, version.path)
+            self._own_versions.remove(version)
+
+    def _obsolete_among(self, versions: list[Version], keep: int) -> list[Version]:
+        find, needed, oldest_kept = self._finder(), set(), math.inf
+        for _ in range(keep):
+            if live := _live(find, oldest_kept - 1):
+                needed, oldest_kept = needed | set(live), live[-1].number
+        return [version for version in versions if version not in needed and version.number < oldest_kept]
+
+    def _finder(self) -> Finder:
+        """Finds the newest version up to a number, and lists only the shelves that it must, each once."""
+        shelves, on_shelf = self._shelves(), functools.cache(self._on_shelf)
+
+        def find(as_of: float) -> Version | None:
+            candidates = (version for shelf in shelves[::-1] if shelf <= as_of for version in on_shelf(shelf)[::-1])
+            return next((version for version in candidates if version.number <= as_of), None)
+
+        return find
+
+    def _shelves(self) -> list[int]:
+        names = files.names_matching(self.spark, self.path, "since[0-9]*")
+        return [0, *sorted(int(match[1]) for name in names if (match := re.fullmatch(r"since(\d+)", name)))]
+
+    def _shelf_path(self, shelf: int) -> str:
+        return files.join(self.path, f"since{shelf:06d}") if shelf else self.path
+
+    def _on_shelf(self, shelf: int) -> list[Version]:
+        folder = self._shelf_path(shelf)
+        matches = filter(None, map(VERSION_NAME.fullmatch, files.folders_holding(self.spark, folder, COMMIT_MARKER)))
+        versions = [Version(int(m[1]), int(m[2]), files.join(folder, m[0])) for m in matches]
+        return sorted(versions, key=lambda version: (version.number, -version.first, version.path))
 
 
 class VersionedTable(VersionedFolder):
@@ -114,11 +152,24 @@ class VersionedTable(VersionedFolder):
         number = self.latest_number() + 1 if number is None else number
         self.replace(rows, number, first=number)
 
+    def parts_to_compact(self, max_parts: int) -> list[Version]:
+        """The newer parts that should be rewritten as one; none until there are more than `max_parts`.
+
+        An old part is left alone until those after it weigh half as much, so that small batches do not
+        cause a large table to be rewritten.
+        """
+        parts = self.live()
+        if len(parts) <= max_parts:
+            return []
+        sizes = [files.size_in_bytes(self.spark, part.path) for part in parts]
+        while len(parts) > 2 and sizes[0] > 2 * sum(sizes[1:]):
+            parts, sizes = parts[1:], sizes[1:]
+        return parts
+
 
-def _live(versions: list[Version], as_of: float) -> list[Version]:
+def _live(find: Finder, as_of: float) -> list[Version]:
     chosen = []
-    for version in reversed(versions):
-        if version.number <= as_of:
-            chosen.append(version)
-            as_of = version.first - 1
+    while version := find(as_of):
+        chosen.append(version)
+        as_of = version.first - 1
     return chosen[::-1]

@@ -7,11 +7,11 @@ batch made. Scores are summed as decimals, so a record that is taken back leaves
 
 from abc import abstractmethod
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from reelscope.functions.exact import decimal_sum
+from reelscope.functions.exact import SUM_TYPE, add_sums, decimal_sum
 from reelscope.operators.ordering import number_rows
 from reelscope.operators.tags import explode_pairs, explode_tags
 from reelscope.plans.changes import newest_first
@@ -41,7 +41,8 @@ class MovieAggregate(MergeJob):
         names = ("movie_id", "fetched_at", "update_id", *REQUIRED, *self.movie_columns)
         schema = StructType([MOVIE_UPDATE[name] for name in names])
         self.movies = KeyedTable(spark, self.path("movies"), schema, "movie_id", newest_first())
-        self.totals = RunningTotals(spark, self.path("totals"), self.totals_schema, self.totals_keys)
+        combine = {"score_sum": add_sums}
+        self.totals = RunningTotals(spark, self.path("totals"), self.totals_schema, self.totals_keys, combine)
 
     @abstractmethod
     def increments(self, changes: DataFrame) -> DataFrame:
@@ -63,12 +64,12 @@ class YearTotals(MovieAggregate):
     movie_columns = ("rating_count",)
     totals_keys = ("year",)
     totals_schema = (
-        "year int, old_count bigint, movie_count bigint, score_sum decimal(38,18), "
+        f"year int, old_count bigint, movie_count bigint, score_sum {SUM_TYPE}, "
         "vote_sum bigint, movies_with_votes bigint"
     )
 
     def needs_export(self) -> bool:
-        return not self.totals.files.versions()
+        return not self.totals.files.latest()
 
     def load_export(self, raw: DataFrame) -> None:
         """Store the totals of a full export. This comes before any update, and only the first call counts."""
@@ -82,8 +83,8 @@ class YearTotals(MovieAggregate):
         return dated(changes).groupBy("year").agg(
             F.lit(0).alias("old_count"),
             F.sum("sign").alias("movie_count"),
-            decimal_sum(_signed("rating_score")).alias("score_sum"),
-            F.sum(_signed("rating_count")).alias("vote_sum"),
+            decimal_sum("rating_score", "sign").alias("score_sum"),
+            F.sum(F.col("sign") * F.col("rating_count")).alias("vote_sum"),
             F.sum(F.when(F.col("rating_count").isNotNull(), F.col("sign"))).alias("movies_with_votes"),
         )
 
@@ -120,7 +121,7 @@ class GenreLeaderboard(PublishedAggregate):
 
     movie_columns = ("genres",)
     totals_keys = ("genre",)
-    totals_schema = "genre string, movie_count bigint, score_sum decimal(38,18)"
+    totals_schema = f"genre string, movie_count bigint, score_sum {SUM_TYPE}"
     report_schema = "genre string, movie_count bigint, avg_rating double, rank int"
 
     def __init__(self, spark: SparkSession, folder: str, min_count: int = 100) -> None:
@@ -129,7 +130,7 @@ class GenreLeaderboard(PublishedAggregate):
 
     def increments(self, changes: DataFrame) -> DataFrame:
         return explode_tags(changes, GENRES).groupBy("genre").agg(
-            F.sum("sign").alias("movie_count"), decimal_sum(_signed("rating_score")).alias("score_sum")
+            F.sum("sign").alias("movie_count"), decimal_sum("rating_score", "sign").alias("score_sum")
         )
 
     def report(self, totals: DataFrame) -> DataFrame:
@@ -154,7 +155,3 @@ class CountryGenreLift(PublishedAggregate):
     def report(self, totals: DataFrame) -> DataFrame:
         cells = COUNTRY_BY_GENRE.with_totals(totals.where(F.col("cnt") > 0))
         return cells.withColumns(COUNTRY_BY_GENRE.lift_columns())
-
-
-def _signed(column: str) -> Column:
-    return F.col("sign") * F.col(column)
