@@ -7,22 +7,22 @@ import math
 from typing import NamedTuple
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from reelscope.functions.numbers import ratio
 from reelscope.functions.tags import distinct_tags
 from reelscope.operators.joins import attach
-from reelscope.operators.ordering import top_k
+from reelscope.operators.ordering import top_k, top_n_per_group
 from reelscope.operators.tags import explode_distinct_tags
 from reelscope.plans.vocabulary import DIRECTORS, GENRES
 from reelscope.storage.scratch import checkpoint, scratch_table
 
-# MLlib's k-means needs vectors of a fixed length, so it starts from the genres that weigh most.
-START_DIMENSIONS = 96
-MIN_RELATIVE_WEIGHT = 0.003
-# Steps over all genres follow until no more than this share of directors is nearer to another cluster.
+# MLlib's k-means needs vectors of a fixed length, so for the start every genre is hashed to an axis.
+HASHED_AXES = 2**12
+# Steps over all genres themselves follow until no more than this share of directors is nearer to another cluster.
 MISPLACED_SHARE = 0.02
 
 
@@ -34,17 +34,22 @@ class DirectorClusters(NamedTuple):
 
 
 def cluster_directors(movies: DataFrame, k: int = 8, min_movies: int = 5, seed: int = 0) -> DirectorClusters:
-    """Sort the directors of `min_movies` movies with a genre into at most `k` clusters by k-means."""
+    """Sort the directors of `min_movies` movies with a genre into `k` clusters by k-means; fewer only if they are."""
     shares = checkpoint(genre_profiles(movies, min_movies))
     clusters = checkpoint(_starting_clusters(shares, k, seed))
     while True:
         assigned = attach(shares, clusters, ["director"])
         centres = scratch_table(_centres(assigned, clusters))
         members = scratch_table(_measure(assigned, centres, k))
-        misplaced = members.agg(F.avg((F.col("nearest") != F.col("cluster_id")).cast("int"))).first()[0]
-        if (misplaced or 0) <= MISPLACED_SHARE:
+        count, misplaced, used, wanted = members.agg(
+            F.count("*"),
+            F.count_if(F.col("nearest") != F.col("cluster_id")),
+            F.collect_set("cluster_id"),
+            F.collect_set("nearest"),
+        ).first()
+        if misplaced <= MISPLACED_SHARE * count and len(used) == min(k, count):
             return DirectorClusters(members.drop("nearest"), centres)
-        clusters = members.select("director", F.col("nearest").alias("cluster_id"))
+        clusters = _reassign(members, empty=sorted(set(range(k)) - set(wanted)))
 
 
 def genre_profiles(movies: DataFrame, min_movies: int) -> DataFrame:
@@ -63,12 +68,11 @@ def genre_profiles(movies: DataFrame, min_movies: int) -> DataFrame:
     return established.select("director", "movie_count", "genre", ratio("listed", "movie_count").alias("share"))
 
 
-def describe_clusters(centres: DataFrame, min_share: float = 0.01) -> DataFrame:
-    """One line for each cluster: its size and its mean profile, largest share first."""
-    shown = F.when(F.col("mean_share") >= min_share, F.struct("mean_share", "genre"))
+def describe_clusters(centres: DataFrame) -> DataFrame:
+    """One line for each cluster: its size and its whole mean profile, largest share first."""
     parts = F.transform(
-        F.sort_array(F.collect_list(shown), asc=False),
-        lambda part: F.format_string("%s %.2f", part.genre, part.mean_share),
+        F.sort_array(F.collect_list(F.struct("mean_share", "genre")), asc=False),
+        lambda part: F.format_string("%s %.2g", part.genre, part.mean_share),
     )
     lines = centres.groupBy("cluster_id", "size").agg(F.array_join(parts, ", ").alias("mean_profile"))
     return lines.orderBy("cluster_id")
@@ -102,19 +106,33 @@ def _measure(assigned: DataFrame, centres: DataFrame, k: int) -> DataFrame:
     )
 
 
+def _reassign(members: DataFrame, empty: list[int]) -> DataFrame:
+    """Move each director to the nearest cluster, and give each `empty` one to a director who lies farthest out."""
+    cluster_id = F.col("nearest")
+    if empty:
+        farthest_first = [F.desc("distance"), "director"]
+        outermost = top_n_per_group(members, ["nearest"], farthest_first, len(empty) + 1)
+        # The last of them stays, so that no further cluster is left empty.
+        lasts = outermost.groupBy("nearest").agg(F.max("rank").alias("rank"))
+        movers = top_k(outermost.join(lasts, ["nearest", "rank"], "left_anti"), farthest_first, len(empty)).collect()
+        for mover, number in zip(movers, empty, strict=False):
+            cluster_id = F.when(F.col("director") == mover.director, number).otherwise(cluster_id)
+    return members.select("director", cluster_id.alias("cluster_id"))
+
+
 def _starting_clusters(shares: DataFrame, k: int, seed: int) -> DataFrame:
-    weights = shares.groupBy("genre").agg(F.sum(F.col("share") ** 2).alias("weight"))
-    heaviest = top_k(weights, [F.desc("weight"), "genre"], START_DIMENSIONS).collect()
-    genres = sorted(genre for genre, weight in heaviest if weight >= MIN_RELATIVE_WEIGHT * heaviest[0].weight)
-    if not genres:
-        return shares.select("director", F.lit(0).alias("cluster_id"))
-
-    axes = range(1, len(genres) + 1)
-    profiles = (
-        shares.withColumn("axis", F.array_position(F.lit(genres), F.col("genre")))
-        .groupBy("director")
-        .agg(F.array(*[F.max(F.when(F.col("axis") == i, F.col("share")).otherwise(0)) for i in axes]).alias("dense"))
-    )
-    vectors = checkpoint(profiles.select("director", array_to_vector("dense").alias("features")))
-    model = KMeans(k=k, seed=seed, predictionCol="cluster_id", maxIter=15, tol=0.005).fit(vectors)
-    return model.transform(vectors).select("director", "cluster_id")
+    """MLlib's k-means fails if it draws too few different centres, so it gets each different profile once, weighted."""
+    axes = shares.groupBy("director", F.pmod(F.hash("genre"), F.lit(HASHED_AXES)).alias("axis"))
+    entries = F.sort_array(F.collect_list(F.struct("axis", "share")))
+    # The JSON form of a sparse vector is the only one that Spark can build without Python.
+    fields = {"type": F.lit(0), "size": F.lit(HASHED_AXES), "indices": entries["axis"], "values": entries["share"]}
+    as_json = F.to_json(F.struct(F.struct(*[value.alias(name) for name, value in fields.items()]).alias("features")))
+    vector = F.from_json("json", StructType().add("features", VectorUDT()))["features"]
+    profiles = checkpoint(axes.agg(F.sum("share").alias("share")).groupBy("director").agg(as_json.alias("json")))
+
+    different = checkpoint(profiles.groupBy("json").count().orderBy("json").withColumn("features", vector))
+    if (k := min(k, different.count())) < 2:
+        return profiles.select("director", F.lit(0).alias("cluster_id"))
+    k_means = KMeans(k=k, seed=seed, initMode="random", weightCol="count", maxIter=15, tol=0.005)
+    clustered = k_means.fit(different).transform(profiles.withColumn("features", vector))
+    return clustered.select("director", F.col("prediction").alias("cluster_id"))

@@ -8,9 +8,6 @@ constant guess the model is meant to replace.
 
 from collections.abc import Callable, Mapping
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF, IndexToString
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,20 +15,15 @@ from reelscope.functions.missing import nan_to_null
 from reelscope.functions.tags import distinct_tags
 from reelscope.functions.text import distinct_words
 from reelscope.models.tag_regression import TagRegression
+from reelscope.models.word_votes import WordVotes
 from reelscope.operators.distribution import exact_quantile
-from reelscope.operators.profiling import top_values
 from reelscope.plans.recipes import first_records, identified
 from reelscope.plans.vocabulary import DIRECTORS, GENRES, KNOWN_COUNTRIES, NO_SUMMARY
 from reelscope.sources.reports import show_report
-from reelscope.storage import files
 from reelscope.storage.scratch import checkpoint
 from reelscope.storage.versions import VersionedFolder
 
 HOLDOUT_ONE_IN = 5
-WORD_BUCKETS = 2**14
-# The classifier chooses among the commonest genres. Names that are hundreds of times rarer than the
-# first are misspellings, which are not worth suggesting.
-MAX_GENRES = 200
 
 
 def predict_missing_scores(raw: DataFrame, model_folder: str) -> DataFrame:
@@ -68,22 +60,18 @@ def predict_missing_years(raw: DataFrame, model_folder: str) -> DataFrame:
 
 
 def predict_missing_genres(raw: DataFrame, model_folder: str) -> DataFrame:
-    """A `predicted_genre` for every movie with a summary, by naive Bayes over all the summary's words."""
+    """A `predicted_genre` for every movie with a summary, by the votes of all the summary's words."""
     movies = first_records(identified(raw)).where(~F.trim("summary").isin("", NO_SUMMARY))
     genres = distinct_tags(GENRES)
     examples = _examples(movies, F.when(F.size(genres) > 0, genres), {"words": distinct_words("summary")})
-    ranking = top_values(_train(examples).select(F.explode("label").alias("genre")), ["genre"], MAX_GENRES).collect()
-    choices = [genre for _, genre, count in ranking if count * MAX_GENRES >= ranking[0]["count"]]
-    if not choices:
-        return examples.select("movie_id", "role", F.lit(None).cast("string").alias("predicted_genre"))
-
     models = VersionedFolder(raw.sparkSession, model_folder)
     with models.new_version() as path:
-        _fit_genre_classifier(_train(examples), choices).save(files.join(path, "classifier"))
-    classifier = PipelineModel.load(files.join(models.current_path(), "classifier"))
-    predictions = checkpoint(classifier.transform(examples).select("movie_id", "role", "label", "prediction"))
+        WordVotes.fit(_train(examples), path)
+    classifier = WordVotes.load(raw.sparkSession, models.current_path())
+    predictions = checkpoint(classifier.predict(examples, "movie_id"))
 
-    _report(predictions, "hit rate", choices[0], _hit_rate)
+    if classifier.commonest is not None:
+        _report(predictions, "hit rate", classifier.commonest, _hit_rate)
     return predictions.select("movie_id", "role", F.col("prediction").alias("predicted_genre"))
 
 
@@ -111,26 +99,12 @@ def _regress(
 ) -> DataFrame:
     models = VersionedFolder(examples.sparkSession, model_folder)
     with models.new_version() as path:
-        TagRegression.fit(_train(examples), "movie_id", smoothing, numbers, path)
-    predictions = TagRegression.load(examples.sparkSession, models.current_path()).predict(examples)
+        encoded = TagRegression.fit(examples, F.col("role") == "train", "movie_id", smoothing, numbers, path)
+    predictions = TagRegression.load(examples.sparkSession, models.current_path()).predict_encoded(encoded)
     rounded = F.round("prediction", places).alias("prediction")
     return checkpoint(predictions.select("movie_id", "role", "label", rounded))
 
 
-def _fit_genre_classifier(train: DataFrame, genres: list[str]) -> PipelineModel:
-    """A movie is one example for each of its genres."""
-    hashing = HashingTF(inputCol="words", outputCol="features", numFeatures=WORD_BUCKETS)
-    mentions = (
-        hashing.transform(train)
-        .select("features", F.explode("label").alias("genre"))
-        .withColumn("genre_no", F.array_position(F.lit(genres), F.col("genre")) - 1)
-        .where(F.col("genre_no") >= 0)
-    )
-    bayes = NaiveBayes(labelCol="genre_no", predictionCol="best_no", probabilityCol="", rawPredictionCol="")
-    naming = IndexToString(inputCol="best_no", outputCol="prediction", labels=genres)
-    return PipelineModel([hashing, bayes.setSmoothing(0.1).fit(mentions), naming])
-
-
 def _report(predictions: DataFrame, name: str, baseline: object, metric: Callable[[Column], Column]) -> None:
     results = predictions.where(F.col("role") == "holdout").agg(
         F.count("*").alias("holdout_movies"),

@@ -11,7 +11,7 @@ from functools import reduce
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelscope.operators.distribution import exact_quantile
@@ -48,29 +48,40 @@ class TagRegression:
 
     @classmethod
     def fit(
-        cls, train: DataFrame, key: str, smoothing: Mapping[str, float], numbers: Sequence[str], folder: str
-    ) -> "TagRegression":
-        """Learn the non-null column `label` and save the model in `folder`. Without rows it predicts 0."""
+        cls,
+        examples: DataFrame,
+        is_train: Column,
+        key: str,
+        smoothing: Mapping[str, float],
+        numbers: Sequence[str],
+        folder: str,
+    ) -> DataFrame:
+        """Learn the training rows' non-null `label` and save the model in `folder`. Without any it predicts 0.
+
+        Returns all examples as `predict_encoded` takes them, so that their tokens are looked up only once.
+        """
+        train = examples.where(is_train)
         low, high = (exact_quantile(train, "label", p) for p in (CLIPPED_SHARE, 1 - CLIPPED_SHARE))
         label = F.least(F.greatest("label", F.lit(low)), F.lit(high)).cast("double")
         mean = train.agg(F.avg(label)).first()[0] or 0.0
-        train = train.withColumn("label", label - mean)
+        examples = examples.withColumn("own_surplus", F.when(is_train, label - mean))
         for field in smoothing:
-            tokens = train.withColumn("token", F.explode(field)).groupBy("token")
-            figures = tokens.agg(F.count("*").alias("n"), F.sum("label").alias("surplus"))
+            tokens = examples.where(is_train).withColumn("token", F.explode(field)).groupBy("token")
+            figures = tokens.agg(F.count("*").alias("n"), F.sum("own_surplus").alias("surplus"))
             figures.write.parquet(files.join(folder, "tokens", field))
 
         inputs = [*smoothing, *numbers]
         model = cls(folder, key, dict(smoothing), dict.fromkeys(inputs, 0.0), mean)
+        encoded = checkpoint(model._encode(examples, F.col("own_surplus")))
         if low != high:
-            encoded = model._encode(train, leave_own_out=True)
-            features = checkpoint(encoded.select("label", array_to_vector(F.array(*inputs)).alias("features")))
-            fitted = LinearRegression(solver="normal", regParam=RIDGE).fit(features)
+            features = array_to_vector(F.array(*[f"{field}_by_others" for field in smoothing], *numbers))
+            regression = LinearRegression(labelCol="own_surplus", solver="normal", regParam=RIDGE)
+            fitted = regression.fit(encoded.where(is_train).withColumn("features", features))
             weights = dict(zip(inputs, fitted.coefficients.toArray().tolist(), strict=True))
             model = replace(model, weights=weights, intercept=mean + fitted.intercept)
         parameters = [(model.key, model.smoothing, model.weights, model.intercept)]
         local_table(train.sparkSession, parameters, PARAMETER_SCHEMA).write.parquet(files.join(folder, "parameters"))
-        return model
+        return encoded
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "TagRegression":
@@ -78,26 +89,29 @@ class TagRegression:
 
     def predict(self, examples: DataFrame) -> DataFrame:
         """The examples' other columns and a `prediction`. Unseen tokens count as average."""
+        return self.predict_encoded(self._encode(examples, F.lit(None).cast("double")))
+
+    def predict_encoded(self, encoded: DataFrame) -> DataFrame:
         prediction = sum((F.col(name) * weight for name, weight in sorted(self.weights.items())), self.intercept)
-        return self._encode(examples).withColumn("prediction", prediction).drop(*self.weights)
+        by_others = [f"{field}_by_others" for field in self.smoothing]
+        return encoded.withColumn("prediction", prediction).drop(*self.weights, *by_others, "own_surplus")
 
-    def _encode(self, examples: DataFrame, leave_own_out: bool = False) -> DataFrame:
-        """Replace each array by the mean effect of its tokens.
+    def _encode(self, examples: DataFrame, own_surplus: Column) -> DataFrame:
+        """Replace each array by the mean effect of its tokens, and add that effect `<field>_by_others`.
 
-        Each field is joined by itself, so a small vocabulary is broadcast even if another is huge. In
-        training a row's own label is left out. Otherwise a director's only movie would predict itself,
-        and the regression would learn to trust such names.
+        The latter leaves out a training row's own label. Otherwise a director's only movie would predict
+        itself, and the regression would learn to trust such names. Each field is joined by itself, so a small
+        vocabulary is broadcast even if another is huge.
         """
         n, surplus = F.col("n"), F.col("surplus")
-        if leave_own_out:
-            n, surplus = n - 1, surplus - F.col("label")
-
-        effects, means = [], []
+        effects, means = [], {}
         for number, (field, extra) in enumerate(self.smoothing.items()):
             tokens = examples.sparkSession.read.schema(TOKEN_SCHEMA).parquet(files.join(self.folder, "tokens", field))
             mentions = attach(examples.withColumn("token", F.explode(field)), tokens, ["token"])
-            effect = F.coalesce(surplus / (n + extra), F.lit(0.0))
-            effects.append(mentions.select(self.key, F.lit(number).alias("field"), effect.alias("effect")))
-            means.append(F.avg(F.when(F.col("field") == number, F.col("effect"))).alias(field))
-        encoded = reduce(DataFrame.union, effects).groupBy(self.key).agg(*means)
-        return examples.drop(*self.smoothing).join(encoded, self.key, "left").fillna(0.0, list(self.smoothing))
+            plain, by_others = surplus / (n + extra), (surplus - own_surplus) / (n - 1 + extra)
+            both = [plain.alias("plain"), by_others.alias("by_others")]
+            effects.append(mentions.select(self.key, F.lit(number).alias("field"), *both))
+            for name, effect in {field: "plain", f"{field}_by_others": "by_others"}.items():
+                means[name] = F.avg(F.when(F.col("field") == number, F.coalesce(effect, F.lit(0.0)))).alias(name)
+        encoded = reduce(DataFrame.union, effects).groupBy(self.key).agg(*means.values())
+        return examples.drop(*self.smoothing).join(encoded, self.key, "left").fillna(0.0, list(means))

@@ -3,85 +3,66 @@
 The model is score = mean + director effect + year effect, fitted by ridge regression. Given the year
 effects, each director's effect is a shrunken mean of their own movies. Putting that in leaves a linear
 system with one unknown for each year, which conjugate gradients solve in a few passes over the
-directors. Directors stay distributed throughout; only the vector of year effects is held in Python.
+directors. Its vectors are columns of a table of years, so only single numbers reach Python.
 """
 
 from collections.abc import Callable
 
-import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelscope.functions.numbers import number_array
+from reelscope.functions.numbers import ratio
 from reelscope.functions.tags import first_tag
+from reelscope.operators.joins import attach
 from reelscope.plans.recipes import dated
 from reelscope.plans.vocabulary import DIRECTORS
-from reelscope.storage.scratch import checkpoint
-
-MAX_YEARS = 100_000
+from reelscope.storage.scratch import scratch_table
 
 
 def year_adjusted_director_scores(movies: DataFrame, penalty: float = 5, tolerance: float = 1e-4) -> DataFrame:
     """Each lead director's expected score in an average year, to within `tolerance` points."""
-    cells = checkpoint(
+    cells = scratch_table(
         dated(movies)
         .groupBy(first_tag(DIRECTORS).alias("director"), "year")
         .agg(F.count("*").alias("n"), F.sum("rating_score").alias("score_sum"))
     ).where(F.col("director").isNotNull())
+    mean = cells.agg(ratio(F.sum("score_sum"), F.sum("n"))).first()[0] or 0.0
+    n, surplus = F.col("n"), F.col("score_sum") - F.col("n") * mean
+    weight = F.sum(n) + penalty
 
-    year_rows = sorted(cells.groupBy("year").agg(F.sum("n"), F.sum("score_sum")).head(MAX_YEARS + 1))
-    if len(year_rows) > MAX_YEARS:
-        raise ValueError(f"The year column holds more than {MAX_YEARS} different values")
-    years, year_counts, year_sums = np.array(year_rows, dtype=float).reshape(-1, 3).T
-    mean = float(year_sums.sum() / max(year_counts.sum(), 1))
-
-    slot = F.array_position(number_array(years.astype(int), "int"), F.col("year")).cast("int") - 1
-    # A director's list has one entry for each of their years, however many movies they made.
-    directors = checkpoint(
-        cells.groupBy("director").agg(
-            F.sum("n").alias("movie_count"),
-            (F.sum("score_sum") - F.sum("n") * mean).alias("surplus"),
-            F.collect_list(F.struct(slot.alias("slot"), "n")).alias("years"),
-        )
-    )
-
-    def director_effect(surplus: Column) -> Column:
-        return surplus / (F.col("movie_count") + penalty)
-
-    def sum_by_year(effect: Column) -> np.ndarray:
-        """For each year, the sum of a director's `effect` over the year's movies."""
-        credits = directors.withColumn("effect", effect).select("effect", F.inline("years"))
-        sums = credits.groupBy("slot").agg(F.sum(F.col("n") * F.col("effect"))).collect()
-        return np.array([total for _, total in sorted(sums)])
-
-    def apply_system(effects: np.ndarray) -> np.ndarray:
-        return (year_counts + penalty) * effects - sum_by_year(director_effect(_career_sum(effects)))
+    def with_image(years: DataFrame) -> DataFrame:
+        directed = attach(cells, years.select("year", "direction"), ["year"])
+        absorbed = directed.groupBy("director").agg((F.sum(n * F.col("direction")) / weight).alias("part"))
+        by_year = attach(cells, absorbed, ["director"]).groupBy("year").agg(F.sum(n * F.col("part")).alias("absorbed"))
+        return years.join(by_year, "year").withColumn("image", F.col("scale") * F.col("direction") - F.col("absorbed"))
 
-    target = year_sums - year_counts * mean - sum_by_year(director_effect(F.col("surplus")))
+    careers = cells.groupBy("director").agg((F.sum(surplus) / weight).alias("own"), (F.sum(n) / weight).alias("part"))
     # The system is diagonally dominant, so residuals below its row sums × tolerance bound every error.
-    allowed = tolerance * apply_system(np.ones(len(years)))
-    year_effects = _conjugate_gradients(apply_system, target, year_counts + penalty, allowed)
-
-    effect = director_effect(F.col("surplus") - _career_sum(year_effects))
-    return directors.select("director", "movie_count", (mean + effect).alias("adjusted_score"))
-
-
-def _career_sum(year_effects: np.ndarray) -> Column:
-    """The sum of the year effects over a director's movies."""
-    effects = number_array(year_effects, "double")
-    return F.aggregate("years", F.lit(0.0), lambda total, year: total + year.n * F.get(effects, year.slot))
-
-
-def _conjugate_gradients(
-    apply_system: Callable[[np.ndarray], np.ndarray], target: np.ndarray, scale: np.ndarray, allowed: np.ndarray
-) -> np.ndarray:
-    """Solve apply_system(x) = target, preconditioned by `scale`, until no residual exceeds `allowed`."""
-    solution, residual = np.zeros_like(target), target
-    direction = residual / scale
-    while np.any(np.abs(residual) > allowed):
-        image = apply_system(direction)
-        energy = residual @ (residual / scale)
-        step = energy / (direction @ image)
-        solution, residual = solution + step * direction, residual - step * image
-        direction = residual / scale + (residual @ (residual / scale)) / energy * direction
-    return solution
+    system = attach(cells, careers, ["director"]).groupBy("year").agg(
+        F.sum(surplus - n * F.col("own")).alias("residual"),
+        weight.alias("scale"),
+        (tolerance * (weight - F.sum(n * F.col("part")))).alias("allowed"),
+    )
+    solved = attach(cells, _conjugate_gradients(system, with_image), ["year"])
+    effect = F.sum(surplus - n * F.col("solution")) / weight
+    return solved.groupBy("director").agg(F.sum(n).alias("movie_count"), (mean + effect).alias("adjusted_score"))
+
+
+def _conjugate_gradients(system: DataFrame, with_image: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Each year's `solution`, preconditioned by `scale`, once no `residual` exceeds what is `allowed`.
+
+    `with_image` adds the system's matrix times the column `direction` as `image`.
+    """
+    residual, direction, scale = F.col("residual"), F.col("direction"), F.col("scale")
+    progress = [F.sum(residual**2 / scale), F.count_if(F.nanvl(F.abs(residual), F.lit(0.0)) > F.col("allowed"))]
+    years = scratch_table(system).withColumns({"solution": F.lit(0.0), "direction": residual / scale})
+    energy, unsettled = years.agg(*progress).first()
+    while unsettled:
+        years = scratch_table(with_image(years).drop("absorbed"))
+        step = energy / years.agg(F.sum(direction * F.col("image"))).first()[0]
+        years = years.withColumns(
+            {"solution": F.col("solution") + step * direction, "residual": residual - step * F.col("image")}
+        )
+        previous, (energy, unsettled) = energy, years.agg(*progress).first()
+        years = years.withColumn("direction", residual / scale + energy / previous * direction)
+    return years.select("year", "solution")

@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 
 from reelscope.models import director_clusters, imputation
 from reelscope.models.rating_prior import fit_rating_prior
+from reelscope.models.year_effects import year_adjusted_director_scores
 from reelscope.queries import inputs, learned
+from reelscope.storage.frames import local_table
 from tests.helpers import NOT_DIRECTORS, NOT_GENRES, Catalog, cleaned, first_rows, raw_movies, tags, tuples
 
 
@@ -144,9 +146,33 @@ def test_a_handful_of_movies_is_enough_to_predict(spark, tmp_path):
     assert imputation.predict_missing_genres(movies, folder).where("movie_id = 3").first()[-1] == "Drama"
 
 
-@pytest.mark.parametrize("start_dimensions", [director_clusters.START_DIMENSIONS, 5])
-def test_clusters_are_tight_and_distances_are_to_their_means(spark, catalog, capsys, monkeypatch, start_dimensions):
-    monkeypatch.setattr(director_clusters, "START_DIMENSIONS", start_dimensions)
+def test_a_genre_is_learned_however_rare_it_is(spark, tmp_path):
+    common, rare = {"genres": "Big", "summary": "city night"}, {"genres": "Rare", "summary": "comet orbit"}
+    others = [{"genres": f"Other {i}", "summary": f"word{i}"} for i in range(300) for _ in range(30)]
+    predicted = imputation.predict_missing_genres(raw_movies(spark, *[rare] * 25, *[common] * 6000, *others), tmp_path)
+    genres = [row.predicted_genre for row in sorted(predicted.collect())]
+    assert genres == ["Rare"] * 25 + ["Big"] * 6000 + [movie["genres"] for movie in others]
+
+
+def test_any_number_of_different_years_can_be_adjusted_for(spark):
+    columns = ["int(id) AS year", "string(id % 2) AS directors", "6D + id % 2 * 2 AS rating_score"]
+    movies = spark.range(110_000).selectExpr(*columns)
+    scores = sorted(tuples(year_adjusted_director_scores(movies)))
+    assert scores == [("0", 55_000, pytest.approx(6, abs=1e-3)), ("1", 55_000, pytest.approx(8, abs=1e-3))]
+
+
+@pytest.mark.parametrize(("n_big", "n_rare", "used"), [(800, 18, 8), (100, 4, 8), (1, 2, 3)])
+def test_every_cluster_is_used_even_if_one_profile_dominates(spark, n_big, n_rare, used):
+    genres = ["Big"] * n_big + [f"Rare {i // 2}" for i in range(n_rare)]
+    rows = [(f"D{i}", genre) for i, genre in enumerate(genres)]
+    movies = local_table(spark, rows * 5, "directors string, genres string")
+    members = director_clusters.cluster_directors(movies).members.collect()
+    assert len(members) == len(genres) and len({row.cluster_id for row in members}) == used
+    spread = len(genres) - sum(n**2 for n in Counter(genres).values()) / len(genres)
+    assert sum(row.distance**2 for row in members) <= 0.75 * spread
+
+
+def test_clusters_are_tight_and_distances_are_to_their_means(spark, catalog, capsys):
     careers = defaultdict(list)
     for movie in cleaned(catalog.raw):
         genres = tags(movie["genres"], NOT_GENRES)
