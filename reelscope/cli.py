@@ -9,7 +9,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import SparkSession
 
-from reelscope.jobs import catalog_report, imputed_report, ingest, publish, sql
+from reelscope.jobs import catalog_report, csv_sql, imputed_report, ingest, publish, repair, sql
 from reelscope.models import imputation
 from reelscope.plans.recipes import dated
 from reelscope.plans.traffic import data_request_points
@@ -91,6 +91,16 @@ def run_sql(spark: SparkSession, data_dir: str, statement: str, title: str) -> N
     sql.run_sql(cleaned_movies(spark, data_dir), statement, title)
 
 
+def query_csv(spark: SparkSession, csv_folder: str, output: str, statement: str, title: str) -> None:
+    """Load movie CSV files and query the same views. OUTPUT then serves other commands as DATA_DIR."""
+    csv_sql.run_csv_sql(spark, csv_folder, output, statement, title)
+
+
+def repair_lines(spark: SparkSession, data_dir: str, output: str) -> None:
+    """Put torn CSV lines back together into a table of records and a quarantine."""
+    repair.repair_records(read_table(spark, data_dir, "movie_lines"), output)
+
+
 def predict(spark: SparkSession, target: str, data_dir: str, output: str) -> None:
     """Train and store a model for a column with gaps, and store its prediction for every movie."""
     predictions = PREDICTORS[target](raw_movies(spark, data_dir), files.join(output, "model"))
@@ -137,10 +147,11 @@ def build_parser() -> argparse.ArgumentParser:
     for command in (report, report_imputed, ingest_csv):
         add(command, "csv_folder", "output")
     add(report_lift, "csv_folder")
-    for command in (publish_catalog, export_ranking, export_json):
+    for command in (publish_catalog, export_ranking, export_json, repair_lines):
         add(command, "data_dir", "output")
     add(export_points, "data_dir", "output").add_argument("--seed", type=int, default=0)
     add(run_sql, "data_dir", "statement").add_argument("--title", default="Result")
+    add(query_csv, "csv_folder", "output", "statement").add_argument("--title", default="Result")
     add(predict, "target", "data_dir", "output")
     for subparser in (add(stream, "job", "data_dir", "output"), add(stream_csv, "csv_folder", "output")):
         subparser.add_argument("--every", help="keep running, with a batch this often, such as '1 minute'")

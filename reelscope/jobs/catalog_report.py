@@ -14,11 +14,12 @@ from reelscope.operators.column_types import cast_columns, infer_column_types
 from reelscope.plans import leaderboards, lift, trends, weighted
 from reelscope.plans.recipes import clean_by_dropping
 from reelscope.plans.vocabulary import MOVIE_COLUMNS, NUMERIC_COLUMNS
-from reelscope.sources.csv_files import read_csv_records, read_header
+from reelscope.sources.csv_files import read_csv_records, text_schema
+from reelscope.sources.csv_headers import read_header
 from reelscope.sources.reports import Report, publish_reports, show_report
 from reelscope.sources.tables import RAW_MOVIE
 from reelscope.storage.frames import local_table
-from reelscope.storage.scratch import checkpoint, scratch_table
+from reelscope.storage.scratch import checkpoint
 
 PREVIEW_COLUMNS = ("movie_id", "title", "year", "rating_score", "genres", "countries")
 LIFT_TITLE = "Genres most over-represented in a country"
@@ -27,10 +28,8 @@ LIFT_TITLE = "Genres most over-represented in a country"
 def run_catalog_report(spark: SparkSession, csv_folder: str, output_folder: str) -> DataFrame:
     """Print and publish every report, register the SQL views, and return the `quality_figures`."""
     records = read_movie_records(spark, csv_folder)
-    cleaned = clean_records(records)
-    register_views(cleaned)
-    # The files are parsed twice, to profile and to clean them. Everything else reads this narrow copy.
-    movies = scratch_table(cleaned.select(*[name for name in MOVIE_COLUMNS if name != "summary"]))
+    # The files are parsed twice, to profile and to clean them. Everything else reads the stored movies.
+    movies = register_views(clean_records(records))
     reports = publish_reports([*quality_reports(records, movies), *analyses(movies)], output_folder)
     return quality_figures(reports)
 
@@ -42,11 +41,16 @@ def run_lift_report(spark: SparkSession, csv_folder: str) -> DataFrame:
     return pairs
 
 
+def movie_header(spark: SparkSession, csv_folder: str) -> list[str]:
+    """The files' column names. They may order the movie columns freely and add others."""
+    columns = read_header(spark, csv_folder) or RAW_MOVIE.names
+    require_columns(local_table(spark, [], text_schema(columns)), MOVIE_COLUMNS)
+    return columns
+
+
 def read_movie_records(spark: SparkSession, csv_folder: str) -> DataFrame:
-    """The files' records as text. The header may order the movie columns freely and add others."""
-    records = read_csv_records(spark, csv_folder, read_header(spark, csv_folder) or RAW_MOVIE.names)
-    require_columns(records, MOVIE_COLUMNS)
-    return records
+    """The files' records as text."""
+    return read_csv_records(spark, csv_folder, movie_header(spark, csv_folder))
 
 
 def clean_records(records: DataFrame) -> DataFrame:

@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 
 from reelscope.operators import profiling
 from reelscope.operators.cleaning import require_columns, whole_median
-from reelscope.operators.column_types import apply_schema
+from reelscope.operators.column_types import apply_schema, infer_column_types
 from reelscope.operators.joins import attach_global_stats
 from reelscope.plans import leaderboards, trends
 from reelscope.plans.recipes import clean_with_year
 from reelscope.plans.vocabulary import MOVIE_COLUMNS
-from reelscope.sources.csv_files import read_header
+from reelscope.sources.csv_headers import check_headers, read_header
 from reelscope.sources.csv_lines import read_line_records
 from reelscope.sources.reports import Report, publish_reports
 from reelscope.sources.tables import MOVIE
@@ -26,17 +26,21 @@ def run_imputed_report(
 ) -> DataFrame:
     """Print and publish every report, and return the quality figures with one row for each column.
 
-    `columns` declares the order of the fields, which is otherwise taken from the header. The median year
-    is found once, so all reports agree on it. The cleaned rows become the view `movies`.
+    `columns` declares the order of the fields. Otherwise every file must begin with the same header. The
+    median year is found once, so all reports agree on it. The cleaned rows become the view `movies`.
     """
-    records = read_line_records(spark, csv_folder, columns or read_header(spark, csv_folder) or MOVIE.names)
+    names = columns or read_header(spark, csv_folder) or MOVIE.names
+    records = read_line_records(spark, csv_folder, names, [] if columns else check_headers(spark, csv_folder, names))
     require_columns(records, MOVIE_COLUMNS)
-    raw = scratch_table(apply_schema(records, MOVIE))
+    records = scratch_table(records)
+    raw = apply_schema(records, MOVIE)
     median_year = whole_median(raw, "year")
     movies = clean_with_year(raw, median_year)
     movies.createOrReplaceTempView("movies")
 
-    reports = publish_reports([*quality_reports(raw, movies, median_year), *analyses(movies)], output_folder)
+    types = infer_column_types(records).select("column_name", "data_type", "numeric_type", "text_count")
+    schema = Report("schema", "Schema", types, len(names))
+    reports = publish_reports([schema, *quality_reports(raw, movies, median_year), *analyses(movies)], output_folder)
     columns = reports["missing"].join(reports["statistics"], "column_name", "left")
     return attach_global_stats(columns, reports["cleaning"]).select(
         "column_name",
@@ -60,11 +64,9 @@ def quality_reports(raw: DataFrame, movies: DataFrame, median_year: float | None
         F.count("*").alias("clean_rows"),
         F.lit(median_year).try_cast("int").alias("median_year"),
     )
-    every_column = len(raw.columns)
     return [
-        Report("schema", "Schema", profiling.describe_schema(raw), every_column),
         Report("preview", "First five records", profiling.preview(raw)),
-        Report("missing", "Missing values", missing, every_column),
+        Report("missing", "Missing values", missing, len(raw.columns)),
         Report("cleaning", "Rows before and after cleaning, and the median year", cleaning),
         Report("statistics", "Scores and years", profiling.column_statistics(movies, SUMMARISED)),
     ]

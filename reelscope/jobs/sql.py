@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from reelscope.plans.recipes import catalog_tables
 from reelscope.sources.reports import show_report
-from reelscope.storage.scratch import checkpoint
+from reelscope.storage.scratch import checkpoint, scratch_table
 
 DEFAULT_TITLE = "Who directs each genre"
 WHO_DIRECTS_EACH_GENRE = """
@@ -30,10 +30,15 @@ ORDER BY movie_count DESC, genre
 """
 
 
-def register_views(movies: DataFrame) -> None:
-    """Make `movies`, `movie_genres` and `movie_directors` queryable by name in this session."""
-    for name, table in catalog_tables(movies).items():
+def register_views(movies: DataFrame) -> DataFrame:
+    """Make `movies`, `movie_genres` and `movie_directors` queryable by name in this session.
+
+    The movies are stored first, and returned as stored, so that no use of a view cleans them again.
+    """
+    stored = scratch_table(movies)
+    for name, table in catalog_tables(stored).items():
         table.createOrReplaceTempView(name)
+    return stored
 
 
 def run_sql(movies: DataFrame, sql: str = WHO_DIRECTS_EACH_GENRE, title: str = DEFAULT_TITLE) -> DataFrame:

@@ -38,29 +38,35 @@ def apply_schema(records: DataFrame, schema: StructType | None = None) -> DataFr
     return cast_columns(records, types)
 
 
-def infer_column_types(records: DataFrame) -> DataFrame:
+def infer_column_types(records: DataFrame, line_no: str | None = None) -> DataFrame:
     """For each text column: its position, the narrowest type that holds all its values, and why.
 
     The counts of null, whole, decimal and other values show how few bad fields it takes to keep a
-    column from being numeric. `blank_count` is the part of `text_count` that is only spaces.
+    column from being numeric, and `numeric_type` is what it would be without them. `blank_count` is the part
+    of `text_count` that is only spaces. If `line_no` names a column that numbers the records,
+    `first_text_line` points to the first bad field.
     """
+    names = [name for name in records.columns if name != line_no]
 
     def measures(field: StructField) -> dict[str, Column]:
         kind = as_column(field.name)
-        widest = F.max(kind)
-        data_type = F.when(widest == INT, "int").when(widest == BIGINT, "bigint").when(widest < TEXT, "double")
-        return {
-            "position": F.lit(records.columns.index(field.name) + 1),
-            "data_type": data_type.otherwise("string"),
+        figures = {
+            "position": F.lit(names.index(field.name) + 1),
+            "data_type": _number_type(F.max(kind)).otherwise("string"),
+            "numeric_type": _number_type(F.max(F.when(kind < TEXT, kind))),
             "null_count": F.count_if(kind.isNull()),
             "whole_count": F.count_if(kind <= HUGE_WHOLE),
             "decimal_count": F.count_if(kind == DECIMAL),
             "text_count": F.count_if(kind >= TEXT),
             "blank_count": F.count_if(kind == BLANK),
         }
+        return figures | ({"first_text_line": F.min(F.when(kind >= TEXT, F.col(line_no)))} if line_no else {})
 
-    kinds = records.withColumns({name: _kind(as_column(name)) for name in records.columns})
-    return profile_columns(kinds, measures)
+    return profile_columns(records.withColumns({name: _kind(as_column(name)) for name in names}), measures, names)
+
+
+def _number_type(widest: Column) -> Column:
+    return F.when(widest == INT, "int").when(widest == BIGINT, "bigint").when(widest < TEXT, "double")
 
 
 def _kind(text: Column) -> Column:

@@ -31,13 +31,15 @@ def identified(rows: DataFrame) -> DataFrame:
 
 
 def first_records(raw: DataFrame) -> DataFrame:
-    """Each movie's first row: by `row_no` or, without that column, in the order in which rows are read.
+    """Each movie's first row: by `row_no` or, without that column, by file path and position in the file.
 
     All rows without an id count as one movie.
     """
-    if "row_no" not in raw.columns:
-        raw = raw.withColumn("row_no", F.monotonically_increasing_id())
-    return dedup_by_key(raw, ["movie_id"], ["row_no"])
+    if "row_no" in raw.columns:
+        return dedup_by_key(raw, ["movie_id"], ["row_no"])
+    place = {"_file": F.input_file_name(), "_split": F.input_file_block_start()}
+    place["row_no"] = F.monotonically_increasing_id()
+    return dedup_by_key(raw.withColumns(place), ["movie_id"], list(place)).drop("_file", "_split")
 
 
 def is_complete(rows: DataFrame) -> Column:

@@ -5,13 +5,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from reelscope.jobs.catalog_report import run_catalog_report, run_lift_report
+from reelscope.jobs.csv_sql import run_csv_sql
 from reelscope.jobs.imputed_report import run_imputed_report
 from reelscope.jobs.ingest import ingest_deliveries
+from reelscope.jobs.repair import repair_records
 from reelscope.operators.column_types import apply_schema, infer_column_types
 from reelscope.plans.vocabulary import NUMERIC_COLUMNS
 from reelscope.queries.associations import ROUNDED_TOP_CELLS_SQL, cells_ctes
-from reelscope.queries.inputs import union_sql
+from reelscope.queries.inputs import DIRECTORS_SQL, GENRES_SQL, union_sql
 from reelscope.sources import archive, csv_files, csv_lines
+from reelscope.sources.csv_headers import header_names
 from reelscope.sources.tables import MOVIE, RAW_MOVIE, read_table
 from reelscope.storage.files import join
 from reelscope.storage.scratch import scratch_folder
@@ -35,14 +38,15 @@ def _typed_fields_sql(schema: StructType) -> str:
 
 _FILE_CTES = rf"""
 texts AS (
-    SELECT file_id, unnest(regexp_extract_all(content, '(?:"[^"]*"|[^"\r\n])+')[2:]) AS record FROM movie_files
+    SELECT file_id, unnest(found) AS record, generate_subscripts(found, 1) AS place
+    FROM (SELECT file_id, regexp_extract_all(content, '(?:"[^"]*"|[^"\r\n])+')[2:] AS found FROM movie_files)
 ),
 split AS (
-    SELECT file_id, [if(f LIKE '"%', replace(f[2:-2], '""', '"'), f)
-                     FOR f IN regexp_extract_all(',' || record, ',((?:"[^"]*")+|[^,]*)', 1)] AS fields
+    SELECT file_id, place, [if(f LIKE '"%', replace(f[2:-2], '""', '"'), f)
+                            FOR f IN regexp_extract_all(',' || record, ',((?:"[^"]*")+|[^,]*)', 1)] AS fields
     FROM texts
 ),
-records AS (SELECT file_id, len(fields) AS field_count, {_named_fields_sql(RAW_MOVIE)} FROM split),
+records AS (SELECT file_id, place, len(fields) AS field_count, {_named_fields_sql(RAW_MOVIE)} FROM split),
 typed AS (
     SELECT {_typed_fields_sql(RAW_MOVIE)}, records.year IS NOT NULL AND records.rating_score IS NOT NULL AS complete
     FROM records
@@ -84,7 +88,7 @@ READ_CSV_LINES_SQL = f"WITH {_LINE_CTES} SELECT * FROM typed"
 def infer_csv_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """The type of each column of the CSV files, and how many of its values are not numbers."""
     records = csv_files.parse_csv_texts(read_table(spark, data_dir, "movie_files"), "content", RAW_MOVIE.names)
-    return infer_column_types(records.select(RAW_MOVIE.names)).drop("blank_count")
+    return infer_column_types(records.select(RAW_MOVIE.names)).drop("numeric_type", "blank_count")
 
 
 _COLUMN_TYPE = rf"""
@@ -184,6 +188,60 @@ def stream_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 STREAM_CSV_INGEST_SQL = f"WITH {_FILE_CTES} SELECT * EXCLUDE (complete) FROM first_rows WHERE movie_id IS NOT NULL"
 
 
+def csv_sql_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the archived CSV files and count, in SQL, each year's movies, genres, directors and debuts."""
+    folder = scratch_folder(spark, "csv-sql")
+    landing = archive.restore_files(read_table(spark, data_dir, "movie_files"), join(folder, "landing"))
+    return run_csv_sql(spark, landing, join(folder, "tables"))
+
+
+CSV_SQL_JOB_SQL = f"""
+WITH {_FILE_CTES},
+movies AS (
+    SELECT TRY_CAST(trunc({_READ_AS["double"].format(c="year")}) AS INTEGER) AS year, genres, directors
+    FROM (FROM records
+          QUALIFY row_number() OVER (
+              PARTITION BY {_READ_AS["bigint"].format(c="movie_id")} ORDER BY file_id, place) = 1)
+    WHERE year IS NOT NULL AND rating_score IS NOT NULL
+),
+debuts AS (SELECT min(year) AS debut FROM (SELECT year, unnest({DIRECTORS_SQL}) AS name FROM movies) GROUP BY name)
+SELECT year, count(*) AS movie_count,
+       list_unique(flatten(list(coalesce({GENRES_SQL}, [])))) AS genre_count,
+       list_unique(flatten(list(coalesce({DIRECTORS_SQL}, [])))) AS director_count,
+       (SELECT count(*) FROM debuts WHERE debut = year) AS debut_count
+FROM movies GROUP BY year"""
+
+
+def infer_line_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The type of each column of the CSV lines, and the first line that keeps it from being numeric."""
+    lines = read_table(spark, data_dir, "movie_lines")
+    header = csv_lines.find_header(lines, MOVIE.names)
+    types = infer_column_types(csv_lines.parse_csv_lines(lines, "line", header_names(header), [header]), "line_no")
+    return types.select("column_name", "position", "data_type", "numeric_type", "first_text_line")
+
+
+_LINE_COLUMN_TYPE = f"""
+SELECT '{{c}}' AS column_name, list_position({MOVIE.names}, '{{c}}') AS position,
+       CASE WHEN count(number) = 0 THEN NULL
+            WHEN bool_or(number LIKE '%.%') OR count(TRY_CAST(number AS BIGINT)) < count(number) THEN 'double'
+            WHEN count(TRY_CAST(number AS INTEGER)) = count(number) THEN 'int'
+            ELSE 'bigint' END AS numeric_type,
+       min(line_no) FILTER (field <> '' AND number IS NULL) AS first_text_line
+FROM (SELECT line_no, fields[list_position({MOVIE.names}, '{{c}}')] AS field,
+             if(regexp_full_match(field, {_NUMBER}), field, NULL) AS number
+      FROM split)"""
+INFER_LINE_SCHEMA_SQL = f"""
+WITH {_LINE_CTES}
+SELECT column_name, position, coalesce(if(first_text_line IS NULL, numeric_type, NULL), 'string') AS data_type,
+       numeric_type, first_text_line
+FROM ({union_sql(_LINE_COLUMN_TYPE, MOVIE.names)})"""
+
+
+def repair_torn_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Put the archived CSV lines back together into records, and list each with what became of it."""
+    return repair_records(read_table(spark, data_dir, "movie_lines"), scratch_folder(spark, "repair")).outcomes()
+
+
 def _restored_files(spark: SparkSession, data_dir: str) -> str:
     landing = join(scratch_folder(spark, "crawl"), "landing")
     return archive.restore_text(read_table(spark, data_dir, "movie_files"), "content", landing)

@@ -1,6 +1,7 @@
 """Turning an archived crawl back into a CSV folder, so that the file-based jobs can be run on it again."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
 def restore_text(archive: DataFrame, column: str, folder: str) -> str:
@@ -11,3 +12,10 @@ def restore_text(archive: DataFrame, column: str, folder: str) -> str:
     """
     archive.select(column).write.text(folder)
     return folder
+
+
+def restore_files(movie_files: DataFrame, folder: str) -> str:
+    """Write each delivery to a file of its own in a new `folder`, with paths that sort like the file ids."""
+    unsigned_id = F.lpad(F.hex(F.col("file_id").bitwiseXOR(-(2**63))), 16, "0")
+    movie_files.select("content", unsigned_id.alias("file")).write.partitionBy("file").text(folder)
+    return folder

@@ -1,10 +1,10 @@
 """RFC 4180 CSV, whose quoted fields may hold commas, doubled quotes and line breaks.
 
 Files are first read as *records*: every field as text, or null if it is empty or absent. Numbers are
-read in a second step, so that profiling and the quarantine can still see what was written.
+read in a second step, so that profiling and the quarantine can still see what was written. A file of any
+size is streamed through one task, so the work is as parallel as there are files.
 """
 
-import csv
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,20 +12,32 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from reelscope.functions.columns import as_column
+from reelscope.functions.text import without_carriage_return
 from reelscope.operators.column_types import apply_schema
-from reelscope.sources.csv_splits import read_record_texts
+from reelscope.operators.joins import attach
+from reelscope.operators.ordering import ROW_BITS, number_rows
+from reelscope.sources.csv_headers import check_headers, read_header
 from reelscope.sources.tables import BYTES_PER_BATCH, NO_FILE_IS_TOO_OLD
+from reelscope.storage.scratch import scratch_table
 
 # Holds the text of a record that has too few or too many fields, and is null for the others.
 MALFORMED = "malformed_record"
 FILE_NAME = "file_name"
-# Splitting takes about twice the CPU time, so it is kept for files that would hold up a task for minutes.
-SPLIT_ABOVE_BYTES = 4 * 2**30
 
-DIALECT = {"quote": '"', "escape": '"', "mode": "PERMISSIVE", "columnNameOfCorruptRecord": MALFORMED}
-# Left to guess the line ending, Spark merges the records of a file that mixes LF and CRLF, and rewrites
-# CRLF inside quoted text. Splitting at LF leaves a stray CR instead, which `_tidy` removes.
-FILE_OPTIONS = {**DIALECT, "header": "true", "multiLine": "true", "lineSep": "\n"}
+DIALECT = {"quote": '"', "escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+FILE_OPTIONS = {
+    **DIALECT,
+    "header": "true",
+    "multiLine": "true",
+    "recursiveFileLookup": "true",
+    # Left to guess the line ending, Spark merges the records of a file that mixes LF and CRLF, and rewrites
+    # CRLF inside quoted text. Splitting at LF leaves a stray CR instead, which `_settle` deals with.
+    "lineSep": "\n",
+    "columnNameOfCorruptRecord": "_text",
+    # The parser reserves a slot for each field that a record in a file might have, by default only 20,480.
+    "maxColumns": str(2**20),
+}
+FIELD = r'(?:"[^"]*+"?+)*+[^,]*+'
 # One record: quoted stretches and other text, up to a line break outside quotes.
 RECORD = r'(?:"[^"]*+"|[^"\r\n]++|\r(?!\n))++'
 
@@ -34,12 +46,6 @@ def text_schema(columns: Sequence[str]) -> StructType:
     return StructType([StructField(name, StringType()) for name in columns])
 
 
-def read_header(spark: SparkSession, path: str) -> list[str]:
-    """The column names of one file under `path`, which all must share; none if the files are empty."""
-    first = spark.read.text(str(path), recursiveFileLookup=True).where(F.trim("value") != "").head()
-    return next(csv.reader([first.value])) if first else []
-
-
 def read_csv_multiline(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
     """Typed rows of the files under `path`; a field that is no valid number becomes null.
 
@@ -49,68 +55,75 @@ def read_csv_multiline(spark: SparkSession, path: str, schema: StructType | None
     return apply_schema(read_csv_records(spark, path, columns), schema)
 
 
-def read_csv_records(
-    spark: SparkSession,
-    path: str,
-    columns: Sequence[str],
-    provenance: bool = False,
-    split_above_bytes: int = SPLIT_ABOVE_BYTES,
-) -> DataFrame:
-    """Records of the files under `path`; `provenance` adds the MALFORMED and FILE_NAME columns.
-
-    A file is read by one task, unless it is larger than `split_above_bytes`.
-    """
-    reader = spark.read.schema(text_schema([*columns, MALFORMED])).options(**FILE_OPTIONS)
-    scan = reader.option("recursiveFileLookup", "true").csv(str(path))
-    is_large = F.col("_metadata.file_size") > split_above_bytes
-    parsed = scan.where(~is_large).withColumn(FILE_NAME, F.col("_metadata.file_path"))
-    if not scan.where(is_large).isEmpty():
-        texts = read_record_texts(spark, str(path), is_large)
-        fields = split_fields(F.col("text"), [*columns, MALFORMED], DIALECT)
-        parsed = parsed.union(texts.select(fields, "file"))
-    records = _tidy(parsed, columns)
+def read_csv_records(spark: SparkSession, path: str, columns: Sequence[str], provenance: bool = False) -> DataFrame:
+    """Records of the files under `path`, all headed by `columns`. `provenance` adds MALFORMED and FILE_NAME."""
+    check_headers(spark, path, columns)
+    records = _settle(spark.read.schema(_scan_schema(columns)).options(**FILE_OPTIONS).csv(str(path)), columns)
     return records if provenance else records.drop(MALFORMED, FILE_NAME)
 
 
+def read_numbered_records(spark: SparkSession, path: str, columns: Sequence[str], name: str = "row_no") -> DataFrame:
+    """The same with a column `name` that rises, with gaps, by file path and then by position in the file."""
+    listing = spark.read.format("binaryFile").load(str(path), recursiveFileLookup=True)
+    paths = number_rows(listing.select(F.col("_metadata.file_path").alias(FILE_NAME)), [FILE_NAME], "_file_no")
+    records = read_csv_records(spark, path, columns, provenance=True).withColumn(name, F.monotonically_increasing_id())
+    number = F.shiftleft("_file_no", ROW_BITS) + F.col(name) % 2**ROW_BITS
+    numbered = attach(records, scratch_table(paths), [FILE_NAME]).withColumn(name, number)
+    return numbered.drop("_file_no", MALFORMED, FILE_NAME)
+
+
 def stream_csv(
     spark: SparkSession, path: str, schema: StructType, bytes_per_batch: int = BYTES_PER_BATCH
 ) -> DataFrame:
-    """Typed rows of the files in a landing folder, as they arrive."""
-    reader = spark.readStream.schema(text_schema(schema.names)).options(**FILE_OPTIONS)
+    """Typed rows of the files in a landing folder as they arrive, with their FILE_NAME. Headers are not checked."""
+    reader = spark.readStream.schema(_scan_schema(schema.names)).options(**FILE_OPTIONS)
     reader = reader.options(maxBytesPerTrigger=bytes_per_batch, maxFileAge=NO_FILE_IS_TOO_OLD)
-    parsed = reader.option("recursiveFileLookup", "true").csv(str(path))
-    return apply_schema(_tidy(parsed, schema.names), schema)
+    return apply_schema(_settle(reader.csv(str(path)), schema.names).drop(MALFORMED), schema)
 
 
 def parse_csv_texts(texts: DataFrame, content: str, columns: Sequence[str]) -> DataFrame:
     """Records of a table whose column `content` holds a whole CSV file, with its other columns and MALFORMED."""
-    others = [name for name in texts.columns if name != content]
+    others, text = [name for name in texts.columns if name != content], F.col("_text")
     records = texts.select(*others, F.posexplode(F.regexp_extract_all(content, F.lit(RECORD), 0)).alias("_n", "_text"))
-    return records.where(F.col("_n") > 0).select(*others, split_fields(F.col("_text"), [*columns, MALFORMED], DIALECT))
+    fields = spread(_parse(text, columns))
+    return records.where(F.col("_n") > 0).select(*others, fields, _if_malformed(text, columns).alias(MALFORMED))
+
+
+def leading_fields(record: Column, field: str, count: int) -> Column:
+    """A record's text up to the end of `count` fields of the pattern `field`. No surplus then reaches the parser."""
+    return F.regexp_extract(record, rf"(?s)\A{field}(?:,{field}){{0,{count - 1}}}+", 0)
+
+
+def spread(fields: Column) -> Column:
+    """A struct's fields as columns. As a generator, it keeps the optimizer from copying a parse into every filter."""
+    return F.inline(F.array(fields))
+
+
+def _parse(record: Column, columns: Sequence[str]) -> Column:
+    return F.from_csv(leading_fields(record, FIELD, len(columns)), text_schema(columns).toDDL(), DIALECT)
+
+
+def _if_malformed(record: Column, columns: Sequence[str]) -> Column:
+    return F.when(~record.rlike(rf"\A{FIELD}(?:,{FIELD}){{{len(columns) - 1}}}+\z"), record)
+
+
+def _scan_schema(columns: Sequence[str]) -> StructType:
+    """Spark hands over a record's `_text` only if it does not fit the schema, so this one has a field too many."""
+    return text_schema([*columns, "_surplus", "_text"])
 
 
-def split_fields(record: Column, columns: Sequence[str], dialect: dict[str, str]) -> Column:
-    """Generator: one text column for each field of a record.
+def _settle(scan: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Drop the CR of CRLF endings, empty lines, and the inner headers of concatenated files.
 
-    Being a generator keeps the optimizer from copying the parse into every filter on a field.
+    A field that ends in CR may have it from inside quotes or from the line ending. Such a record is parsed
+    again from its text, which has no line ending. A record without text ends in its surplus field instead.
     """
-    return F.inline(F.array(F.from_csv(record, text_schema(columns).toDDL(), dialect)))
-
-
-def _tidy(parsed: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Drop the CR of CRLF endings, empty lines, and the inner headers of concatenated files."""
-    fields = [as_column(name) for name in columns]
-    ends_record = [F.coalesce(*fields[i + 1 :], F.lit(None)).isNull() for i in range(len(fields))]
-    tidied = {
-        name: F.when(field.endswith("\r") & is_last, _without_line_ending(field)).otherwise(field)
-        for name, field, is_last in zip(columns, fields, ends_record, strict=True)
-    }
-    is_empty_line = fields[0].eqNullSafe("\r") & ends_record[0]
-    header = ",".join(columns)
-    is_header = fields[0].eqNullSafe(columns[0]) & F.concat_ws(",", *fields).isin(header, f"{header}\r")
-    return parsed.where(~(is_empty_line | is_header)).withColumns(tidied)
-
-
-def _without_line_ending(field: Column) -> Column:
-    # Only an unquoted field picks up the CR, and a field with one of these characters was quoted.
-    return F.when(field != "\r", F.regexp_replace(field, r'\A([^",\r\n]*)\r\z', "$1"))
+    fields, text = [as_column(name) for name in columns], F.ltrim("_text", F.lit("\n"))
+    in_doubt = text.isNotNull() & F.array_contains(F.array(*[field.endswith("\r") for field in fields]), True)
+    rewritten = F.to_csv(F.struct(*fields, without_carriage_return("_surplus")), DIALECT)
+    records = scan.where(~text.eqNullSafe("")).select(
+        spread(F.when(in_doubt, _parse(text, columns)).otherwise(F.struct(*fields))),
+        F.when(text.isNull(), rewritten).otherwise(_if_malformed(text, columns)).alias(MALFORMED),
+        F.col("_metadata.file_path").alias(FILE_NAME),
+    )
+    return records.where(~(fields[0].eqNullSafe(columns[0]) & (F.concat_ws(",", *fields) == ",".join(columns))))

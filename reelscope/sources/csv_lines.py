@@ -1,10 +1,9 @@
 """CSV with one record on each line and backslash escapes inside quotes.
 
 Each line is parsed alone, so a file of any size is split among tasks and a broken line cannot affect
-its neighbours. In return, a record that was torn by a line break stays two rows.
+its neighbours. In return, a record that was torn by a line break stays two rows; `torn_records` mends those.
 """
 
-import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,36 +12,49 @@ from pyspark.sql.types import StructType
 
 from reelscope.functions.text import without_carriage_return
 from reelscope.operators.column_types import apply_schema
-from reelscope.sources.csv_files import read_header, split_fields
+from reelscope.sources.csv_files import leading_fields, spread, text_schema
+from reelscope.sources.csv_headers import check_headers, read_header
 
 DIALECT = {"quote": '"', "escape": "\\", "mode": "PERMISSIVE"}
 
-_QUOTED_TEXT = r'"(?:[^"\\]++|\\.)*+'
+INSIDE_QUOTES = r'(?:[^"\\]++|\\.)*+'
+FIELD = rf'(?:"{INSIDE_QUOTES})?+[^,]*+'
 # A whole line whose last field opens a quote and never closes it; group 1 is a dangling backslash.
-ENDS_INSIDE_QUOTES = rf'(?s)\A(?:(?:{_QUOTED_TEXT}"|(?!"))[^,]*+,)*+{_QUOTED_TEXT}(\\?)\z'
+ENDS_INSIDE_QUOTES = rf'(?s)\A(?:(?:"{INSIDE_QUOTES}"|(?!"))[^,]*+,)*+"{INSIDE_QUOTES}(\\?)\z'
 
 
 def read_csv_lines(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
-    """Typed rows of the files under `path`; a field that is no valid number becomes null.
+    """Typed rows of the files under `path`, which must share a header; a field that is no valid number becomes null.
 
     Without a schema, names come from the header and types from an extra pass over all the data.
     """
     columns = schema.names if schema else read_header(spark, path)
-    return apply_schema(read_line_records(spark, path, columns), schema)
+    return apply_schema(read_line_records(spark, path, columns, check_headers(spark, path, columns)), schema)
 
 
-def read_line_records(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
+def read_line_records(
+    spark: SparkSession, path: str, columns: Sequence[str], headers: Sequence[str] = ()
+) -> DataFrame:
     """The lines of the files under `path`, with every field as text."""
     # Lines end in LF or CRLF. By default Spark would also end one at a CR in the middle of its text.
     lines = spark.read.text(str(path), lineSep="\n", recursiveFileLookup=True)
-    return parse_csv_lines(lines.select(without_carriage_return("value").alias("line")), "line", columns)
+    return parse_csv_lines(lines.select(without_carriage_return("value").alias("line")), "line", columns, headers)
 
 
-def parse_csv_lines(lines: DataFrame, line: str, columns: Sequence[str]) -> DataFrame:
-    """Replace the column `line` by its fields as text. Blank lines and headers are skipped."""
-    header = ",".join(f'"?{re.escape(name)}"?' for name in columns)
-    records = lines.where(~F.col(line).rlike(rf"\A(?: *|{header})\z"))
+def parse_csv_lines(lines: DataFrame, line: str, columns: Sequence[str], headers: Sequence[str] = ()) -> DataFrame:
+    """Replace the column `line` by its fields as text.
+
+    Blank lines are skipped, and so are those equal to one of `headers`: by default the names joined by commas.
+    """
+    records = lines.where((F.trim(line) != "") & ~F.col(line).isin(list(headers) or [",".join(columns)]))
     # Spark's parser garbles the end of a quote that is never closed, so close it first.
-    closed = F.regexp_replace(line, ENDS_INSIDE_QUOTES, '$0$1"')
+    closed = F.regexp_replace(leading_fields(F.col(line), FIELD, len(columns)), ENDS_INSIDE_QUOTES, '$0$1"')
     others = [name for name in lines.columns if name != line]
-    return records.select(*others, split_fields(closed, columns, DIALECT))
+    return records.select(*others, spread(F.from_csv(closed, text_schema(columns).toDDL(), DIALECT)))
+
+
+def find_header(lines: DataFrame, required: Sequence[str]) -> str:
+    """The first `line` by `line_no` that names all `required` columns; if there is none, just those names."""
+    names = F.split(F.translate("line", '"', ""), ",")
+    is_header = F.col("line").contains(required[0]) & (F.size(F.array_except(F.lit(list(required)), names)) == 0)
+    return lines.where(is_header).agg(F.min_by("line", "line_no")).first()[0] or ",".join(required)

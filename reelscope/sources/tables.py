@@ -13,6 +13,7 @@ from pyspark.sql.types import (
 )
 
 from reelscope.storage import files
+from reelscope.storage.versions import VersionedFolder
 
 BYTES_PER_BATCH = 16 * 2**30
 # By default a file stream silently skips files that are a week older than the newest one it has seen.
@@ -62,10 +63,14 @@ TABLES = {
 def read_table(spark: SparkSession, data_dir: str, name: str, as_stored: bool = False) -> DataFrame:
     """The file or folder `<data_dir>/<name>.parquet`, with its declared schema or `as_stored`.
 
-    Under the declared schema, a column that the files lack is read as nulls.
+    Under the declared schema, a column that the files lack is read as nulls. If `data_dir` is the output of a
+    job that published the table, its current version is read.
     """
+    path = files.join(data_dir, f"{name}.parquet")
+    if not files.exists(spark, path) and (versions := VersionedFolder(spark, data_dir).live()):
+        path = files.join(versions[-1].path, f"{name}.parquet")
     reader = spark.read if as_stored else spark.read.schema(TABLES[name])
-    return reader.parquet(files.join(data_dir, f"{name}.parquet"))
+    return reader.parquet(path)
 
 
 def stream_table(

@@ -89,19 +89,28 @@ def assert_same_rows(actual, expected):
         assert got == wanted or got == tuple(map(tolerant, wanted))
 
 
-def final_plan(df):
-    """The operators that adaptive execution ended up running, subqueries included, one on each line."""
+def plan_nodes(df):
+    """Run a query, and return the operators that adaptive execution ended up with, subqueries included."""
 
-    def lines(node):
+    def walk(node):
         if node.nodeName() == "AdaptiveSparkPlan":
-            return lines(node.executedPlan())
+            return walk(node.executedPlan())
         if node.nodeName().endswith("QueryStage"):
-            return lines(node.plan())
+            return walk(node.plan())
         below = [nodes.apply(i) for nodes in (node.children(), node.subqueries()) for i in range(nodes.size())]
-        return [node.simpleString(100), *(line for child in below for line in lines(child))]
+        return [node, *(descendant for child in below for descendant in walk(child))]
 
     df.collect()
-    return "\n".join(lines(df._jdf.queryExecution().executedPlan()))
+    return walk(df._jdf.queryExecution().executedPlan())
+
+
+def final_plan(df):
+    return "\n".join(node.simpleString(100) for node in plan_nodes(df))
+
+
+def plan_metric(df, operator, metric):
+    """What each operator of this name measured."""
+    return [node.metrics().apply(metric).value() for node in plan_nodes(df) if node.nodeName().strip() == operator]
 
 
 def is_known(number):

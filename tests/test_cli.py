@@ -16,6 +16,8 @@ COMMANDS = {
     "export-json {data} {out}": "v000001-from0",
     "export-points {data} {out} --seed 3": "v000001-from0",
     "run-sql {data} TABLE`movies` --title Everything": "== Everything ==",
+    "query-csv {csv} {out} TABLE`movie_genres` --title Mentions": "== Mentions ==",
+    "repair-lines {data} {out}": "intact",
     "predict years {data} {out}": "predicted_year",
     "stream year-totals {data} {out}": "old_count",
     "query tag_leaderboard {data} --rows 3": "only showing top 3 rows",

@@ -6,6 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from reelscope.jobs.catalog_report import run_catalog_report
+from reelscope.jobs.csv_sql import run_csv_sql
 from reelscope.jobs.imputed_report import run_imputed_report
 from reelscope.jobs.ingest import ingest_csv, run_validation
 from reelscope.jobs.publish import export_ranking, publish_catalog
@@ -13,12 +14,13 @@ from reelscope.jobs.sql import run_sql
 from reelscope.plans import leaderboards, lift
 from reelscope.plans.quality import Limits
 from reelscope.plans.recipes import clean_by_dropping
+from reelscope.queries.crawls import infer_line_schema
 from reelscope.queries.defects import validate_catalog
 from reelscope.queries.inputs import identified_movies
 from reelscope.sources.csv_files import read_csv_multiline
-from reelscope.sources.tables import RAW_MOVIE
+from reelscope.sources.tables import RAW_MOVIE, read_table
 from reelscope.storage.versions import VersionedFolder
-from tests.helpers import raw_movies, tuples
+from tests.helpers import raw_movies, tuples, write_tables
 
 MOVIES_CSV = '''\
 movie_id,title,year,rating_score,rating_count,collect_count,genres,countries,directors,summary
@@ -105,9 +107,53 @@ def test_imputed_report_uses_one_median_throughout(spark, csv_folder, tmp_path,
         ("Drama", "Alpha", 9.0, 1994, 2),
         ("Drama", "Beta", 8.0, 1999, 3),
     ]
+    assert stored(spark, out, "schema")[::2][:2] == [("movie_id", "string", "int", 2), ("year", "int", "int", 0)]
     assert "27.27%" in capsys.readouterr().out
 
 
+def test_the_first_row_goes_by_path_and_position_and_not_by_file_size(spark, tmp_path):
+    header = MOVIES_CSV.splitlines()[0]
+    (tmp_path / "day1.csv").write_text(f"{header}\n1,First,2000,7\n1,Second,2000,7\n")
+    (tmp_path / "day2.csv").write_text(f"{header}\n" + "1,Later,2000,7\n" * 50)
+    assert [movie.title for movie in clean_by_dropping(read_csv_multiline(spark, tmp_path)).collect()] == ["First"]
+
+
+def test_sql_over_csv_files_keeps_a_table_for_the_other_jobs(spark, csv_folder, tmp_path, capsys):
+    header, out = MOVIES_CSV.splitlines()[0], tmp_path / "out"
+    (csv_folder / "earlier.csv").write_text(f"{header}\n8,Theta,soon,7,,,War,,Di\n")
+    for _ in range(2):
+        years = run_csv_sql(spark, csv_folder, out)
+    assert tuples(years) == [
+        (2001, 1, 1, 0, 0),
+        (1999, 1, 2, 2, 1),
+        (1994, 1, 2, 1, 1),
+        (1980, 1, 0, 1, 0),
+        (1979, 1, 0, 1, 1),
+        (None, 1, 1, 1, 0),
+    ]
+    assert "debuts by year" in capsys.readouterr().out
+    raw = read_table(spark, out, "raw_movies", as_stored=True)
+    assert raw.schema == RAW_MOVIE
+    assert [row.movie_id for row in sorted(raw.collect())] == [8, 1, 1, 2, 3, 4, 5, 6, 7, 8]
+
+    (csv_folder / "other.csv").write_text(f"extra,{header}\n")
+    with pytest.raises(ValueError, match="Headers differ"):
+        run_csv_sql(spark, csv_folder, out)
+
+
+def test_an_extra_column_of_the_lines_gets_its_type(spark, tmp_path):
+    lines = ["", f"minutes,{MOVIES_CSV.splitlines()[0]}", "95,1,A,1994", "120,3000000000,B,n/a,7.5", ",,,x"]
+    data_dir = write_tables(tmp_path, movie_lines=[{"line_no": i, "line": line} for i, line in enumerate(lines)])
+    types = tuples(infer_line_schema(spark, data_dir))
+    assert types[:5] == [
+        ("minutes", 1, "int", "int", None),
+        ("movie_id", 2, "bigint", "bigint", None),
+        ("title", 3, "string", None, 2),
+        ("year", 4, "string", "int", 3),
+        ("rating_score", 5, "double", "double", None),
+    ]
+
+
 def test_reports_name_the_columns_that_a_file_lacks(spark, tmp_path):
     (tmp_path / "other.csv").write_text("movie_id,title\n1,Alpha\n")
     with pytest.raises(ValueError, match="lacks the column.*year, rating_score"):

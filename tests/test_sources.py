@@ -9,10 +9,17 @@ from urllib.parse import urlparse
 
 import pytest
 
-from reelscope.sources.csv_files import MALFORMED, parse_csv_texts, read_csv_multiline, read_csv_records
+from reelscope.sources.csv_files import (
+    MALFORMED,
+    parse_csv_texts,
+    read_csv_multiline,
+    read_csv_records,
+    stream_csv,
+    text_schema,
+)
 from reelscope.sources.csv_lines import parse_csv_lines, read_csv_lines
 from reelscope.sources.json_records import export_json_records, read_json_records
-from reelscope.storage import scratch
+from reelscope.storage import files, scratch
 from reelscope.storage.frames import local_table
 from reelscope.storage.versions import VersionedFolder, VersionedTable
 from tests.helpers import NAN, assert_same_rows, tuples
@@ -23,7 +30,7 @@ COLUMNS = ["id", "a", "b"]
 def random_csv(seed, records=400):
     """A file's text, and the fields that were written to it."""
     rng = random.Random(seed)
-    pieces = ["x", "é", "界", " ", ",", '"', "\\", "\n", "\r\n", "\rx", "#", "\t"]
+    pieces = ["x", "é", "界", " ", ",", '"', "\\", "\n", "\r\n", "\r", "#", "\t"]
     text, rows = ",".join(COLUMNS), []
     for i in range(records):
         fields = ["".join(rng.choices(pieces, k=rng.randint(0, 4))) for _ in range(rng.choice([0, 1, 2, 2, 2, 3]))]
@@ -59,15 +66,14 @@ def split_line(line):
         rest.pop(0)
 
 
-@pytest.mark.parametrize("split_above_bytes", [2**30, 0], ids=["whole files", "split files"])
-def test_quoted_text_survives_any_mix_of_line_endings(spark, configure, tmp_path, split_above_bytes):
+def test_quoted_text_survives_any_mix_of_line_endings(spark, configure, tmp_path):
     configure({"spark.sql.files.maxPartitionBytes": "300", "spark.sql.files.openCostInBytes": "0"})
     expected = []
     for seed in range(3):
         text, rows = random_csv(seed)
         (tmp_path / f"{seed}.csv").write_bytes(text.encode())
         expected += [(*padded(row), len(row) != len(COLUMNS)) for row in rows]
-    records = read_csv_records(spark, tmp_path, COLUMNS, provenance=True, split_above_bytes=split_above_bytes)
+    records = read_csv_records(spark, tmp_path, COLUMNS, provenance=True)
     assert_same_rows(tuples(records.select(*COLUMNS, records[MALFORMED].isNotNull())), expected)
 
 
@@ -78,19 +84,62 @@ def test_csv_held_in_a_column_is_read_like_a_file(spark):
     assert [row[MALFORMED] is None for row in records.collect()] == [len(row) == len(COLUMNS) for row in rows]
 
 
-def test_a_large_file_is_split_even_inside_a_record(spark, configure, tmp_path):
+def test_a_file_larger_than_a_partition_is_not_cut_inside_a_record(spark, configure, tmp_path):
     configure({"spark.sql.files.maxPartitionBytes": "500"})
     poem = "9,looks like,a record\n\n" * 100
     (tmp_path / "large.csv").write_text(f'id,a,b\n1,"{poem}","{poem}"\n2,x,y\n')
     (tmp_path / "small.csv").write_text("id,a,b\n3,x,y\n")
-    records = read_csv_records(spark, tmp_path, COLUMNS, split_above_bytes=1000)
+    records = read_csv_records(spark, tmp_path, COLUMNS)
     assert sorted(tuples(records)) == [("1", poem, poem), ("2", "x", "y"), ("3", "x", "y")]
 
 
-def test_a_stray_quote_in_a_split_file_is_an_error(spark, tmp_path):
-    (tmp_path / "inches.csv").write_text('id,a,b\n1,7" single,x\n2,12" single,y\n')
-    with pytest.raises(Exception, match='unquoted field of .*inches.csv: 1,7" single'):
-        read_csv_records(spark, tmp_path, COLUMNS, split_above_bytes=0).collect()
+def test_a_stray_quote_is_an_ordinary_character(spark, tmp_path):
+    (tmp_path / "inches.csv").write_bytes(b'id,a,b\n1,7" single,x\n2,12" single,y\r\n')
+    records = read_csv_records(spark, tmp_path, COLUMNS, provenance=True).select(*COLUMNS, MALFORMED)
+    assert tuples(records) == [("1", '7" single', "x", None), ("2", '12" single', "y", None)]
+
+
+def test_records_come_out_whole_across_the_parser_s_buffers(spark, tmp_path):
+    text, rows = random_csv(seed=4, records=130_000)
+    (tmp_path / "large.csv").write_bytes(text.encode())
+    records = read_csv_records(spark, tmp_path, COLUMNS, provenance=True)
+    actual = records.select(*COLUMNS, records[MALFORMED].isNotNull()).toArrow().to_pydict()
+    assert list(zip(*actual.values())) == [(*padded(row), len(row) != len(COLUMNS)) for row in rows]
+
+
+def test_surplus_fields_and_quoted_carriage_returns_in_files_streams_and_columns(spark, tmp_path):
+    crowded = "1,x,y" + "," * 21_000
+    text = f'id,a,b\r\n{crowded}\r\n2,x,"abc\r"\n3,x,"\r"\r\n4,"T\r",\n5,x,abc\r\n6,x,"y\r",z\r\n'
+    expected = [("1", "x", "y"), ("2", "x", "abc\r"), ("3", "x", "\r"), ("4", "T\r", None), ("5", "x", "abc")]
+    expected.append(("6", "x", "y\r"))
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in" / "odd.csv").write_bytes(text.encode())
+
+    in_column = parse_csv_texts(local_table(spark, [(text,)], "content string"), "content", COLUMNS)
+    for records in (read_csv_records(spark, tmp_path / "in", COLUMNS, provenance=True), in_column):
+        assert tuples(records.select(COLUMNS)) == expected
+        assert tuples(records.select(MALFORMED).dropna()) == [(crowded,), ('6,x,"y\r",z',)]
+
+    streamed = []
+    writer = stream_csv(spark, tmp_path / "in", text_schema(COLUMNS)).select(COLUMNS).writeStream
+    writer = writer.foreachBatch(lambda batch, _: streamed.extend(tuples(batch))).trigger(availableNow=True)
+    writer.start(checkpointLocation=str(tmp_path / "checkpoint")).awaitTermination()
+    assert streamed == expected
+
+
+def test_a_line_is_dropped_only_if_it_is_blank_or_the_header_itself(spark, tmp_path):
+    lines = ["id,a,b", '"id","a","b"', "  ", "1,x,y" + "," * 21_000, "id,a,b"]
+    (tmp_path / "lines.csv").write_text("\n".join(lines))
+    in_table = parse_csv_lines(local_table(spark, zip(lines), "line string"), "line", COLUMNS)
+    assert tuples(in_table) == tuples(read_csv_lines(spark, tmp_path)) == [("id", "a", "b"), ("1", "x", "y")]
+
+
+@pytest.mark.parametrize("read", [read_csv_multiline, read_csv_lines])
+def test_files_with_their_columns_in_different_orders_are_refused(spark, tmp_path, read):
+    (tmp_path / "day1.csv").write_text("id,a,b\n1,x,y\n")
+    (tmp_path / "day2.csv").write_text("id,b,a\n2,y,x\n")
+    with pytest.raises(ValueError, match="Headers differ: .*day2.csv has 'id,b,a' instead of 'id,a,b'"):
+        read(spark, tmp_path, text_schema(COLUMNS))
 
 
 def test_a_very_long_field_is_read_whole(spark, tmp_path):
@@ -164,6 +213,21 @@ def test_pruning_removes_only_what_the_same_writer_made(spark, tmp_path):
     assert (tmp_path / "notes.txt").exists()
 
 
+def test_finding_the_current_version_does_not_list_the_whole_history(spark, tmp_path, monkeypatch):
+    folder = VersionedFolder(spark, tmp_path)
+    for number, first in [(1, 0), (150, 0), (250, 0), (399, 0), (400, 400)]:
+        with folder.new_version(number, first):
+            pass
+    with pytest.raises(OSError), folder.new_version(500):
+        raise OSError("simulated crash")
+    assert [version.number for version in folder.obsolete()] == [1, 150, 250]
+
+    listed, list_folder = [], files.folders_holding
+    monkeypatch.setattr(files, "folders_holding", lambda *args: listed.append(Path(args[1]).name) or list_folder(*args))
+    assert [version.number for version in VersionedFolder(spark, tmp_path).live()] == [399, 400]
+    assert listed == ["since000500", "since000400", "since000300"]
+
+
 def test_reading_before_anything_is_published_says_so(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="Nothing has been published"):
         VersionedFolder(spark, tmp_path / "absent").current_path()
