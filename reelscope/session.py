@@ -13,11 +13,6 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Rows are multiplied by their tags after the shuffle, so even a small partition is worth a task.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
-    # Streams remember every id they have seen, which is more than fits on an executor's heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

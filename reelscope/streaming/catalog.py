@@ -1,14 +1,19 @@
 """Stored movie tables that follow the files and the re-fetched records as they arrive."""
 
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from reelscope.plans.changes import latest_updates, newest_first
+from reelscope.plans.changes import newest_first
 from reelscope.plans.recipes import complete_records, first_records, identified
 from reelscope.plans.vocabulary import MOVIE_COLUMNS
-from reelscope.sources.csv_files import stream_csv
+from reelscope.sources.csv_files import FILE_NAME, stream_csv
+from reelscope.sources.csv_headers import check_headers
 from reelscope.sources.tables import BYTES_PER_BATCH, MOVIE_UPDATE, RAW_MOVIE
+from reelscope.storage.files import escape_glob
+from reelscope.storage.scratch import checkpoint
+from reelscope.storage.versions import VersionedTable
 from reelscope.streaming.job import MergeJob
 from reelscope.streaming.tables import KeyedTable
 
@@ -30,6 +35,13 @@ class CsvIngest(MergeJob):
         """The stream to start this job on."""
         return stream_csv(self.spark, landing_folder, RAW_MOVIE, bytes_per_batch)
 
+    def store(self, batch: DataFrame, batch_id: int) -> None:
+        """Stop before storing anything if one of the batch's files has its columns in another order."""
+        rows = checkpoint(batch)
+        if landed := [escape_glob(unquote(row[0])) for row in rows.select(FILE_NAME).distinct().collect()]:
+            check_headers(self.spark, landed, RAW_MOVIE.names)
+        self.merge(rows)
+
     def merge(self, rows: DataFrame) -> None:
         self.movies.merge(identified(rows))
         self.movies.compact_if_due()
@@ -58,27 +70,33 @@ class CleanCatalog(MergeJob):
 
 
 class UpsertedCatalog(MergeJob):
-    """A full export with updates merged in. A movie's `action` is `kept`, `updated` or `inserted`."""
+    """A full export with updates merged in. A movie's `action` is `kept`, `updated` or `inserted`.
+
+    A batch is only added to the stored updates. They meet the export when the catalog is read.
+    """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        schema = StructType(list(MOVIE_UPDATE)).add("action", "string")
-        self.movies = KeyedTable(spark, self.path("movies"), schema, "movie_id", newest_first())
+        self.export = VersionedTable(spark, self.path("export"), MOVIE_UPDATE)
+        self.updates = KeyedTable(spark, self.path("updates"), MOVIE_UPDATE, "movie_id", newest_first())
 
     def needs_export(self) -> bool:
-        return not self.movies.files.versions()
+        return not self.export.latest()
 
     def load_export(self, raw: DataFrame) -> None:
         """Store the starting catalog. Only the first call counts, so a rerun does not undo any update."""
         if self.needs_export():
-            self.movies.load(export_as_updates(raw).withColumn("action", F.lit("kept")))
+            self.export.replace(export_as_updates(raw))
 
     def merge(self, rows: DataFrame) -> None:
-        # Any stored version of a movie tells whether it came from the export, so two columns are read.
-        exported = self.movies.files.read().where(F.col("action") != "inserted")
-        actions = exported.select("movie_id", F.lit("updated").alias("action"))
-        self.movies.merge(latest_updates(rows).join(actions, "movie_id", "left").fillna({"action": "inserted"}))
-        self.movies.compact_if_due()
+        self.updates.merge(identified(rows))
+        self.updates.compact_if_due()
 
     def read(self) -> DataFrame:
-        return self.movies.read().select(*MOVIE_COLUMNS, "update_id", "action")
+        export, updates = self.export.read(), self.updates.read()
+        updated_ids = self.updates.files.read().select("movie_id")
+        kept = export.join(updated_ids, "movie_id", "left_anti").withColumn("action", F.lit("kept"))
+        replaced = export.select("movie_id").join(updated_ids, "movie_id", "left_semi")
+        replaced = replaced.withColumn("action", F.lit("updated"))
+        changed = updates.join(replaced, "movie_id", "left").fillna({"action": "inserted"})
+        return kept.unionByName(changed).select(*MOVIE_COLUMNS, "update_id", "action")

@@ -16,7 +16,7 @@ from reelscope.sources.tables import MOVIE_UPDATE
 from reelscope.storage.scratch import checkpoint
 from reelscope.storage.versions import VersionedTable
 from reelscope.streaming.job import StreamJob, first_arrivals
-from reelscope.streaming.tables import RunningTotals
+from reelscope.streaming.tables import KEPT_VERSIONS, MAX_PARTS, RunningTotals
 
 SCORED_COLUMNS = ("update_id", "movie_id", "fetched_at", "rating_score", "rating_count")
 
@@ -31,7 +31,7 @@ class WeightedScores(StreamJob):
         self.prior = VersionedTable(spark, self.path("prior"), StructType.fromDDL("c double, m bigint"))
 
     def needs_export(self) -> bool:
-        return not self.prior.versions()
+        return not self.prior.latest()
 
     def load_export(self, raw: DataFrame) -> None:
         """Take `c` and `m` from a full export. Only the first call counts, so scores stay comparable."""
@@ -40,12 +40,15 @@ class WeightedScores(StreamJob):
             self.prior.replace(rating_prior(movies))
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return first_arrivals(voted(stream).dropna(subset="rating_score").select(*SCORED_COLUMNS))
+        return first_arrivals(voted(stream).dropna(subset="rating_score").select(*SCORED_COLUMNS), "update_id")
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         weighted_score = shrink_score("rating_score", "rating_count", "m", "c")
         scored = attach_global_stats(batch, self.prior.read()).withColumn("weighted_score", weighted_score)
         self.scores.append(scored, batch_id)
+        if parts := self.scores.parts_to_compact(MAX_PARTS):
+            self.scores.replace(self.scores.read_versions(parts).hint("rebalance"), parts[-1].number, parts[0].first)
+            self.scores.prune(KEPT_VERSIONS)
 
     def read(self) -> DataFrame:
         return self.scores.read()
@@ -62,7 +65,7 @@ class DailyMissingProfile(StreamJob):
     def prepare(self, stream: DataFrame) -> DataFrame:
         flags = [is_missing(stream.schema[name]).alias(name) for name in MOVIE_COLUMNS]
         fetch_date = F.col("fetched_at").cast("date").alias("fetch_date")
-        return first_arrivals(stream.select("update_id", fetch_date, *flags))
+        return first_arrivals(stream.select("update_id", fetch_date, *flags), "update_id")
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         def measures(flag: StructField) -> dict[str, Column]:

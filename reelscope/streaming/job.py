@@ -1,13 +1,22 @@
 """What all streaming jobs share: a folder, a way to start, and dropping rows that were seen before."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from reelscope.storage import files
 
+# Streams remember every id that they have seen, which is more than fits on an executor's heap.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 class StreamJob(ABC):
     """A stream and the tables it maintains, all under one folder on shared storage.
@@ -41,7 +50,8 @@ class StreamJob(ABC):
             raise RuntimeError(f"{type(self).__name__} needs load_export before its first batch")
         writer = self.prepare(stream).writeStream.outputMode("update").foreachBatch(self.store)
         writer = writer.trigger(**trigger) if trigger else writer
-        return writer.option("checkpointLocation", self.path("checkpoint")).start()
+        with _state_on_disk(stream.sparkSession):
+            return writer.option("checkpointLocation", self.path("checkpoint")).start()
 
     def run(self, stream: DataFrame, every: str | None = None) -> DataFrame:
         """Process all that has arrived and return the result, or keep going with a batch `every` so often."""
@@ -64,16 +74,22 @@ class MergeJob(StreamJob):
         self.merge(batch)
 
 
-def first_arrivals(stream: DataFrame) -> DataFrame:
-    """Each distinct row once, in the batch in which it first arrives. Needs the update output mode.
-
-    `dropDuplicates` would send every copy of a hot row to one task. An aggregation merges the copies
-    before the shuffle: it emits the rows that a batch touched, and the new ones among them are those
-    that were first seen in this same batch.
+def first_arrivals(stream: DataFrame, *keys: str) -> DataFrame:
+    """One row for each key, in the batch in which it first arrives.
 
-    There is no watermark, because a row counts however late it is. State thus holds every distinct
-    row, so select only the columns that are needed first.
+    There is no watermark, because a row counts however late it is. State thus holds every key.
     """
-    stamped = stream.withColumn("_batch_time", F.current_timestamp())
-    seen = stamped.groupBy(*stream.columns).agg((F.min("_batch_time") == F.max("_batch_time")).alias("_new"))
-    return seen.where("_new").drop("_new")
+    return stream.dropDuplicates(list(keys))
+
+
+@contextmanager
+def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Supply the `STATE_SETTINGS` that the session leaves open. A stream copies its settings as it starts."""
+    unset = [key for key in STATE_SETTINGS if spark.conf.get(key, None) is None]
+    try:
+        for key in unset:
+            spark.conf.set(key, STATE_SETTINGS[key])
+        yield
+    finally:
+        for key in unset:
+            spark.conf.unset(key)

@@ -1,6 +1,9 @@
 """Two kinds of stored table that batches can be applied to more than once without harm."""
 
 from collections.abc import Callable, Mapping, Sequence
+from functools import reduce
+from itertools import batched
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,11 +11,13 @@ from pyspark.sql.types import StructType
 
 from reelscope.functions.columns import ColumnOrName
 from reelscope.operators.duplicates import dedup_by_key
-from reelscope.storage.files import size_in_bytes
 from reelscope.storage.versions import VersionedTable
 
 # How many versions stay readable for queries that started before the newest was committed.
 KEPT_VERSIONS = 10
+MAX_PARTS = 32
+# Up to this many keys of a batch are handed to Parquet, in lists short enough for it to test each key.
+MAX_PUSHED_KEYS, KEYS_PER_LIST = 500, 10
 
 
 class KeyedTable:
@@ -20,6 +25,7 @@ class KeyedTable:
 
     A merge writes only its own batch, and a read picks each key's winner among the parts. The winner
     does not depend on the order of merges or on repeats, so a late or replayed batch does no damage.
+    Loaded and compacted parts are sorted by key across their files, so a key lies in one row group of each.
     """
 
     def __init__(
@@ -29,7 +35,7 @@ class KeyedTable:
         schema: StructType,
         key: str,
         order_by: Sequence[ColumnOrName],
-        max_parts: int = 32,
+        max_parts: int = MAX_PARTS,
     ) -> None:
         self.files = VersionedTable(spark, path, schema)
         self.key = key
@@ -38,7 +44,7 @@ class KeyedTable:
 
     def load(self, rows: DataFrame) -> None:
         """Start again from `rows`, which hold no key twice."""
-        self.files.replace(rows)
+        self.files.replace(rows.orderBy(self.key))
 
     def merge(self, rows: DataFrame) -> None:
         self.files.append(self._winners(rows))
@@ -55,28 +61,24 @@ class KeyedTable:
     def changes(self, since: int) -> DataFrame:
         """What the merges after version `since` did: the rows that left (`sign` -1) and came (+1).
 
-        The earlier rows are scanned for the merged keys, and only those are compared. A row that kept
-        its place appears with both signs.
+        Only the earlier rows of the merged keys are compared. For a small batch, Parquet's statistics spare
+        reading most of the others. A row that kept its place appears with both signs.
         """
         merged = self.files.read_versions([part for part in self.files.live() if part.number > since])
-        before = self._winners(self.files.read(as_of=since).join(merged, self.key, "left_semi"))
+        earlier, keys = self.files.read(as_of=since), merged.select(self.key)
+        if len(few := [row[0] for row in keys.head(MAX_PUSHED_KEYS + 1)]) <= MAX_PUSHED_KEYS:
+            lists = [F.col(self.key).isin(*some) for some in batched(few, KEYS_PER_LIST)]
+            earlier = earlier.where(reduce(or_, lists, F.lit(False)))
+        before = self._winners(earlier.join(keys, self.key, "left_semi"))
         after = self._winners(before.unionByName(merged))
         return after.withColumn("sign", F.lit(1)).unionByName(before.withColumn("sign", F.lit(-1)))
 
     def compact_if_due(self) -> None:
-        """Once there are too many parts, rewrite the newer ones as one.
-
-        An old part is left alone until those after it weigh half as much, so that small batches do not
-        cause a large table to be rewritten.
-        """
-        parts = self.files.live()
-        if len(parts) <= self.max_parts:
-            return
-        sizes = [size_in_bytes(self.files.spark, part.path) for part in parts]
-        while len(parts) > 2 and sizes[0] > 2 * sum(sizes[1:]):
-            parts, sizes = parts[1:], sizes[1:]
-        self.files.replace(self._winners(self.files.read_versions(parts)), parts[-1].number, parts[0].first)
-        self.files.prune(KEPT_VERSIONS)
+        """Once there are too many parts, rewrite the newer ones as one."""
+        if parts := self.files.parts_to_compact(self.max_parts):
+            rows = self._winners(self.files.read_versions(parts).repartitionByRange(self.key))
+            self.files.replace(rows, parts[-1].number, parts[0].first)
+            self.files.prune(KEPT_VERSIONS)
 
     def _winners(self, rows: DataFrame) -> DataFrame:
         return dedup_by_key(rows, [self.key], self.order_by)

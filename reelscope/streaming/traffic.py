@@ -8,6 +8,9 @@ from reelscope.plans.traffic import COUNTER_ROUTE, is_answered, is_server_error
 from reelscope.streaming.job import StreamJob, first_arrivals
 from reelscope.streaming.tables import RunningTotals
 
+# How many tasks share the visits that one client makes in one hour.
+LANES = 64
+
 
 class VisitCounter(StreamJob):
     """The site's one shared counter, and the time of the latest visit that it counted."""
@@ -18,7 +21,7 @@ class VisitCounter(StreamJob):
         self.totals = RunningTotals(spark, self.path("counter"), schema, [], {"last_visit_at": F.max})
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return first_arrivals(stream.where(is_answered(COUNTER_ROUTE)).select("visit_id", "ts"))
+        return first_arrivals(stream.where(is_answered(COUNTER_ROUTE)).select("visit_id", "ts"), "visit_id")
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         increment = batch.agg(F.count("*").alias("visit_count"), F.max("ts").alias("last_visit_at"))
@@ -38,7 +41,8 @@ class RequestCounts(StreamJob):
         self.totals = RunningTotals(spark, self.path("counts"), schema, ["hostname", "route"])
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return first_arrivals(stream.select("visit_id", "hostname", "route", is_server_error().alias("failed")))
+        requests = stream.select("visit_id", "hostname", "route", is_server_error().alias("failed"))
+        return first_arrivals(requests, "visit_id")
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         increments = batch.groupBy("hostname", "route").agg(
@@ -53,8 +57,9 @@ class RequestCounts(StreamJob):
 class HourlyVisits(StreamJob):
     """Requests, counter hits and the exact number of clients in each hour of event time.
 
-    A visit makes two statements: this request happened, and this client was active in this hour. Both
-    are deduplicated in one state store, after which distinct clients can be added up like requests.
+    A visit makes two statements: this request happened, and this client was active in this hour. Once both
+    are deduplicated, distinct clients can be added up like requests. A busy client's statements are first
+    thinned out in `LANES`, so that they do not all go to one task.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
@@ -66,8 +71,10 @@ class HourlyVisits(StreamJob):
         kind = F.when(is_answered(COUNTER_ROUTE), "hit").otherwise("other")
         request = F.struct(kind.alias("kind"), F.col("visit_id").alias("id"))
         client = F.struct(F.lit("client").alias("kind"), F.col("client_id").alias("id"))
-        statements = stream.select(start_of_hour("ts").alias("hour_start"), F.inline(F.array(request, client)))
-        return first_arrivals(statements.where(F.col("id").isNotNull()))
+        lane = F.pmod(F.hash("visit_id"), F.lit(LANES)).alias("lane")
+        statements = stream.select(start_of_hour("ts").alias("hour_start"), lane, F.inline(F.array(request, client)))
+        keys = ["hour_start", "kind", "id"]
+        return first_arrivals(first_arrivals(statements.where(F.col("id").isNotNull()), *keys, "lane"), *keys)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         increments = batch.groupBy("hour_start").agg(

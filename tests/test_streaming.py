@@ -12,10 +12,11 @@ from reelscope.storage.frames import local_table
 from reelscope.streaming.aggregates import CountryGenreLift, GenreLeaderboard, YearTotals
 from reelscope.streaming.catalog import CleanCatalog, CsvIngest, UpsertedCatalog
 from reelscope.streaming.fetches import DailyMissingProfile, WeightedScores
-from reelscope.streaming.tables import KEPT_VERSIONS, KeyedTable, RunningTotals
+from reelscope.streaming.job import STATE_SETTINGS
+from reelscope.streaming.tables import KEPT_VERSIONS, MAX_PARTS, KeyedTable, RunningTotals
 from reelscope.streaming.traffic import HourlyVisits, RequestCounts, VisitCounter
 from tests import helpers
-from tests.helpers import assert_matches_sql, tuples, write_parquet
+from tests.helpers import assert_matches_sql, plan_metric, tuples, write_parquet
 
 JOBS = {
     "upsert_movie_updates": (UpsertedCatalog, "movie_updates"),
@@ -159,6 +160,58 @@ def test_small_batches_do_not_rewrite_a_large_table(spark, tmp_path):
     assert dict(table.read().groupBy("age").count().collect()) == {1: 3, 99: 49_997}
 
 
+def test_a_small_batch_neither_shuffles_nor_scans_the_stored_table(spark, configure, tmp_path):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "20k"})
+    stored = spark.range(1_000_000).selectExpr("id * 7919 % 1000000 AS key", "9 AS age")
+    table = KeyedTable(spark, tmp_path, stored.schema, "key", ["age"])
+    table.load(stored)
+    table.merge(local_table(spark, [(5, 1), (900_000, 1), (-1, 1)], stored.schema))
+
+    changes = table.changes(since=1)
+    assert sorted(tuples(changes)) == [(-1, 1, 1), (5, 1, 1), (5, 9, -1), (900_000, 1, 1), (900_000, 9, -1)]
+    assert max(plan_metric(changes, "Exchange", "shuffleRecordsWritten")) <= 5
+    assert max(plan_metric(changes, "Scan parquet", "numOutputRows")) <= 50_000
+
+
+def test_an_upsert_reads_nothing_that_is_stored(spark, tmp_path, monkeypatch):
+    catalog = UpsertedCatalog(spark, tmp_path)
+    catalog.load_export(helpers.raw_movies(spark, {}, {}))
+    with monkeypatch.context() as patch:
+        patch.delattr(type(catalog.export), "read_versions")
+        catalog.merge(updates(spark, {"update_id": 1}, {"update_id": 2, "movie_id": 3}))
+        catalog.merge(updates(spark, {"update_id": 3, "movie_id": 3}))
+    actions = catalog.read().select("movie_id", "update_id", "action")
+    assert sorted(tuples(actions)) == [(1, 1, "updated"), (2, None, "kept"), (3, 3, "inserted")]
+
+
+def test_a_hundred_batches_of_scores_leave_few_parts_and_every_row_once(spark, tmp_path):
+    job = WeightedScores(spark, tmp_path)
+    job.load_export(helpers.raw_movies(spark, {"rating_count": 5}))
+    # The batch that sets off the first compaction is replayed.
+    for batch_id in sorted([*range(100), MAX_PARTS]):
+        fetch = {"update_id": batch_id, "fetched_at": datetime(2025, 1, 1), "rating_score": 7.0, "rating_count": 5}
+        job.store(local_table(spark, [[fetch.get(name) for name in MOVIE_UPDATE.names]], MOVIE_UPDATE), batch_id)
+    assert len(job.scores.live()) <= MAX_PARTS and len(job.scores.versions()) <= 2 * MAX_PARTS
+    assert sorted(row.update_id for row in job.read().collect()) == list(range(100))
+
+
+def test_a_plain_session_keeps_its_state_in_rocksdb_and_its_settings_unchanged(spark, tmp_path):
+    write_parquet(tmp_path / "visits.parquet", "visits", [{"visit_id": 1, "ts": datetime(2025, 1, 1)}])
+    query = RequestCounts(spark, tmp_path / "job").start(stream_table(spark, tmp_path, "visits"), availableNow=True)
+    query.awaitTermination()
+    assert "rocksdbPutCount" in query.recentProgress[0].stateOperators[0].customMetrics
+    assert not any(spark.conf.get(key, None) for key in STATE_SETTINGS)
+
+
+def test_csv_ingest_stops_at_a_file_with_another_header(spark, tmp_path):
+    (tmp_path / "landing").mkdir()
+    (tmp_path / "landing" / "day [1].csv").write_text("movie_id,row_no\n1,2\n")
+    job = CsvIngest(spark, tmp_path / "job")
+    with pytest.raises(StreamingQueryException, match="Headers differ"):
+        job.run(job.watch(tmp_path / "landing"))
+    assert job.read().isEmpty()
+
+
 def test_totals_refuse_a_batch_from_before_their_latest(spark, tmp_path):
     totals = RunningTotals(spark, tmp_path, "id bigint", keys=[])
     totals.add(spark.range(3), version=5)
