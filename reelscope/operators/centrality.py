@@ -48,7 +48,7 @@ def team_influence(
             state = _step(seats, state, damping, weight)
         state = scratch_table(state)
         if state.where(F.abs(F.col("influence") - F.col("previous")) > tolerance * (1 - damping)).isEmpty():
-            return _partner_counts(lineups, seats).join(state.select("node", "influence"), "node")
+            return _partner_counts(seats).join(state.select("node", "influence"), "node")
     raise RuntimeError(f"Influence did not converge in {MAX_CHECKS * STEPS_BETWEEN_CHECKS} steps")
 
 
@@ -82,20 +82,28 @@ def _chebyshev_weights(damping: float) -> Iterator[float]:
         yield weight
 
 
-def _partner_counts(lineups: DataFrame, seats: DataFrame) -> DataFrame:
-    """Count a member's largest team by its size, and list only the partners from their other teams."""
+def _partner_counts(seats: DataFrame) -> DataFrame:
+    """Each node's number of different partners.
+
+    Members of exactly the same teams have the same count, so they are handled as one `circle`, named by 128
+    bits of its teams. A circle's largest team counts by its size. Only in its other teams does it meet the
+    other circles, after the circles have been spread over the tasks.
+    """
+    circle = F.struct(*[F.bit_xor(F.xxhash64(F.lit(half), "team")).alias(half) for half in ("low", "high")])
+    nodes = scratch_table(seats.groupBy("node").agg(circle.alias("circle")))
+    places = attach(seats, nodes, ["node"]).groupBy("team", "size", "circle", "largest_team")
+    places = scratch_table(places.agg(F.count("*").alias("partners")))
+
     in_largest = F.col("team") == F.col("largest_team")
-    others = (
-        attach(seats.where(~in_largest), lineups.select("team", "members"), ["team"])
-        .select("node", "largest_team", F.explode("members").alias("partner"))
+    roster = F.collect_list(F.struct(F.col("circle").alias("met"), "partners"))
+    rosters = places.groupBy("team").agg(roster.alias("roster"))
+    meetings = (
+        attach(places.where(~in_largest), rosters, ["team"])
+        .repartition("circle", "team")
+        .select("circle", "largest_team", F.inline("roster"))
         .distinct()
     )
-    counted = seats.select(F.col("team").alias("largest_team"), F.col("node").alias("partner"))
-    further = others.join(counted, ["largest_team", "partner"], "left_anti")
-    return (
-        seats.where(in_largest)
-        .select("node", (F.col("size") - 1).alias("partners"))
-        .unionByName(further.select("node", F.lit(1).alias("partners")))
-        .groupBy("node")
-        .agg(F.sum("partners").alias("partner_count"))
-    )
+    counted = places.select(F.col("team").alias("largest_team"), F.col("circle").alias("met"))
+    further = meetings.join(counted, ["largest_team", "met"], "left_anti").select("circle", "partners")
+    counts = further.union(places.where(in_largest).select("circle", F.col("size") - 1)).groupBy("circle")
+    return attach(nodes, counts.agg(F.sum("partners").alias("partner_count")), ["circle"]).drop("circle")

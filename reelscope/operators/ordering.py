@@ -46,8 +46,10 @@ def number_rows(df: DataFrame, order_by: Sequence[ColumnOrName], name: str = "po
     ranges before. Range bounds are sampled, so a checkpoint fixes them between counting and numbering.
     `order_by` should end in a unique key, which also lets a run of ties span several ranges.
     """
-    ranges = min(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), MAX_RANGES)
-    ordered = df.repartitionByRange(ranges, *order_by).sortWithinPartitions(*order_by)
+    # Without a number, adaptive execution merges the ranges of a small table.
+    too_many = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")) > MAX_RANGES
+    ranges = df.repartitionByRange(MAX_RANGES, *order_by) if too_many else df.repartitionByRange(*order_by)
+    ordered = ranges.sortWithinPartitions(*order_by)
     placed = checkpoint(ordered.withColumn("_place", F.monotonically_increasing_id()))
     range_no = F.shiftright("_place", ROW_BITS).cast("int")
 

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelscope.functions.numbers import number_array
 from reelscope.functions.tags import TagField, distinct_tags
 from reelscope.functions.text import normal_form
 from reelscope.operators.joins import attach
@@ -11,6 +12,8 @@ from reelscope.storage.scratch import checkpoint, scratch_table
 
 # Placeholders and junk can be misspelt too, so nothing is excluded here.
 LISTS = [TagField(column, column) for column in ("genres", "countries", "directors")]
+BITS_PER_MISSPELLING = 64
+MAX_BITMAP_WORDS = 2**17
 
 
 def tag_spelling_variants(raw: DataFrame) -> DataFrame:
@@ -34,18 +37,39 @@ def tag_spelling_variants(raw: DataFrame) -> DataFrame:
 def standardize_tags(raw: DataFrame) -> DataFrame:
     """The export with each list rewritten to its distinct names in their usual spelling, ready for cleaning.
 
-    Only the few misspelt mentions are gathered by row. Every list is then rewritten where it stands.
+    A bitmap of the misspellings' hashes picks out the rows that may need a correction. Only those are stored
+    and joined; all others are rewritten where they stand.
     """
     variants = tag_spelling_variants(raw).where(F.col("spelling") != F.col("usual_spelling"))
     misspellings = scratch_table(variants.drop("occurrences").toDF("field", "tag", "usual_spelling"))
+    in_doubt = _may_hold_any(misspellings)
+    sound = raw.where(~in_doubt).withColumns({f.column: F.array_join(distinct_tags(f), f.sep) for f in LISTS})
+
+    suspects = scratch_table(raw.where(in_doubt))
     entry = F.struct(F.struct("field", "tag"), "usual_spelling")
     corrections = (
-        attach(explode_fields(raw, LISTS), misspellings, ["field", "tag"], "inner")
+        attach(explode_fields(suspects, LISTS), misspellings, ["field", "tag"], "inner")
         .groupBy("row_no")
         .agg(F.map_from_entries(F.collect_set(entry)).alias("_corrections"))
     )
     rewritten = {field.column: _corrected_list(field) for field in LISTS}
-    return raw.join(corrections, "row_no", "left").withColumns(rewritten).drop("_corrections")
+    return sound.unionByName(suspects.join(corrections, "row_no", "left").withColumns(rewritten).drop("_corrections"))
+
+
+def _may_hold_any(misspellings: DataFrame) -> Column:
+    """True for every row that lists one of these tags, and for a few others; more once the bitmap is crowded."""
+    n_words = min(misspellings.count() * BITS_PER_MISSPELLING // 64 + 1, MAX_BITMAP_WORDS)
+
+    def word(tag: Column) -> Column:
+        return F.pmod(F.hash(tag), F.lit(n_words))
+
+    def bit(tag: Column) -> Column:
+        return F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(F.xxhash64(tag), F.lit(64)).cast("int"))
+
+    words = dict(misspellings.groupBy(word(F.col("tag"))).agg(F.bit_or(bit(F.col("tag")))).collect())
+    bitmap = number_array([words.get(i, 0) for i in range(n_words)], "bigint")
+    tags = F.concat(*[F.coalesce(distinct_tags(field), F.array()) for field in LISTS])
+    return F.exists(tags, lambda tag: F.get(bitmap, word(tag)).bitwiseAND(bit(tag)) != 0)
 
 
 def _corrected_list(field: TagField) -> Column:

@@ -5,11 +5,19 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from reelscope.jobs.sql import WHO_DIRECTS_EACH_GENRE, register_views
+from reelscope.models import imputation
+from reelscope.models.tag_regression import TagRegression
+from reelscope.operators.centrality import team_influence
 from reelscope.operators.joins import attach
+from reelscope.operators.ordering import number_rows
+from reelscope.plans.spelling import standardize_tags
 from reelscope.plans.traffic import data_request_points
 from reelscope.queries import all_queries
+from reelscope.queries.inputs import cleaned_movies
 from reelscope.sources.tables import read_table
-from tests.helpers import final_plan
+from reelscope.storage.frames import local_table
+from tests.helpers import final_plan, plan_metric, raw_movies
 
 QUERIES = all_queries()
 
@@ -71,3 +79,34 @@ def test_filters_reach_the_scan(spark, configure, sample_dir):
     configure({"spark.sql.maxMetadataStringLength": "1000"})
     plan = final_plan(data_request_points(read_table(spark, sample_dir, "visits")))
     assert re.search(r"PushedFilters: \[.*route,/api/data.*status_code,200", plan)
+
+
+def test_sql_views_do_not_clean_the_export_again(spark, odd_dir):
+    register_views(cleaned_movies(spark, odd_dir))
+    assert not re.search("row_no|WindowGroupLimit", final_plan(spark.sql(WHO_DIRECTS_EACH_GENRE)))
+
+
+def test_rows_without_a_misspelling_are_not_shuffled(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    standardized = standardize_tags(raw_movies(spark, *[{"genres": "Drama"}] * 500, *[{"genres": "drama"}] * 3))
+    assert max(plan_metric(standardized, "Exchange", "shuffleRecordsWritten")) == 3
+
+
+def test_partners_in_two_large_teams_are_counted_without_listing_pairs(spark):
+    teams = local_table(spark, [(list(range(3000)),), (list(range(1, 3002)),)], "members array<int>")
+    influence = team_influence(teams, "members")
+    assert dict(influence.groupBy("partner_count").count().collect()) == {2999: 1, 3000: 2, 3001: 2999}
+    assert max(plan_metric(influence, "Generate", "numOutputRows")) < 10
+
+
+def test_tokens_are_looked_up_once_for_both_fitting_and_predicting(spark, tmp_path, monkeypatch):
+    calls, encode = [], TagRegression._encode
+    monkeypatch.setattr(TagRegression, "_encode", lambda *args: calls.append(args) or encode(*args))
+    imputation.predict_missing_years(raw_movies(spark, {"summary": "sea"}, {"year": 2010.0}), tmp_path)
+    assert len(calls) == 1
+
+
+def test_a_small_table_is_numbered_in_one_range_whatever_the_shuffle_partitions(spark, configure):
+    configure({"spark.sql.shuffle.partitions": "200"})
+    numbered = number_rows(spark.range(1000, numPartitions=2), [F.desc("id")])
+    assert set(numbered.select(F.col("id") + F.col("position"), F.spark_partition_id()).collect()) == {(1000, 0)}
