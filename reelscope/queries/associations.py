@@ -194,3 +194,8 @@ SELECT array_to_string(rest, '/') AS antecedent, consequent, r.n AS movie_count,
        confidence / (c.n / (SELECT count(*) FROM identified)) AS lift
 FROM rules r JOIN frequent a ON a.tags = rest JOIN frequent c ON c.tags = [consequent]
 WHERE r.n * 4 >= a.n"""
+
+
+def similar_movies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every movie, the five others that are most like it in genres, countries and directors."""
+    return lift.similar_movies(identified_movies(spark, data_dir))
