@@ -8,9 +8,10 @@ from reelscope.functions.missing import nan_to_null
 from reelscope.functions.tags import TagField
 from reelscope.operators.ordering import number_rows, top_k, top_n_per_group
 from reelscope.operators.tags import explode_raw, explode_tags
-from reelscope.plans.vocabulary import DIRECTORS, GENRES, avg_rating, movie_count, total_rating_count
+from reelscope.plans.vocabulary import DIRECTORS, GENRES, any_column_names, avg_rating, movie_count, total_rating_count
 
 
+@any_column_names
 def tag_leaderboard(
     movies: DataFrame, field: TagField = GENRES, min_count: int = 100, k: int | None = 10
 ) -> DataFrame:
@@ -20,6 +21,7 @@ def tag_leaderboard(
     return top_k(tags.where(F.col("movie_count") >= min_count), [F.desc("avg_rating"), field.name], k)
 
 
+@any_column_names
 def creator_leaderboard(
     movies: DataFrame, field: TagField = DIRECTORS, min_count: int = 5, k: int | None = 10
 ) -> DataFrame:
@@ -29,17 +31,20 @@ def creator_leaderboard(
     return top_k(people.where(F.col("movie_count") >= min_count), order, k)
 
 
-def tag_distribution(rows: DataFrame, field: TagField = GENRES) -> DataFrame:
+@any_column_names
+def tag_distribution(movies: DataFrame, field: TagField = GENRES) -> DataFrame:
     """Count and mean score of every token exactly as written, which shows how dirty the field is."""
-    tokens = explode_raw(rows, field).groupBy(field.name).agg(movie_count(), avg_rating())
+    tokens = explode_raw(movies, field).groupBy(field.name).agg(movie_count(), avg_rating())
     return tokens.orderBy(F.desc("movie_count"), field.name)
 
 
+@any_column_names
 def top_rated(movies: DataFrame, k: int = 10) -> DataFrame:
     """The highest scores, however few votes are behind them."""
     return top_k(movies.select("title", _known_score(movies), "year"), _best_first(), k)
 
 
+@any_column_names
 def top_items_per_tag(movies: DataFrame, field: TagField = GENRES, n: int = 3) -> DataFrame:
     """The `n` highest-scoring entries of every token as written."""
     entries = explode_raw(movies, field).select(field.name, "title", _known_score(movies), "year")

@@ -24,6 +24,7 @@ from reelscope.plans.vocabulary import (
     DIRECTORS,
     GENRES,
     KNOWN_COUNTRIES,
+    any_column_names,
     avg_rating_from_sum,
     movie_count,
     score_sum,
@@ -39,6 +40,7 @@ def cooccurrence_with_totals(movies: DataFrame, table: Crosstab = COUNTRY_BY_GEN
     return table.with_totals(table.counts(identified(movies)))
 
 
+@any_column_names
 def tag_pair_lift(
     movies: DataFrame,
     table: Crosstab = COUNTRY_BY_GENRE,

@@ -13,6 +13,7 @@ from reelscope.plans.recipes import dated
 from reelscope.plans.vocabulary import (
     COUNTRIES,
     GENRES,
+    any_column_names,
     avg_rating,
     avg_rating_from_sum,
     movie_count,
@@ -22,11 +23,13 @@ from reelscope.plans.vocabulary import (
 from reelscope.storage.scratch import checkpoint
 
 
+@any_column_names
 def year_trend(movies: DataFrame) -> DataFrame:
     """Count and mean score of every year that has a movie. Rows without a score are counted too."""
     return movies.groupBy("year").agg(movie_count(), avg_rating()).orderBy("year")
 
 
+@any_column_names
 def recent_year_trend(movies: DataFrame, since: int = 1980, k: int | None = 20) -> DataFrame:
     """Count, mean score and votes of the latest `k` years from `since` on."""
     recent = movies.where(F.col("year") >= since)
@@ -34,6 +37,7 @@ def recent_year_trend(movies: DataFrame, since: int = 1980, k: int | None = 20)
     return top_k(years, [F.desc("year")], k)
 
 
+@any_column_names
 def top_tags_per_period(movies: DataFrame, field: TagField = GENRES, width: int = 10, n: int = 3) -> DataFrame:
     """The `n` most mentioned tags of each period of `width` years, with their mean scores."""
     period = bucket("year", width).alias("decade")

@@ -1,8 +1,12 @@
 """The catalog's columns, placeholders and recurring measures."""
 
-from pyspark.sql import Column
+import functools
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelscope.functions.columns import as_column
 from reelscope.functions.exact import decimal_mean, decimal_sum, mean_of
 from reelscope.functions.tags import TagField
 from reelscope.sources.tables import MOVIE
@@ -26,6 +30,17 @@ CONTENT_COLUMNS = tuple(name for name in MOVIE_COLUMNS if name != "movie_id")
 NUMERIC_COLUMNS = ("year", "rating_score", "rating_count", "collect_count")
 
 
+def any_column_names(analysis: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Let an analysis read other tables of rated items, as in `year_trend(books, rating_score="stars")`."""
+
+    @functools.wraps(analysis)
+    def with_renaming(movies: DataFrame, *args, **options) -> DataFrame:
+        own = {name: as_column(options.pop(name)) for name in MOVIE_COLUMNS if name in options}
+        return analysis(movies.withColumns(own) if own else movies, *args, **options)
+
+    return with_renaming
+
+
 def movie_count() -> Column:
     return F.count("*").alias("movie_count")
 

@@ -22,7 +22,7 @@ from reelscope.operators.joins import attach, attach_global_stats
 from reelscope.operators.ordering import rank_rows, top_k, top_n_per_group
 from reelscope.operators.tags import explode_distinct_tags
 from reelscope.plans.recipes import dated, voted
-from reelscope.plans.vocabulary import DIRECTORS, GENRES, movie_count, score_sum
+from reelscope.plans.vocabulary import DIRECTORS, GENRES, any_column_names, movie_count, score_sum
 from reelscope.storage.scratch import checkpoint, scratch_table
 
 VOTE_QUANTILE = 0.75
@@ -47,6 +47,7 @@ def rating_prior_by_decade(
     return votes.groupBy("decade").agg(*measures).unionByName(votes.agg(*measures), allowMissingColumns=True)
 
 
+@any_column_names
 def weighted_rating_top(movies: DataFrame, p: float = VOTE_QUANTILE, k: int | None = 15) -> DataFrame:
     """The `k` best movies by weighted score, with the `c` and `m` that were used."""
     candidates = checkpoint(voted(movies).select("movie_id", "title", "year", "rating_score", "rating_count"))

@@ -24,6 +24,11 @@ def two_by_two(spark):
     return movies(spark, "countries genres", *[cell for cell, n in counts.items() for _ in range(n)])
 
 
+def test_an_analysis_takes_other_column_names(spark):
+    books = local_table(spark, [(1990, 4.0), (1990, 3.5)], "published int, stars double")
+    assert tuples(trends.year_trend(books, year="published", rating_score="stars")) == [(1990, 2, 3.75)]
+
+
 def test_cube_counts_a_movie_once_in_each_subtotal(spark):
     rows = [(1994.0, "A/B", "War", 8.0, 10), (2005.0, "A", "War/War", 5.0, None)]
     cube = trends.catalog_cube(movies(spark, "year countries genres rating_score rating_count", *rows))
