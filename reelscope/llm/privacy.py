@@ -170,7 +170,7 @@ def _disclosures(rows: DataFrame, holders: DataFrame, neighbours: DataFrame, min
     terms = F.array_distinct(F.regexp_extract_all(F.lower(_prose()), F.lit(TERM.pattern), 0))
     form_counts = _document_counts(rows, let(terms, lambda own: F.concat(own, F.transform(own, _stem))), "form")
     # Spark moves this filter ahead of the counting whenever the stored pairs are small enough to broadcast.
-    form_counts = form_counts.join(together, "form", "left_semi")
+    form_counts = form_counts.join(together.select("form").distinct(), "form", "left_semi")
 
     counted = attach(attach(together, entity_counts, ["entity"], "inner"), form_counts, ["form"], "inner")
     information = F.log(F.lit(rows.count()) / F.col("n_entity"))
