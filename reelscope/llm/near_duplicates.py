@@ -2,8 +2,8 @@
 
 1. One scan sketches every text. Documents with equal shingle sets become a single node, so any number of
    copies costs no more than one.
-2. Nodes that agree in a band share a bucket, whose least node is its pivot. All buckets of one pivot make up
-   its neighbourhood. Every candidate pair lies within a neighbourhood, and none is ever listed.
+2. Nodes that agree in a band share a bucket, whose most central node is its pivot. All buckets of one pivot
+   make up its neighbourhood. Every candidate pair lies within a neighbourhood, and none is ever listed.
 3. The texts of a neighbourhood meet in a task, which compares their full sets and returns only enough
    links to connect them. A large neighbourhood is divided into blocks, each with the pivot.
 4. Blocks of one neighbourhood are then compared with each other, with two exact short cuts. A member is left out
@@ -123,11 +123,17 @@ def _sketch(shingle_words: int, width: int) -> Column:
 
 
 def _neighbourhoods(nodes: DataFrame) -> DataFrame:
-    """Each `pivot` with every `node` of its buckets, itself included. A bucket of one node is left out."""
+    """Each `pivot` with every `node` of its buckets, itself included. A bucket of one node is left out.
+
+    The pivot is the node with most company over all its buckets. Among edited copies that is their
+    original, which is linked to all of them even where they are not to each other.
+    """
     seats = nodes.select("node", F.explode("bands").alias("bucket"))
-    buckets = seats.groupBy("bucket").agg(F.min("node").alias("pivot"), F.max("node").alias("last"))
-    shared = buckets.where(F.col("pivot") < F.col("last"))
-    return attach(seats, shared, ["bucket"], "inner").select("pivot", "node").distinct()
+    sizes = seats.groupBy("bucket").count().where(F.col("count") > 1)
+    shared = scratch_table(attach(seats, sizes, ["bucket"], "inner"))
+    standings = shared.join(shared.groupBy("node").agg(F.sum("count").alias("company")), "node")
+    pivots = standings.groupBy("bucket").agg(F.max(F.struct("company", "node"))["node"].alias("pivot"))
+    return attach(shared, pivots, ["bucket"]).select("pivot", "node").distinct()
 
 
 class _Verifier:
@@ -170,8 +176,8 @@ class _Verifier:
         members = attach(members, members.groupBy("pivot").agg(is_mixed).where("mixed"), ["pivot"], "left_semi")
         nodes = members.select("node", "label").distinct().join(self.texts, "node")
         shingles = apply_kernel(lambda: hash_shingles, F.col("text"), "array<long>").alias("shingles")
-        sets = scratch_table(nodes.select("node", "label", shingles))
-        uses = sets.select("node", "label", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle"))
+        sets = scratch_table(nodes.select("node", "label", shingles).withColumn("size", F.size("shingles")))
+        uses = sets.select("node", "label", "size", F.explode("shingles").alias("shingle"))
         shared = attach(uses, uses.groupBy("shingle").agg(is_mixed).where("mixed"), ["shingle"], "left_semi")
         suffices = F.col("count") * self.threshold.denominator >= F.col("size").cast("long") * self.threshold.numerator
         return members.join(shared.groupBy("node", "size").count().where(suffices), "node", "left_semi")

@@ -96,6 +96,14 @@ def test_blocks_of_a_shared_footer_or_of_two_large_groups_need_not_meet(spark, m
     assert [row.component_id for row in sorted(result.collect())] == [*range(300), *[300, 301] * 300]
 
 
+def test_copies_that_resemble_only_their_original_are_linked_through_it_at_once(spark, monkeypatch):
+    monkeypatch.delattr(near_duplicates._Verifier, "_cross_tiles")
+    original = numbered("w", 0, 200)
+    edited = [original.replace(numbered("w", i, i + 10), numbered("own", i, i + 10)) for i in range(0, 190, 12)]
+    result = find_near_duplicates(table(spark, [*edited[:8], original, *edited[8:]]), 3, 0.85, block_bytes=10_000)
+    assert {row.component_id for row in result.collect()} == {0}
+
+
 def test_one_row_of_each_group_stays_also_when_nothing_is_broadcast(spark, configure, monkeypatch):
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     monkeypatch.setattr(rows, "MAX_BROADCAST_ROWS", 0)
