@@ -1,7 +1,9 @@
 """From raw documents to packed training sequences.
 
 Each stage takes (spark, docs, sf_dir), where `sf_dir` is the folder of tables, and works on all that the
-stage before it kept. All but the last return the columns of `documents`.
+stage before it kept. All but the last return the columns that they were given, extra ones included. Every
+stage reads whole texts and accepts an empty table, null ids and repeated rows; of the latter, one is left
+after `near_dedup`. The docstrings of the operators give the details.
 
     spark-submit corpus_pipeline.py TABLES OUT
 """
@@ -20,8 +22,9 @@ from reelscope.storage.scratch import scratch_scope, scratch_table
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts that are null, have no letter, or are not clearly in a language that `lang` teaches."""
-    return language.keep_languages(docs, language.fit_language_model(docs))
+    """Drop texts that are null, have no letter, or are not clearly in a language that `lang` teaches, if it does."""
+    model = language.fit_language_model(docs)
+    return language.keep_languages(docs, model) if model.languages else docs.where(F.col("text").rlike(r"\p{L}"))
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -48,6 +48,11 @@ def test_each_stage_removes_what_was_planted_for_it_and_nothing_else(spark, tmp_
     assert {i: decode(np.concatenate([own[start] for start in sorted(own)])[:-1]) for i, own in ids.items()} == final
 
 
+def test_without_any_language_label_only_texts_without_a_letter_go(spark):
+    docs = local_table(spark, [(i, text, None, None, None) for i, text in enumerate(["words", "42", None])], SCHEMA)
+    assert [row.text for row in corpus_pipeline.keep_known_languages(spark, docs, "unused").collect()] == ["words"]
+
+
 def test_empty_tables_give_no_sequence(spark, tmp_path):
     for name, schema in {"documents": SCHEMA, "labels": LABELS}.items():
         local_table(spark, [], schema).write.parquet(str(tmp_path / f"{name}.parquet"))
