@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelscope.functions.columns import as_column
-from reelscope.llm.rows import text_of, unwrap, with_serial, wrap
+from reelscope.llm.rows import MAX_BROADCAST_ROWS, text_of, unwrap, with_serial, wrap
 from reelscope.llm.spans import (
     Rule,
     blank_out,
@@ -166,20 +166,31 @@ def _disclosures(rows: DataFrame, holders: DataFrame, neighbours: DataFrame, min
         .where(F.col("n_contexts") >= min_contexts)
     )
     names = let(paginate(F.col("text")), lambda pages: F.transform("entities", lambda m: _entity_name(pages, m)))
-    entity_counts = _document_counts(holders, names, "entity")
-    terms = F.array_distinct(F.regexp_extract_all(F.lower(_prose()), F.lit(TERM.pattern), 0))
-    form_counts = _document_counts(rows, let(terms, lambda own: F.concat(own, F.transform(own, _stem))), "form")
-    # Spark moves this filter ahead of the counting whenever the stored pairs are small enough to broadcast.
-    form_counts = form_counts.join(together.select("form").distinct(), "form", "left_semi")
+    entity_counts = _count(holders.select(F.explode(F.array_distinct(names)).alias("entity")), "entity")
 
-    counted = attach(attach(together, entity_counts, ["entity"], "inner"), form_counts, ["form"], "inner")
+    counted = attach(together, entity_counts, ["entity"], "inner")
+    counted = attach(counted, _form_counts(rows, together), ["form"], "inner")
     information = F.log(F.lit(rows.count()) / F.col("n_entity"))
     mutual_information = information + F.log(F.col("n_both") / F.col("n_form"))
     return counted.select("entity", "form", F.try_divide(mutual_information, information).alias("disclosure"))
 
 
-def _document_counts(rows: DataFrame, values: Column, name: str) -> DataFrame:
-    held = rows.select(F.explode(F.array_distinct(values)).alias(name))
+def _form_counts(rows: DataFrame, together: DataFrame) -> DataFrame:
+    """In how many of all documents each `form` of `together` occurs.
+
+    If those forms are few enough to broadcast, no others are counted. Otherwise all are, since each task's
+    counts are far smaller than what a join of single occurrences would shuffle.
+    """
+    terms = F.array_distinct(F.regexp_extract_all(F.lower(_prose()), F.lit(TERM.pattern), 0))
+    forms = let(terms, lambda own: F.concat(own, F.array_distinct(F.transform(own, _stem))))
+    held = rows.select(F.explode(forms).alias("form"))
+    wanted = together.select(F.xxhash64("form").alias("key")).distinct()
+    if wanted.count() <= MAX_BROADCAST_ROWS:
+        held = held.join(F.broadcast(wanted), F.xxhash64("form") == F.col("key"), "left_semi")
+    return _count(held, "form")
+
+
+def _count(held: DataFrame, name: str) -> DataFrame:
     return held.groupBy(name).agg(F.count("*").alias(f"n_{name}"))
 
 

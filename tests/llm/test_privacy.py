@@ -6,11 +6,13 @@ import random
 import re
 from collections import Counter, defaultdict
 
-from reelscope.llm import queries
+import pytest
+
+from reelscope.llm import privacy, queries
 from reelscope.llm.privacy import ENTITY_RULES, find_personal_data, sanitise
-from reelscope.llm.spans import Rule, blank_out, find_spans, redact
+from reelscope.llm.spans import Rule, blank_out, find_spans, no_spans, redact
 from reelscope.storage.frames import local_table
-from tests.helpers import assert_same_rows, final_plan
+from tests.helpers import assert_same_rows, final_plan, plan_metric
 from tests.llm.corpus import SCHEMA, awkward_rows, own_columns_survived, places, table, with_clashing_columns
 
 
@@ -118,6 +120,16 @@ def test_marked_terms_equal_a_direct_calculation(spark):
     assert not re.search("Python|Arrow|Cartesian|NestedLoop", final_plan(found))
 
 
+@pytest.mark.parametrize("max_broadcast_rows", [0, 10])
+def test_terms_are_counted_before_any_shuffle(spark, configure, monkeypatch, max_broadcast_rows):
+    configure({"spark.sql.adaptive.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr(privacy, "MAX_BROADCAST_ROWS", max_broadcast_rows)
+    rows = table(spark, ["The other, the theme"] * 500).coalesce(2).withColumn("entities", no_spans())
+    counts = privacy._form_counts(rows, local_table(spark, [("the",), ("the*",)], "form string"))
+    assert dict(counts.collect()).items() >= {("the", 500), ("the*", 500)}
+    assert max(plan_metric(counts, "Exchange", "shuffleRecordsWritten")) <= 10
+
+
 def test_odd_rows_keep_their_columns_and_overlaps_are_masked_once(spark):
     rows = awkward_rows("call +1 555 010 0199 or 10.0.0.1@example.test!")
     docs = with_clashing_columns(local_table(spark, rows, SCHEMA), "spans")
