@@ -78,7 +78,10 @@ def test_median_fills_null_and_nan(spark, relative_error):
     assert whole_median(years.where("isnan(year)"), "year", relative_error) is None
 
 
-def test_numbering_spreads_a_run_of_ties_over_partitions(spark):
+def test_numbering_spreads_a_run_of_ties_over_partitions(spark, configure):
+    # Ranges follow the size of the data, so this makes the table several partitions large.
+    configure({"spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k"})
+    configure({"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1"})
     rows = spark.range(3000).withColumn("score", F.when(F.col("id") % 10 > 0, 5).otherwise(F.col("id")))
     numbered = number_rows(rows, [F.desc("score"), "id"])
     expected = sorted(tuples(rows), key=lambda row: (-row[1], row[0]))
