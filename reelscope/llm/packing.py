@@ -89,9 +89,11 @@ def pack_documents(
 
     texts = docs.select(as_column(id_col).cast("long").alias("id"), arrow_text(text_col).alias("text"))
     total_bytes = texts.agg(F.sum(F.octet_length("text").cast("long") + BYTES_PER_DOCUMENT)).first()[0] or 1
-    dealt = texts.withColumn("lot", F.xxhash64("id", "text"))
-    dealt = dealt.withColumn("pool", F.pmod("lot", F.lit(math.ceil(total_bytes / pool_bytes))))
-    return dealt.repartition("pool").sortWithinPartitions("pool", "lot").mapInArrow(pack, SEQUENCE_SCHEMA)
+    n_pools = math.ceil(total_bytes / pool_bytes)
+    n_tasks = min(n_pools, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    dealt = texts.withColumn("lot", F.xxhash64("id", "text")).withColumn("pool", F.pmod("lot", n_pools).cast("int"))
+    # Pools go to the tasks in turn. Hashing them would give some tasks several times as many as others.
+    return dealt.repartitionById(n_tasks, "pool").sortWithinPartitions("pool", "lot").mapInArrow(pack, SEQUENCE_SCHEMA)
 
 
 def unpack_pieces(sequences: DataFrame) -> DataFrame:
