@@ -1,6 +1,6 @@
 """Arrow and numpy helpers for the work inside a task.
 
-Texts are handled a few megabytes at a time, so a task's memory follows its longest text and not its
+Texts are handled about a megabyte at a time, so a task's memory follows its longest text and not its
 partition.
 """
 
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from reelscope.functions.columns import ColumnOrName
 from reelscope.llm.rows import text_of
 
-SLICE_BYTES = 2**21
+SLICE_BYTES = 2**20
 
 Kernel = Callable[[pa.Array], pa.Array]
 
@@ -40,9 +40,12 @@ def apply_kernel(make_kernel: Callable[[], Kernel], values: Column, result_type:
     return map_slices(values)
 
 
-def slices(values: pa.Array) -> Iterator[slice]:
-    """Consecutive runs of strings or binaries of about `SLICE_BYTES`; a longer value stands alone."""
-    return runs(pc.binary_length(values).to_numpy(), SLICE_BYTES)
+def slices(values: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[slice]:
+    """Consecutive runs of strings or binaries of up to `max_bytes`; a longer value stands alone."""
+    # A worker outlives its tasks, and its two allocators would each hold on to the most that they ever needed.
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+    return runs(pc.binary_length(values).to_numpy(), max_bytes)
 
 
 def runs(sizes: np.ndarray, limit: int) -> Iterator[slice]:

@@ -21,7 +21,7 @@ from pyspark.sql.types import StructType
 
 from reelscope.functions.columns import as_column
 from reelscope.llm.batches import arrow_text, slices
-from reelscope.llm.tokens import ID_TYPE, load_tokenizer
+from reelscope.llm.tokens import ENCODE_BYTES, ID_TYPE, load_tokenizer
 
 POOL_BYTES = 2**22
 # Counted for each document on top of its text, which limits the number of short ones in a pool.
@@ -73,7 +73,7 @@ def pack_documents(
 
     def documents(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, Piece]]:
         encode = None
-        for rows in (batch[part] for batch in batches for part in slices(batch["text"])):
+        for rows in (batch[part] for batch in batches for part in slices(batch["text"], ENCODE_BYTES)):
             encode = encode or make_encoder()
             columns = rows["pool"].to_pylist(), rows["id"].to_pylist(), encode(rows["text"]).to_pylist()
             for pool, doc_id, ids in zip(*columns, strict=True):

@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 from reelscope.functions.columns import as_column
 from reelscope.llm.batches import SLICE_BYTES, Kernel, arrow_text, bounds_of, runs, slices
 from reelscope.llm.rows import in_sorted_ranges
-from reelscope.llm.tokens import ID_TYPE, load_tokenizer
+from reelscope.llm.tokens import ENCODE_BYTES, ID_TYPE, load_tokenizer
 from reelscope.storage import files
 from reelscope.storage.frames import local_table, write_table
 from reelscope.storage.versions import VersionedFolder
@@ -150,7 +150,7 @@ def _write_file(
     n_bytes = n_records = n_tokens = 0
     file_system.create_dir(data_path)
     with file_system.open_output_stream(f"{data_path}/{name}") as file:
-        for rows in (batch[part] for batch in chain([first], batches) for part in slices(batch["value"])):
+        for rows in (batch[part] for batch in chain([first], batches) for part in slices(batch["value"], ENCODE_BYTES)):
             sequences = [ids + ending for ids in encode(rows["value"]).to_pylist()]
             frames = list(map(frame_record, rows["id"].to_pylist(), sequences))
             file.write(b"".join(frames))

@@ -18,6 +18,8 @@ from tokenizers import Tokenizer
 from reelscope.llm.batches import Kernel, bounds_of, cut_bytes, flat_bytes
 
 ID_TYPE = np.dtype("<u4")
+# Encoding needs little memory for each byte, and more text at a time has fewer distinct words to look up.
+ENCODE_BYTES = 2**21
 MEMO_BYTES = 2**25
 BYTES_PER_ENTRY = 112
 WORDS_PER_PASSAGE = 256
@@ -49,7 +51,11 @@ def load_tokenizer(spark: SparkSession, path: str) -> Callable[[], Kernel]:
             ids = [tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids for text in texts.to_pylist()]
             return cut_bytes(np.fromiter(chain.from_iterable(ids), ID_TYPE), bounds_of([len(own) for own in ids]))
 
-        return encode if sizes is None else word_by_word(encode, sizes)
+        if sizes is None:
+            return encode
+        # The library's own cache of words would never be hit, and would stay in the worker after the task.
+        tokenizer.model._resize_cache(0)
+        return word_by_word(encode, sizes)
 
     return make_kernel
 
