@@ -45,6 +45,8 @@ def movie_count() -> Column:
     return F.count("*").alias("movie_count")
 
 
+# The exact measures take hundreds of calls into the JVM to build, so each is built once.
+@functools.cache
 def avg_rating() -> Column:
     """The exact mean score, rounded half up to two places."""
     return decimal_mean("rating_score").alias("avg_rating")
@@ -54,11 +56,13 @@ def total_rating_count() -> Column:
     return F.sum("rating_count").alias("total_rating_count")
 
 
+@functools.cache
 def score_sum() -> Column:
     """The exact sum and count of the scores, for means that are put together from several partial results."""
     return decimal_sum("rating_score").alias("score_sum")
 
 
+@functools.cache
 def avg_rating_from_sum() -> Column:
     """`avg_rating` from the column `score_sum`."""
     return mean_of("score_sum").alias("avg_rating")
