@@ -7,12 +7,13 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelscope.functions.columns import as_column
 from reelscope.llm.batches import apply_kernel, arrow_text, bounds_of, slices, struct_of
 from reelscope.llm.rows import unwrap, wrap
+from reelscope.storage.scratch import scratch_table
 
 UNDETERMINED = "und"
 LONGEST_NGRAM = 3
@@ -20,18 +21,40 @@ BUCKET_BITS = 16
 BUCKETS = 2**BUCKET_BITS
 # Characters counted at a time. With at most 2**16, a text's number and a bucket fit in 32 bits together.
 STRETCH = 2**16
-# The matrix takes 256 KiB for each language, so this bounds the broadcast at 256 MiB.
-MAX_LANGUAGES = 1024
+# The matrix takes 256 KiB for each language, so this bounds a broadcast at 64 MiB.
+LANGUAGES_PER_PASS = 256
+PRODUCTS_PER_STEP = 2**21
 OPEN_LANGUAGES = 64
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """Log probabilities of each language, and of each bucket (rows) given each language (columns)."""
+    """The sorted languages with their priors, and a stored table of the count `n` of each `lang` and `bucket`."""
 
     languages: list[str]
     log_priors: np.ndarray
-    log_likelihoods: np.ndarray
+    counts: DataFrame
+    used_buckets: np.ndarray
+    smoothing: float
+    languages_per_pass: int = LANGUAGES_PER_PASS
+
+    def passes(self) -> list[slice]:
+        """The runs of languages that are scored together."""
+        step = self.languages_per_pass
+        return [slice(first, first + step) for first in range(0, len(self.languages), step)]
+
+    def log_likelihoods(self, run: slice) -> np.ndarray:
+        """The log probability of each bucket (rows) given each language of the run (columns)."""
+        names = self.languages[run]
+        cells = self.counts.where(F.col("lang").between(names[0], names[-1]) & (F.col("bucket") < BUCKETS)).toArrow()
+        counts = np.zeros((BUCKETS, len(names)))
+        columns = pc.index_in(cells["lang"], pa.array(names, pa.string()))
+        counts[cells["bucket"].to_numpy(), columns.to_numpy()] = cells["n"].to_numpy()
+        smoothed = counts[self.used_buckets] + self.smoothing
+        # A bucket that no language has used is no evidence for any of them.
+        matrix = np.zeros(counts.shape, np.float32)
+        matrix[self.used_buckets] = np.log(smoothed / smoothed.sum(axis=0))
+        return matrix
 
 
 def fit_language_model(
@@ -39,28 +62,19 @@ def fit_language_model(
 ) -> LanguageModel:
     """Count the n-grams of every whole labelled text. Each task sums its own counts before they are shuffled.
 
-    Rows with a null label or without a letter teach nothing, and repeated rows count each time. With no
-    other rows the model knows no language. More than `MAX_LANGUAGES` labels raise ValueError.
+    Every label becomes a language, however many there are. Rows with a null label or without a letter teach
+    nothing, and repeated rows count each time. With no other rows the model knows no language.
     """
-    labelled = docs.select(as_column(lang_col).cast("string").alias("lang"), arrow_text(text_col).alias("text"))
-    labelled = labelled.where(F.col("lang").isNotNull())
-    if labelled.select("lang").distinct().count() > MAX_LANGUAGES:
-        raise ValueError(f"{lang_col} has more than {MAX_LANGUAGES} values, too many to be languages")
-
+    labelled = docs.where(as_column(lang_col).isNotNull())
+    labelled = labelled.select(arrow_text(lang_col).alias("lang"), arrow_text(text_col).alias("text"))
     partial = labelled.mapInArrow(_count_by_language, "lang string, bucket int, n long")
-    cells = partial.groupBy("lang", "bucket").agg(F.sum("n").alias("n")).toArrow()
-    languages = sorted(pc.unique(cells["lang"]).to_pylist())
-    counts = np.zeros((BUCKETS + 1, len(languages)))
-    columns = pc.index_in(cells["lang"], pa.array(languages, pa.string()))
-    counts[cells["bucket"].to_numpy(), columns.to_numpy()] = cells["n"].to_numpy()
+    counts = scratch_table(partial.groupBy("lang", "bucket").agg(F.sum("n").alias("n")))
 
-    ngrams, texts = counts[:BUCKETS], counts[BUCKETS]
-    seen = ngrams.any(axis=1)
-    smoothed = ngrams[seen] + smoothing
-    # A bucket that no language has used is no evidence for any of them.
-    log_likelihoods = np.zeros(ngrams.shape, np.float32)
-    log_likelihoods[seen] = np.log(smoothed / smoothed.sum(axis=0))
-    return LanguageModel(languages, np.log(texts / texts.sum()), log_likelihoods)
+    is_ngram = F.col("bucket") < BUCKETS
+    used_buckets = np.sort(counts.where(is_ngram).select("bucket").distinct().toArrow()["bucket"].to_numpy())
+    texts = counts.where(~is_ngram).toArrow().sort_by("lang")
+    n_texts = texts["n"].to_numpy()
+    return LanguageModel(texts["lang"].to_pylist(), np.log(n_texts / n_texts.sum()), counts, used_buckets, smoothing)
 
 
 def identify_language(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> DataFrame:
@@ -69,9 +83,11 @@ def identify_language(docs: DataFrame, model: LanguageModel, text_col: str = "te
     A text that is null or has no letter is `und` with score 0, as is every text if the model knows no
     language. Ties go to the language that sorts first. Each row is judged alone, without a shuffle, and an
     empty table stays empty. All columns are kept, except that existing ones of the two names are replaced.
+
+    More languages than one broadcast holds take several passes over the texts, with the same result.
     """
-    judged = wrap(docs, verdict=_verdict(docs.sparkSession, model, text_col))
-    return unwrap(judged, lang_pred=F.col("verdict.lang"), score=F.col("verdict.score"))
+    judged = _judge(docs, model, text_col)
+    return unwrap(judged, lang_pred=F.coalesce("lang", F.lit(UNDETERMINED)), score=F.col("score"))
 
 
 def keep_languages(
@@ -82,9 +98,8 @@ def keep_languages(
     text_col: str = "text",
 ) -> DataFrame:
     """The rows, unchanged, that are in a `wanted` language (by default any learned one) with `min_score`."""
-    judged = wrap(docs, verdict=_verdict(docs.sparkSession, model, text_col))
-    is_wanted = F.col("verdict.lang").isin(list(model.languages if wanted is None else wanted))
-    return unwrap(judged.where(is_wanted & (F.col("verdict.score") >= min_score)))
+    is_wanted = F.col("lang").isNotNull() if wanted is None else F.col("lang").isin(list(wanted))
+    return unwrap(_judge(docs, model, text_col).where(is_wanted & (F.col("score") >= min_score)))
 
 
 def ngram_counts(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
@@ -134,20 +149,41 @@ def _count_by_language(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
     yield from map(emit, list(totals))
 
 
-def _verdict(spark: SparkSession, model: LanguageModel, text_col: str) -> Column:
+def _judge(docs: DataFrame, model: LanguageModel, text_col: str) -> DataFrame:
+    """Each wrapped row with its `lang`, null if undetermined, and its `score`."""
     if not model.languages:
-        return F.struct(F.lit(UNDETERMINED).alias("lang"), F.lit(0.0).alias("score"))
-    names, log_priors = [*model.languages, UNDETERMINED], model.log_priors
-    matrix = spark.sparkContext.broadcast(model.log_likelihoods)
+        return wrap(docs, lang=F.lit(None).cast("string"), score=F.lit(0.0))
+    first, *later = model.passes()
+    judged = wrap(docs, best=_likeliest(model, first, as_column(text_col)))
+    for run in later:
+        # Storing the rows ends the stage, so that a task never needs two matrices.
+        judged = scratch_table(judged).withColumn("rival", _likeliest(model, run, F.col("row")[text_col]))
+        judged = judged.select("row", _likelier(F.col("best"), F.col("rival")).alias("best"))
+    score = F.when(F.col("best.lang").isNotNull(), 1 / F.col("best.mass")).otherwise(0.0)
+    return judged.select("row", "best.lang", score.alias("score"))
+
+
+def _likeliest(model: LanguageModel, run: slice, text: Column) -> Column:
+    """The run's likeliest `lang`, its `log_joint` probability, and the `mass` of the whole run in units of that."""
+    names, log_priors = model.languages[run], model.log_priors[run]
+    matrix = model.counts.sparkSession.sparkContext.broadcast(model.log_likelihoods(run))
+    step = max(PRODUCTS_PER_STEP // len(names), 1)
 
     def classify(texts: pa.Array) -> pa.Array:
         scores = np.tile(log_priors, (len(texts), 1))
-        for owners, buckets, counts in ngram_counts(texts):
-            firsts = np.flatnonzero(np.diff(owners, prepend=-1))
-            scores[owners[firsts]] += np.add.reduceat(matrix.value.take(buckets, axis=0) * counts[:, None], firsts)
-        posteriors = 1 / np.exp(scores - scores.max(axis=1, keepdims=True)).sum(axis=1)
-        known = _has_letter(texts)
-        best = np.where(known, scores.argmax(axis=1), len(names) - 1)
-        return struct_of(lang=pa.array(names).take(best), score=posteriors * known)
-
-    return apply_kernel(lambda: classify, arrow_text(text_col), "struct<lang: string, score: double>")
+        for block in ngram_counts(texts):
+            for start in range(0, len(block[0]), step):
+                owners, buckets, counts = (column[start : start + step] for column in block)
+                firsts = np.flatnonzero(np.diff(owners, prepend=-1))
+                scores[owners[firsts]] += np.add.reduceat(matrix.value.take(buckets, axis=0) * counts[:, None], firsts)
+        best, top = pa.array(scores.argmax(axis=1), mask=~_has_letter(texts)), scores.max(axis=1)
+        return struct_of(lang=pa.array(names).take(best), log_joint=top, mass=np.exp(scores - top[:, None]).sum(axis=1))
+
+    return apply_kernel(lambda: classify, arrow_text(text), "struct<lang: string, log_joint: double, mass: double>")
+
+
+def _likelier(earlier: Column, later: Column) -> Column:
+    """What `_likeliest` would give for two runs together."""
+    winner = F.when(earlier["log_joint"] >= later["log_joint"], earlier).otherwise(later)
+    masses = [run["mass"] * F.exp(run["log_joint"] - winner["log_joint"]) for run in (earlier, later)]
+    return winner.withField("mass", masses[0] + masses[1])

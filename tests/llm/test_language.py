@@ -1,6 +1,7 @@
 import random
 import zlib
 from collections import Counter
+from dataclasses import replace
 from statistics import fmean
 
 import numpy as np
@@ -81,6 +82,7 @@ def test_odd_rows_each_get_a_verdict_without_a_shuffle(spark, model):
 def test_a_tie_goes_to_the_first_language_and_is_rejected(spark):
     twins = fit_language_model(local_table(spark, [("y", "same"), ("x", "same")], LABELLED))
     assert identify_language(table(spark, ["same"]), twins).first()[-2:] == ("x", 0.5)
+    assert identify_language(table(spark, ["same"]), replace(twins, languages_per_pass=1)).first()[-2:] == ("x", 0.5)
     assert keep_languages(table(spark, ["same"]), twins).isEmpty()
 
 
@@ -96,9 +98,24 @@ def test_empty_tables(spark, model):
     assert identify_language(table(spark, []), model).isEmpty()
 
 
-def test_a_label_column_that_cannot_be_languages_is_refused(spark):
-    with pytest.raises(ValueError, match="too many"):
-        fit_language_model(spark.range(2000).selectExpr("id AS lang", "'word' AS text"))
+def test_several_passes_give_the_verdicts_of_one(spark, model):
+    docs = with_clashing_columns(table(spark, ["ef", "gh e", "h", "ж", "kill", "42", None]))
+    whole = sorted(identify_language(docs, model).collect())
+    divided = sorted(identify_language(docs, replace(model, languages_per_pass=1)).collect())
+    assert [row[:-1] for row in divided] == [row[:-1] for row in whole]
+    assert [row.score for row in divided] == pytest.approx([row.score for row in whole], rel=1e-6)
+
+
+def test_over_a_thousand_languages_are_all_learned(spark):
+    rows = [(f"l{i:04}", (chr(0x4E00 + 2 * i) + chr(0x4E01 + 2 * i)) * 5) for i in range(1100)]
+    docs = local_table(spark, rows, LABELLED).coalesce(1)
+    result = identify_language(docs, fit_language_model(docs)).collect()
+    assert len(result) == len(rows) and all(row.lang_pred == row.lang for row in result)
+
+
+def test_filtering_scores_each_text_once(spark, model):
+    plan = final_plan(keep_languages(table(spark, ["abba"]), model))
+    assert plan.count("map_slices(") == 1
 
 
 def test_held_out_sample_documents_are_identified(spark, sample_dir, sample_documents):
