@@ -11,6 +11,7 @@ LEAF_SIZE = 128
 # Room for rounding, so that it never decides what is pruned.
 SCORE_MARGIN = 1e-12
 DISTANCE_MARGIN = 1e-6
+PRODUCTS_PER_STEP = 2**20
 NO_ID = np.iinfo(np.int64).max
 
 
@@ -43,6 +44,8 @@ class TreeSearch:
     def __init__(self, vectors: np.ndarray, vector_ids: np.ndarray, radii: np.ndarray, k: int, relaxation: float):
         self._points, self._point_ids, self._radii = _Directions(vectors), vector_ids, radii
         self._k, self._relaxation = k, relaxation
+        # One more copy than k may be needed, since a query never finds itself.
+        self._outranked = _later_copies(self._points.scaled, vector_ids, k + 1)
         self.comparisons = 0
 
     def run(self, queries: np.ndarray, query_ids: np.ndarray) -> "TreeSearch":
@@ -69,7 +72,7 @@ class TreeSearch:
     def _backtrack(self, low: int, high: int, active: np.ndarray, least: np.ndarray) -> None:
         hopeful = (least - DISTANCE_MARGIN) * self._relaxation <= _chord(self.scores[active, -1])
         active, least = active[hopeful], least[hopeful]
-        if not len(active):
+        if not len(active) or self._outranked[low:high].all():
             return
         if high - low <= LEAF_SIZE:
             self._compare(low, high, active[self._home[active] != low])
@@ -82,13 +85,15 @@ class TreeSearch:
         """Offer a stretch of points to some queries, and return the matrix of their cosines."""
         cosines = self._queries.units[active] @ self._points.units[low:high].T
         self.comparisons += cosines.size
-        eligible = np.where(self._query_ids[active, None] == self._point_ids[low:high], -np.inf, cosines)
+        is_own = self._query_ids[active, None] == self._point_ids[low:high]
+        eligible = np.where(is_own | self._outranked[low:high], -np.inf, cosines)
         floor = self.scores[active, -1:]
         if high - low > self._k and np.isinf(floor).any():
             floor = np.maximum(floor, np.partition(eligible, -self._k)[:, [-self._k]])
         rows, columns = np.nonzero(eligible > floor - SCORE_MARGIN)
-        if len(rows):
-            self._keep_best(active[rows], low + columns)
+        step = max(PRODUCTS_PER_STEP // self._points.units.shape[1], 1)
+        for start in range(0, len(rows), step):
+            self._keep_best(active[rows[start : start + step]], low + columns[start : start + step])
         return cosines
 
     def _keep_best(self, queries: np.ndarray, points: np.ndarray) -> None:
@@ -113,6 +118,15 @@ class _Directions:
         self.units = self.scaled / self.norms[:, None]
 
 
+def _later_copies(vectors: np.ndarray, ids: np.ndarray, n_first: int) -> np.ndarray:
+    """Whether each vector has `n_first` equal ones with smaller ids, which win every tie against it."""
+    rows = np.ascontiguousarray(vectors).view(f"V{vectors.shape[1] * vectors.itemsize}").ravel()
+    groups = np.unique(rows, return_inverse=True)[1]
+    order, is_later = np.lexsort((ids, groups)), np.zeros(len(ids), bool)
+    is_later[order[n_first:]] = groups[order[n_first:]] == groups[order[:-n_first]]
+    return is_later
+
+
 def _chord(cosines: np.ndarray) -> np.ndarray:
     return np.sqrt(np.maximum(2 - 2 * cosines, 0))
 

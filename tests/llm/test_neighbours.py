@@ -1,4 +1,5 @@
 import math
+import tracemalloc
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -67,3 +68,19 @@ def test_sample_embeddings_reach_the_recall(spark, sample_dir):
     result = queries.nearest_neighbours(spark, sample_dir)
     exact = local_table(spark, brute_force(vectors, [i for i in vectors if i % 50 == 0], 5), result.schema.toNullable())
     assert recall(result, exact) >= 0.9 and recall(exact.where("rank < 3"), exact) == pytest.approx(0.4)
+
+
+@pytest.mark.parametrize("noise", [0, 1e-15], ids=["equal", "equal but for rounding"])
+def test_a_vector_that_a_third_of_the_rows_share_is_searched_in_little_memory(noise):
+    rng = np.random.default_rng(5)
+    vectors, queries = rng.normal(size=(600, 256)), rng.normal(size=(1500, 256))
+    queries[::3] = vectors[0]
+    vectors[::3] = vectors[0] + noise * rng.normal(size=(200, 256))
+    order, radii = build_tree(vectors)
+    tracemalloc.start()
+    search = TreeSearch(vectors[order], order, radii, 5, 1).run(queries, np.arange(len(queries)))
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert peak < 64 * 2**20 and not (search.ids[::3] % 3).any()
+    if not noise:
+        assert search.ids[::3].tolist() == [[i for i in range(0, 18, 3) if i != own][:5] for own in range(0, 1500, 3)]
