@@ -89,12 +89,15 @@ def share_of_sum(total: ColumnOrName, divisor: ColumnOrName) -> Column:
 def mean_of(total: ColumnOrName, places: int = 2) -> Column:
     """The mean of the values in a result of `decimal_sum`, rounded half up: exactly, unless their sum reaches 10^18."""
 
-    def mean(own: Column) -> Column:
+    def summarise(own: Column) -> Column:
         estimate = F.round(share_of_sum(own, own["n"]), places)
-        return F.coalesce(round_ratio(sum_as_decimal(own), own["n"], places), estimate)
+        return F.struct(sum_as_decimal(own).alias("sum"), own["n"].alias("n"), estimate.alias("estimate"))
+
+    def mean(own: Column) -> Column:
+        return F.coalesce(round_ratio(own["sum"], own["n"], places), own["estimate"])
 
-    # As a lambda's argument, an aggregate is planned once instead of once for each use.
-    return F.transform(F.array(as_column(total)), mean)[0]
+    # As a lambda's argument, a value is planned and computed once instead of once for each use.
+    return F.transform(F.transform(F.array(as_column(total)), summarise), mean)[0]
 
 
 def decimal_mean(value: ColumnOrName, places: int = 2) -> Column:

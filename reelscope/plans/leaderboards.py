@@ -8,7 +8,16 @@ from reelscope.functions.missing import nan_to_null
 from reelscope.functions.tags import TagField
 from reelscope.operators.ordering import number_rows, top_k, top_n_per_group
 from reelscope.operators.tags import explode_raw, explode_tags
-from reelscope.plans.vocabulary import DIRECTORS, GENRES, any_column_names, avg_rating, movie_count, total_rating_count
+from reelscope.plans.vocabulary import (
+    DIRECTORS,
+    GENRES,
+    any_column_names,
+    avg_rating,
+    avg_rating_from_sum,
+    movie_count,
+    score_sum,
+    total_rating_count,
+)
 
 
 @any_column_names
@@ -17,8 +26,8 @@ def tag_leaderboard(
 ) -> DataFrame:
     """The best-rated tags among those with `min_count` mentions, with their mean number of votes."""
     mean_votes = round_ratio(F.sum("rating_count"), F.count("rating_count"), 0).alias("avg_rating_count")
-    tags = explode_tags(movies, field).groupBy(field.name).agg(movie_count(), avg_rating(), mean_votes)
-    return top_k(tags.where(F.col("movie_count") >= min_count), [F.desc("avg_rating"), field.name], k)
+    tags = explode_tags(movies, field).groupBy(field.name).agg(movie_count(), score_sum(), mean_votes)
+    return top_k(_rate_frequent(tags, min_count), [F.desc("avg_rating"), field.name], k)
 
 
 @any_column_names
@@ -26,9 +35,9 @@ def creator_leaderboard(
     movies: DataFrame, field: TagField = DIRECTORS, min_count: int = 5, k: int | None = 10
 ) -> DataFrame:
     """The best-rated people among those with `min_count` credits. A shared credit counts in full."""
-    people = explode_tags(movies, field).groupBy(field.name).agg(movie_count(), avg_rating(), total_rating_count())
+    people = explode_tags(movies, field).groupBy(field.name).agg(movie_count(), score_sum(), total_rating_count())
     order = [F.desc("avg_rating"), F.desc("total_rating_count"), field.name]
-    return top_k(people.where(F.col("movie_count") >= min_count), order, k)
+    return top_k(_rate_frequent(people, min_count), order, k)
 
 
 @any_column_names
@@ -57,6 +66,12 @@ def ranked_catalog(movies: DataFrame) -> DataFrame:
     return number_rows(movies.select(*columns), [*_best_first(), "movie_id"]).select("position", *columns)
 
 
+def _rate_frequent(groups: DataFrame, min_count: int) -> DataFrame:
+    """The groups of `min_count` movies, with `avg_rating` for `score_sum`. Rarer ones are never divided."""
+    columns = [avg_rating_from_sum() if name == "score_sum" else name for name in groups.columns]
+    return groups.where(F.col("movie_count") >= min_count).select(*columns)
+
+
 def _known_score(movies: DataFrame) -> Column:
     # Spark sorts NaN above every number, which would put unrated movies first.
     return nan_to_null(movies.schema["rating_score"]).alias("rating_score")
