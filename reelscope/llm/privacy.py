@@ -79,13 +79,13 @@ def find_personal_data(
     reach: int = 120,
     min_contexts: int = 2,
 ) -> DataFrame:
-    """Add `spans`: the entities that `rules` match, and the terms beside them that disclose them.
+    """Add `spans`: the entities that `rules` match, and the terms that disclose them.
 
-    A term co-occurs with an entity if it lies within `reach` code points of it. There it is marked if its
+    A term co-occurs with an entity if it lies within `reach` code points of it. There it is unsafe if its
     disclosure is `max_disclosure` or more, and the two were seen together in at least `min_contexts`
-    different passages; a single passage, however often copied, shows no association. A marked term is
-    `generalised` to its first three characters and `*` if that form is safe, and otherwise `removed`.
-    Documents without an entity get no spans and are not shuffled.
+    different passages; a single passage, however often copied, shows no association. An unsafe term is
+    marked throughout that document: `generalised` to its first three characters and `*` if that form is
+    safe, and otherwise `removed`. Documents without an entity get no spans and are not shuffled.
 
     Every row counts as a document and is returned, repeated rows and null ids included. A null or empty
     text has no spans, a long one is scanned to its end, and an empty table stays empty. Spans that start
@@ -97,7 +97,8 @@ def find_personal_data(
 
     neighbours = scratch_table(_neighbouring_terms(holders, reach))
     scored = _disclosures(rows, holders, neighbours, min_contexts)
-    marked = _mark_terms(neighbours, scratch_table(scored.where(F.col("disclosure") >= max_disclosure)))
+    unsafe = scratch_table(scored.where(F.col("disclosure") >= max_disclosure))
+    marked = _mark_terms(holders, scratch_table(_unsafe_terms(neighbours, unsafe)))
 
     spans = sort_spans(F.concat("entities", F.coalesce("terms", no_spans())), [*kinds_of(rules), GENERALISED, REMOVED])
     judged = unwrap(holders.join(marked, "serial", "left"), spans=spans)
@@ -194,21 +195,38 @@ def _count(held: DataFrame, name: str) -> DataFrame:
     return held.groupBy(name).agg(F.count("*").alias(f"n_{name}"))
 
 
-def _mark_terms(neighbours: DataFrame, unsafe: DataFrame) -> DataFrame:
-    """The spans of each document's unsafe `terms`. A stem must be safe for every entity near the term."""
-    term, stem = F.col("term"), F.col("stem")
-    judged = neighbours.withColumn("stem", _stem(term))
+def _unsafe_terms(neighbours: DataFrame, unsafe: DataFrame) -> DataFrame:
+    """Each document's unsafe terms, with the number of mentions near them that their stem would disclose too."""
+    judged = neighbours.withColumn("stem", _stem(F.col("term")))
     for form in ("term", "stem"):
         verdicts = unsafe.select("entity", F.col("form").alias(form), F.lit(True).alias(f"unsafe_{form}"))
         judged = attach(judged, verdicts, ["entity", form])
-    places = (
+    return (
         judged.where(F.col("unsafe_term") | F.col("unsafe_stem"))
-        .groupBy("serial", "start", "end", "term", "stem")
+        .groupBy("serial", "term")
         .agg(F.count("unsafe_term").alias("term_risks"), F.count("unsafe_stem").alias("stem_risks"))
         .where(F.col("term_risks") > 0)
     )
-    start, end = F.col("start"), F.col("end")
+
+
+def _mark_terms(holders: DataFrame, unsafe_terms: DataFrame) -> DataFrame:
+    """The spans of all occurrences of each document's unsafe `terms`.
+
+    A sieve with one of 64 bits set for each such term keeps most other words out of the join.
+    """
+
+    def word(place: Column, spelling: Column) -> Column:
+        return F.struct(place["start"].alias("start"), place["end"].alias("end"), F.lower(spelling).alias("term"))
+
+    def words(prose: Column) -> Column:
+        return F.zip_with(TERM.spans(prose), F.regexp_extract_all(prose, F.lit(TERM.pattern), 0), word)
+
+    term, start, end = F.col("term"), F.col("start"), F.col("end")
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(F.hash(term), F.lit(64)))
+    sieves = unsafe_terms.groupBy("serial").agg(F.bit_or(bit).alias("sieve"))
+    found = holders.join(sieves, "serial").select("serial", "sieve", F.inline(let(_prose(), words)))
+    places = found.where(F.col("sieve").bitwiseAND(bit) != 0).join(unsafe_terms, ["serial", "term"])
     marked = F.when(
-        (F.col("stem_risks") == 0) & (F.length(term) > STEM_LENGTH), span(F.lit(GENERALISED), start, end, stem)
+        (F.col("stem_risks") == 0) & (F.length(term) > STEM_LENGTH), span(F.lit(GENERALISED), start, end, _stem(term))
     ).otherwise(span(F.lit(REMOVED), start, end, F.lit("[REMOVED]")))
     return places.groupBy("serial").agg(F.collect_list(marked).alias("terms"))

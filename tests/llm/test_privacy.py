@@ -78,6 +78,15 @@ def test_disclosing_terms_are_generalised_or_removed(spark):
     ]
 
 
+def test_a_disclosing_term_is_masked_throughout_its_document(spark):
+    filler = "write to the market, " * 5000
+    private = [f"😀 MARCHETTI: {filler}Marchetti m@example.test {filler}marchetti", "m@example.test, Marchetti"]
+    assert sanitised(spark, private + ["write to the market"] * 20)[:2] == [
+        f"😀 mar*: {filler}mar* [EMAIL] {filler}mar*",
+        "[EMAIL], mar*",
+    ]
+
+
 def test_copies_of_one_passage_show_no_association(spark):
     texts = ["Quillon wrote from q@example.test"] * 5 + ["nothing here"] * 20
     assert sanitised(spark, texts)[0] == "Quillon wrote from [EMAIL]"
