@@ -77,13 +77,11 @@ def find_personal_data(
     rules: Sequence[Rule] = ENTITY_RULES,
     max_disclosure: float = 0.9,
     reach: int = 120,
-    min_contexts: int = 2,
 ) -> DataFrame:
     """Add `spans`: the entities that `rules` match, and the terms that disclose them.
 
     A term co-occurs with an entity if it lies within `reach` code points of it. There it is unsafe if its
-    disclosure is `max_disclosure` or more, and the two were seen together in at least `min_contexts`
-    different passages; a single passage, however often copied, shows no association. An unsafe term is
+    disclosure is `max_disclosure` or more, even if the two were seen together only once. An unsafe term is
     marked throughout that document: `generalised` to its first three characters and `*` if that form is
     safe, and otherwise `removed`. Documents without an entity get no spans and are not shuffled.
 
@@ -96,7 +94,7 @@ def find_personal_data(
     holders = with_serial(rows.where(has_entity))
 
     neighbours = scratch_table(_neighbouring_terms(holders, reach))
-    scored = _disclosures(rows, holders, neighbours, min_contexts)
+    scored = _disclosures(rows, holders, neighbours)
     unsafe = scratch_table(scored.where(F.col("disclosure") >= max_disclosure))
     marked = _mark_terms(holders, scratch_table(_unsafe_terms(neighbours, unsafe)))
 
@@ -133,7 +131,7 @@ def _stem(term: Column) -> Column:
 
 
 def _neighbouring_terms(holders: DataFrame, reach: int) -> DataFrame:
-    """A row for each mention of an `entity` and each `term` near it, with a hash of their `context`."""
+    """A row for each mention of an `entity` and each `term` near it."""
 
     def surroundings(pages: Column, prose: Column, mention: Column) -> Column:
         # One more character on each side exposes the words that the edge cuts through.
@@ -149,23 +147,18 @@ def _neighbouring_terms(holders: DataFrame, reach: int) -> DataFrame:
     mentions = holders.select("serial", F.inline(let(paginate(F.col("text")), passages)))
     start, end = F.col("word.start"), F.col("word.end")
     return (
-        mentions.withColumn("context", F.xxhash64("passage"))
-        .withColumn("word", F.explode(TERM.spans(F.col("passage"))))
+        mentions.withColumn("word", F.explode(TERM.spans(F.col("passage"))))
         .withColumns({"start": F.col("origin") + start, "end": F.col("origin") + end})
         .where((F.col("start") >= F.col("low")) & (F.col("end") <= F.col("high")))
         .withColumn("term", F.lower(F.substr("passage", start + 1, end - start)))
-        .select("serial", "entity", "context", "term", "start", "end")
+        .select("serial", "entity", "term", "start", "end")
     )
 
 
-def _disclosures(rows: DataFrame, holders: DataFrame, neighbours: DataFrame, min_contexts: int) -> DataFrame:
+def _disclosures(rows: DataFrame, holders: DataFrame, neighbours: DataFrame) -> DataFrame:
     """The `disclosure` of each `entity` by each `form` seen with it, a form being a term or its stem."""
     forms = neighbours.withColumn("form", F.explode(F.array("term", _stem(F.col("term")))))
-    together = scratch_table(
-        forms.groupBy("entity", "form")
-        .agg(F.count_distinct("serial").alias("n_both"), F.count_distinct("context").alias("n_contexts"))
-        .where(F.col("n_contexts") >= min_contexts)
-    )
+    together = scratch_table(forms.groupBy("entity", "form").agg(F.count_distinct("serial").alias("n_both")))
     names = let(paginate(F.col("text")), lambda pages: F.transform("entities", lambda m: _entity_name(pages, m)))
     entity_counts = _count(holders.select(F.explode(F.array_distinct(names)).alias("entity")), "entity")
 

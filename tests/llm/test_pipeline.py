@@ -1,6 +1,7 @@
 """The whole pipeline on a corpus with planted defects. The junk and the personal data are made up."""
 
 import random
+import re
 from collections import defaultdict
 
 import numpy as np
@@ -15,6 +16,21 @@ SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
 LABELS = "doc_id long, quality int"
 
 
+def masked(text, others):
+    """The one private text of a small corpus, whose words give its personal data away if no other text has them."""
+    text = text.replace("a@example.test", "[EMAIL]").replace("10.0.0.1", "[IP]")
+    known = {word for other in others for word in re.findall("[a-z]+", other)}
+    stems = {word[:3] for word in known}
+
+    def mask(match):
+        word = match[0]
+        if word in known or match.start() < text.index("[EMAIL]") - 120:
+            return word
+        return word[:3] + "*" if len(word) > 3 and word[:3] in stems else "[REMOVED]"
+
+    return re.sub("[a-z]+", mask, text)
+
+
 def test_each_stage_removes_what_was_planted_for_it_and_nothing_else(spark, tmp_path, tokenizer_path):
     rng = random.Random(1)
     clean = {i: prose(rng, 120) for i in range(30)} | {30: prose(rng, 40_000), None: prose(rng, 120)}
@@ -37,7 +53,7 @@ def test_each_stage_removes_what_was_planted_for_it_and_nothing_else(spark, tmp_
     removed = [before - after for before, after in zip([set(texts), *survivors], survivors)]
     assert removed == [set(letterless), set(junk), set(copies), set()]
 
-    final = clean | {40: private[40].replace("a@example.test", "[EMAIL]").replace("10.0.0.1", "[IP]")}
+    final = clean | {40: masked(private[40], clean.values())}
     assert len(kept) == len(final) and all(row.n_chars == len(row.text) for row in kept)
     ids = defaultdict(dict)
     for sequence in corpus_pipeline.STAGES[-1][1](spark, docs, str(tmp_path)).collect():

@@ -87,9 +87,11 @@ def test_a_disclosing_term_is_masked_throughout_its_document(spark):
     ]
 
 
-def test_copies_of_one_passage_show_no_association(spark):
-    texts = ["Quillon wrote from q@example.test"] * 5 + ["nothing here"] * 20
-    assert sanitised(spark, texts)[0] == "Quillon wrote from [EMAIL]"
+@pytest.mark.parametrize("copies", [1, 5])
+def test_a_name_in_a_single_or_copied_passage_is_masked(spark, copies):
+    ordinary = ["nobody wrote from here"] * 20
+    texts = ["Quillon wrote from q@example.test"] * copies + ordinary
+    assert sanitised(spark, texts) == ["[REMOVED] wrote from [EMAIL]"] * copies + ordinary
 
 
 def test_marked_terms_equal_a_direct_calculation(spark):
@@ -99,7 +101,7 @@ def test_marked_terms_equal_a_direct_calculation(spark):
     for person in range(6):
         texts += [" ".join(rng.sample([f"<{person}>", words[-1 - 2 * person], *words[:5]], 6)) for _ in range(5)]
 
-    holding, together, contexts, neighbours = Counter(), defaultdict(set), defaultdict(set), []
+    holding, together, neighbours = Counter(), defaultdict(set), []
     for doc_id, text in enumerate(texts):
         prose = re.sub(r"<\d>", "   ", text)
         holding.update({form for term in prose.split() for form in (term, term[:3] + "*")})
@@ -111,12 +113,11 @@ def test_marked_terms_equal_a_direct_calculation(spark):
                     neighbours.append((doc_id, mention[0], term))
                     for form in (term[0], term[0][:3] + "*"):
                         together[mention[0], form].add(doc_id)
-                        contexts[mention[0], form].add(prose[max(low - 1, 0) : high + 1])
 
     def discloses(entity, form):
         information = math.log(len(texts) / holding[entity])
         mutual = information + math.log(len(together[entity, form]) / holding[form])
-        return len(contexts[entity, form]) >= 2 and mutual / information >= limit
+        return mutual / information >= limit
 
     expected = [
         (i, "removed" if len(term[0]) <= 3 or discloses(entity, term[0][:3] + "*") else "generalised", *term.span())
@@ -144,7 +145,7 @@ def test_odd_rows_keep_their_columns_and_overlaps_are_masked_once(spark):
     docs = with_clashing_columns(local_table(spark, rows, SCHEMA), "spans")
     result = sanitise(docs)
     assert result.dtypes == docs.dtypes
-    masked, collected = {rows[-1][1]: "call [PHONE] or [EMAIL]!"}, result.collect()
+    masked, collected = {rows[-1][1]: "[REMOVED] [PHONE] [REMOVED] [EMAIL]!"}, result.collect()
     assert_same_rows([row[:2] for row in collected], [(i, masked.get(text, text)) for i, text in rows])
     assert own_columns_survived(collected)
 
