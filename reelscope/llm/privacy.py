@@ -76,13 +76,12 @@ def find_personal_data(
     text_col: str = "text",
     rules: Sequence[Rule] = ENTITY_RULES,
     max_disclosure: float = 0.9,
-    reach: int = 120,
 ) -> DataFrame:
     """Add `spans`: the entities that `rules` match, and the terms that disclose them.
 
-    A term co-occurs with an entity if it lies within `reach` code points of it. There it is unsafe if its
-    disclosure is `max_disclosure` or more, even if the two were seen together only once. An unsafe term is
-    marked throughout that document: `generalised` to its first three characters and `*` if that form is
+    A term co-occurs with an entity if a document holds both, however far apart. In such a document it is
+    unsafe if its disclosure is `max_disclosure` or more, even if the two were seen together only once. An unsafe
+    term is marked throughout that document: `generalised` to its first three characters and `*` if that form is
     safe, and otherwise `removed`. Documents without an entity get no spans and are not shuffled.
 
     Every row counts as a document and is returned, repeated rows and null ids included. A null or empty
@@ -93,10 +92,8 @@ def find_personal_data(
     has_entity = F.size("entities") > 0
     holders = with_serial(rows.where(has_entity))
 
-    neighbours = scratch_table(_neighbouring_terms(holders, reach))
-    scored = _disclosures(rows, holders, neighbours)
-    unsafe = scratch_table(scored.where(F.col("disclosure") >= max_disclosure))
-    marked = _mark_terms(holders, scratch_table(_unsafe_terms(neighbours, unsafe)))
+    unsafe = scratch_table(_unsafe_forms(rows, holders, max_disclosure))
+    marked = _mark_terms(holders, _unsafe_terms(unsafe))
 
     spans = sort_spans(F.concat("entities", F.coalesce("terms", no_spans())), [*kinds_of(rules), GENERALISED, REMOVED])
     judged = unwrap(holders.join(marked, "serial", "left"), spans=spans)
@@ -130,76 +127,62 @@ def _stem(term: Column) -> Column:
     return F.concat(F.left(term, F.lit(STEM_LENGTH)), F.lit("*"))
 
 
-def _neighbouring_terms(holders: DataFrame, reach: int) -> DataFrame:
-    """A row for each mention of an `entity` and each `term` near it."""
-
-    def surroundings(pages: Column, prose: Column, mention: Column) -> Column:
-        # One more character on each side exposes the words that the edge cuts through.
-        low, high = mention["start"] - reach, mention["end"] + reach
-        origin = F.greatest(low - 1, F.lit(0))
-        fields = {"entity": _entity_name(pages, mention), "passage": excerpt(prose, origin, high + 1)}
-        fields |= {"origin": origin, "low": low, "high": high}
-        return F.struct(*[value.alias(name) for name, value in fields.items()])
-
-    def passages(pages: Column) -> Column:
-        return let(paginate(_prose()), lambda prose: F.transform("entities", lambda m: surroundings(pages, prose, m)))
-
-    mentions = holders.select("serial", F.inline(let(paginate(F.col("text")), passages)))
-    start, end = F.col("word.start"), F.col("word.end")
-    return (
-        mentions.withColumn("word", F.explode(TERM.spans(F.col("passage"))))
-        .withColumns({"start": F.col("origin") + start, "end": F.col("origin") + end})
-        .where((F.col("start") >= F.col("low")) & (F.col("end") <= F.col("high")))
-        .withColumn("term", F.lower(F.substr("passage", start + 1, end - start)))
-        .select("serial", "entity", "term", "start", "end")
-    )
+def _forms() -> Column:
+    """A document's different terms and their different stems, all in lower case."""
+    spellings = F.array_distinct(F.regexp_extract_all(_prose(), F.lit(TERM.pattern), 0))
+    terms = F.array_distinct(F.transform(spellings, lambda spelling: F.lower(spelling)))
+    return let(terms, lambda own: F.concat(own, F.array_distinct(F.transform(own, _stem))))
+
 
+def _mentions(holders: DataFrame) -> DataFrame:
+    """A row for each document and `entity` in it, with the number of documents `n_entity` that hold the entity.
 
-def _disclosures(rows: DataFrame, holders: DataFrame, neighbours: DataFrame) -> DataFrame:
-    """The `disclosure` of each `entity` by each `form` seen with it, a form being a term or its stem."""
-    forms = neighbours.withColumn("form", F.explode(F.array("term", _stem(F.col("term")))))
-    together = scratch_table(forms.groupBy("entity", "form").agg(F.count_distinct("serial").alias("n_both")))
+    Entities in exactly the same documents, told by a 128-bit hash, are disclosed by the same terms. One stands
+    for them all, so that a long list of addresses is paired with its words once and not once for each address.
+    """
     names = let(paginate(F.col("text")), lambda pages: F.transform("entities", lambda m: _entity_name(pages, m)))
-    entity_counts = _count(holders.select(F.explode(F.array_distinct(names)).alias("entity")), "entity")
+    mentions = scratch_table(holders.select("serial", F.explode(F.array_distinct(names)).alias("entity")))
+    documents = F.struct(*[F.bit_xor(F.xxhash64(F.lit(seed), "serial")) for seed in (1, 2)])
+    counted = mentions.groupBy("entity").agg(F.count("*").alias("n_entity"), documents.alias("documents"))
+    delegates = counted.groupBy("n_entity", "documents").agg(F.min("entity").alias("entity")).drop("documents")
+    return attach(mentions, delegates, ["entity"], "inner")
 
-    counted = attach(together, entity_counts, ["entity"], "inner")
-    counted = attach(counted, _form_counts(rows, together), ["form"], "inner")
+
+def _unsafe_forms(rows: DataFrame, holders: DataFrame, max_disclosure: float) -> DataFrame:
+    """A row for each document and `form` in it that discloses one of its entities, a form being a term or a stem."""
     information = F.log(F.lit(rows.count()) / F.col("n_entity"))
-    mutual_information = information + F.log(F.col("n_both") / F.col("n_form"))
-    return counted.select("entity", "form", F.try_divide(mutual_information, information).alias("disclosure"))
 
+    def discloses(n_both: Column) -> Column:
+        return F.try_divide(information + F.log(n_both / F.col("n_form")), information) >= max_disclosure
+
+    forms = scratch_table(holders.select("serial", F.explode(_forms()).alias("form")))
+    counted = attach(forms, _form_counts(rows, forms), ["form"], "inner")
+    # Two things share at most the documents of the rarer one. A pair that is safe even then needs no counting.
+    pairs = scratch_table(counted.join(_mentions(holders), "serial").where(discloses(F.least("n_entity", "n_form"))))
+    together = pairs.groupBy("entity", "form", "n_entity", "n_form").agg(F.count("*").alias("n_both"))
+    unsafe = together.where(discloses(F.col("n_both"))).select("entity", "form")
+    return attach(pairs, unsafe, ["entity", "form"], "inner").select("serial", "form").distinct()
 
-def _form_counts(rows: DataFrame, together: DataFrame) -> DataFrame:
-    """In how many of all documents each `form` of `together` occurs.
+
+def _form_counts(rows: DataFrame, forms: DataFrame) -> DataFrame:
+    """In how many of all documents each `form` of `forms` occurs.
 
     If those forms are few enough to broadcast, no others are counted. Otherwise all are, since each task's
     counts are far smaller than what a join of single occurrences would shuffle.
     """
-    terms = F.array_distinct(F.regexp_extract_all(F.lower(_prose()), F.lit(TERM.pattern), 0))
-    forms = let(terms, lambda own: F.concat(own, F.array_distinct(F.transform(own, _stem))))
-    held = rows.select(F.explode(forms).alias("form"))
-    wanted = together.select(F.xxhash64("form").alias("key")).distinct()
+    held = rows.select(F.explode(_forms()).alias("form"))
+    wanted = forms.select(F.xxhash64("form").alias("key")).distinct()
     if wanted.count() <= MAX_BROADCAST_ROWS:
         held = held.join(F.broadcast(wanted), F.xxhash64("form") == F.col("key"), "left_semi")
-    return _count(held, "form")
-
+    return held.groupBy("form").agg(F.count("*").alias("n_form"))
 
-def _count(held: DataFrame, name: str) -> DataFrame:
-    return held.groupBy(name).agg(F.count("*").alias(f"n_{name}"))
 
-
-def _unsafe_terms(neighbours: DataFrame, unsafe: DataFrame) -> DataFrame:
-    """Each document's unsafe terms, with the number of mentions near them that their stem would disclose too."""
-    judged = neighbours.withColumn("stem", _stem(F.col("term")))
-    for form in ("term", "stem"):
-        verdicts = unsafe.select("entity", F.col("form").alias(form), F.lit(True).alias(f"unsafe_{form}"))
-        judged = attach(judged, verdicts, ["entity", form])
-    return (
-        judged.where(F.col("unsafe_term") | F.col("unsafe_stem"))
-        .groupBy("serial", "term")
-        .agg(F.count("unsafe_term").alias("term_risks"), F.count("unsafe_stem").alias("stem_risks"))
-        .where(F.col("term_risks") > 0)
-    )
+def _unsafe_terms(unsafe: DataFrame) -> DataFrame:
+    """Each document's unsafe terms, with `unsafe_stem` set where the stem is unsafe too and null elsewhere."""
+    form = F.col("form")
+    terms = unsafe.where(~form.endswith("*")).select("serial", form.alias("term"), _stem(form).alias("form"))
+    stems = unsafe.where(form.endswith("*")).withColumn("unsafe_stem", F.lit(True))
+    return terms.join(stems, ["serial", "form"], "left").drop("form")
 
 
 def _mark_terms(holders: DataFrame, unsafe_terms: DataFrame) -> DataFrame:
@@ -220,6 +203,6 @@ def _mark_terms(holders: DataFrame, unsafe_terms: DataFrame) -> DataFrame:
     found = holders.join(sieves, "serial").select("serial", "sieve", F.inline(let(_prose(), words)))
     places = found.where(F.col("sieve").bitwiseAND(bit) != 0).join(unsafe_terms, ["serial", "term"])
     marked = F.when(
-        (F.col("stem_risks") == 0) & (F.length(term) > STEM_LENGTH), span(F.lit(GENERALISED), start, end, _stem(term))
+        F.isnull("unsafe_stem") & (F.length(term) > STEM_LENGTH), span(F.lit(GENERALISED), start, end, _stem(term))
     ).otherwise(span(F.lit(REMOVED), start, end, F.lit("[REMOVED]")))
     return places.groupBy("serial").agg(F.collect_list(marked).alias("terms"))

@@ -24,7 +24,7 @@ def masked(text, others):
 
     def mask(match):
         word = match[0]
-        if word in known or match.start() < text.index("[EMAIL]") - 120:
+        if word in known:
             return word
         return word[:3] + "*" if len(word) > 3 and word[:3] in stems else "[REMOVED]"
 

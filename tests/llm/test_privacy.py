@@ -94,8 +94,23 @@ def test_a_name_in_a_single_or_copied_passage_is_masked(spark, copies):
     assert sanitised(spark, texts) == ["[REMOVED] wrote from [EMAIL]"] * copies + ordinary
 
 
+@pytest.mark.parametrize("n_near", [0, 3])
+def test_a_name_far_from_the_address_is_masked(spark, n_near):
+    filler = "write to the market " * 50
+    private = ["Marchetti m@example.test"] * n_near + [f"Marchetti {filler}m@example.test"] * 7
+    masked = ["mar* [EMAIL]"] * n_near + [f"mar* {filler}[EMAIL]"] * 7
+    assert sanitised(spark, private + [filler] * 20) == masked + [filler] * 20
+
+
+def test_entities_in_the_same_documents_are_paired_once(spark):
+    listed = " ".join(f"member{i}@example.test" for i in range(200))
+    docs = table(spark, [listed, listed, "member7@example.test"]).withColumnRenamed("doc_id", "serial")
+    mentions = privacy._mentions(docs.withColumn("entities", find_spans(docs.text, ENTITY_RULES)))
+    assert sorted(mentions.select("serial", "n_entity").collect()) == [(0, 2), (0, 3), (1, 2), (1, 3), (2, 3)]
+
+
 def test_marked_terms_equal_a_direct_calculation(spark):
-    rng, reach, limit = random.Random(2), 14, 0.55
+    rng, limit = random.Random(2), 0.55
     words = [stem + ending for ending in ("", "a", "bb", "ccc") for stem in ("abc", "bcd", "cde", "def", "éfg", "xy")]
     texts = [" ".join(rng.choices(words, [0.7**i for i in range(len(words))], k=6)) for _ in range(120)]
     for person in range(6):
@@ -107,12 +122,10 @@ def test_marked_terms_equal_a_direct_calculation(spark):
         holding.update({form for term in prose.split() for form in (term, term[:3] + "*")})
         for mention in re.finditer(r"<\d>", text):
             holding[mention[0]] += 1
-            low, high = mention.start() - reach, mention.end() + reach
             for term in re.finditer(r"\w+", prose):
-                if low <= term.start() and term.end() <= high:
-                    neighbours.append((doc_id, mention[0], term))
-                    for form in (term[0], term[0][:3] + "*"):
-                        together[mention[0], form].add(doc_id)
+                neighbours.append((doc_id, mention[0], term))
+                for form in (term[0], term[0][:3] + "*"):
+                    together[mention[0], form].add(doc_id)
 
     def discloses(entity, form):
         information = math.log(len(texts) / holding[entity])
@@ -124,7 +137,7 @@ def test_marked_terms_equal_a_direct_calculation(spark):
         for i, entity, term in neighbours
         if discloses(entity, term[0])
     ]
-    found = find_personal_data(table(spark, texts), rules=[Rule("person", r"<\d>")], max_disclosure=limit, reach=reach)
+    found = find_personal_data(table(spark, texts), rules=[Rule("person", r"<\d>")], max_disclosure=limit)
     marked = [(row.doc_id, *span) for row in found.collect() for span in places(row.spans) if span[0] != "person"]
     assert sorted(marked) == sorted(expected) and {kind for _, kind, *_ in marked} == {"generalised", "removed"}
     assert not re.search("Python|Arrow|Cartesian|NestedLoop", final_plan(found))
