@@ -3,6 +3,9 @@
 Among the rows that share exactly the tags K with a given row, the most similar are those with the fewest
 tags. So it is enough to know, for each subset of a row's tags, the few smallest rows that contain it. A
 common tag thus yields no more candidates than a rare one.
+
+A long row has too many subsets to try. Some of them give it a first list, and the last similarity in each
+row's list is a bar. Every pair with a long row that could still pass the bar is then compared as well.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -16,21 +19,20 @@ from reelscope.storage.scratch import scratch_table
 def most_similar(df: DataFrame, key: str, tags: Column, k: int = 5, exhaustive_tags: int = 8) -> DataFrame:
     """Each `key` with up to `k` others that share a tag: `rank`, `similar_id` and their Jaccard `similarity`.
 
-    `key` must be unique, and `tags` an array without repeats. Between rows of at most `exhaustive_tags` tags
-    the search is exact. A longer row tries each single tag, and only as many of its other subsets as those do.
+    `key` must be unique, and `tags` an array without repeats. The search is exact: no row that is left out is more
+    similar than one that is listed. `exhaustive_tags` is the most tags for which a row tries all its subsets.
     """
     rows = scratch_table(df.select(F.col(key).alias("id"), F.sort_array(tags).alias("tags")).where(F.size("tags") > 0))
     # Rows with the same tags search once. A row finds itself too, so every list has one place more than k.
     delegates = top_n_per_group(rows, ["tags"], ["id"], k + 1).groupBy("tags").agg(F.collect_list("id").alias("ids"))
     profiles = scratch_table(delegates.withColumns({"profile": F.array_min("ids"), "size": F.size("tags")}))
 
-    shortlist = _shortlist(profiles, k + 1, exhaustive_tags)
-    others = profiles.select("profile", "tags", "ids").toDF("other", "other_tags", "ids")
-    pairs = attach(shortlist.join(profiles.select("profile", "tags"), "profile"), others, ["other"], "inner")
-    similarity = F.size(F.array_intersect("tags", "other_tags")) / F.size(F.array_union("tags", "other_tags"))
-    scored = pairs.select("tags", F.explode("ids").alias("similar_id"), similarity.alias("similarity"))
-    ranking = F.sort_array(F.collect_list(F.struct(-F.col("similarity"), "similar_id", "similarity")))
-    lists = scored.groupBy("tags").agg(F.slice(ranking, 1, k + 1).alias("nearest"))
+    first = scratch_table(_best_matches(_shortlist(profiles, k + 1, exhaustive_tags), profiles, k + 1))
+    bars = first.where(F.col("rank") == k + 1).select("profile", F.col("similarity").alias("bar"))
+    pairs = first.select("profile", "other").union(_challengers(profiles, bars, exhaustive_tags)).distinct()
+    ranking = F.sort_array(F.collect_list(F.struct("rank", "similar_id", "similarity")))
+    nearest = _best_matches(pairs, profiles, k + 1).groupBy("profile").agg(ranking.alias("nearest"))
+    lists = profiles.join(nearest, "profile").select("tags", "nearest")
 
     without_itself = F.slice(F.filter("nearest", lambda match: match["similar_id"] != F.col("id")), 1, k)
     ranked = attach(rows, lists, ["tags"], "inner").select("id", F.posexplode(without_itself).alias("place", "match"))
@@ -38,6 +40,38 @@ def most_similar(df: DataFrame, key: str, tags: Column, k: int = 5, exhaustive_t
     return ranked.select(F.col("id").alias(key), rank, "match.similar_id", "match.similarity")
 
 
+def _best_matches(pairs: DataFrame, profiles: DataFrame, places: int) -> DataFrame:
+    """Each `profile`'s most similar rows among the `other` profiles that it is paired with, and their `rank`."""
+    others = profiles.select("profile", "tags", "ids").toDF("other", "other_tags", "ids")
+    tagged = attach(pairs.join(profiles.select("profile", "tags"), "profile"), others, ["other"], "inner")
+    similarity = F.size(F.array_intersect("tags", "other_tags")) / F.size(F.array_union("tags", "other_tags"))
+    scored = tagged.select("profile", "other", F.explode("ids").alias("similar_id"), similarity.alias("similarity"))
+    return top_n_per_group(scored, ["profile"], [F.desc("similarity"), "similar_id"], places)
+
+
+def _challengers(profiles: DataFrame, bars: DataFrame, exhaustive_tags: int) -> DataFrame:
+    """Each `profile` with all `other` ones that may be more similar than its `bar`, where either of them is long.
+
+    Tags are numbered from a profile's commonest. Two profiles share no more tags than the `place` that their
+    rarest common one has in either. That bound is tested once for all holders of a tag with the same size and
+    place, before any pairs are formed. A profile whose list is not full has no bar to pass.
+    """
+    held = profiles.select("profile", "size", F.explode(F.transform("tags", lambda tag: F.xxhash64(tag))).alias("code"))
+    counted = attach(held, held.groupBy("code").count(), ["code"], "inner")
+    place = F.row_number().over(Window.partitionBy("profile").orderBy(F.desc("count"), "code"))
+    postings = scratch_table(counted.select("code", "profile", "size", place.alias("place")))
+    others = postings.toDF("code", "other", "other_size", "other_place")
+    shapes = others.groupBy("code").agg(F.collect_set(F.struct("other_size", "other_place")).alias("shapes"))
+
+    bar = F.coalesce("bar", F.lit(0.0))
+    rarest = attach(postings, bars, ["profile"]).where(F.col("place") / F.col("size") > bar)
+    offers = attach(rarest, shapes, ["code"], "inner").select(*rarest.columns, F.inline("shapes"))
+    shared = F.least("place", "other_place")
+    at_most = shared / (F.col("size") + F.col("other_size") - shared)
+    promising = offers.where((F.greatest("size", "other_size") > exhaustive_tags) & (at_most > bar))
+    return promising.join(others, ["code", "other_size", "other_place"]).select("profile", "other")
+
+
 def _shortlist(profiles: DataFrame, places: int, exhaustive_tags: int) -> DataFrame:
     """Each `profile` with the `other` ones whose true similarity is worth working out, itself included."""
     probes = scratch_table(_probes(profiles, exhaustive_tags))

@@ -41,19 +41,26 @@ def shares_of_the_best(sets, result):
 
 
 @pytest.mark.parametrize("most_tags", [7, 14])
-def test_short_sets_are_exact_and_long_ones_close(spark, most_tags):
+def test_short_and_long_sets_are_exact(spark, most_tags):
     rng = random.Random(most_tags)
     sets = [set(rng.sample(range(25), rng.randint(0, most_tags))) for _ in range(300)]
     sets += [{1, 2}] * 150 + [{77}, {88}, {88, 99}]
     rows = local_table(spark, enumerate(map(list, sets)), "id int, tags array<int>")
     shares = shares_of_the_best(dict(enumerate(sets)), most_similar(rows, "id", F.col("tags")))
     assert fmean(share >= 0.9 for share in shares) >= 0.9
-    assert most_tags > 7 or min(shares) == pytest.approx(1)
+    assert min(shares) == pytest.approx(1)
 
 
-def test_nearly_every_movie_gets_nearly_the_best_five(spark, catalog):
+def test_long_sets_are_found_behind_smaller_holders_of_each_tag(spark):
+    sets = [set(range(60)), set(range(50, 110)), set(range(8))]
+    sets += [{i % 60, 1000 + i, 2000 + i, 3000 + i} for i in range(360)]
+    rows = local_table(spark, enumerate(map(list, sets)), "id int, tags array<int>")
+    assert min(shares_of_the_best(dict(enumerate(sets)), most_similar(rows, "id", F.col("tags")))) == pytest.approx(1)
+
+
+def test_every_movie_gets_the_best_five(spark, catalog):
     sets = {
         movie["movie_id"]: {(field, tag) for field, excluded in FIELDS.items() for tag in tags(movie[field], excluded)}
         for movie in cleaned(catalog.raw)
     }
-    assert fmean(share >= 0.9 for share in shares_of_the_best(sets, similar_movies(spark, catalog.folder))) >= 0.95
+    assert min(shares_of_the_best(sets, similar_movies(spark, catalog.folder))) == pytest.approx(1)
