@@ -1,113 +1,209 @@
 """For every row, the other rows whose sets of tags are most like its own, without comparing all pairs.
 
-Among the rows that share exactly the tags K with a given row, the most similar are those with the fewest
-tags. So it is enough to know, for each subset of a row's tags, the few smallest rows that contain it. A
-common tag thus yields no more candidates than a rare one.
+Tags are ordered from the rarest. A *group* holds the rows that have certain `shared` tags, each with its `size`
+and the `rest` of its tags, those that come after the shared ones. All rows start in one group. A crowded group
+branches into one group for each next tag and one for no further tag; in the others, all pairs are compared.
 
-A long row has too many subsets to try. Some of them give it a first list, and the last similarity in each
-row's list is a bar. Every pair with a long row that could still pass the bar is then compared as well.
+Two rows get their true similarity in the group that their common tags lead to, and no higher one anywhere else.
+So the best of a row's matches over all its groups are exactly its most similar rows.
+
+Rows of a group with the same rest and size are one *profile*, which searches once. That keeps the groups of
+common tags small, since few tags come after them. Tags, groups and profiles are known by their hashes.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from collections.abc import Callable
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelscope.functions.numbers import number_array
 from reelscope.operators.joins import attach
-from reelscope.operators.ordering import top_n_per_group
+from reelscope.operators.ordering import top_k, top_n_per_group
 from reelscope.storage.scratch import scratch_table
 
+# The two halves of a 128-bit hash.
+PROFILE = ["profile_a", "profile_b"]
+# Only the commonest tags are ordered by frequency, the others by hash. Any order gives the same result.
+RANKED_TAGS = 256
+# The rows and tags that one matrix product covers.
+STEP_ROWS, STEP_TAGS = 128, 1024
 
-def most_similar(df: DataFrame, key: str, tags: Column, k: int = 5, exhaustive_tags: int = 8) -> DataFrame:
+
+def most_similar(
+    df: DataFrame, key: str, tags: Column, k: int = 5, branch_cost: int = 1000, tile_rows: int = 8192
+) -> DataFrame:
     """Each `key` with up to `k` others that share a tag: `rank`, `similar_id` and their Jaccard `similarity`.
 
-    `key` must be unique, and `tags` an array without repeats. The search is exact: no row that is left out is more
-    similar than one that is listed. `exhaustive_tags` is the most tags for which a row tries all its subsets.
+    `key` must be unique, and `tags` an array without repeats. The search is exact, and ties go to the smaller key.
+    The other settings only divide the work: sending a profile into a branch is taken to cost as much as
+    `branch_cost` comparisons, and a group of more than `tile_rows` profiles is compared in tiles of that size.
     """
-    rows = scratch_table(df.select(F.col(key).alias("id"), F.sort_array(tags).alias("tags")).where(F.size("tags") > 0))
-    # Rows with the same tags search once. A row finds itself too, so every list has one place more than k.
-    delegates = top_n_per_group(rows, ["tags"], ["id"], k + 1).groupBy("tags").agg(F.collect_list("id").alias("ids"))
-    profiles = scratch_table(delegates.withColumns({"profile": F.array_min("ids"), "size": F.size("tags")}))
-
-    first = scratch_table(_best_matches(_shortlist(profiles, k + 1, exhaustive_tags), profiles, k + 1))
-    bars = first.where(F.col("rank") == k + 1).select("profile", F.col("similarity").alias("bar"))
-    pairs = first.select("profile", "other").union(_challengers(profiles, bars, exhaustive_tags)).distinct()
-    ranking = F.sort_array(F.collect_list(F.struct("rank", "similar_id", "similarity")))
-    nearest = _best_matches(pairs, profiles, k + 1).groupBy("profile").agg(ranking.alias("nearest"))
-    lists = profiles.join(nearest, "profile").select("tags", "nearest")
-
-    without_itself = F.slice(F.filter("nearest", lambda match: match["similar_id"] != F.col("id")), 1, k)
-    ranked = attach(rows, lists, ["tags"], "inner").select("id", F.posexplode(without_itself).alias("place", "match"))
+    hashes = F.sort_array(F.transform(tags, lambda tag: F.xxhash64(tag)))
+    rows = scratch_table(df.select(F.col(key).alias("id"), hashes.alias("rest"))).where(F.size("rest") > 0)
+    start = {"group": F.lit(0).cast("long"), "shared": F.lit(0), "size": F.size("rest"), "ids": F.array("id")}
+    rows = _with_profile(rows.where(F.col("id").isNotNull()).withColumns(start))
+    # A row finds itself too, so every list has one place more than k.
+    profiles = scratch_table(_profiles(rows.drop("id"), k + 1).withColumn("rest", _rarest_first(rows)))
+    lists = _nearest(profiles, k + 1, branch_cost, tile_rows)
+
+    matches = F.arrays_zip("similar_id", "similarity")
+    without_itself = F.slice(F.filter(matches, lambda match: match["similar_id"] != F.col("id")), 1, k)
+    ranked = attach(rows, lists, PROFILE, "inner").select("id", F.posexplode(without_itself).alias("place", "match"))
     rank = (F.col("place") + 1).alias("rank")
     return ranked.select(F.col("id").alias(key), rank, "match.similar_id", "match.similarity")
 
 
-def _best_matches(pairs: DataFrame, profiles: DataFrame, places: int) -> DataFrame:
-    """Each `profile`'s most similar rows among the `other` profiles that it is paired with, and their `rank`."""
-    others = profiles.select("profile", "tags", "ids").toDF("other", "other_tags", "ids")
-    tagged = attach(pairs.join(profiles.select("profile", "tags"), "profile"), others, ["other"], "inner")
-    similarity = F.size(F.array_intersect("tags", "other_tags")) / F.size(F.array_union("tags", "other_tags"))
-    scored = tagged.select("profile", "other", F.explode("ids").alias("similar_id"), similarity.alias("similarity"))
-    return top_n_per_group(scored, ["profile"], [F.desc("similarity"), "similar_id"], places)
+def _rarest_first(rows: DataFrame) -> Column:
+    """`rest` as ascending codes: the commonest tags get positive ones that rise with their frequency."""
+    counts = rows.select(F.explode("rest").alias("tag")).groupBy("tag").count()
+    common = [row.tag for row in top_k(counts, [F.desc("count"), "tag"], RANKED_TAGS).collect()]
+    ranks = F.map_from_arrays(number_array(common, "bigint"), number_array(range(len(common), 0, -1), "bigint"))
+    return F.sort_array(F.transform("rest", lambda tag: F.coalesce(ranks[tag], tag.bitwiseOR(-(2**63)))))
+
+
+def _with_profile(rows: DataFrame) -> DataFrame:
+    return rows.withColumns({half: F.xxhash64(F.lit(i), "group", "size", "rest") for i, half in enumerate(PROFILE)})
+
+
+def _profiles(rows: DataFrame, places: int) -> DataFrame:
+    """One row for each profile, with its smallest `ids`. They win every tie against its other ones."""
+    delegates = top_n_per_group(rows, PROFILE, [F.col("ids")[0]], places)
+    ids = F.slice(F.sort_array(F.flatten(F.collect_list("ids"))), 1, places)
+    alike = [name for name in rows.columns if name not in (*PROFILE, "ids")]
+    return delegates.groupBy(*PROFILE, *alike).agg(ids.alias("ids"))
 
 
-def _challengers(profiles: DataFrame, bars: DataFrame, exhaustive_tags: int) -> DataFrame:
-    """Each `profile` with all `other` ones that may be more similar than its `bar`, where either of them is long.
+def _nearest(profiles: DataFrame, places: int, branch_cost: int, tile_rows: int) -> DataFrame:
+    """Each profile's best matches within its group, as the arrays `similar_id` and `similarity`.
 
-    Tags are numbered from a profile's commonest. Two profiles share no more tags than the `place` that their
-    rarest common one has in either. That bound is tested once for all holders of a tag with the same size and
-    place, before any pairs are formed. A profile whose list is not full has no bar to pass.
+    A group branches only if that costs less than comparing its pairs, so long rows with much in common are
+    not followed through all their subsets.
     """
-    held = profiles.select("profile", "size", F.explode(F.transform("tags", lambda tag: F.xxhash64(tag))).alias("code"))
-    counted = attach(held, held.groupBy("code").count(), ["code"], "inner")
-    place = F.row_number().over(Window.partitionBy("profile").orderBy(F.desc("count"), "code"))
-    postings = scratch_table(counted.select("code", "profile", "size", place.alias("place")))
-    others = postings.toDF("code", "other", "other_size", "other_place")
-    shapes = others.groupBy("code").agg(F.collect_set(F.struct("other_size", "other_place")).alias("shapes"))
-
-    bar = F.coalesce("bar", F.lit(0.0))
-    rarest = attach(postings, bars, ["profile"]).where(F.col("place") / F.col("size") > bar)
-    offers = attach(rarest, shapes, ["code"], "inner").select(*rarest.columns, F.inline("shapes"))
-    shared = F.least("place", "other_place")
-    at_most = shared / (F.col("size") + F.col("other_size") - shared)
-    promising = offers.where((F.greatest("size", "other_size") > exhaustive_tags) & (at_most > bar))
-    return promising.join(others, ["code", "other_size", "other_place"]).select("profile", "other")
-
-
-def _shortlist(profiles: DataFrame, places: int, exhaustive_tags: int) -> DataFrame:
-    """Each `profile` with the `other` ones whose true similarity is worth working out, itself included."""
-    probes = scratch_table(_probes(profiles, exhaustive_tags))
-    holders = top_n_per_group(probes, ["subset"], ["size", "profile"], places).groupBy("subset")
-    holder = F.struct(F.col("profile").alias("other"), F.col("size").alias("other_size"))
-    smallest = holders.agg(F.collect_list(holder).alias("holders")).where(F.size("holders") > 1)
-
-    offers = attach(probes, smallest, ["subset"], "inner").repartition("profile")
-    offers = offers.select("profile", "size", "shared", F.inline("holders"))
-    best = offers.groupBy("profile", "size", "other", "other_size").agg(F.max("shared").alias("shared"))
-    # Where all subsets were tried, the largest common one already tells the similarity.
-    is_sampled = F.greatest("size", "other_size") > exhaustive_tags
-    at_least = F.col("shared") / (F.col("size") + F.col("other_size") - F.col("shared"))
-    place = F.row_number().over(Window.partitionBy("profile").orderBy(at_least.desc(), "other"))
-    chosen = best.withColumn("place", place).where(is_sampled | (F.col("place") <= places))
-    return chosen.where("other != profile").select("profile", "other").union(profiles.select("profile", "profile"))
-
-
-def _probes(profiles: DataFrame, exhaustive_tags: int) -> DataFrame:
-    """Each profile's subsets, as the exclusive or of their tags' hashes, with the number of tags `shared`."""
-
-    def grown(probe: Column, code: Column) -> Column:
-        return F.struct(probe["subset"].bitwiseXOR(code).alias("subset"), (probe["shared"] + 1).alias("shared"))
-
-    def subsets(codes: Column) -> Column:
-        return F.aggregate(codes, empty, lambda sets, code: F.concat(sets, F.transform(sets, lambda s: grown(s, code))))
-
-    def draw(number: Column) -> Column:
-        """The first few tags in an order that all rows share, so that similar rows tend to draw the same."""
-        order = F.sort_array(F.transform("codes", lambda code: F.struct(F.xxhash64(number, code), code.alias("code"))))
-        return F.aggregate(F.slice(order["code"], 1, number % exhaustive_tags + 2), empty[0], grown)
-
-    empty = F.array(F.struct(F.lit(0).cast("long").alias("subset"), F.lit(0).alias("shared")))
-    singles = F.transform("codes", lambda code: grown(empty[0], code))
-    draws = F.transform(F.sequence(F.lit(1), F.lit(2**exhaustive_tags)), draw)
-    sampled = F.array_distinct(F.concat(singles, draws, F.array(F.aggregate("codes", empty[0], grown))))
-    chosen = F.when(F.col("size") <= exhaustive_tags, subsets(F.col("codes"))).otherwise(sampled)
-    coded = profiles.repartition("profile").withColumn("codes", F.transform("tags", lambda tag: F.xxhash64(tag)))
-    return coded.select("profile", "size", F.inline(chosen)).where(F.col("shared") > 0)
+    pairs = F.pow("count", 2)
+    fare = (F.sum(F.size("rest") + 1) * branch_cost).alias("fare")
+    groups = profiles.groupBy("group").agg(F.count("*").alias("count"), fare)
+    crowded = scratch_table(groups.where((pairs > F.col("fare")) | (F.col("count") > tile_rows)))
+    batches = profiles.count() // tile_rows + 1
+    if crowded.isEmpty():
+        return _compare(profiles, places, batches)
+
+    branches = _branches(profiles.join(crowded.where(pairs > F.col("fare")), "group", "left_semi"))
+    children = scratch_table(_profiles(branches.drop("origin"), places))
+    remaining = children.groupBy("parent", "group").count().groupBy("parent").agg(F.sum(pairs)).toDF("group", "left")
+    costs = attach(crowded, remaining, ["group"])
+    costs = scratch_table(costs.withColumn("pays", (F.col("fare") + F.col("left") < pairs).eqNullSafe(True)))
+    branching, tiled = costs.where("pays"), costs.where(~F.col("pays") & (F.col("count") > tile_rows))
+
+    lists = _compare(profiles.join(branching.union(tiled), "group", "left_anti"), places, batches)
+    if not tiled.isEmpty():
+        tiles = _tiles(profiles.join(tiled.select("group", "count"), "group"), tile_rows)
+        lists = lists.union(_best_of(_compare(tiles, places), places))
+    if not branching.isEmpty():
+        children = children.join(branching.select(F.col("group").alias("parent")), "parent", "left_semi")
+        found = attach(branches, _nearest(children, places, branch_cost, tile_rows), PROFILE, "inner")
+        lists = lists.union(_best_of(found.select("origin.*", "similar_id", "similarity"), places))
+    return lists
+
+
+def _branches(profiles: DataFrame) -> DataFrame:
+    """Each profile, kept as `origin`, in the groups that its `parent` branches into. A null tag ends the sharing."""
+    onward = F.posexplode(F.array_append("rest", F.lit(None).cast("long"))).alias("place", "tag")
+    steps = profiles.select("*", onward).withColumn("shared", F.col("shared") + F.col("tag").isNotNull().cast("int"))
+    moved = {
+        "origin": F.struct(*PROFILE),
+        "parent": F.col("group"),
+        "group": F.xxhash64("group", "tag"),
+        "rest": F.slice("rest", F.col("place") + 2, F.size("rest")),
+    }
+    return _with_profile(steps.where(F.col("shared") > 0).withColumns(moved).drop("place", "tag"))
+
+
+def _tiles(profiles: DataFrame, tile_rows: int) -> DataFrame:
+    """Cut each group of `count` profiles into blocks, and make a group of every two blocks."""
+    blocks = F.ceil(2 * F.col("count") / tile_rows)
+    own, other = F.pmod(PROFILE[0], blocks), F.col("other")
+    paired = profiles.withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1))).where(own != other)
+    return paired.withColumn("group", F.xxhash64("group", F.least(own, other), F.greatest(own, other)))
+
+
+def _best_of(lists: DataFrame, places: int) -> DataFrame:
+    """Merge each profile's lists. A row that is in several of them counts with its highest similarity."""
+    ids, similarities = (F.flatten(F.collect_list(name)) for name in ("similar_id", "similarity"))
+    matches = F.arrays_zip(F.transform(similarities, lambda value: -value).alias("negated"), ids.alias("id"))
+    merged = lists.repartition(*PROFILE).groupBy(*PROFILE).agg(F.sort_array(matches).alias("matches"))
+    best = merged.withColumn("similar_id", F.slice(F.array_distinct("matches.id"), 1, places))
+
+    def highest(similar_id: Column) -> Column:
+        return -F.element_at("matches", F.array_position("matches.id", similar_id).cast("int"))["negated"]
+
+    return best.select(*PROFILE, "similar_id", F.transform("similar_id", highest).alias("similarity"))
+
+
+def _compare(profiles: DataFrame, places: int, batches: int | None = None) -> DataFrame:
+    """Each profile's best matches among all of its group. Groups go to Python singly, or dealt into `batches`."""
+    batch = F.pmod("group", F.lit(batches)) if batches else F.col("group")
+    dealt = profiles.select(*PROFILE, "group", "shared", "size", "rest", "ids", batch.alias("batch"))
+    lists = dealt.select(*PROFILE, F.col("ids").alias("similar_id"), F.array(F.lit(0.0)).alias("similarity"))
+    return dealt.groupBy("batch").applyInArrow(_matcher(places), lists.schema.simpleString())
+
+
+def _matcher(places: int) -> Callable[[pa.Table], pa.Table]:
+    """The comparison of one batch. As a closure it travels whole, so executors need not have this package."""
+
+    def overlaps(left: pa.ListArray, right: pa.ListArray) -> np.ndarray:
+        sides = [(side.flatten().to_numpy(), side.value_lengths().to_numpy()) for side in (left, right)]
+        vocabulary, counts = np.unique(sides[0][0]), np.zeros((len(left), len(right)))
+        for start in range(0, len(vocabulary), STEP_TAGS):
+            own, other = (incidence(*side, vocabulary[start : start + STEP_TAGS]) for side in sides)
+            counts += own @ other.T
+        return counts
+
+    def incidence(tags: np.ndarray, lengths: np.ndarray, vocabulary: np.ndarray) -> np.ndarray:
+        columns = np.searchsorted(vocabulary[:-1], tags)
+        known = vocabulary[columns] == tags
+        matrix = np.zeros((len(lengths), len(vocabulary)), np.float32)
+        matrix[np.repeat(np.arange(len(lengths)), lengths)[known], columns[known]] = 1
+        return matrix
+
+    def closest_profiles(batch: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+        group, rest = batch["group"].to_numpy(), batch["rest"].combine_chunks()
+        shared, size = (batch[name].to_numpy().astype(float) for name in ("shared", "size"))
+        closest, scores = np.zeros((len(batch), places), int), np.zeros((len(batch), places))
+        for start in range(0, len(batch), STEP_ROWS):
+            own = slice(start, start + STEP_ROWS)
+            other = slice(np.searchsorted(group, group[start]), np.searchsorted(group, group[own][-1], "right"))
+            similarity = overlaps(rest[own], rest[other])
+            similarity += shared[own, None]
+            if group[start] != group[own][-1]:
+                similarity *= group[own, None] == group[other]
+            similarity /= size[own, None] + size[other] - similarity
+            rows = np.arange(len(similarity))
+            for place in range(places):
+                best = similarity.argmax(axis=1)
+                closest[own, place], scores[own, place] = other.start + best, similarity[rows, best]
+                similarity[rows, best] = 0
+        return closest, scores
+
+    def match(batch: pa.Table) -> pa.Table:
+        ids = batch["ids"].combine_chunks()
+        batch = batch.append_column("first", ids.values.take(ids.offsets[:-1]))
+        batch = batch.sort_by([("group", "ascending"), ("first", "ascending")])
+        closest, scores = closest_profiles(batch)
+
+        ids = batch["ids"].combine_chunks()
+        offsets, order = ids.offsets.to_numpy(), pc.rank(ids.values).to_numpy()
+        slots = offsets[closest][:, :, None] + np.arange(places)
+        filled = slots < offsets[closest + 1][:, :, None]
+        slots, scores = ((values * filled).reshape(len(batch), -1) for values in (slots, scores[:, :, None]))
+        best = np.lexsort((order[slots], -scores))[:, :places]
+        slots, scores = (np.take_along_axis(values, best, axis=1) for values in (slots, scores))
+
+        found = scores > 0
+        ends = pa.array(np.append(0, found.sum(axis=1).cumsum()), pa.int32())
+        lists = [pa.ListArray.from_arrays(ends, values) for values in (ids.values.take(slots[found]), scores[found])]
+        return pa.table([*batch.select(PROFILE).columns, *lists], [*PROFILE, "similar_id", "similarity"])
+
+    return match

@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from reelscope.operators import similar_sets
 from reelscope.operators.similar_sets import most_similar
 from reelscope.queries.associations import similar_movies
 from reelscope.storage.frames import local_table
@@ -58,6 +59,45 @@ def test_long_sets_are_found_behind_smaller_holders_of_each_tag(spark):
     assert min(shares_of_the_best(dict(enumerate(sets)), most_similar(rows, "id", F.col("tags")))) == pytest.approx(1)
 
 
+def inputs_of(monkeypatch, step):
+    """The tables that are handed to a step of the search from now on."""
+    tables, original = [], getattr(similar_sets, step)
+    monkeypatch.setattr(similar_sets, step, lambda table, *args: tables.append(table) or original(table, *args))
+    return tables
+
+
+def test_long_sets_of_common_tags_do_not_make_a_row_for_every_pair(spark, monkeypatch):
+    rng, ranked = random.Random(1), inputs_of(monkeypatch, "top_n_per_group")
+    sets = [set(rng.sample(range(40), 12)) for _ in range(600)]
+    rows = local_table(spark, enumerate(map(list, sets)), "id int, tags array<int>")
+    assert min(shares_of_the_best(dict(enumerate(sets)), most_similar(rows, "id", F.col("tags")))) == pytest.approx(1)
+    assert sum(table.count() for table in ranked) <= sum(map(len, sets))
+
+
+def test_a_tag_that_every_row_has_does_not_get_all_pairs_compared(spark, monkeypatch):
+    compared = inputs_of(monkeypatch, "_compare")
+    tags = F.array(F.lit(-1), F.col("id") % 7, F.col("id") % 11 + 10, F.floor(F.col("id") / 4) + 100)
+    assert most_similar(spark.range(20_000), "id", tags).count() == 5 * 20_000
+    groups = [row["count"] for table in compared for row in table.groupBy("group").count().collect()]
+    assert sum(count**2 for count in groups) < 20 * 20_000
+
+
+@pytest.mark.parametrize(("branch_cost", "tile_rows"), [(15, 40), (1000, 100)], ids=["branches", "tiles"])
+def test_dividing_the_work_changes_neither_matches_nor_ties(spark, branch_cost, tile_rows):
+    rng = random.Random(3)
+    sets = [{*rng.choices(range(30), range(1, 31), k=rng.choice([1, 2, 3, 4, 12])), 100 + i // 3} for i in range(700)]
+    sets += [{28, 29}] * 20 + [{77}, set(), set(range(1000, 2500)), set(range(1100, 2700))]
+    named = {f"m{i}": own for i, own in enumerate(sets)}
+    expected = []
+    for key, own in named.items():
+        others = [(-len(own & tags) / len(own | tags), name) for name, tags in named.items() if own & tags]
+        best = [match for match in sorted(others) if match[1] != key][:5]
+        expected += [(key, rank, name, -negated) for rank, (negated, name) in enumerate(best, 1)]
+    rows = local_table(spark, zip(named, map(list, sets)), "id string, tags array<int>")
+    result = most_similar(rows, "id", F.col("tags"), branch_cost=branch_cost, tile_rows=tile_rows)
+    assert sorted(map(tuple, result.collect())) == sorted(expected)
+
+
 def test_every_movie_gets_the_best_five(spark, catalog):
     sets = {
         movie["movie_id"]: {(field, tag) for field, excluded in FIELDS.items() for tag in tags(movie[field], excluded)}
