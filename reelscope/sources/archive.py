@@ -1,8 +1,14 @@
 """Turning an archived crawl back into a CSV folder, so that the file-based jobs can be run on it again."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+BYTES_PER_FILE = 16 * 2**20
+# A text up to the end of its header, if that fills exactly one line.
+HEADER = r'\A\uFEFF?+(?:\r?\n)*+(?=\S)(?:"[^"\r\n]*+"|[^"\r\n]++)++(?=\r?\n|\z)'
+# A text in which quotes only enclose whole fields, so that its last record cannot run on into what follows.
+CLOSED = r'\A\uFEFF?+(?:[^"]++|(?<=\A|\A\uFEFF|[,"\n])"[^"]*+"(?=[,"\n]|\r\n|\z))*+\z'
+
 
 def restore_text(archive: DataFrame, column: str, folder: str) -> str:
     """Write a column of whole files, or of lines, to a new `folder` unchanged, and return the folder.
@@ -14,8 +20,23 @@ def restore_text(archive: DataFrame, column: str, folder: str) -> str:
     return folder
 
 
-def restore_files(movie_files: DataFrame, folder: str) -> str:
-    """Write each delivery to a file of its own in a new `folder`, with paths that sort like the file ids."""
-    unsigned_id = F.lpad(F.hex(F.col("file_id").bitwiseXOR(-(2**63))), 16, "0")
-    movie_files.select("content", unsigned_id.alias("file")).write.partitionBy("file").text(folder)
+def restore_files(movie_files: DataFrame, folder: str, bytes_per_file: int = BYTES_PER_FILE) -> str:
+    """Write the deliveries to a new `folder`, so that path and position sort their records like the file ids.
+
+    Consecutive deliveries with the same header share it, in files of about `bytes_per_file`. A new file starts
+    at any other header, where a reader will check it, and after stray quotes, which could swallow later records.
+    """
+    ranges = movie_files.select("file_id", "content").repartitionByRange("file_id")
+    deliveries = ranges.withColumns({"range": F.spark_partition_id(), "header": F.regexp_extract("content", HEADER, 0)})
+    in_order = Window.partitionBy("range").orderBy("file_id")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    deliveries = deliveries.withColumn("part", F.floor(F.sum(F.octet_length("content")).over(so_far) / bytes_per_file))
+
+    kind, content = F.struct("header", "part"), F.col("content")
+    continues = (F.col("header") != "") & kind.eqNullSafe(F.lag(F.when(content.rlike(CLOSED), kind)).over(in_order))
+    first_id = F.max(F.when(~F.col("continues"), F.col("file_id"))).over(so_far)
+    unsigned_id = F.lpad(F.hex(first_id.bitwiseXOR(-(2**63))), 16, "0")
+    text = F.when(F.col("continues"), F.substr(content, F.length("header") + 1)).otherwise(content)
+    placed = deliveries.withColumn("continues", continues).withColumns({"file": unsigned_id, "text": text})
+    placed.sortWithinPartitions("file", "file_id").select("text", "file").write.partitionBy("file").text(folder)
     return folder

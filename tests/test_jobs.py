@@ -14,11 +14,13 @@ from reelscope.jobs.sql import run_sql
 from reelscope.plans import leaderboards, lift
 from reelscope.plans.quality import Limits
 from reelscope.plans.recipes import clean_by_dropping
-from reelscope.queries.crawls import infer_line_schema
+from reelscope.queries.crawls import csv_sql_job, infer_line_schema
 from reelscope.queries.defects import validate_catalog
 from reelscope.queries.inputs import identified_movies
-from reelscope.sources.csv_files import read_csv_multiline
+from reelscope.sources.archive import restore_files
+from reelscope.sources.csv_files import read_csv_multiline, read_numbered_records
 from reelscope.sources.tables import RAW_MOVIE, read_table
+from reelscope.storage.frames import local_table
 from reelscope.storage.versions import VersionedFolder
 from tests.helpers import raw_movies, tuples, write_tables
 
@@ -141,6 +143,38 @@ def test_sql_over_csv_files_keeps_a_table_for_the_other_jobs(spark, csv_folder,
         run_csv_sql(spark, csv_folder, out)
 
 
+def records_in_order(spark, folder):
+    return tuples(read_numbered_records(spark, str(folder), ["id", "note"]).orderBy("row_no").drop("row_no"))
+
+
+@pytest.mark.parametrize(("settings", "file_count"), [({}, 1), ({"bytes_per_file": 2000}, 5)])
+def test_many_deliveries_are_restored_to_few_files_in_order(spark, tmp_path, settings, file_count):
+    ids = [-(2**63), *range(-150, 150), 2**63 - 1]
+    deliveries = [(i, f'id,note\n{i},"a\n""b"""\n{i},c') for i in sorted(ids, key=lambda i: i % 7)]
+    restore_files(local_table(spark, deliveries, "file_id bigint, content string"), str(tmp_path / "in"), **settings)
+    assert len(list(tmp_path.rglob("*.txt"))) == file_count
+    assert records_in_order(spark, tmp_path / "in") == [(str(i), note) for i in ids for note in ('a\n"b"', "c")]
+
+
+def test_odd_deliveries_are_read_as_if_each_had_its_own_file(spark, tmp_path):
+    # The broken CSV text is made up for the test.
+    bodies = ["", "\n1,x", '\r\n2,"y\r"\r\n', '\n3,"open', "\n4,z\n", '\n5,7" disc\n6,"open', '\n7,"a"b', '\n8,""']
+    headers = ["id,note", '"id","note"', "\N{BYTE ORDER MARK}id,note", "\nid,note"]
+    texts = ["", *(header + body for header in headers for body in bodies), "", "id,note\n9,last"]
+    (tmp_path / "apart").mkdir()
+    for i, text in enumerate(texts):
+        (tmp_path / "apart" / f"{i:02}.csv").write_bytes(f"{text}\n".encode())
+    restore_files(local_table(spark, enumerate(texts), "file_id bigint, content string"), str(tmp_path / "joined"))
+    assert records_in_order(spark, tmp_path / "joined") == records_in_order(spark, tmp_path / "apart")
+
+
+def test_a_different_header_amid_archived_deliveries_stops_the_job(spark, tmp_path):
+    texts = [MOVIES_CSV, MOVIES_CSV.replace("title,year", "year,title"), MOVIES_CSV]
+    deliveries = [{"file_id": i, "file_name": f"{i}.csv", "content": text} for i, text in enumerate(texts)]
+    with pytest.raises(ValueError, match="Headers differ"):
+        csv_sql_job(spark, write_tables(tmp_path, movie_files=deliveries))
+
+
 def test_an_extra_column_of_the_lines_gets_its_type(spark, tmp_path):
     lines = ["", f"minutes,{MOVIES_CSV.splitlines()[0]}", "95,1,A,1994", "120,3000000000,B,n/a,7.5", ",,,x"]
     data_dir = write_tables(tmp_path, movie_lines=[{"line_no": i, "line": line} for i, line in enumerate(lines)])
