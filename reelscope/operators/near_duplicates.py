relisted_movies: drop titles that cannot match before multiplying rows

Symptom: relisted_movies wrote and read 227 MB of shuffle for 67 MB of input (1,000,000 rows).
Evidence: Every movie was shuffled once for each end of its title (93 MB, plus 19 MB of counts), and three shared characters were enough to expand a title into gap patterns (48 MB).
Fix: Movies are shuffled once by year and directors, and small groups drop the titles that are near no other. Large groups are never gathered in one task: they are split by title halves and filtered the same way before the patterns.
Effect: at 1 GB of input CPU 408 -> 380 s, shuffle 2.40 -> 1.07 GB, spill 0.00 -> 0.00 GB, read 0.30 -> 0.30 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 168 -> 134 MB; at 6 GB of input CPU 1358 -> 1170 s, shuffle 14.54 -> 6.83 GB, spill 0.00 -> 0.00 GB, read 1.83 -> 1.83 GB, longest task 8 -> 11 s, peak JVM execution memory of a task 537 -> 202 MB; with hot keys, at 1 GB of input CPU 457 -> 403 s, shuffle 3.26 -> 1.16 GB, spill 0.00 -> 0.00 GB, read 0.29 -> 0.29 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 202 -> 134 MB.

@@ -1,4 +1,4 @@
-"""Finding texts that are equal or one edit apart, without comparing any two of them."""
+"""Finding texts that are equal or one edit apart, without comparing the pairs of a large group."""
 
 from collections.abc import Sequence
 
@@ -6,7 +6,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelscope.operators.joins import attach
-from reelscope.storage.scratch import checkpoint
+from reelscope.operators.ordering import top_n_per_group
+from reelscope.storage.scratch import checkpoint, scratch_table
+
+# A row is compared directly with at most this many others. The result is the same for any value.
+SMALL_GROUP = 64
 
 
 def earliest_match(df: DataFrame, key: str, text: str, block: Sequence[str], min_length: int = 6) -> DataFrame:
@@ -16,12 +20,12 @@ def earliest_match(df: DataFrame, key: str, text: str, block: Sequence[str], min
     `min_length` (2 or more) code points long and one insertion, deletion or substitution apart. The result
     has the columns `key`, `original` and `distance`. Work is linear in the rows, whatever a block's size.
     """
-    width = min_length // 2
-    candidates = checkpoint(_with_shared_end(checkpoint(df.select(key, *block, text)), text, block, width))
-    same_text = [*block, text, "_shares_start"]
-    texts = checkpoint(candidates.groupBy(*same_text).agg(F.min(key).alias("_first")))
+    rows = _matchable(checkpoint(df.select(key, *block, text)), text, block)
+    candidates = _with_shared_end(rows, text, block, min_length)
+    same_text = [*block, text]
+    texts = checkpoint(candidates.groupBy(*same_text, "_shares_start").agg(F.min(key).alias("_first")))
 
-    patterns = _gap_patterns(texts.where(F.length(text) >= min_length), text, block, width)
+    patterns = _gap_patterns(texts.where(F.length(text) >= min_length), text, block)
     # Texts that fit one pattern differ in a single place, so the alphabet bounds this window.
     nearest = (
         patterns.select("_first", F.min("_first").over(Window.partitionBy("_high", "_low")).alias("_nearest"))
@@ -29,7 +33,9 @@ def earliest_match(df: DataFrame, key: str, text: str, block: Sequence[str], min
         .groupBy("_first")
         .agg(F.min("_nearest").alias("_nearest"))
     )
-    matches = attach(attach(candidates, texts, same_text), nearest, ["_first"]).select(
+    # Copies start alike, so a row that finds no text here is the only one with its own.
+    with_first = attach(rows, texts.where("_shares_start"), same_text).withColumn("_first", F.coalesce("_first", key))
+    matches = attach(with_first, nearest, ["_first"]).select(
         key,
         F.coalesce("_nearest", "_first").alias("original"),
         F.col("_nearest").isNotNull().cast("int").alias("distance"),
@@ -37,29 +43,55 @@ def earliest_match(df: DataFrame, key: str, text: str, block: Sequence[str], min
     return matches.where(F.col("original") < F.col(key)).distinct()
 
 
-def _with_shared_end(rows: DataFrame, text: str, block: Sequence[str], width: int) -> DataFrame:
-    """Each row once if it starts like another of its block (`_shares_start`), and once if it ends like one.
+def _matchable(rows: DataFrame, text: str, group: Sequence[str]) -> DataFrame:
+    """Drop the rows of small groups whose text is more than one edit from all the others. Large groups stay whole.
 
-    One edit cannot touch both ends of a text that is twice `width` long. This drops most rows and loses no
-    match; whether two whole texts do match is decided afterwards.
+    One row beyond `SMALL_GROUP` shows that a group is large, so no task shuffles more of it than that.
+    `rows` is read twice and should be stored; so is the result.
     """
-    at_start = F.col("_shares_start")
-    end = F.when(at_start, F.left(text, F.lit(width))).otherwise(F.right(text, F.lit(width)))
-    ends = rows.withColumn("_shares_start", F.explode(F.lit([True, False])))
-    ends = ends.withColumn("_end", F.xxhash64(*block, at_start, end))
-    shared = ends.groupBy("_end").count().where(F.col("count") > 1)
-    return attach(ends, shared, ["_end"], "left_semi").drop("_end")
+    members, own = Window.partitionBy(*group), F.col(text)
+    heads = top_n_per_group(rows, group, [text], SMALL_GROUP + 1, "_place").withColumns(
+        {"_size": F.count("*").over(members), "_texts": F.collect_list(text).over(members)}
+    )
+    close = F.filter("_texts", lambda other: (other == own) | (F.levenshtein(other, own, 1) == 1))
+    may_match = F.col("_size").between(2, SMALL_GROUP) & (own.isNull() | (F.size(close) > 1))
+    overflows = F.col("_place") > SMALL_GROUP
+    found = checkpoint(heads.where(may_match | overflows).select(*rows.columns, "_place"))
+    # With a measured size, a short list of large groups is looked up without shuffling the rows again.
+    large = scratch_table(found.where(overflows).select(*group))
+    return checkpoint(found.where(~overflows).drop("_place").unionByName(attach(rows, large, group, "left_semi")))
+
+
+def _with_shared_end(rows: DataFrame, text: str, block: Sequence[str], min_length: int) -> DataFrame:
+    """The rows that may match one of their block that starts like them (`_shares_start`), or that ends like them.
+
+    One edit leaves the first or the last half of the shorter text as it is. This drops most rows and loses no
+    match; which texts do match is decided afterwards. A row comes once for each half that it shares.
+    """
+    length, at_start = F.length(text), F.col("_shares_start")
+    editable = length >= min_length
+    # The shorter text is as long as this one or has one character less. Below `min_length` it has to match whole.
+    halves = F.sequence(F.floor((length - 1) / 2), F.floor(length / 2))
+    ends = (
+        rows.withColumn("_width", F.explode(F.when(editable, halves).otherwise(F.array(length))))
+        .withColumn("_shares_start", F.explode(F.lit([True, False])))
+        .where(at_start | editable)
+        .withColumn("_end", F.when(at_start, F.left(text, "_width")).otherwise(F.right(text, "_width")))
+        .drop("_width")
+    )
+    return _matchable(ends, text, [*block, "_shares_start", "_end"]).drop("_end")
 
 
-def _gap_patterns(texts: DataFrame, text: str, block: Sequence[str], width: int) -> DataFrame:
+def _gap_patterns(texts: DataFrame, text: str, block: Sequence[str]) -> DataFrame:
     """A 128-bit hash (`_high`, `_low`) of each way to write a text with one gap outside its shared end.
 
     The gap either replaces a character or is put between two. Different texts share a pattern exactly
     when they are one edit apart, so the lowest key of a pattern matches all its other members.
     """
     whole, gap, shares_start = F.col(text), F.col("_gap"), F.col("_shares_start")
-    first_gap = F.when(shares_start, width + 1).otherwise(1)
-    last_gap = F.when(shares_start, F.length(whole) + 1).otherwise(width)
+    middle = F.length(whole) / 2
+    first_gap = F.when(shares_start, F.ceil(middle)).otherwise(1)
+    last_gap = F.when(shares_start, F.length(whole) + 1).otherwise(F.floor(middle))
     replaced = F.when(gap <= F.length(whole), F.overlay(whole, F.lit(""), gap, F.lit(1)))
     return (
         texts.withColumn("_gap", F.explode(F.sequence(first_gap, last_gap)))

@@ -113,6 +113,20 @@ def plan_metric(df, operator, metric):
     return [node.metrics().apply(metric).value() for node in plan_nodes(df) if node.nodeName().strip() == operator]
 
 
+def shuffled_rows(spark, make_result, monkeypatch):
+    """The rows written to each shuffle of a query, including those that end in one of its checkpoints."""
+    frame, written = type(spark.range(0)), []
+    checkpoint = frame.checkpoint
+
+    def measured_checkpoint(df):
+        written.extend(plan_metric(df.select("*"), "Exchange", "shuffleRecordsWritten"))
+        return checkpoint(df)
+
+    monkeypatch.setattr(frame, "checkpoint", measured_checkpoint)
+    written.extend(plan_metric(make_result(), "Exchange", "shuffleRecordsWritten"))
+    return written
+
+
 def is_known(number):
     return number is not None and not math.isnan(number)
 

@@ -1,17 +1,19 @@
 """Matching titles and linking directors, against versions that look at every pair."""
 
+import random
 from collections import Counter, defaultdict
 from itertools import permutations
 
 import numpy as np
 import pytest
 
+from reelscope.operators import near_duplicates
 from reelscope.operators.centrality import team_influence
 from reelscope.operators.components import connected_groups
 from reelscope.plans.quality import relisted_movies
 from reelscope.queries import defects, people
 from reelscope.storage.frames import local_table
-from tests.helpers import NOT_DIRECTORS, assert_same_rows, cleaned, first_rows, is_known, raw_movies, tags, tuples
+from tests.helpers import NAN, NOT_DIRECTORS, assert_same_rows, cleaned, first_rows, is_known, raw_movies, tags, tuples
 
 
 def one_edit_apart(a, b):
@@ -87,6 +89,50 @@ def test_title_matching_at_its_edges(spark):
     assert sorted(tuples(result)) == [(2, 1, 1), (3, 2, 1), (10, 9, 1)]
 
 
+@pytest.mark.parametrize(("small_group", "min_length"), [(1, 2), (3, 5), (64, 6)])
+def test_matches_do_not_depend_on_which_groups_count_as_small(spark, monkeypatch, small_group, min_length):
+    monkeypatch.setattr(near_duplicates, "SMALL_GROUP", small_group)
+    rng, letters, texts = random.Random(3), "abé字😀", []
+    for block, size in enumerate([*range(1, 7)] * 20 + [63, 64, 65, 66, 400]):
+        own = []
+        while len(own) < size:
+            fresh = "".join(rng.choices(letters, k=rng.randint(0, 14)))
+            text = rng.choice(own) if own and rng.random() < 0.5 else fresh
+            place = rng.randint(0, len(text))
+            own.append(text[:place] + rng.choice(["", *letters]) + text[place + rng.randint(0, 1) :])
+        texts += [(block, text) for text in own]
+    rng.shuffle(texts)
+
+    expected, earlier_texts = [], defaultdict(list)
+    for key, (block, text) in enumerate(texts):
+        for original, earlier in earlier_texts[block]:
+            if text == earlier or (min(len(text), len(earlier)) >= min_length and one_edit_apart(text, earlier)):
+                expected.append((key, original, int(text != earlier)))
+                break
+        earlier_texts[block].append((key, text))
+
+    rows = local_table(spark, [(key, *row) for key, row in enumerate(texts)], "id long, block long, text string")
+    assert sorted(tuples(near_duplicates.earliest_match(rows, "id", "text", ["block"], min_length))) == expected
+
+
+@pytest.mark.parametrize("others", [0, 100])
+def test_null_blocks_and_texts_match_their_like_and_null_keys_match_nothing(spark, others):
+    rows = [(1, None, "abcdef"), (2, None, "abcdeg"), (2, None, "abcdeg"), (None, None, "abcdef"), (3, "b", "abcdef")]
+    rows += [(4, None, None), (5, None, None), (6, None, ""), (7, None, ""), (8, "b", None)]
+    rows += [(100 + i, None, str(i)) for i in range(others)]
+    table = local_table(spark, rows, "id long, block string, text string")
+    matches = near_duplicates.earliest_match(table, "id", "text", ["block"])
+    assert sorted(tuples(matches)) == [(2, 1, 1), (5, 4, 0), (7, 6, 0)]
+
+
+def test_only_first_rows_with_an_id_a_year_directors_and_a_title_are_relisted(spark):
+    changes = [{"year": 0.0}, {"year": -0.0, "title": " HARBOR "}, {}, {"movie_id": 3, "year": 0.0}]
+    changes += 2 * [{"movie_id": None}, {"year": None}, {"year": NAN}]
+    changes += 2 * [{name: value} for name in ("title", "directors") for value in (None, " ")]
+    movies = raw_movies(spark, *[{"title": "Harbour", "directors": "Ann", **change} for change in changes])
+    assert tuples(relisted_movies(movies)) == [(2, 1, 1)]
+
+
 def test_codirector_groups_equal_a_graph_search(spark, catalog):
     result = tuples(people.codirector_groups(spark, catalog.folder))
     assert_same_rows(result, groups_by_search(director_teams(catalog)))

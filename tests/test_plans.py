@@ -11,13 +11,14 @@ from reelscope.models.tag_regression import TagRegression
 from reelscope.operators.centrality import team_influence
 from reelscope.operators.joins import attach
 from reelscope.operators.ordering import number_rows
+from reelscope.plans.quality import relisted_movies
 from reelscope.plans.spelling import standardize_tags
 from reelscope.plans.traffic import data_request_points
 from reelscope.queries import all_queries
 from reelscope.queries.inputs import cleaned_movies
 from reelscope.sources.tables import read_table
 from reelscope.storage.frames import local_table
-from tests.helpers import final_plan, plan_metric, raw_movies
+from tests.helpers import final_plan, plan_metric, raw_movies, shuffled_rows
 
 QUERIES = all_queries()
 
@@ -92,6 +93,28 @@ def test_rows_without_a_misspelling_are_not_shuffled(spark, configure):
     assert max(plan_metric(standardized, "Exchange", "shuffleRecordsWritten")) == 3
 
 
+def unrelated_movies(spark, n, directors):
+    """Made-up movies whose titles start with the same word, but are never near each other."""
+    title = F.concat(F.lit("The "), F.md5(F.col("id").cast("string")))
+    columns = {"row_no": F.col("id"), "movie_id": F.col("id") + 1, "year": F.lit(2000.0), "title": title}
+    return spark.range(n, numPartitions=2).withColumns({**columns, "directors": directors.cast("string")})
+
+
+def test_movies_of_small_blocks_are_shuffled_once_by_id_and_once_by_block(spark, configure, monkeypatch):
+    configure({"spark.sql.adaptive.enabled": "false"})
+    movies = unrelated_movies(spark, 3000, F.col("id") % 1000)
+    assert sum(shuffled_rows(spark, lambda: relisted_movies(movies), monkeypatch)) == 2 * 3000
+
+
+def test_a_large_block_is_not_gathered_and_its_unrelated_titles_get_no_patterns(spark, configure, monkeypatch):
+    configure({"spark.sql.adaptive.enabled": "false"})
+    movies = unrelated_movies(spark, 3000, F.lit("Studio"))
+    by_id, by_block, *later = shuffled_rows(spark, lambda: relisted_movies(movies), monkeypatch)
+    assert by_id == 3000 and by_block < 600
+    # Each title is sent under four halves and joined once. Its gap patterns would be some seventy rows.
+    assert sum(later) <= 5 * 3000
+
+
 def test_partners_in_two_large_teams_are_counted_without_listing_pairs(spark):
     teams = local_table(spark, [(list(range(3000)),), (list(range(1, 3002)),)], "members array<int>")
     influence = team_influence(teams, "members")
