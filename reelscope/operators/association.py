@@ -6,7 +6,7 @@ Input tables hold one row for each item, so counting rows counts distinct items.
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelscope.functions.exact import exact_product, ratio_sort_key, round_ratio
@@ -48,17 +48,22 @@ class Crosstab:
         """The non-empty cells, with their number of items as `cnt`."""
         return explode_pairs(items, self.left, self.right).groupBy(*self.keys).agg(F.count("*").alias("cnt"))
 
-    def with_totals(self, cells: DataFrame) -> DataFrame:
+    def with_totals(self, cells: DataFrame, min_pair: int | None = None) -> DataFrame:
         """Add each cell's row total, column total and grand total (`total_cnt`).
 
-        The totals are aggregated and joined back. A window would put all cells of a popular tag in one
+        Cells below `min_pair` count towards the totals, but are left out of the result.
+
+        The totals are aggregated first. A window over the cells would put all those of a popular tag in one
         task. All branches read the same shuffle of cells, so the items are scanned once.
         """
-        table = cells
-        for tag, name in ((self.left.name, self.left_total), (self.right.name, self.right_total)):
-            keys = [*self.by, tag]
-            table = attach(table, marginal_totals(cells, keys, name), keys)
-        grand = marginal_totals(cells, self.by, "total_cnt")
+        row_keys, column_keys = [*self.by, self.left.name], [*self.by, self.right.name]
+        if min_pair is None:
+            table = attach(cells, marginal_totals(cells, row_keys, self.left_total), row_keys)
+        else:
+            table = self._large_cells_with_row_totals(cells, min_pair)
+        columns = marginal_totals(cells, column_keys, "cnt")
+        table = attach(table, columns.withColumnRenamed("cnt", self.right_total), column_keys)
+        grand = marginal_totals(columns, self.by, "total_cnt")
         return attach(table, grand, self.by) if self.by else attach_global_stats(table, grand)
 
     def is_supported(self, min_left: int, min_right: int, min_pair: int) -> Column:
@@ -134,5 +139,16 @@ class Crosstab:
             cramers_v.alias("cramers_v"),
         )
 
+    def _large_cells_with_row_totals(self, cells: DataFrame, min_pair: int) -> DataFrame:
+        """Select and total in one read of the cells.
+
+        A row's small cells are merged into one without a tag, so the window holds only that and the large ones.
+        """
+        tag = F.col(self.right.name)
+        tag_if_large = F.when(F.col("cnt") >= min_pair, tag)
+        merged = marginal_totals(cells.withColumn(self.right.name, tag_if_large), self.keys, "cnt")
+        row = Window.partitionBy(*self.by, self.left.name)
+        return merged.withColumn(self.left_total, F.sum("cnt").over(row)).where(tag.isNotNull())
+
     def _lift_fraction(self) -> tuple[Column, Column]:
         return exact_product("cnt", "total_cnt"), exact_product(self.left_total, self.right_total)

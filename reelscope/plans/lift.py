@@ -35,9 +35,11 @@ COUNTRY_BY_GENRE = Crosstab(COUNTRIES, GENRES)
 COUNTRY_BY_GENRE_PER_DECADE = Crosstab(COUNTRIES, GENRES, by=("decade",))
 
 
-def cooccurrence_with_totals(movies: DataFrame, table: Crosstab = COUNTRY_BY_GENRE) -> DataFrame:
-    """Every non-empty cell of the table with its row, column and grand total."""
-    return table.with_totals(table.counts(identified(movies)))
+def cooccurrence_with_totals(
+    movies: DataFrame, table: Crosstab = COUNTRY_BY_GENRE, min_pair: int | None = None
+) -> DataFrame:
+    """Every non-empty cell, or those of at least `min_pair`, with the whole table's row, column and grand total."""
+    return table.with_totals(table.counts(identified(movies)), min_pair)
 
 
 @any_column_names
@@ -98,7 +100,7 @@ def lift_by_decade(movies: DataFrame, min_left: int = 50, min_right: int = 30, m
 def director_signature_genres(movies: DataFrame, min_pair: int = 5) -> DataFrame:
     """Each director's genre of highest lift, among those in which they made `min_pair` movies."""
     table = Crosstab(DIRECTORS, GENRES)
-    cells = cooccurrence_with_totals(movies, table).where(F.col("cnt") >= min_pair)
+    cells = cooccurrence_with_totals(movies, table, min_pair)
     # A director's lifts differ only in this factor, and a single division keeps equal ones tied.
     best = dedup_by_key(cells, ["director"], [ratio("cnt", "genre_cnt").desc(), "genre"])
     return best.withColumn("lift", table.lift_columns()["lift"]).drop("total_cnt")

@@ -58,6 +58,12 @@ def test_analysis_scans_the_export_once_and_only_the_columns_it_needs(spark, sam
     assert scanned_columns(plan) == [{"row_no", "movie_id", "year", "rating_score"} | columns]
 
 
+def test_signature_genres_read_the_shuffled_cells_twice_even_without_a_broadcast(spark, configure, sample_dir):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    plan = final_plan(QUERIES["director_signature_genres"](spark, sample_dir))
+    assert len(re.findall(r"keys=\[director#\d+, genre#\d+\], functions=\[count\(1\)\]", plan)) == 2
+
+
 @pytest.mark.parametrize("name", ["missing_profile", "missing_patterns", "approx_quantiles", "rating_history"])
 def test_query_takes_one_scan(spark, sample_dir, name):
     assert len(scanned_columns(final_plan(QUERIES[name](spark, sample_dir)))) == 1

@@ -24,6 +24,15 @@ def two_by_two(spark):
     return movies(spark, "countries genres", *[cell for cell, n in counts.items() for _ in range(n)])
 
 
+def test_rare_pairs_count_towards_the_totals_of_a_signature_genre(spark):
+    """Ann's two genres tie. Bob has no pair twice, and the odd rows add nothing."""
+    credits = [("Ann", "War/Fun"), ("Ann/Ann", " War / Fun/Noir"), ("Bob", "War/Fun"), ("Cy", "Sea"), ("Cy/Bob", "Sea")]
+    credits += [(None, "War"), ("Ann", None), (" ", "War"), ("Ann", "????/")] * 2
+    rows = [(movie_id, *credit) for movie_id, credit in enumerate(credits)] + [(0, "Ann", "War"), (None, "Ann", "War")]
+    result = lift.director_signature_genres(movies(spark, "movie_id directors genres", *rows), min_pair=2)
+    assert_same_rows(tuples(result), [("Ann", "Fun", 2, 5, 3, 4 / 3), ("Cy", "Sea", 2, 2, 3, 10 / 3)])
+
+
 def test_an_analysis_takes_other_column_names(spark):
     books = local_table(spark, [(1990, 4.0), (1990, 3.5)], "published int, stars double")
     assert tuples(trends.year_trend(books, year="published", rating_score="stars")) == [(1990, 2, 3.75)]
